@@ -1,0 +1,72 @@
+"""Weighted PageRank on a graph given as overlapping cliques, without listing their pairs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tradetrail.operators.joins import attach
+from tradetrail.scratch import materialize, materialize_and_measure
+
+_STEPS_PER_WRITE = 3
+_MAX_STEPS = 300
+
+
+def clique_pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``(node, score)``, where any two ``members`` of a clique are linked with its ``weight``.
+
+    Cliques must be distinct and have at least two members. What a node receives from a clique is
+    what all members send into it less its own part, so a step costs the number of memberships
+    rather than of pairs. Links go both ways, which lets Chebyshev's method extrapolate the steps
+    and need about a third as many. It stops once each score is provably within ``tolerance`` of
+    its limit, relative to that limit.
+    """
+    seats = materialize(
+        cliques.selectExpr(
+            "unhex(sha2(to_json(members), 256)) as clique",
+            "weight",
+            "weight * (size(members) - 1) as strength",
+            "explode(members) as node",
+        )
+    )
+    nodes, measured = materialize_and_measure(
+        seats.groupBy("node").agg(F.sum("strength").alias("strength")), n_nodes=F.count("*")
+    )
+    seats = seats.drop("strength")
+
+    # Scores average 1 until the end. Both error bounds follow from the last residual: one compares
+    # it with what random jumps add to a node, the other with the node's share of the links.
+    error_bound = F.expr(
+        "least(max(residual), max(residual / strength) * max(strength / abs(previous)))"
+    ) / (1 - damping)
+    state = nodes.selectExpr("node", "strength", "1d as score", "1d as previous")
+    boost = 1.0
+    for step in range(1, _MAX_STEPS + 1):
+        state = _step(state, seats, damping, boost)
+        boost = 1 / (1 - damping**2 * (0.5 if step == 1 else boost / 4))
+        if step % _STEPS_PER_WRITE == 0:
+            state, progress = materialize_and_measure(state, error=error_bound)
+            if (progress["error"] or 0) <= tolerance / (1 + tolerance):
+                scale = max(measured["n_nodes"], 1)
+                return state.select("node", (F.col("previous") / scale).alias("score"))
+    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
+
+
+def _step(state: DataFrame, seats: DataFrame, damping: float, boost: float) -> DataFrame:
+    sending = state.selectExpr("node", "score / strength as sent")
+    received = (
+        attach(seats, sending, ["node"])
+        .groupBy("clique", "weight")
+        .agg(F.expr("sum(sent) as pooled"), F.expr("collect_list((node, sent)) as members"))
+        .selectExpr("weight", "pooled", "inline(members)")
+        .selectExpr("node", "weight * (pooled - sent) as received")
+    )
+    walked = f"({1 - damping}d + {damping}d * sum(received))"
+    return (
+        state.unionByName(received, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.expr("max(strength) as strength"),
+            F.expr(f"max(previous) + {boost}d * ({walked} - max(previous)) as score"),
+            F.expr("max(score) as previous"),
+            F.expr(f"abs({walked} - max(score)) as residual"),
+        )
+    )
