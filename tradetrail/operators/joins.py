@@ -1,6 +1,6 @@
 """Joins that hold up under hot keys and wide rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,17 +33,19 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
 
 
 def prefilter(
-    wide_rows: DataFrame, wanted: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Drop rows with an unwanted text key if that takes no shuffle; otherwise keep them all.
+    wanted: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops a large table's rows with unwanted keys, if that takes no shuffle.
 
-    The wanted keys are measured and broadcast only if they fit. Beyond that it is cheaper to reduce
-    every wide row where it lies than to move it, so the caller must still join exactly afterwards.
+    The wanted text keys are measured, and broadcast only if they fit. Otherwise the function keeps
+    every row, since reducing wide rows where they lie is cheaper than moving them. Either way the
+    caller must still join exactly afterwards.
     """
     size = wanted.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASH_ENTRY)).first()[0] or 0
     if size > max_bytes:
-        return wide_rows
-    return wide_rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+        return lambda rows: rows
+    keys = F.broadcast(wanted.select(key))
+    return lambda rows: rows.join(keys, key, "left_semi")
 
 
 def join_intervals(

@@ -14,13 +14,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradetrail.filesystem import Folder
 from tradetrail.functions.times import instant
 from tradetrail.operators.numbering import with_ids
 from tradetrail.plans.backlog import without_filings
 from tradetrail.schemas import BACKLOG, LEDGER, TRADES, Table
 from tradetrail.scratch import cached
-from tradetrail.sources.tables import table_path
+from tradetrail.sources.tables import table_paths
 from tradetrail.store import Store
 
 log = logging.getLogger(__name__)
@@ -62,7 +61,7 @@ def adopt_tables(spark: SparkSession, data_dir: str, store_path: str) -> Store:
     if store.version:
         raise FileExistsError(f"{store_path} is a store already")
     tables = (BACKLOG, LEDGER, TRADES)
-    store.publish({table: [Folder(spark, table_path(data_dir, table)).uri] for table in tables})
+    store.publish({table: table_paths(spark, data_dir, table) for table in tables})
     return store
 
 

@@ -17,8 +17,9 @@ from tradetrail.store import Store
 
 def decide_filings(refs: DataFrame, downloads: DataFrame, ledger: DataFrame) -> DataFrame:
     """A decision (see ``plans.committing``) for each of some distinct refs, keeping their columns."""
-    wanted = prefilter(downloads, refs, "accession_number")
-    return decide_checked(refs, check_documents(choose_documents(parse_attempts(wanted))), ledger)
+    narrow = prefilter(refs, "accession_number")
+    checked = check_documents(choose_documents(parse_attempts(narrow(downloads))))
+    return decide_checked(refs, checked, narrow(ledger))
 
 
 def decide_checked(

@@ -92,8 +92,9 @@ def requeue_empty(downloads: DataFrame, store_path: str, now: datetime) -> DataF
     """
     store = Store(downloads.sparkSession, store_path)
     backlog, ledger = store.read(BACKLOG), store.read(LEDGER)
-    empty = materialize(without_filings(ledger, store.read(TRADES).select("accession_number").distinct()))
-    documents = parsed_documents(prefilter(downloads, empty, "accession_number"))
+    with_trades = store.read(TRADES).select("accession_number").distinct()
+    empty = materialize(without_filings(ledger, with_trades))
+    documents = parsed_documents(downloads.transform(prefilter(empty, "accession_number")))
     recoverable = (
         combined_trades(documents, keep=["cik", "filing_datetime"])
         .groupBy("accession_number", "cik", "filing_datetime")

@@ -1,19 +1,25 @@
-"""Input tables kept as ``<folder>/<table name>.parquet``."""
+"""Input tables, kept as ``<folder>/<table name>.parquet``.
+
+The folder may also be a store, whose current tables then take precedence.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetrail.filesystem import Folder
 from tradetrail.schemas import Table
+from tradetrail.store import Store
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    """The full addresses of the Parquet files or folders that make up a table."""
+    store = Store(spark, data_dir)
+    return store.folders(table) or [f"{store.path}/{table.name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    return spark.read.schema(table.schema).parquet(*table_paths(spark, data_dir, table))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -22,8 +28,9 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFr
     Markup compresses so well that a table too small to split can hold minutes of parsing. A table
     of any real size is left where it lies.
     """
-    rows = read_table(spark, data_dir, table)
+    paths = table_paths(spark, data_dir, table)
+    rows = spark.read.schema(table.schema).parquet(*paths)
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, table_path(data_dir, table)).size() < cores * _SMALLEST_SPLIT_BYTES:
+    if sum(Folder(spark, path).size() for path in paths) < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows
