@@ -98,7 +98,7 @@ def _match_meeting(offers: pa.Table) -> pa.Table:
     """
     ids, is_sale, day, cents = (offers[c].to_pylist() for c in ("id", "is_sale", "day", "cents"))
     updated = {
-        column: offers[column].to_pylist()
+        column: [int(number) for number in offers[column].to_pylist()]
         for column in ("open_qty", "matched_qty", "n_purchases", "profit_cents")
     }
     open_qty, matched_qty, n_purchases, profit_cents = updated.values()
