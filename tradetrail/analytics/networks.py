@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradetrail.operators.cliques import clique_pagerank, memberships, neighbour_counts
 from tradetrail.operators.components import connected_groups
-from tradetrail.operators.pagerank import clique_pagerank
 from tradetrail.scratch import materialize
 from tradetrail.sources.directory import with_cik
 
@@ -54,14 +54,9 @@ def interlock_groups(circles: DataFrame) -> DataFrame:
 
 def centrality(circles: DataFrame) -> DataFrame:
     """Each interlocked company's number of partners and its PageRank."""
-    circles = materialize(circles)
-    links = (
-        interlocks(circles)
-        .selectExpr("explode(array(cik_a, cik_b)) as cik")
-        .groupBy("cik")
-        .agg(F.count("*").alias("n_links"))
-    )
-    return links.join(clique_pagerank(circles).toDF("cik", "score"), "cik")
+    companies, seats = memberships(circles)
+    scores = clique_pagerank(seats).join(neighbour_counts(seats), "id")
+    return companies.join(scores, "id").selectExpr("node as cik", "n_neighbours as n_links", "score")
 
 
 def owner_families(documents: DataFrame) -> DataFrame:

@@ -8,7 +8,10 @@ An ordinary holding is one block a side and is done after the first wave.
 """
 
 from bisect import bisect_left, bisect_right
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from tradetrail.session import ship_package
 
 MAX_DAYS_APART = 182
 
+_ROWS_PER_BATCH = 10_000
+
 
 def swing_profits(trades: DataFrame, block_size: int = ROWS_PER_TASK) -> DataFrame:
     """Per sale that finds cheaper purchases nearby: the shares matched, from how many, and the profit."""
@@ -80,56 +85,61 @@ def _match_in_waves(offers: DataFrame) -> DataFrame:
 
 
 def _match(offers: DataFrame, meeting: list[str]) -> DataFrame:
-    """Update the offers of each meeting. Those where no sale beats any purchase skip Python."""
+    """Update the offers of each meeting. Those that no offer there can suit skip Python."""
     together = Window.partitionBy(meeting)
     best_sale = F.expr("max(if(is_sale, cents, null))").over(together)
     best_purchase = F.expr("min(if(is_sale, null, cents))").over(together)
-    flagged = offers.withColumn("promising", best_sale > best_purchase)
-    promising = flagged.where("promising").drop("promising")
+    cents = F.col("cents")
+    suits = F.when(F.col("is_sale"), cents > best_purchase).otherwise(cents < best_sale)
+    flagged = offers.repartition(*meeting).withColumn("promising", suits)
+    promising = flagged.where("promising").drop("promising").sortWithinPartitions(meeting)
     hopeless = flagged.where("promising is not true").drop("promising")
-    return promising.groupBy(meeting).applyInArrow(_match_meeting, offers.schema).union(hopeless)
+    return promising.mapInArrow(partial(_match_partition, meeting), offers.schema).union(hopeless)
+
 
+def _match_partition(meeting: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream through rows sorted by meeting. Most meetings are too small for a call of their own."""
+    first = next(batches, None)
+    if first is None:
+        return
+    rows = chain.from_iterable(batch.to_pylist() for batch in chain([first], batches))
+    meetings = (list(offers) for _, offers in groupby(rows, itemgetter(*meeting)))
+    updated = chain.from_iterable(map(_match_meeting, meetings))
+    while chunk := list(islice(updated, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, first.schema)
 
-def _match_meeting(offers: pa.Table) -> pa.Table:
+
+def _match_meeting(offers: list[dict]) -> list[dict]:
     """Greedy matching of at most one block of sales with one block of purchases.
 
     Purchases wait in one queue per day, cheapest first, so a sale need only compare the heads of
     the queues within its reach.
     """
-    ids, is_sale, day, cents = (offers[c].to_pylist() for c in ("id", "is_sale", "day", "cents"))
-    updated = {
-        column: [int(number) for number in offers[column].to_pylist()]
-        for column in ("open_qty", "matched_qty", "n_purchases", "profit_cents")
-    }
-    open_qty, matched_qty, n_purchases, profit_cents = updated.values()
-
-    rows = range(len(offers))
-    sales = sorted((r for r in rows if is_sale[r]), key=lambda r: (-cents[r], ids[r]))
-    purchases = sorted((r for r in rows if not is_sale[r]), key=lambda r: (cents[r], ids[r]))
-    days = sorted({day[r] for r in purchases})
+    sales = sorted((o for o in offers if o["is_sale"]), key=lambda o: (-o["cents"], o["id"]))
+    purchases = sorted((o for o in offers if not o["is_sale"]), key=itemgetter("cents", "id"))
+    days = sorted({purchase["day"] for purchase in purchases})
     nobody = len(purchases)
     heads, behind = np.full(len(days), nobody), [nobody] * len(purchases)
     for rank in reversed(range(len(purchases))):
-        queue = bisect_left(days, day[purchases[rank]])
+        queue = bisect_left(days, purchases[rank]["day"])
         behind[rank], heads[queue] = heads[queue], rank
 
     for sale in sales:
-        earliest = bisect_left(days, day[sale] - MAX_DAYS_APART)
-        in_reach = heads[earliest : bisect_right(days, day[sale] + MAX_DAYS_APART)]
-        while open_qty[sale] and len(in_reach):
+        earliest = bisect_left(days, sale["day"] - MAX_DAYS_APART)
+        in_reach = heads[earliest : bisect_right(days, sale["day"] + MAX_DAYS_APART)]
+        sale["profit_cents"] = int(sale["profit_cents"])
+        while sale["open_qty"] and len(in_reach):
             queue = in_reach.argmin()
             rank = in_reach[queue]
-            if rank == nobody or cents[purchases[rank]] >= cents[sale]:
+            if rank == nobody or purchases[rank]["cents"] >= sale["cents"]:
                 break
             purchase = purchases[rank]
-            shares = min(open_qty[sale], open_qty[purchase])
-            open_qty[sale] -= shares
-            open_qty[purchase] -= shares
-            matched_qty[sale] += shares
-            n_purchases[sale] += 1
-            profit_cents[sale] += shares * (cents[sale] - cents[purchase])
-            if not open_qty[purchase]:
+            shares = min(sale["open_qty"], purchase["open_qty"])
+            purchase["open_qty"] -= shares
+            sale["open_qty"] -= shares
+            sale["matched_qty"] += shares
+            sale["n_purchases"] += 1
+            sale["profit_cents"] += shares * (sale["cents"] - purchase["cents"])
+            if not purchase["open_qty"]:
                 in_reach[queue] = behind[rank]
-
-    columns = {name: updated.get(name, offers[name]) for name in offers.column_names}
-    return pa.table(columns, schema=offers.schema)
+    return offers

@@ -72,7 +72,7 @@ def is_well_formed(parsed: Column) -> Column:
 def escape_bare_ampersands(xml: Column) -> Column:
     """Make each ``&`` that starts no predefined entity or character code stand for itself."""
     escaped = _insert_after(xml, _BARE_AMPERSAND, "amp;")
-    return F.when(xml.rlike(_BARE_AMPERSAND), escaped).otherwise(xml)
+    return F.when(xml.contains("&") & xml.rlike(_BARE_AMPERSAND), escaped).otherwise(xml)
 
 
 def first_child(element: Column, *path: str) -> Column:

@@ -70,11 +70,16 @@ def parse_attempts(downloads: DataFrame) -> DataFrame:
     ``owners`` and ``transactions``; their text is as written.
     """
     kept = [column for column in downloads.columns if column not in ("body", "http_status")]
-    cut_out, document, content = _parsing_steps()
+    # Splitting at the two tags is several times faster than one pattern for the span between them.
+    pieces = f"split(get(split(body, '{ROOT_START}', 2), 1), '{ROOT_END}', 2)"
+    xml = f"if(size(pieces) = 2, '{ROOT_START}' || pieces[0] || '{ROOT_END}', null)"
+    escaped, document, content = _parsing_steps()
     return (
-        downloads.select(*kept, F.when(succeeded(), F.col("body")).alias("body"))
-        .select(*kept, *cut_out)
-        .select(*kept, "succeeded", "header_time", document)
+        downloads.withColumn("body", F.when(succeeded(), F.col("body")))
+        .withColumn("pieces", F.expr(pieces))
+        .withColumn("xml", F.expr(xml))
+        .select(*kept, *escaped)
+        .select("*", document)
         .select(*kept, *content)
     )
 
@@ -130,19 +135,19 @@ def document_inventory(downloads: DataFrame) -> DataFrame:
 @cache
 def _parsing_steps() -> tuple[list[Column], Column, list[Column]]:
     """The expressions of ``parse_attempts``, built once because streams need them every batch."""
-    cut_out = [
+    escaped = [
         F.expr("body is not null as succeeded"),
         F.regexp_extract("body", HEADER_TIME, 1).alias("header_time"),
-        F.regexp_extract("body", f"(?s){ROOT_START}.*?{ROOT_END}", 0).alias("xml"),
+        escape_bare_ampersands(F.col("xml")).alias("xml"),
     ]
-    document = once(parse_xml(escape_bare_ampersands(F.col("xml")), LAYOUT)).alias("document")
+    document = once(parse_xml(F.col("xml"), LAYOUT)).alias("document")
 
     root = F.col("document")
     readable = is_well_formed(root)
     state = F.when(readable, "parsed").when(F.col("succeeded"), "malformed").otherwise("failed")
     parts = {"header": _header(root), "owners": _owners(root), "transactions": _transactions(root)}
     content = [F.when(readable, part).alias(name) for name, part in parts.items()]
-    return cut_out, document, [state.alias("state"), *content]
+    return escaped, document, [state.alias("state"), *content]
 
 
 def _header(root: Column) -> Column:
