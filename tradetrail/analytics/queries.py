@@ -17,7 +17,7 @@ from tradetrail.analytics import (
 )
 from tradetrail.operators.bloom import build_filter, probe_filter
 from tradetrail.schemas import DIRECTORY_FILES, LEDGER, REFS, TRADES
-from tradetrail.scratch import materialize, new_path
+from tradetrail.scratch import materialize, new_path, save
 from tradetrail.sources.directory import parse_directories, read_current_directory
 from tradetrail.sources.documents import read_documents
 from tradetrail.sources.tables import read_for_parsing, read_table
@@ -160,8 +160,8 @@ def resolve_insider_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_insiders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct insiders, tickers and filings per period, from stored monthly sketches."""
-    monthly = _keep(sketches.monthly_sketches(_trades(spark, data_dir)), "monthly-sketches")
-    return sketches.activity_by_period(monthly)
+    monthly = sketches.monthly_sketches(_trades(spark, data_dir))
+    return sketches.activity_by_period(save(monthly, new_path(spark, "monthly-sketches")))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,8 @@ def approx_busiest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_processed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ref's filing screened against a stored Bloom filter of the ledger; false means new."""
     key = "accession_number"
-    summary = _keep(build_filter(read_table(spark, data_dir, LEDGER), key), "ledger-filter")
+    blocks = build_filter(read_table(spark, data_dir, LEDGER), key)
+    summary = save(blocks, new_path(spark, "ledger-filter"))
     filings = read_table(spark, data_dir, REFS).select(key).distinct()
     return probe_filter(filings, key, summary, "maybe_processed")
 
@@ -192,10 +193,3 @@ def _directories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _board_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.board_circles(_trades(spark, data_dir), read_current_directory(spark, data_dir))
-
-
-def _keep(summary: DataFrame, label: str) -> DataFrame:
-    """Write a summary for later runs, and go on with what was written."""
-    path = new_path(summary.sparkSession, label)
-    summary.write.parquet(path)
-    return summary.sparkSession.read.schema(summary.schema).parquet(path)

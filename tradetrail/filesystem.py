@@ -45,15 +45,24 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a new, uniquely named subfolder that is removed when the application ends."""
-        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
-
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below another, which goes when the application ends.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradetrail.analytics.codes import AWARD, EXERCISE, PURCHASE, SALE, TAX_WITHHOLDING, is_type
 from tradetrail.operators.running import ROWS_PER_TASK
-from tradetrail.scratch import cached, materialize_and_measure
+from tradetrail.scratch import materialize_and_measure
 
 _TYPES = {
     "purchases": PURCHASE,
@@ -45,8 +45,8 @@ def segment_insiders(trades: DataFrame, n_segments: int = 5, min_trades: int = 5
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(mixes)
     laid_out = points.repartition(math.ceil(found["n"] / ROWS_PER_TASK), "insider_name")
     learner = KMeans(k=n_segments, predictionCol="segment", initSteps=5, maxIter=50, tol=1e-3, seed=0)
-    with cached(laid_out.sortWithinPartitions("insider_name").select("features")) as examples:
-        return learner.fit(examples).transform(points).drop("features")
+    model = learner.fit(laid_out.sortWithinPartitions("insider_name").select("features"))
+    return model.transform(points).drop("features")
 
 
 def segment_centres(segments: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.functions.times import instant
 from tradetrail.operators.joins import attach
-from tradetrail.scratch import cached, materialize
+from tradetrail.scratch import materialize, materialize_and_measure
 
 # Yes-or-no facts about a trade. An unknown counts as no.
 _FEATURES = {
@@ -41,15 +41,14 @@ def predict_types(trades: DataFrame, cutoff: datetime, max_depth: int = 8) -> Da
     profiled = materialize(_profiled(trades, cutoff))
     wanted = profiled.where("not is_example")
     cells = profiled.where("is_example").groupBy("profile", "trade_type").count()
-    with cached(_with_features(cells).coalesce(1)) as examples:
-        if examples.isEmpty():
-            return wanted.selectExpr("id", "trade_type", "string(null) as predicted_type")
-        # "keep" adds a spare class, without which a tree cannot be fitted to a single type.
-        indexer = StringIndexer(
-            inputCol="trade_type", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
-        ).fit(examples)
-        learner = DecisionTreeClassifier(weightCol="count", maxDepth=max_depth, seed=0)
-        tree = learner.fit(indexer.transform(examples))
+    cells, found = materialize_and_measure(cells, codes=F.sort_array(F.collect_set("trade_type")))
+    if not found["codes"]:
+        return wanted.selectExpr("id", "trade_type", "string(null) as predicted_type")
+
+    # "keep" adds a spare class, without which a tree cannot be fitted to a single type.
+    indexer = StringIndexerModel.from_labels(found["codes"], "trade_type", "label", "keep")
+    learner = DecisionTreeClassifier(weightCol="count", maxDepth=max_depth, seed=0)
+    tree = learner.fit(indexer.transform(_with_features(cells)))
 
     to_code = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
     answers = to_code.transform(tree.transform(_with_features(wanted.select("profile").distinct())))

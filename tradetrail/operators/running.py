@@ -1,6 +1,5 @@
 """Running totals over ordered groups of any size."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,14 +8,15 @@ from pyspark.sql import functions as F
 from tradetrail.operators.joins import attach
 from tradetrail.scratch import materialize
 
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 100_000
 
 
 def slices_needed(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> int:
-    """1 if every group fits one task; otherwise the number of slices to cut the rows into."""
-    sizes = rows.groupBy(*keys).count()
-    largest, n_rows = sizes.agg(F.max("count"), F.sum("count")).first()
-    return math.ceil(n_rows / rows_per_task) if (largest or 0) > rows_per_task else 1
+    """1 if every group fits one task; otherwise one slice per shuffle partition."""
+    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= rows_per_task:
+        return 1
+    return max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def with_preceding(

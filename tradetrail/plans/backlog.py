@@ -14,7 +14,7 @@ from tradetrail.functions.times import instant
 from tradetrail.operators.joins import prefilter
 from tradetrail.operators.running import ROWS_PER_TASK, slices_needed, with_preceding
 from tradetrail.schemas import BACKLOG, LEDGER, REF_COLUMNS
-from tradetrail.scratch import cached
+from tradetrail.scratch import staged
 from tradetrail.store import Store
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,7 @@ def enqueue(refs: DataFrame, store_path: str, now: datetime) -> int:
     Only the new rows are written, so existing rows cannot change and a rerun adds nothing.
     """
     store, added = Store(refs.sparkSession, store_path), Observation()
-    with cached(earliest_refs(refs)) as candidates:
+    with staged(earliest_refs(refs)) as candidates:
         narrow = prefilter(candidates, "accession_number")
         new = without_filings(candidates, narrow(store.read(LEDGER)), narrow(store.read(BACKLOG)))
         store.commit(append={BACKLOG: as_pending(new, now).observe(added, F.count("*").alias("n"))})

@@ -18,7 +18,7 @@ from tradetrail.functions.times import instant
 from tradetrail.operators.numbering import with_ids
 from tradetrail.plans.backlog import without_filings
 from tradetrail.schemas import BACKLOG, LEDGER, TRADES, Table
-from tradetrail.scratch import cached
+from tradetrail.scratch import staged
 from tradetrail.sources.tables import table_paths
 from tradetrail.store import Store
 
@@ -99,7 +99,7 @@ def commit_decisions(
     It appends the trades, enters the committed filings in the ledger, stores ``backlog`` without
     them, and records every outcome with its reasons.
     """
-    with cached(decisions):
+    with staged(decisions) as decisions:
         report = _tally(decisions)
         committed = decisions.where("committed").select("accession_number")
         append = {OUTCOMES: decisions.withColumn("decided_at", instant(now))}

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tradetrail.operators.joins import flag_members
+from tradetrail.operators.joins import attach, flag_members
 from tradetrail.operators.totals import ALL, sum_with_total
 from tradetrail.plans.backlog import as_pending
 from tradetrail.schemas import BACKLOG, DIRECTORY_FILES, LEDGER, SUBMISSION_FILES, Table
-from tradetrail.scratch import cached, materialize
+from tradetrail.scratch import materialize, staged
 from tradetrail.sources.directory import (
     current_directory,
     listed_companies,
@@ -55,8 +55,7 @@ def find_filings(
     first, so it has at most one element per directory entry.
     """
     filings = (
-        insider_filings(listed)
-        .join(directory, "cik", "left_semi")
+        attach(insider_filings(listed), listed_companies(directory), ["cik"], "left_semi")
         .groupBy("accession_number", "cik")
         .agg(F.min("acceptance_datetime").alias("acceptance_datetime"))
         .groupBy("accession_number")
@@ -127,16 +126,17 @@ def discover(
     together. An invalid file affects no other, and a rerun queues nothing twice.
     """
     store = Store(directory_files.sparkSession, store_path)
+    n_invalid = Observation()
     with (
-        cached(parse_directories(directory_files)) as directories,
-        cached(parse_submissions(submission_files)) as submissions,
+        staged(parse_directories(directory_files)) as directories,
+        staged(parse_submissions(submission_files)) as submissions,
     ):
-        directory, listed = current_directory(directories), listed_filings(submissions)
         invalid = list_problems(directories, DIRECTORY_FILES.name, "file_id").union(
             list_problems(submissions, SUBMISSION_FILES.name, "file_id")
         )
-        n_invalid = Observation()
-        with cached(find_filings(directory, listed, store.read(BACKLOG), store.read(LEDGER))) as found:
+        directory, listed = current_directory(directories), listed_filings(submissions)
+        filings = find_filings(directory, listed, store.read(BACKLOG), store.read(LEDGER))
+        with staged(filings) as found:
             new = found.where("not (is_processed or is_queued)").selectExpr(
                 "accession_number", "inline(slice(listings, 1, 1))"
             )

@@ -9,7 +9,7 @@ from tradetrail.extraction.validation import check_payloads
 from tradetrail.operators.joins import attach, flag_members
 from tradetrail.plans.committing import LoadReport, commit_decisions
 from tradetrail.schemas import BACKLOG, LEDGER
-from tradetrail.scratch import cached
+from tradetrail.scratch import staged
 from tradetrail.store import Store
 
 
@@ -48,6 +48,6 @@ def decide_payloads(checked: DataFrame, ledger: DataFrame) -> DataFrame:
 def load_payloads(payloads: DataFrame, store_path: str, now: datetime) -> LoadReport:
     """Store each unprocessed filing's first valid payload. A rerun loads nothing twice."""
     store = Store(payloads.sparkSession, store_path)
-    with cached(check_payloads(payloads)) as checked:
+    with staged(check_payloads(payloads)) as checked:
         decisions = decide_payloads(checked, store.read(LEDGER))
         return commit_decisions(store, decisions, store.read(BACKLOG), now)

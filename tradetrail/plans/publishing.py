@@ -11,6 +11,7 @@ from tradetrail.functions.amounts import MONEY_TOTAL, money_total, total
 from tradetrail.functions.text import ticker_symbol
 from tradetrail.functions.times import utc_year
 from tradetrail.schemas import LEDGER, TRADES, Table
+from tradetrail.scratch import save
 from tradetrail.sources.payloads import render_payloads
 from tradetrail.store import KeyedTable, Store
 
@@ -110,6 +111,4 @@ def _add_up(totals: DataFrame) -> DataFrame:
 def export_payloads(spark: SparkSession, store_path: str, folder: str) -> DataFrame:
     """Write every committed filing as a loader payload to a new folder, and return what it holds."""
     store = Store(spark, store_path)
-    payloads = render_payloads(store.read(LEDGER), store.read(TRADES))
-    payloads.write.parquet(folder)
-    return spark.read.schema(payloads.schema).parquet(folder)
+    return save(render_payloads(store.read(LEDGER), store.read(TRADES)), folder)

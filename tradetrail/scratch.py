@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tradetrail.filesystem import Folder
+from tradetrail.filesystem import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,16 +27,23 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
+def save(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return what was written."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, fixes anything non-deterministic and tells the planner the true size.
     The files last until the application ends.
     """
-    spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).make_temporary("step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return save(rows, temporary_folder(rows.sparkSession).uri + "/rows")
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -47,10 +54,10 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share rows between several actions. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a ``with`` block."""
+    folder = temporary_folder(rows.sparkSession)
     try:
-        yield rows
+        yield save(rows, folder.uri + "/rows")
     finally:
-        rows.unpersist()
+        folder.remove()

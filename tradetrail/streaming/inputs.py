@@ -1,14 +1,20 @@
 """Parquet tables as streams."""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tradetrail.filesystem import Folder
 from tradetrail.schemas import Table
-from tradetrail.scratch import shared_folder
+from tradetrail.scratch import temporary_folder
+from tradetrail.session import settings
 from tradetrail.sources.files import NEVER_TOO_OLD
-from tradetrail.sources.tables import read_table, table_paths
+from tradetrail.sources.tables import table_paths
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_BYTES_PER_TASK = 2**20
 
 
 def stream_parquet(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -17,17 +23,35 @@ def stream_parquet(spark: SparkSession, folder: str, table: Table, files_per_bat
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def backfill(spark: SparkSession, data_dir: str, table: Table, n_batches: int = 3) -> DataFrame:
-    """An existing table, whole and unchanged, as a stream of about ``n_batches`` batches.
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[Table],
+    start: Callable[..., StreamingQuery],
+    n_batches: int = 3,
+) -> None:
+    """Pass existing tables, whole and unchanged, to ``start`` as streams, and wait for the end.
 
-    A stream cannot divide a file. A table with enough files in one folder is read where it lies;
-    any other is first copied into enough files to keep all cores busy in every batch.
+    Adaptive execution cannot merge the partitions of a stream's state. All input is known here, so
+    small tables get fewer partitions than the session's setting.
     """
-    folder, *more_folders = table_paths(spark, data_dir, table)
-    n_files = Folder(spark, folder).count("*.parquet")
-    if more_folders or n_files < n_batches:
-        folder = Folder(spark, shared_folder(spark)).make_temporary("backfill")
-        pieces = n_batches * spark.sparkContext.defaultParallelism
-        read_table(spark, data_dir, table).repartition(pieces).write.mode("append").parquet(folder)
-        n_files = Folder(spark, folder).count("*.parquet")
-    return stream_parquet(spark, folder, table, math.ceil(n_files / n_batches))
+    paths = {table: table_paths(spark, data_dir, table) for table in tables}
+    n_bytes = sum(Folder(spark, path).size() for table in tables for path in paths[table])
+    width = max(2, math.ceil(n_bytes / _MIN_BYTES_PER_TASK))
+    streams = [_in_batches(spark, paths[table], table, n_batches, width) for table in tables]
+    with settings(spark, {_PARTITIONS: str(min(width, int(spark.conf.get(_PARTITIONS))))}):
+        query = start(*streams)
+    query.awaitTermination()
+
+
+def _in_batches(
+    spark: SparkSession, paths: list[str], table: Table, n_batches: int, width: int
+) -> DataFrame:
+    """A stream cannot divide a file, so a table is first copied unless it is a folder of several."""
+    folder = Folder(spark, paths[0])
+    if len(paths) > 1 or folder.count("*.parquet") < n_batches:
+        folder = temporary_folder(spark)
+        n_files = n_batches * min(width, spark.sparkContext.defaultParallelism)
+        rows = spark.read.schema(table.schema).parquet(*paths)
+        rows.repartition(n_files).write.mode("append").parquet(folder.uri)
+    return stream_parquet(spark, folder.uri, table, math.ceil(folder.count("*.parquet") / n_batches))

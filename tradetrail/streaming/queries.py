@@ -16,42 +16,42 @@ from tradetrail.streaming.inputs import backfill
 def stream_discovery(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The backlog rows added as the feed's pages land."""
     run = Rehearsal(spark, data_dir)
-    filings.queue_from_feed(backfill(spark, data_dir, FEED_PAGES), run.path, now).awaitTermination()
+    backfill(spark, data_dir, [FEED_PAGES], lambda rows: filings.queue_from_feed(rows, run.path, now))
     return run.appended(BACKLOG)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The trades appended as the documents of queued filings land."""
     run = Rehearsal(spark, data_dir)
-    filings.ingest_downloads(backfill(spark, data_dir, DOWNLOADS), run.path, now).awaitTermination()
+    backfill(spark, data_dir, [DOWNLOADS], lambda rows: filings.ingest_downloads(rows, run.path, now))
     return run.appended(TRADES)
 
 
 def stream_hourly_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refs and distinct filings per hour, counted as refs arrive repeated and late."""
     store_path = new_path(spark, "hourly")
-    monitors.count_hourly(backfill(spark, data_dir, REFS), store_path).awaitTermination()
+    backfill(spark, data_dir, [REFS], lambda rows: monitors.count_hourly(rows, store_path))
     return monitors.HOURLY_FILINGS.read(Store(spark, store_path))
 
 
 def stream_download_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each queued filing was fetched within a day, matched across two streams."""
     store_path = new_path(spark, "matches")
-    queued, downloads = backfill(spark, data_dir, BACKLOG), backfill(spark, data_dir, DOWNLOADS)
-    monitors.match_downloads(queued, downloads, store_path).awaitTermination()
+    inputs = [BACKLOG, DOWNLOADS]
+    backfill(spark, data_dir, inputs, lambda *rows: monitors.match_downloads(*rows, store_path))
     return monitors.DOWNLOAD_MATCHES.read(Store(spark, store_path))
 
 
 def stream_insider_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insider's net shares and latest title per company, kept current as trades arrive."""
     store_path = new_path(spark, "positions")
-    monitors.track_positions(backfill(spark, data_dir, TRADES), store_path).awaitTermination()
+    backfill(spark, data_dir, [TRADES], lambda rows: monitors.track_positions(rows, store_path))
     return monitors.POSITIONS.read(Store(spark, store_path))
 
 
 def stream_buying_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on purchases by three or more insiders of one company within two weeks."""
     store_path = new_path(spark, "alerts")
-    directory = read_for_parsing(spark, data_dir, DIRECTORY_FILES)
-    monitors.watch_buying(backfill(spark, data_dir, TRADES), directory, store_path).awaitTermination()
+    files = read_for_parsing(spark, data_dir, DIRECTORY_FILES)
+    backfill(spark, data_dir, [TRADES], lambda rows: monitors.watch_buying(rows, files, store_path))
     return monitors.buying_alerts(Store(spark, store_path))

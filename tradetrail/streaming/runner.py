@@ -4,12 +4,12 @@ None of the streams has a watermark: a filing can surface years late and must st
 state therefore only grows, and is kept on disk in RocksDB unless the session names its own provider.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tradetrail.session import settings
 from tradetrail.store import Store
 
 BatchWriter = Callable[[Store, DataFrame, Mapping], object]
@@ -56,19 +56,3 @@ def start_stream(
             .foreachBatch(write_once)
             .start()
         )
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A stream keeps those it was started with."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
