@@ -8,7 +8,9 @@ from xml.etree import ElementTree
 
 from tests.brute_force.values import fits, grouped, is_number, moment, pick, rounded
 
-FLAGS = {"is_officer": "isOfficer", "is_dir": "isDirector", "is_10_percent_owner": "isTenPercentOwner"}
+FLAGS = {
+    "is_officer": "isOfficer", "is_dir": "isDirector", "is_10_percent_owner": "isTenPercentOwner"
+}
 _FIELDS = {
     "date_text": "transactionDate",
     "shares_text": "transactionShares",
@@ -68,7 +70,9 @@ class Filing:
         return [self.key | {"n_attempts": self.n_attempts, "state": self.state} | sizes]
 
     def header(self, accepted=None) -> list[dict]:
-        who = {"ticker": self.text("issuerTradingSymbol"), "insider_name": self.text("rptOwnerName")}
+        who = {
+            "ticker": self.text("issuerTradingSymbol"), "insider_name": self.text("rptOwnerName")
+        }
         if None in who.values():
             return []
         stamps = re.findall(r"<ACCEPTANCE-DATETIME>\s*([0-9]+)", self.attempt["body"])
@@ -86,7 +90,9 @@ class Filing:
             return []
         flags, office = flags_under(self.root), None
         if flags["is_officer"]:
-            stated = self.all("reportingOwnerRelationship")[0].findtext("officerTitle", "See Remarks")
+            stated = self.all("reportingOwnerRelationship")[0].findtext(
+                "officerTitle", "See Remarks"
+            )
             office = self.root.findtext(".//remarks", stated) if "See Remarks" in stated else stated
         held = [word for word, on in zip((office, "Director", "10% Owner"), flags.values()) if on]
         return [self.key | flags | {"title": ", ".join(held or ["No Title"])}]
@@ -129,10 +135,9 @@ class Filing:
         n = len(self.written())
         fates = Counter({"n_no_header": n})
         if self.header():
-            fates = Counter(
-                "n_no_date" if not t["trade_date"] else "n_qty_defaulted" if t["qty_defaulted"] else "n_intact"
-                for t in self.typed()
-            )
+            dated = [row for row in self.typed() if row["trade_date"]]
+            fates = Counter("n_qty_defaulted" if r["qty_defaulted"] else "n_intact" for r in dated)
+            fates["n_no_date"] = len(self.typed()) - len(dated)
             fates["n_bad_date"] = n - fates.total()
         counts = pick(fates, "n_no_header n_bad_date n_no_date n_qty_defaulted n_intact")
         return [self.key | {"n_transactions": n} | counts] if fates["n_intact"] < n else []
@@ -181,7 +186,9 @@ class Filing:
 
 
 def _typed(row: dict) -> dict:
-    day, shares, price = ((row[f"{name}_text"] or "").strip() for name in ("date", "shares", "price"))
+    day, shares, price = (
+        (row[f"{name}_text"] or "").strip() for name in ("date", "shares", "price")
+    )
     time = (
         moment(day[:10], r"\d{4}-\d\d-\d\d")
         or moment(day, r"\d\d/\d\d/\d{4}", "%m/%d/%Y")
@@ -232,6 +239,11 @@ def ingested(filings: dict[str, Filing], backlog: list[dict], ledger: list[dict]
         trades += stored
         committed = outcome in ("loaded", "empty", "failed")
         outcomes.append(
-            {"accession_number": key, "outcome": outcome, "n_rows": len(stored), "committed": committed}
+            {
+                "accession_number": key,
+                "outcome": outcome,
+                "n_rows": len(stored),
+                "committed": committed,
+            }
         )
     return outcomes, trades

@@ -38,7 +38,11 @@ def _record(item: dict) -> dict:
     return (
         {column: read(key, str) for column, key in _TEXTS.items()}
         | {column: read(key, truth.get) for column, key in _FLAGS.items()}
-        | {"price": read("Price", _amount), "qty": read("Qty", _quantity), "value": read("Value", _amount)}
+        | {
+            "price": read("Price", _amount),
+            "qty": read("Qty", _quantity),
+            "value": read("Value", _amount),
+        }
     )
 
 

@@ -35,7 +35,9 @@ def fifo_gains(trades: list[dict]) -> list[dict]:
     gains = []
     for purchases, sales in _holdings(trades):
         for sale in by_age(sales):
-            taken = _take(sale, by_age(p for p in purchases if p["trade_date"] <= sale["trade_date"]))
+            taken = _take(
+                sale, by_age(p for p in purchases if p["trade_date"] <= sale["trade_date"])
+            )
             matched, cost = sum(n for n, _ in taken), sum(n * price for n, price in taken)
             gains.append(
                 {
@@ -56,7 +58,8 @@ def swing_profits(trades: list[dict]) -> list[dict]:
             suitable = (
                 p
                 for p in purchases
-                if p["price"] < sale["price"] and abs((p["trade_date"] - sale["trade_date"]).days) <= 182
+                if p["price"] < sale["price"]
+                and abs((p["trade_date"] - sale["trade_date"]).days) <= 182
             )
             if taken := _take(sale, sorted(suitable, key=lambda t: (t["price"], t["id"]))):
                 profits.append(

@@ -20,14 +20,19 @@ DATES = [
 ]
 SIDES = ["A", "d", "Disposed", " D", "Z", "", None]
 CODES = ["s", "SALE", " S", "", None]
-TICKERS = ["", None, " acme ", "A" * 16, "A" * 17, "A&B", "A&amp;B", "&#196;&#xD6;", "&nbsp;", "&#0;"]
+TICKERS = [
+    "", None, " acme ", "A" * 16, "A" * 17, "A&B", "A&amp;B", "&#196;&#xD6;", "&nbsp;", "&#0;"
+]
 TIMES = [None, "", " \n20240105163000", "20249999999999", "2024010516300", "202401051630001", "x1"]
 OWNERS = [
     [],
     [owner()],
     [owner(name="")],
     [owner(name=None, cik=None), owner("Roe Sam", "", isOfficer="TRUE", officerTitle="CFO")],
-    [owner(isOfficer="1", isDirector="true", isTenPercentOwner="True", officerTitle="CEO"), owner()],
+    [
+        owner(isOfficer="1", isDirector="true", isTenPercentOwner="True", officerTitle="CEO"),
+        owner(),
+    ],
     [owner(isOfficer="yes", isDirector=" 1 ", officerTitle="CEO")],
     [owner(isOfficer="1", isDirector="1", officerTitle="")],
     [owner(isOfficer="1", officerTitle="")],

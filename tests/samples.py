@@ -47,7 +47,9 @@ def owner(name="Doe Alex", cik="0000000007", **relationship: str) -> str:
     )
 
 
-def document(*transactions: str, ticker="ACME", owners=None, time="20240105163000", extra="") -> str:
+def document(
+    *transactions: str, ticker="ACME", owners=None, time="20240105163000", extra=""
+) -> str:
     xml = tag(
         "ownershipDocument",
         tag("issuer", tag("issuerCik", "0000000042"), tag("issuerTradingSymbol", ticker)),
@@ -158,7 +160,10 @@ def trade(code="P", qty=100, price="10.00", day="2024-01-03", **other) -> dict:
 def crowded_trades(seed: int, n: int = 1500) -> list[dict]:
     """Trades with few distinct values, so that ties, nulls, repeats and boundaries abound."""
     pick = random.Random(seed).choice
-    days = [date(2021, 1, 4) + timedelta(pick(range(0, 1400, 91)) + pick([0, 1, 7, 13, 14, 30])) for _ in range(70)]
+    days = [
+        date(2021, 1, 4) + timedelta(pick(range(0, 1400, 91)) + pick([0, 1, 7, 13, 14, 30]))
+        for _ in range(70)
+    ]
 
     def one() -> dict:
         day = pick(days)

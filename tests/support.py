@@ -80,9 +80,8 @@ def assert_same(actual: DataFrame | list[dict], expected: DataFrame | list[dict]
     """Equal column names and rows, in any order. Floats are compared to ten digits."""
     got, wanted = _counted(actual), _counted(expected)
     extra, missing = list(got - wanted), list(wanted - got)
-    assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:2]}\n{len(missing)} missing, such as {missing[:2]}"
-    )
+    assert not extra, f"{len(extra)} unexpected rows, such as {extra[:2]} for {missing[:2]}"
+    assert not missing, f"{len(missing)} missing rows, such as {missing[:2]}"
 
 
 def _counted(rows: DataFrame | list[dict]) -> Counter:

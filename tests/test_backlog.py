@@ -17,7 +17,9 @@ def test_discovery_adds_each_new_form_4_once_for_its_earliest_listing(spark, tab
     folder = tables(
         directory_files=[directory((1, "ONE"), (2, "TWO"), (2, "TWO-B"), (3, "IDLE"))],
         submission_files=[
-            submissions("0000000001", ("joint", "4", LATE), ("amended", "4/A", LATE), ("old", "4", LATE)),
+            submissions(
+                "0000000001", ("joint", "4", LATE), ("amended", "4/A", LATE), ("old", "4", LATE)
+            ),
             submissions("0000000002", ("joint", "4", LATE), ("waiting", "4", LATE)),
             submissions("0000000002", ("joint", "4", EARLY)),
             submissions("0000000002", body="<html>"),
@@ -77,7 +79,9 @@ def test_the_manifest_lists_only_what_has_not_landed(spark, tables, store_path):
         to_process=[queued("0000000042-24-000001"), queued("landed")],
         filing_texts=[download("0000000042-24-000001", None), download("landed", "text")],
     )
-    fetching.write_manifest(queries.fetch_manifest(spark, folder, "https://host.example"), store_path)
+    fetching.write_manifest(
+        queries.fetch_manifest(spark, folder, "https://host.example"), store_path
+    )
     assert "".join(part.read_text() for part in Path(store_path).glob("part-*")) == (
         "https://host.example/Archives/edgar/data/"
         "0000000042/000000004224000001/0000000042-24-000001.txt\n"

@@ -2,7 +2,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import directory, document, entry, page, payload, record, submissions, transaction
+from tests.samples import (
+    directory,
+    document,
+    entry,
+    page,
+    payload,
+    record,
+    submissions,
+    transaction,
+)
 from tests.support import by, rows_of
 from tradetrail.cli import main
 from tradetrail.schemas import BACKLOG, TRADES
@@ -33,12 +42,15 @@ def test_from_raw_files_to_an_analysis_of_the_store(spark, tmp_path, tables, sto
 
     land(f"documents/{ANNOUNCED}.txt", document(transaction("50")))
     run("stream-ingest --files --documents @documents")
-    run(f"load --payloads {tables(filing_payloads=[payload('sent', [record()])])}/filing_payloads.parquet")
+    sent = tables(filing_payloads=[payload("sent", [record()])])
+    run(f"load --payloads {sent}/filing_payloads.parquet")
     for command in ("recover", "compact", "publish", "export --output @export"):
         run(command)
 
     store = Store(spark, store_path)
-    assert by("accession_number", store.read(TRADES), "qty") == {LISTED: -100, ANNOUNCED: -50, "sent": 1}
+    assert by("accession_number", store.read(TRADES), "qty") == {
+        LISTED: -100, ANNOUNCED: -50, "sent": 1
+    }
     assert store.read(BACKLOG).isEmpty()
     assert spark.read.parquet(str(tmp_path / "export")).count() == 3
 

@@ -23,7 +23,9 @@ def crowded_dir(tmp_path_factory) -> str:
     ciks = ["1", "0000000002", "0000000003"]
 
     def near_now():
-        return NOW + timedelta(days=pick([-14, -7, -2, -1, 0, 1, 7]), microseconds=pick([-1, 0, 0, 1]))
+        return NOW + timedelta(
+            days=pick([-14, -7, -2, -1, 0, 1, 7]), microseconds=pick([-1, 0, 0, 1])
+        )
 
     tied = trades[0]["acceptance_datetime"]
     rows = {
@@ -35,7 +37,9 @@ def crowded_dir(tmp_path_factory) -> str:
         ],
         "filing_refs": [ref(pick(accessions), pick(ciks), near_now()) for _ in range(400)] * 2,
         "filing_texts": [
-            download(pick(accessions[:60]), pick(["text", None]), pick([200, 399, 400, None]), near_now())
+            download(
+                pick(accessions[:60]), pick(["text", None]), pick([200, 399, 400, None]), near_now()
+            )
             for _ in range(400)
         ]
         * 2,

@@ -39,7 +39,9 @@ def test_odd_documents_match_brute_force(spark, tables, query, step):
 
 
 def test_headers_match_brute_force(spark, data_dir):
-    accepted = {row["accession_number"]: row["acceptance_datetime"] for row in load(data_dir, BACKLOG)}
+    accepted = {
+        row["accession_number"]: row["acceptance_datetime"] for row in load(data_dir, BACKLOG)
+    }
     wanted = expected(data_dir, lambda f: f.header(accepted.get(f.key["accession_number"])))
     assert_same(queries.filing_headers(spark, data_dir), wanted)
 
@@ -96,7 +98,9 @@ def test_amounts_worked_out_by_hand(spark, tables):
         not_finite=bought(("1", "NaN"), ("1", "2")),
         endless_exponent=bought(("1", "1e-999999999")),
     )
-    combined = by("accession_number", queries.combine_transactions(spark, tables(filing_texts=texts)))
+    combined = by(
+        "accession_number", queries.combine_transactions(spark, tables(filing_texts=texts))
+    )
     assert {key: f"{r['qty']} {r['price']} {r['value']}" for key, r in combined.items()} == {
         "fractional_shares": "0 15.00 0.00",
         "no_price": "200 5.00 1000.00",
@@ -123,7 +127,9 @@ def test_filing_time_takes_the_first_source_present(spark, tables):
         unreal=document(time="20249999999999", extra=dated),
     )
     times = queries.filing_datetime(spark, tables(filing_texts=texts, to_process=[queued("ref")]))
-    assert {key: (r["filing_datetime"], r["filed_at"]) for key, r in by("time_source", times).items()} == {
+    assert {
+        key: (r["filing_datetime"], r["filed_at"]) for key, r in by("time_source", times).items()
+    } == {
         "header": (utc("2024-01-05 16:30"), utc("2024-01-05 21:30")),
         "filing_date": (utc("2024-07-04"), utc("2024-07-04 04:00")),
         "ref": (ACCEPTED, ACCEPTED),

@@ -52,7 +52,9 @@ def test_weekdays_are_counted_like_a_calendar(spark, spans):
 @given(batches(st.datetimes(datetime(1900, 1, 1), datetime(2100, 1, 1), timezones=st.just(UTC))))
 @example([(datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC),)])
 def test_utc_dates_ignore_the_session_zone(spark, moments):
-    assert evaluate(spark, moments, "at timestamp", utc_date("at")) == [m.date() for (m,) in moments]
+    assert evaluate(spark, moments, "at timestamp", utc_date("at")) == [
+        m.date() for (m,) in moments
+    ]
 
 
 # Pieces of XML text and what each one reads as.

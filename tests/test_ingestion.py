@@ -102,7 +102,9 @@ def test_a_resumed_run_reports_the_whole_store(spark, data_dir):
     )
 
 
-@pytest.mark.parametrize("commit, after", [(1, False), (2, False), (2, True), (3, False), (4, True)])
+@pytest.mark.parametrize(
+    "commit, after", [(1, False), (2, False), (2, True), (3, False), (4, True)]
+)
 def test_a_crash_at_any_commit_loses_and_repeats_nothing(spark, small_dir, commit, after):
     run, texts = Rehearsal(spark, small_dir), read_table(spark, small_dir, DOWNLOADS)
     with stop_at_commit(commit, after):
@@ -118,7 +120,8 @@ def test_a_run_that_ends_early_has_taken_the_oldest_filings(spark, small_dir):
     in_order = sorted((r["created_at"], r["accession_number"]) for r in load(small_dir, BACKLOG))
     accessions = [accession for _, accession in in_order]
     assert set(by("accession_number", run.after(OUTCOMES))) == set(accessions[:30])
-    assert set(by("accession_number", run.after(BACKLOG).where("status = 'pending'"))) == set(accessions[60:])
+    pending = run.after(BACKLOG).where("status = 'pending'")
+    assert set(by("accession_number", pending)) == set(accessions[60:])
 
 
 def test_batches_and_compaction_do_not_change_the_store(spark, small_dir):
@@ -140,7 +143,10 @@ def test_refresh_matches_brute_force(spark, data_dir):
         queries.discover_and_ingest(spark, data_dir),
         [
             pick(row | outcome, "accession_number cik is_new outcome n_rows")
-            | {f"net_{c}": sum(t[c] for t in trades[row["accession_number"]]) for c in ("qty", "value")}
+            | {
+                f"net_{c}": sum(t[c] for t in trades[row["accession_number"]])
+                for c in ("qty", "value")
+            }
             for row, outcome in zip(backlog, outcomes, strict=True)
         ],
     )
@@ -149,7 +155,9 @@ def test_refresh_matches_brute_force(spark, data_dir):
 @pytest.mark.parametrize("commit", [1, 2, 3])
 def test_a_refresh_can_be_restarted_and_repeated(spark, small_dir, commit):
     run = Rehearsal(spark, small_dir)
-    inputs = [read_table(spark, small_dir, t) for t in (DIRECTORY_FILES, SUBMISSION_FILES, DOWNLOADS)]
+    inputs = [
+        read_table(spark, small_dir, t) for t in (DIRECTORY_FILES, SUBMISSION_FILES, DOWNLOADS)
+    ]
     with stop_at_commit(commit, after=commit == 3):
         refresh(*inputs, run.path, NOW)
     discovered, loaded = refresh(*inputs, run.path, NOW)
@@ -159,9 +167,15 @@ def test_a_refresh_can_be_restarted_and_repeated(spark, small_dir, commit):
 
 def test_requeueing_matches_brute_force(spark, data_dir):
     filings = filings_of(load(data_dir, DOWNLOADS))
-    with_trades, in_backlog = (grouped(load(data_dir, t), "accession_number") for t in (TRADES, BACKLOG))
+    with_trades, in_backlog = (
+        grouped(load(data_dir, t), "accession_number") for t in (TRADES, BACKLOG)
+    )
     expected = [
-        row | {"cik": filings[key].attempt["cik"], "n_rows": len(found), "was_queued": key in in_backlog}
+        row | {
+            "cik": filings[key].attempt["cik"],
+            "n_rows": len(found),
+            "was_queued": key in in_backlog,
+        }
         for row in load(data_dir, LEDGER)
         if (key := row["accession_number"]) in filings
         and key not in with_trades
@@ -172,14 +186,11 @@ def test_requeueing_matches_brute_force(spark, data_dir):
 
 
 def test_requeued_filings_move_in_one_step_and_then_load(spark, tables):
-    full = document(transaction())
+    full, untimed = document(transaction()), document(transaction(), time=None)
+    bodies = {"timed": full, "untimed": untimed, "held": full, "bare": document(), "kept": full}
     folder = tables(
-        filing_texts=downloads(
-            timed=full, untimed=document(transaction(), time=None), held=full, bare=document(), kept=full
-        ),
-        processed_filings=[
-            processed(key, utc("2024-03-01")) for key in ("timed", "untimed", "held", "bare", "kept")
-        ],
+        filing_texts=downloads(**bodies),
+        processed_filings=[processed(key, utc("2024-03-01")) for key in bodies],
         to_process=[queued("held", "in_progress"), queued("other", "in_progress")],
         filing_transactions=[trade(accession_number="kept")],
     )

@@ -18,8 +18,19 @@ def test_name_groups_match_brute_force(spark, data_dir):
 
 def test_odd_names_and_long_chains_of_edits(spark, tables):
     chance = random.Random(3)
-    names = ["", " ", "--", "Li Wu", "LI, WU", "Li Wo", "Müller Jörg", "Müller Jorg", "ＭＵＬＬＥＲ ＪＯＲＧ"]
-    names += ["Straße Eins", "STRASSE EINS", "Fund Ⅱ ²", "FUND II 2", "山田太郎株式会社", "山田次郎株式会社", "𠀀bcdefgh", "abcdefgh"]
+    names = [
+        "", " ", "--", "Li Wu", "LI, WU", "Li Wo", "Müller Jörg", "Müller Jorg", "ＭＵＬＬＥＲ ＪＯＲＧ"
+    ]
+    names += [
+        "Straße Eins",
+        "STRASSE EINS",
+        "Fund Ⅱ ²",
+        "FUND II 2",
+        "山田太郎株式会社",
+        "山田次郎株式会社",
+        "𠀀bcdefgh",
+        "abcdefgh",
+    ]
     names += ["".join(chance.choices("ab", k=chance.choice([7, 8, 9, 10]))) for _ in range(170)]
     trades = [trade(insider_name=name, ticker=chance.choice(["ACME", "acme"])) for name in names]
     trades += [trade(insider_name=name, ticker=t) for t in ("ACME", "BOLT") for name in names[::5]]
@@ -36,7 +47,9 @@ def test_identities_follow_the_strongest_evidence(spark, tables):
         ]
 
     texts = downloads(
-        a=document(ticker="ACME", owners=[owner("Marlowe Robin", "1"), owner("Quillon Fund LP", "3")]),
+        a=document(
+            ticker="ACME", owners=[owner("Marlowe Robin", "1"), owner("Quillon Fund LP", "3")]
+        ),
         b=document(ticker="BOLT", owners=[owner("Marlowe Robin", "2")]),
     )
     trades = [
@@ -51,7 +64,9 @@ def test_identities_follow_the_strongest_evidence(spark, tables):
         *in_office("Thorne Jamie", "IRIS", "CEO", 2023, 2024),
     ]
     folder = tables(filing_texts=texts, filing_transactions=trades)
-    resolved = by("symbol", queries.resolve_insider_identities(spark, folder).where("source = 'trades'"))
+    resolved = by(
+        "symbol", queries.resolve_insider_identities(spark, folder).where("source = 'trades'")
+    )
     assert {symbol: (row["identity"], row["basis"]) for symbol, row in resolved.items()} == {
         "ACME-B ": ("cik:1", "same_company"),
         "BOLT": ("cik:2", "same_company"),
@@ -86,7 +101,9 @@ def test_identities_agree_with_owner_ids_that_are_held_out(spark, data_dir, tabl
     }
 
     def pairs(labels: dict) -> set:
-        return {pair for group in grouped(truth, labels.get).values() for pair in combinations(group, 2)}
+        return {
+            pair for group in grouped(truth, labels.get).values() for pair in combinations(group, 2)
+        }
 
     agreed = len(pairs(truth) & pairs(guess))
     assert agreed >= 0.98 * len(pairs(guess))

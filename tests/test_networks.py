@@ -20,7 +20,9 @@ def check_ranks(spark, folder: str) -> None:
     scores = {cik: row["score"] for cik, row in ranks.items()}
     assert scores == pytest.approx(brute_force.pagerank(weights), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
-    assert {cik: row["n_links"] for cik, row in ranks.items()} == Counter(c for p in weights for c in p)
+    assert {cik: row["n_links"] for cik, row in ranks.items()} == Counter(
+        c for p in weights for c in p
+    )
 
 
 def test_ranks_are_within_a_thousandth_of_their_limits(spark, data_dir):
@@ -44,14 +46,20 @@ def test_ranks_and_pairs_with_a_hub_a_chain_and_a_huge_board(spark, tables):
             for company in companies
         ],
     )
-    assert_same(queries.company_interlocks(spark, folder), defined_rows(folder, "company_interlocks"))
+    assert_same(
+        queries.company_interlocks(spark, folder), defined_rows(folder, "company_interlocks")
+    )
     check_ranks(spark, folder)
 
 
 def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
     chain = random.Random(1).sample(range(600), 600)
-    edges = [*pairwise(chain), *((n, 700) for n in range(600, 700)), (701, 701), (702, 703), (703, 702)]
-    groups = connected_groups(spark.range(705).toDF("node"), spark.createDataFrame(edges, "a long, b long"))
+    edges = [
+        *pairwise(chain), *((n, 700) for n in range(600, 700)), (701, 701), (702, 703), (703, 702)
+    ]
+    groups = connected_groups(
+        spark.range(705).toDF("node"), spark.createDataFrame(edges, "a long, b long")
+    )
     assert_same(
         groups,
         [
@@ -71,7 +79,12 @@ def check_families(spark, folder: str) -> None:
     assert_same(
         queries.joint_filer_groups(spark, folder),
         [
-            {"owner_cik": cik, "group_cik": min(group), "group_size": len(group), "n_filings": counts[cik]}
+            {
+                "owner_cik": cik,
+                "group_cik": min(group),
+                "group_size": len(group),
+                "n_filings": counts[cik],
+            }
             for cik, group in brute_force.components(counts, links).items()
         ],
     )

@@ -29,8 +29,12 @@ def folder(request, data_root, tables) -> str:
 def test_distinct_counts_are_within_five_percent(spark, folder):
     periods = defaultdict(list)
     for row in load(folder, TRADES):
-        for period in (f"{row['acceptance_datetime']:%Y-%m}", f"{row['acceptance_datetime']:%Y}", "ALL"):
-            periods[period].append((row["insider_name"], row["ticker"].upper(), row["accession_number"]))
+        for period in (
+            f"{row['acceptance_datetime']:%Y-%m}", f"{row['acceptance_datetime']:%Y}", "ALL"
+        ):
+            periods[period].append(
+                (row["insider_name"], row["ticker"].upper(), row["accession_number"])
+            )
     estimates = by("period", queries.approx_active_insiders(spark, folder))
     assert set(estimates) == set(periods)
     for period, rows in periods.items():
@@ -50,7 +54,9 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
         assert min(sizes) <= row["p50"] <= row["p90"] <= row["p99"] <= max(sizes)
         for percent in (50, 90, 99):
             estimate = row[f"p{percent}"]
-            assert sum(s <= estimate for s in sizes) >= math.floor((percent - 0.5) / 100 * len(sizes))
+            assert sum(s <= estimate for s in sizes) >= math.floor(
+                (percent - 0.5) / 100 * len(sizes)
+            )
             assert sum(s < estimate for s in sizes) <= math.ceil((percent + 0.5) / 100 * len(sizes))
 
 
@@ -66,4 +72,5 @@ def test_the_ledger_filter_has_no_misses_and_few_false_hits(spark, folder):
 def test_the_ledger_filter_takes_under_four_bytes_per_filing(spark, folder, store_path):
     ledger = read_table(spark, folder, LEDGER)
     build_filter(ledger, "accession_number").write.parquet(store_path)
-    assert sum(part.stat().st_size for part in Path(store_path).iterdir()) <= 4 * ledger.count() + 4096
+    n_bytes = sum(part.stat().st_size for part in Path(store_path).iterdir())
+    assert n_bytes <= 4 * ledger.count() + 4096

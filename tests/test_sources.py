@@ -5,7 +5,17 @@ import pytest
 
 from tests.brute_force.feed import feed_refs
 from tests.brute_force.values import grouped
-from tests.samples import ACCEPTED, directory, document, entry, page, queued, ref, submissions, trade
+from tests.samples import (
+    ACCEPTED,
+    directory,
+    document,
+    entry,
+    page,
+    queued,
+    ref,
+    submissions,
+    trade,
+)
 from tests.support import assert_same, by, defined_rows, load, rows_of, utc
 from tradetrail.plans.queries import feed_index_reconciliation
 from tradetrail.schemas import DIRECTORY_FILES, DOWNLOADS, FEED_PAGES, SUBMISSION_FILES
@@ -86,7 +96,11 @@ def test_a_bad_form_4_voids_its_list_unless_it_lies_past_the_shortest_array(spar
 
     folder = tables(
         submission_files=[
-            raw(accessionNumber=["a", "b"], form=["4", "4/A", "4"], acceptanceDateTime=[TIME, "", ""]),
+            raw(
+                accessionNumber=["a", "b"],
+                form=["4", "4/A", "4"],
+                acceptanceDateTime=[TIME, "", ""],
+            ),
             raw(accessionNumber=[], form=[], acceptanceDateTime=[]),
             raw(accessionNumber=["c"], form=["4"]),
             raw(accessionNumber=["c"], form="4", acceptanceDateTime=[TIME]),
@@ -94,7 +108,8 @@ def test_a_bad_form_4_voids_its_list_unless_it_lies_past_the_shortest_array(spar
             submissions("1", ("f", "4", TIME), (None, "4", TIME)),
         ]
     )
-    assert by("pos", queries.submissions_index(spark, folder), "accession_number") == {0: "a", 1: "b"}
+    index = queries.submissions_index(spark, folder)
+    assert by("pos", index, "accession_number") == {0: "a", 1: "b"}
     assert list(by("accession_number", queries.form4_filter(spark, folder))) == ["a"]
     assert problems(spark, folder) == ["unreadable", "unreadable", "bad_entry", "bad_entry"]
 
@@ -144,7 +159,9 @@ def test_odd_feed_pages(spark, tables):
 def test_feed_and_lists_are_reconciled(spark, data_dir):
     def earliest(rows) -> dict:
         groups = grouped(rows, "accession_number")
-        return {key: min(row["acceptance_datetime"] for row in rows) for key, rows in groups.items()}
+        return {
+            key: min(row["acceptance_datetime"] for row in rows) for key, rows in groups.items()
+        }
 
     listed = defined_rows(data_dir, "submissions_index")
     feed = earliest(feed_refs(load(data_dir, FEED_PAGES)))
@@ -153,13 +170,25 @@ def test_feed_and_lists_are_reconciled(spark, data_dir):
     findings = (
         {key: "index_only" for key, time in index.items() if start <= time <= end}
         | dict.fromkeys(feed, "feed_only")
-        | {row["accession_number"]: "other_form" for row in listed if row["accession_number"] in feed}
-        | {key: "match" if feed[key] == index[key] else "time_differs" for key in feed.keys() & index}
+        | {
+            row["accession_number"]: "other_form"
+            for row in listed
+            if row["accession_number"] in feed
+        }
+        | {
+            key: "match" if feed[key] == index[key] else "time_differs"
+            for key in feed.keys() & index
+        }
     )
     assert_same(
         feed_index_reconciliation(spark, data_dir),
         [
-            {"accession_number": k, "feed_time": feed.get(k), "index_time": index.get(k), "finding": f}
+            {
+                "accession_number": k,
+                "feed_time": feed.get(k),
+                "index_time": index.get(k),
+                "finding": f,
+            }
             for k, f in findings.items()
         ],
     )

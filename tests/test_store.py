@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -32,6 +33,14 @@ def test_a_stale_writer_is_refused_and_old_versions_stay_readable(spark, store_p
     assert [Store(spark, store_path, v).read(LEFT).count() for v in (0, 1, 2, None)] == [0, 2, 3, 3]
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, store_path, tmp_path):
+    Store(spark, store_path).commit(append={LEFT: spark.range(2)})
+    copy = str(shutil.copytree(store_path, tmp_path / "copy"))
+    rows = Store(spark, copy).read(LEFT)
+    assert rows.count() == 2 and all(copy in path for path in rows.inputFiles())
+    assert read_table(spark, copy, TRADES).isEmpty()
+
+
 def test_an_existing_store_cannot_be_adopted_over(spark, small_dir, store_path):
     adopt_tables(spark, small_dir, store_path)
     with pytest.raises(FileExistsError):
@@ -42,7 +51,9 @@ def test_upserts_read_the_same_before_and_after_folding(spark, store_path):
     table = KeyedTable("t", {"id": "bigint"}, {"latest": "int", "n": "bigint"}, {"n": "sum(n)"})
     table, store = replace(table, max_folders=2), Store(spark, store_path)
     for size, latest in [(4, 1), (3, 2), (2, "null"), (1, 4)]:
-        table.upsert(store, spark.range(size).selectExpr("id", f"int({latest}) as latest", "1 as n"))
+        table.upsert(
+            store, spark.range(size).selectExpr("id", f"int({latest}) as latest", "1 as n")
+        )
     assert [tuple(row.values()) for row in rows_of(table.read(store).orderBy("id"))] == [
         (0, 4, 4),
         (1, None, 3),

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradetrail.analytics.codes import HOLDING, PURCHASE, SALE, dated, is_type, turnover, with_symbol
+from tradetrail.analytics.codes import (
+    HOLDING,
+    PURCHASE,
+    SALE,
+    dated,
+    is_type,
+    turnover,
+    with_symbol,
+)
 from tradetrail.functions.amounts import MONEY_TOTAL, money_total, total
 from tradetrail.functions.times import utc_date, utc_year
 from tradetrail.operators.totals import ALL
@@ -43,8 +51,8 @@ def totals_by_role(trades: DataFrame) -> DataFrame:
     """Trades by year, role and type, with every subtotal under ``ALL``.
 
     An insider can have several roles, so ``cube`` would count a trade twice in the subtotals.
-    Instead each *kind* of trade (year, roles, type) lists the cells it belongs to. Trades are summed
-    per kind and filings counted per set of kinds first, so only those few rows are multiplied out.
+    Instead each *kind* of trade (year, roles, type) lists the cells it belongs to. Trades are
+    summed per kind and filings counted per set of kinds first, so few rows are multiplied out.
     """
     kind = F.struct(
         utc_year("acceptance_datetime").alias("year"),

@@ -15,11 +15,13 @@ _SHARE_NUMBER = "decimal(24,0)"
 
 
 def lots(trades: DataFrame) -> DataFrame:
-    """The priced purchases and sales whose quantity has the expected sign, with their ``shares``."""
+    """The priced purchases and sales whose quantity has the expected sign."""
     return (
         dated(trades, PURCHASE, SALE)
         .where(f"price > 0 and if(trade_type = '{SALE}', qty < 0, qty > 0)")
-        .selectExpr(*HOLDING, "id", "trade_date", "price", "qty < 0 as is_sale", "abs(qty) as shares")
+        .selectExpr(
+            *HOLDING, "id", "trade_date", "price", "qty < 0 as is_sale", "abs(qty) as shares"
+        )
     )
 
 
@@ -48,7 +50,7 @@ def fifo_gains(trades: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFra
 def _stretches(traded: DataFrame, slices: int) -> DataFrame:
     """The ``start`` and ``length`` of the share numbers that each lot adds or uses up.
 
-    All that was ever sold without being held equals the worst excess of sales over purchases so far.
+    The shares sold without being held add up to the worst excess of sales over purchases so far.
     """
     order = ["trade_date", "is_sale", "id"]
     totals = {

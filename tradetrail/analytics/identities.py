@@ -28,8 +28,8 @@ _SEAT = ["company", "main_key"]
 
 def resolve_identities(trades: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per source, symbol, name and stated CIK, with its ``identity`` and ``main_name``."""
-    from_documents = _document_mentions(documents)
-    mentions = materialize(_trade_mentions(trades).unionByName(from_documents, allowMissingColumns=True))
+    from_trades, from_documents = _trade_mentions(trades), _document_mentions(documents)
+    mentions = materialize(from_trades.unionByName(from_documents, allowMissingColumns=True))
     mentions = materialize(attach(mentions, _main_keys(mentions), ["company", "insider_name"]))
 
     basis = f"""case

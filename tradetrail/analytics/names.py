@@ -8,7 +8,6 @@ from tradetrail.functions.text import name_key
 from tradetrail.operators.components import with_components
 from tradetrail.operators.joins import attach
 from tradetrail.scratch import materialize
-from tradetrail.session import ship_package
 
 # In a shorter key, one different character is more likely another name than a typing error.
 DISTINCTIVE_LENGTH = 8
@@ -32,7 +31,6 @@ def group_spellings(spellings: DataFrame) -> DataFrame:
 
     Names share a label if a chain of equal or nearly equal keys connects them within their symbol.
     """
-    ship_package(spellings.sparkSession)
     keyed = materialize(spellings.withColumn("name_key", name_key("insider_name")))
     # A name without letters or digits stands for itself; it cannot be mistaken for a key.
     node = F.expr("(symbol, if(name_key = '', insider_name, name_key) as name_key)")

@@ -56,15 +56,16 @@ def centrality(circles: DataFrame) -> DataFrame:
     """Each interlocked company's number of partners and its PageRank."""
     companies, seats = memberships(circles)
     scores = clique_pagerank(seats).join(neighbour_counts(seats), "id")
-    return companies.join(scores, "id").selectExpr("node as cik", "n_neighbours as n_links", "score")
+    ranked = companies.join(scores, "id")
+    return ranked.selectExpr("node as cik", "n_neighbours as n_links", "score")
 
 
 def owner_families(documents: DataFrame) -> DataFrame:
     """Owners connected by any chain of joint filings, with each one's number of filings."""
+    ciks = "sort_array(array_distinct(filter(owners.cik, cik -> cik != '')))"
     spokes = materialize(
-        documents.selectExpr("array_distinct(filter(owners.cik, cik -> cik != '')) as ciks")
-        .selectExpr("array_min(ciks) as a", "ciks")
-        .selectExpr("a", "explode(ciks) as b")
+        documents.selectExpr(f"{ciks} as ciks")
+        .selectExpr("get(ciks, 0) as a", "explode(ciks) as b")
         .groupBy("a", "b")
         .count()
     )

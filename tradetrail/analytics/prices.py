@@ -12,7 +12,7 @@ _BUCKET_DAYS = 16
 
 
 def weighted_prices(trades: DataFrame) -> DataFrame:
-    """The quantity-weighted price per symbol, day, side and type; the plain mean if they net to 0."""
+    """Per symbol, day, side and type, the mean price, weighted unless the quantities net to 0."""
     key = ["symbol", "trade_date", "x", "trade_type"]
     mean = divide_to_cents(
         F.expr("if(net_qty = 0, price_sum, cost)"), F.expr("if(net_qty = 0, n_rows, net_qty)")
@@ -92,7 +92,9 @@ def _day_prices(trades: DataFrame) -> DataFrame:
         .groupBy("symbol", F.col("trade_date").alias("quote_date"))
         .agg(F.expr("double(sum(price * abs(qty))) / sum(abs(double(qty))) as quote"))
         .withColumn("day", F.unix_date("quote_date"))
-        .withColumns({"previous_day": F.lag("day").over(days), "next_day": F.lead("day").over(days)})
+        .withColumns(
+            {"previous_day": F.lag("day").over(days), "next_day": F.lead("day").over(days)}
+        )
     )
 
 

@@ -7,6 +7,7 @@ order, every purchase is offered to the sales in order, and no task holds more t
 An ordinary holding is one block a side and is done after the first wave.
 """
 
+import sys
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -15,6 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ from tradetrail.analytics.gains import lots
 from tradetrail.operators.joins import attach
 from tradetrail.operators.running import ROWS_PER_TASK, slices_needed, with_preceding
 from tradetrail.scratch import materialize_and_measure
-from tradetrail.session import ship_package
+
+# The Python code below travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_DAYS_APART = 182
 
@@ -31,8 +35,7 @@ _ROWS_PER_BATCH = 10_000
 
 
 def swing_profits(trades: DataFrame, block_size: int = ROWS_PER_TASK) -> DataFrame:
-    """Per sale that finds cheaper purchases nearby: the shares matched, from how many, and the profit."""
-    ship_package(trades.sparkSession)
+    """Per sale that finds cheaper purchases: the shares matched, from how many, and the profit."""
     offers = lots(trades).selectExpr(
         *HOLDING,
         "id",
@@ -97,8 +100,10 @@ def _match(offers: DataFrame, meeting: list[str]) -> DataFrame:
     return promising.mapInArrow(partial(_match_partition, meeting), offers.schema).union(hopeless)
 
 
-def _match_partition(meeting: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through rows sorted by meeting. Most meetings are too small for a call of their own."""
+def _match_partition(
+    meeting: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream through rows sorted by meeting, as most are too small for a call of their own."""
     first = next(batches, None)
     if first is None:
         return

@@ -57,7 +57,7 @@ def activity_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def size_quantiles(trades: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of absolute value per year and type, from KLL sketches."""
+    """Percentiles of absolute value per year and type, from KLL sketches of whole cents."""
     group = ["acceptance_year", "trade_type"]
     return (
         trades.where("trade_type is not null and value != 0")
@@ -76,8 +76,8 @@ def size_quantiles(trades: DataFrame) -> DataFrame:
             *group,
             "n_rows",
             *(
-                f"cast(kll_sketch_get_quantile_bigint(cents, {q}d) * 0.01 as decimal(18,2)) as {name}"
-                for name, q in _QUANTILES.items()
+                f"cast(kll_sketch_get_quantile_bigint(cents, {q}d) * 0.01 as decimal(18,2)) as {p}"
+                for p, q in _QUANTILES.items()
             ),
         )
     )

@@ -45,7 +45,8 @@ def ciks_when_accepted(trades: DataFrame, directories: DataFrame) -> DataFrame:
 
     entries = directory_entries(directories.where("problem is null"), "file_id")
     lookups = cik_by_symbol(entries, "file_id")
-    return attach(with_edition, lookups, ["file_id", "symbol"], "left").select("id", "file_id", "cik")
+    with_cik = attach(with_edition, lookups, ["file_id", "symbol"], "left")
+    return with_cik.select("id", "file_id", "cik")
 
 
 def _editions(directories: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Run the jobs from a shell or a scheduler: ``python -m tradetrail --help``."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -31,8 +31,6 @@ from tradetrail.store import Store
 from tradetrail.streaming import filings, monitors
 from tradetrail.streaming.inputs import stream_parquet
 
-Arguments = argparse.Namespace
-
 # The option that gives the location of each input.
 _OPTIONS = {
     DIRECTORY_FILES: "directory",
@@ -65,23 +63,25 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = arguments.run(spark or build_session(), arguments)
-    if isinstance(result, DataFrame) and getattr(arguments, "output", None):
-        result.write.parquet(arguments.output)
+    result = args.run(spark or build_session(), args)
+    if isinstance(result, DataFrame) and getattr(args, "output", None):
+        result.write.parquet(args.output)
     elif isinstance(result, DataFrame):
         result.show(truncate=60)
     elif result is not None:
         print(result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tradetrail", description="Form 4 insider trades on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tradetrail", description="Form 4 insider trades on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, about: Callable | None = None, inputs: Sequence[Table] = ()):
+    def command(
+        name: str, run: Callable, about: Callable | None = None, inputs: Sequence[Table] = ()
+    ):
         summary = (about or run).__doc__.partition("\n")[0].replace("``", "")
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
@@ -90,18 +90,24 @@ def _parser() -> argparse.ArgumentParser:
         for table in inputs:
             sub.add_argument(f"--{_OPTIONS[table]}", required=True, help=f"the {table.name} table")
         if set(inputs) & set(FILE_PATTERNS):
-            sub.add_argument("--files", action="store_true", help="downloads are folders of raw files")
+            sub.add_argument(
+                "--files", action="store_true", help="downloads are folders of raw files"
+            )
         return sub
 
     for name, (job, inputs) in _JOBS.items():
         sub = command(name, _run_job, job, inputs)
         sub.add_argument("--now", type=_zoned_time, help="the run time, with a zone (default: now)")
         if job in (ingest, refresh):
-            sub.add_argument("--batch-size", type=_positive, help="filings per commit (default: all)")
+            sub.add_argument(
+                "--batch-size", type=_positive, help="filings per commit (default: all)"
+            )
     for name, (job, inputs) in _STREAMS.items():
         sub = command(name, _run_stream, job, inputs)
         sub.add_argument("--files-per-batch", type=_positive, default=1000)
-        sub.add_argument("--every", help="keep polling, such as '5 minutes' (default: drain and stop)")
+        sub.add_argument(
+            "--every", help="keep polling, such as '5 minutes' (default: drain and stop)"
+        )
 
     command("adopt", _adopt).add_argument("--data", required=True, help="a folder of tables")
     command("recover", _recover)
@@ -110,7 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     claim.add_argument("-n", type=_positive, required=True)
     claim.add_argument("--output", required=True, help="a new folder for the claimed refs")
     manifest = command("manifest", _manifest, inputs=[DOWNLOADS])
-    manifest.add_argument("--host", required=True, help="the archive, such as https://filings.example")
+    manifest.add_argument(
+        "--host", required=True, help="the archive, such as https://filings.example"
+    )
     manifest.add_argument("--output", required=True, help="a new folder")
     command("export", _export).add_argument("--output", required=True, help="a new folder")
     command("publish", _publish).add_argument("--years", type=int, nargs="+", help="default: all")
@@ -119,94 +127,96 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="a folder of tables, or a store")
-    query.add_argument("--output", help="a new folder for the result (default: show its first rows)")
+    query.add_argument(
+        "--output", help="a new folder for the result (default: show its first rows)"
+    )
     return parser
 
 
 def _zoned_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.utcoffset() is None:
-        raise argparse.ArgumentTypeError(f"{text} needs a zone, as in 2025-02-01T00:00:00Z")
+        raise ArgumentTypeError(f"{text} needs a zone, as in 2025-02-01T00:00:00Z")
     return moment
 
 
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
-        raise argparse.ArgumentTypeError(f"{text} is not a positive whole number")
+        raise ArgumentTypeError(f"{text} is not a positive whole number")
     return int(text)
 
 
-def _read(spark: SparkSession, arguments: Arguments, table: Table) -> DataFrame:
-    path = getattr(arguments, _OPTIONS[table])
-    raw = table in FILE_PATTERNS and arguments.files
-    if arguments.command in _STREAMS and table is not DIRECTORY_FILES:
-        return (stream_files if raw else stream_parquet)(spark, path, table, arguments.files_per_batch)
+def _read(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
+    path = getattr(args, _OPTIONS[table])
+    raw = table in FILE_PATTERNS and args.files
+    if args.command in _STREAMS and table is not DIRECTORY_FILES:
+        return (stream_files if raw else stream_parquet)(spark, path, table, args.files_per_batch)
     return read_files(spark, path, table) if raw else spark.read.schema(table.schema).parquet(path)
 
 
-def _run_job(spark: SparkSession, arguments: Arguments) -> object:
-    job, inputs = _JOBS[arguments.command]
-    options = {"batch_size": arguments.batch_size} if "batch_size" in arguments else {}
-    tables = [_read(spark, arguments, table) for table in inputs]
-    return job(*tables, arguments.store, arguments.now or datetime.now(UTC), **options)
+def _run_job(spark: SparkSession, args: Namespace) -> object:
+    job, inputs = _JOBS[args.command]
+    options = {"batch_size": args.batch_size} if "batch_size" in args else {}
+    tables = [_read(spark, args, table) for table in inputs]
+    return job(*tables, args.store, args.now or datetime.now(UTC), **options)
 
 
-def _run_stream(spark: SparkSession, arguments: Arguments) -> None:
-    job, inputs = _STREAMS[arguments.command]
-    streams = [_read(spark, arguments, table) for table in inputs]
-    job(*streams, arguments.store, interval=arguments.every).awaitTermination()
+def _run_stream(spark: SparkSession, args: Namespace) -> None:
+    job, inputs = _STREAMS[args.command]
+    streams = [_read(spark, args, table) for table in inputs]
+    job(*streams, args.store, interval=args.every).awaitTermination()
 
 
-def _adopt(spark: SparkSession, arguments: Arguments) -> None:
+def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a store from an existing backlog, ledger and trade table."""
-    adopt_tables(spark, arguments.data, arguments.store)
+    adopt_tables(spark, args.data, args.store)
 
 
-def _recover(spark: SparkSession, arguments: Arguments) -> None:
+def _recover(spark: SparkSession, args: Namespace) -> None:
     """Drop committed filings from the backlog and set the rest back to pending."""
-    backlog.recover(spark, arguments.store)
+    backlog.recover(spark, args.store)
 
 
-def _compact(spark: SparkSession, arguments: Arguments) -> None:
+def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small folders that recent commits added."""
-    upkeep.compact(spark, arguments.store)
+    upkeep.compact(spark, args.store)
 
 
-def _claim(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _claim(spark: SparkSession, args: Namespace) -> DataFrame:
     """Claim the oldest pending filings for an outside extractor."""
-    return backlog.claim(spark, arguments.store, arguments.n)
+    return backlog.claim(spark, args.store, args.n)
 
 
-def _manifest(spark: SparkSession, arguments: Arguments) -> None:
+def _manifest(spark: SparkSession, args: Namespace) -> None:
     """Write the addresses of the queued filings that have not been downloaded."""
-    queued, downloads = Store(spark, arguments.store).read(BACKLOG), _read(spark, arguments, DOWNLOADS)
-    fetching.write_manifest(fetching.fetch_status(queued, downloads, arguments.host), arguments.output)
+    queued, downloads = Store(spark, args.store).read(BACKLOG), _read(spark, args, DOWNLOADS)
+    fetching.write_manifest(fetching.fetch_status(queued, downloads, args.host), args.output)
 
 
-def _export(spark: SparkSession, arguments: Arguments) -> None:
+def _export(spark: SparkSession, args: Namespace) -> None:
     """Write every committed filing as a loader payload."""
-    publishing.export_payloads(spark, arguments.store, arguments.output)
+    publishing.export_payloads(spark, args.store, args.output)
 
 
-def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the trades by acceptance year and show the control totals."""
-    trades = Store(spark, arguments.store).read(TRADES)
-    publishing.publish_by_year(trades, arguments.store, arguments.years)
-    return publishing.control_totals(publishing.read_published(spark, arguments.store, arguments.years))
+    trades = Store(spark, args.store).read(TRADES)
+    publishing.publish_by_year(trades, args.store, args.years)
+    return publishing.control_totals(publishing.read_published(spark, args.store, args.years))
 
 
-def _merge_totals(spark: SparkSession, arguments: Arguments) -> str:
+def _merge_totals(spark: SparkSession, args: Namespace) -> str:
     """Add one load of trades to the daily totals."""
-    trades = _read(spark, arguments, TRADES)
-    is_new = publishing.merge_load(trades, arguments.store, arguments.load_id)
-    return f"Load {arguments.load_id} {'merged' if is_new else 'was merged before'}"
+    trades = _read(spark, args, TRADES)
+    is_new = publishing.merge_load(trades, args.store, args.load_id)
+    return f"Load {args.load_id} {'merged' if is_new else 'was merged before'}"
 
 
-def _list(_spark: SparkSession, _arguments: Arguments) -> str:
+def _list(_spark: SparkSession, _args: Namespace) -> str:
     """List the named queries."""
     return "\n".join(f"{name:28}{query.__doc__}" for name, query in named_queries().items())
 
 
-def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query."""
-    return named_queries()[arguments.name](spark, arguments.data)
+    return named_queries()[args.name](spark, args.data)

@@ -56,7 +56,8 @@ def transaction_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's quantity and value, negative for disposals."""
-    return transaction_fields(spark, data_dir).select("accession_number", "pos", "x", "qty", "value")
+    typed = transaction_fields(spark, data_dir)
+    return typed.select("accession_number", "pos", "x", "qty", "value")
 
 
 def combine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

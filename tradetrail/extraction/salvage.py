@@ -17,6 +17,7 @@ from tradetrail.sources.documents import (
     ROOT_END,
     ROOT_START,
     parse_attempts,
+    succeeded,
 )
 
 _REPEATED = {"reportingOwner", "nonDerivativeTransaction", "derivativeTransaction"}
@@ -31,7 +32,7 @@ def salvage_filings(downloads: DataFrame) -> DataFrame:
     ``no_xml``, ``cut`` or ``ill_formed``. ``is_complete`` tells that a transaction's date, shares
     and side all survived; quantity and value are given only with a side, which decides their sign.
     """
-    attempts = parse_attempts(downloads.withColumn("text", F.col("body"))).where("state != 'failed'")
+    attempts = parse_attempts(downloads.where(succeeded()).withColumn("text", F.col("body")))
     text = F.when(F.col("state") == "malformed", F.col("text"))
     cleaned = F.regexp_replace(text, rf"(?s)({CDATA})|{COMMENT}|<!--.*|{_FORBIDDEN_IN_XML}", "$1")
     damage = f"""case when state = 'parsed' then null
@@ -80,7 +81,8 @@ def salvage_filings(downloads: DataFrame) -> DataFrame:
 
 def _rebuild(text: Column) -> Column:
     header_time = F.regexp_extract(text, HEADER_TIME, 0)
-    return F.concat(header_time, F.lit(f"\n{ROOT_START}>"), _surviving(text, LAYOUT), F.lit(ROOT_END))
+    content = _surviving(text, LAYOUT)
+    return F.concat(header_time, F.lit(f"\n{ROOT_START}>"), content, F.lit(ROOT_END))
 
 
 def _surviving(text: Column, layout: Layout) -> Column:

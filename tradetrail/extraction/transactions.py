@@ -109,7 +109,9 @@ def combine(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     known = "n_known = n_merged and price is not null and qty is not null and value is not null"
     return (
         sums.selectExpr(
-            "*", "try_cast(qty_sum as bigint) as qty", "try_cast(value_sum as decimal(32,2)) as value"
+            "*",
+            "try_cast(qty_sum as bigint) as qty",
+            "try_cast(value_sum as decimal(32,2)) as value",
         )
         .withColumn("price", price.try_cast("decimal(20,2)"))
         .selectExpr(

@@ -82,7 +82,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
 def _checked(filings: DataFrame, own_faults: Mapping[str, str]) -> DataFrame:
     faults = {reason: f"exists(trades, t -> {rule})" for reason, rule in _RULES.items()}
-    found = (f"if({test}, '{reason}', null)" for reason, test in sorted((faults | own_faults).items()))
+    faults.update(own_faults)
+    found = (f"if({faults[reason]}, '{reason}', null)" for reason in sorted(faults))
     return filings.withColumns(
         {
             "reasons": F.expr(f"concat_ws(',', {', '.join(found)})"),

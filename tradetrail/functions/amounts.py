@@ -37,7 +37,7 @@ def divide_to_cents(amount: Column, count: Column) -> Column:
     """The absolute quotient of a decimal and a whole number, rounded half up to cents, once.
 
     Decimal division itself rounds to six places, which can carry a quotient just under half a cent
-    over it. So only the part that divides evenly is divided, and the remainder decides the last cent.
+    over it. So only what divides evenly is divided, and the remainder decides the last cent.
     """
     cent = F.expr("0.01")
     amount, count = F.abs(amount), F.abs(count.cast("decimal(20,0)"))

@@ -58,7 +58,9 @@ def anomaly_scores(trades: DataFrame) -> DataFrame:
     )
 
 
-def _habits(measured: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str) -> DataFrame:
+def _habits(
+    measured: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str
+) -> DataFrame:
     """Per group, a ``<name>_<measure>`` struct of count and quartiles for each measure."""
     return measured.groupBy(*keys).agg(
         *(
@@ -73,6 +75,8 @@ def _habits(measured: DataFrame, keys: Sequence[str], measures: Sequence[str], n
 def _deviation(measure: str, close_peers: str, wide_peers: str) -> Column:
     close, wide = f"{close_peers}_{measure}", f"{wide_peers}_{measure}"
     trust = f"(({close}.n - 1) / ({close}.n - 1 + {_TRADES_FOR_A_HABIT}))"
-    low, middle, high = (f"({trust} * {close}.q[{i}] + (1 - {trust}) * {wide}.q[{i}])" for i in range(3))
+    low, middle, high = (
+        f"({trust} * {close}.q[{i}] + (1 - {trust}) * {wide}.q[{i}])" for i in range(3)
+    )
     spread = f"greatest(({high} - {low}) / {_QUARTILE_RANGE_IN_SIGMAS}, {_MIN_SPREAD[measure]})"
     return F.expr(f"round(({measure} - {middle}) / {spread}, 3)")

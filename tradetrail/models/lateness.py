@@ -24,12 +24,14 @@ _INSIDER_PRIOR = 1
 
 
 def lateness_risks(trades: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from filings accepted before the cutoff; give each later one ``is_late`` and a ``risk``."""
+    """Learn from the filings accepted before the cutoff, and give each later one a ``risk``."""
     filings = materialize(_filings(trades, cutoff))
     past = filings.where("is_past")
 
     overall = past.select(F.expr("(count_if(is_late) + 1) / (count(*) + 2)")).scalar()
-    by_codes = past.groupBy("codes").agg(F.expr("count(*) as n"), F.expr("count_if(is_late) as late"))
+    by_codes = past.groupBy("codes").agg(
+        F.expr("count(*) as n"), F.expr("count_if(is_late) as late")
+    )
     rate = (F.expr("nvl(late, 0)") + _CODES_PRIOR * overall) / F.expr(f"nvl(n, 0) + {_CODES_PRIOR}")
     # As a decimal, the rate adds up to the same sum in any order.
     rated = attach(filings, by_codes, ["codes"], "left").select(
@@ -76,7 +78,8 @@ def risk_quality(risks: DataFrame) -> DataFrame:
     Risks have five decimals, so the window sees a histogram of bounded size.
     """
     histogram = risks.groupBy("risk").agg(
-        F.expr("double(count_if(is_late)) as late"), F.expr("double(count_if(not is_late)) as timely")
+        F.expr("double(count_if(is_late)) as late"),
+        F.expr("double(count_if(not is_late)) as timely"),
     )
     outranked = F.sum("timely").over(Window.orderBy("risk")) - F.col("timely") / 2
     return histogram.withColumn("outranked", outranked).selectExpr(

@@ -44,7 +44,9 @@ def segment_insiders(trades: DataFrame, n_segments: int = 5, min_trades: int = 5
 
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(mixes)
     laid_out = points.repartition(math.ceil(found["n"] / ROWS_PER_TASK), "insider_name")
-    learner = KMeans(k=n_segments, predictionCol="segment", initSteps=5, maxIter=50, tol=1e-3, seed=0)
+    learner = KMeans(
+        k=n_segments, predictionCol="segment", initSteps=5, maxIter=50, tol=1e-3, seed=0
+    )
     model = learner.fit(laid_out.sortWithinPartitions("insider_name").select("features"))
     return model.transform(points).drop("features")
 

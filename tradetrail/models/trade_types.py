@@ -50,7 +50,9 @@ def predict_types(trades: DataFrame, cutoff: datetime, max_depth: int = 8) -> Da
     learner = DecisionTreeClassifier(weightCol="count", maxDepth=max_depth, seed=0)
     tree = learner.fit(indexer.transform(_with_features(cells)))
 
-    to_code = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
+    to_code = IndexToString(
+        inputCol="prediction", outputCol="predicted_type", labels=indexer.labels
+    )
     answers = to_code.transform(tree.transform(_with_features(wanted.select("profile").distinct())))
     predicted = attach(wanted, answers.select("profile", "predicted_type"), ["profile"])
     return predicted.select("id", "trade_type", "predicted_type")

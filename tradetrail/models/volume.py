@@ -33,7 +33,9 @@ def forecast_year(trades: DataFrame, cutoff: datetime) -> DataFrame:
     # One element per month with filings, so the calendar bounds the array.
     symbols = (
         volumes.groupBy("symbol")
-        .agg(F.expr("min(ahead) as first"), F.expr("sort_array(collect_list((ahead, n))) as months"))
+        .agg(
+            F.expr("min(ahead) as first"), F.expr("sort_array(collect_list((ahead, n))) as months")
+        )
         .where("first < 0")
     )
     same_month_before = "filter(months, m -> m.ahead < 0 and pmod(m.ahead, 12) = step)"
@@ -52,11 +54,12 @@ def forecast_year(trades: DataFrame, cutoff: datetime) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     level = F.sum("seen").over(year) / F.greatest(F.sum("years").over(year), F.lit(_MIN_MONTHS))
+    forecast = (F.col("seen") + _LEVEL_WEIGHT * level) / (F.col("years") + _LEVEL_WEIGHT)
     return steps.select(
         "symbol",
         F.add_months(start, "step").alias("month_start"),
         "n_filings",
-        ((F.col("seen") + _LEVEL_WEIGHT * level) / (F.col("years") + _LEVEL_WEIGHT)).alias("forecast"),
+        forecast.alias("forecast"),
         "year_before",
     )
 

@@ -1,6 +1,6 @@
 """The backlog of filings to ingest: queueing, claiming and repair.
 
-A filing is ``pending`` until a run claims it, then ``in_progress`` until it is committed and leaves.
+A filing is ``pending`` until a run claims it, then ``in_progress`` until it is committed.
 The first half of this module is pure transformations; the jobs in the second half store them.
 """
 
@@ -24,7 +24,7 @@ CLAIM_ORDER = ["created_at", "accession_number"]
 
 
 def earliest_refs(refs: DataFrame) -> DataFrame:
-    """One ref per filing, however often it is listed: the earliest accepted, then the lowest CIK."""
+    """One ref per filing: of its listings the earliest accepted, then the lowest CIK."""
     return (
         refs.groupBy("accession_number")
         .agg(F.expr("min((acceptance_datetime, cik)) as ref"))
@@ -71,8 +71,8 @@ def mark_claimed(backlog: DataFrame, n: int | None) -> DataFrame:
         place = F.expr("(unix_micros(created_at) as micros, accession_number)")
         last = oldest_pending(backlog, n).agg(F.max(place)).first()[0]
         if last is not None:
-            micros = F.lit(last.micros).cast("bigint").alias("micros")
-            claimed &= place <= F.struct(micros, F.lit(last.accession_number).alias("accession_number"))
+            fields = (F.lit(value).alias(name) for name, value in last.asDict().items())
+            claimed &= place <= F.struct(*fields)
     return backlog.withColumn("claimed", claimed).withColumn(
         "status", F.expr(f"if(claimed, '{IN_PROGRESS}', status)")
     )
@@ -101,7 +101,7 @@ def claim(spark: SparkSession, store_path: str, n: int) -> DataFrame:
 
 
 def recover(spark: SparkSession, store_path: str) -> None:
-    """After a stop: drop the filings that are already committed and set the rest back to pending."""
+    """Drop the filings that are already committed and set the rest back to pending."""
     store = Store(spark, store_path)
     remaining = without_filings(store.read(BACKLOG), store.read(LEDGER))
     store.commit(replace={BACKLOG: reset_claims(remaining)})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradetrail.functions.times import instant
 from tradetrail.operators.numbering import with_ids
 from tradetrail.plans.backlog import without_filings
-from tradetrail.schemas import BACKLOG, LEDGER, TRADES, Table
+from tradetrail.schemas import BACKLOG, LEDGER, STORE_TABLES, TRADES, Table
 from tradetrail.scratch import staged
 from tradetrail.sources.tables import table_paths
 from tradetrail.store import Store
@@ -60,8 +60,7 @@ def adopt_tables(spark: SparkSession, data_dir: str, store_path: str) -> Store:
     store = Store(spark, store_path)
     if store.version:
         raise FileExistsError(f"{store_path} is a store already")
-    tables = (BACKLOG, LEDGER, TRADES)
-    store.publish({table: table_paths(spark, data_dir, table) for table in tables})
+    store.publish({table: table_paths(spark, data_dir, table) for table in STORE_TABLES})
     return store
 
 

@@ -34,7 +34,9 @@ DISCOVERY_SUMMARY = Table(
     "discovery_summary",
     {"cik": "string", "n_ciks": "bigint", "n_found": "bigint", "n_added": "bigint"},
 )
-INVALID_FILES = Table("invalid_files", {"source": "string", "item_id": "bigint", "problem": "string"})
+INVALID_FILES = Table(
+    "invalid_files", {"source": "string", "item_id": "bigint", "problem": "string"}
+)
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ def write_manifest(status: DataFrame, folder: str) -> None:
 
 
 def daily_download_health(downloads: DataFrame) -> DataFrame:
-    """Download attempts per UTC day by how they ended, to tune the downloader's pace and retries."""
+    """Download attempts per UTC day by how they ended, for tuning the downloader's pace."""
     ending = f"""case
         when http_status = 429 or contains(body, '{THROTTLE_NOTICE}') then 'throttled'
         when http_status is null then 'timed_out'

@@ -16,7 +16,7 @@ from tradetrail.store import Store
 
 
 def decide_filings(refs: DataFrame, downloads: DataFrame, ledger: DataFrame) -> DataFrame:
-    """A decision (see ``plans.committing``) for each of some distinct refs, keeping their columns."""
+    """Add a decision (see ``plans.committing``) to each ref. No filing may have two refs."""
     narrow = prefilter(refs, "accession_number")
     checked = check_documents(choose_documents(parse_attempts(narrow(downloads))))
     return decide_checked(refs, checked, narrow(ledger))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.extraction.validation import check_payloads
-from tradetrail.operators.joins import attach, flag_members
+from tradetrail.operators.joins import attach, flag_members, prefilter
 from tradetrail.plans.committing import LoadReport, commit_decisions
 from tradetrail.schemas import BACKLOG, LEDGER
 from tradetrail.scratch import staged
@@ -49,5 +49,6 @@ def load_payloads(payloads: DataFrame, store_path: str, now: datetime) -> LoadRe
     """Store each unprocessed filing's first valid payload. A rerun loads nothing twice."""
     store = Store(payloads.sparkSession, store_path)
     with staged(check_payloads(payloads)) as checked:
-        decisions = decide_payloads(checked, store.read(LEDGER))
+        narrow = prefilter(checked, "accession_number")
+        decisions = decide_payloads(checked, narrow(store.read(LEDGER)))
         return commit_decisions(store, decisions, store.read(BACKLOG), now)

@@ -31,7 +31,9 @@ DAILY_TOTALS = KeyedTable(
 )
 
 
-def publish_by_year(trades: DataFrame, store_path: str, years: Collection[int] | None = None) -> None:
+def publish_by_year(
+    trades: DataFrame, store_path: str, years: Collection[int] | None = None
+) -> None:
     """Publish trades in one folder per UTC year of acceptance, in place of what was there.
 
     Given ``years``, only those are replaced. Rebalancing splits a busy year over many writers and
@@ -109,6 +111,6 @@ def _add_up(totals: DataFrame) -> DataFrame:
 
 
 def export_payloads(spark: SparkSession, store_path: str, folder: str) -> DataFrame:
-    """Write every committed filing as a loader payload to a new folder, and return what it holds."""
+    """Write every committed filing as a loader payload to a new folder, and return them."""
     store = Store(spark, store_path)
     return save(render_payloads(store.read(LEDGER), store.read(TRADES)), folder)

@@ -214,8 +214,8 @@ def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader calls that the ledger refuses unread, with when their filing was processed."""
-    calls = read_table(spark, data_dir, PAYLOADS).select("accession_number", "payload_id").distinct()
-    return calls.join(read_table(spark, data_dir, LEDGER), "accession_number")
+    calls = read_table(spark, data_dir, PAYLOADS).select("accession_number", "payload_id")
+    return calls.distinct().join(read_table(spark, data_dir, LEDGER), "accession_number")
 
 
 def commit_filings(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -228,7 +228,9 @@ def processed_ledger(spark: SparkSession, data_dir: str, now: datetime = RUN_TIM
     return _bulk_load(spark, data_dir, now).after(LEDGER)
 
 
-def requeue_empty_filings(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def requeue_empty_filings(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
+) -> DataFrame:
     """The filings that were committed without trades and are queued again."""
     run = Rehearsal(spark, data_dir)
     return upkeep.requeue_empty(read_for_parsing(spark, data_dir, DOWNLOADS), run.path, now)
@@ -277,7 +279,8 @@ def merge_daily_totals(
 
 
 def _directory_and_filings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    directory, listed = read_current_directory(spark, data_dir), read_listed_filings(spark, data_dir)
+    directory = read_current_directory(spark, data_dir)
+    listed = read_listed_filings(spark, data_dir)
     queued, ledger = read_table(spark, data_dir, BACKLOG), read_table(spark, data_dir, LEDGER)
     return directory, discovery.find_filings(directory, listed, queued, ledger)
 

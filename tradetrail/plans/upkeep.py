@@ -12,7 +12,8 @@ from tradetrail.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, instan
 from tradetrail.operators.joins import flag_members, prefilter
 from tradetrail.operators.quantiles import percentile_place, values_at_places
 from tradetrail.plans.backlog import PENDING, as_pending, without_filings
-from tradetrail.schemas import BACKLOG, LEDGER, TRADES
+from tradetrail.plans.committing import OUTCOMES
+from tradetrail.schemas import BACKLOG, LEDGER, STORE_TABLES, TRADES
 from tradetrail.scratch import materialize
 from tradetrail.sources.documents import parsed_documents
 from tradetrail.store import Store
@@ -49,9 +50,10 @@ def findings(states: DataFrame) -> DataFrame:
 def backlog_ages(backlog: DataFrame, now: datetime) -> DataFrame:
     """How many filings have waited how many whole weeks, by status."""
     waited = F.unix_micros(instant(now)) - F.unix_micros("created_at")
+    age_weeks = floor_div(waited, 7 * MICROS_PER_DAY).cast("int").alias("age_weeks")
     this_old = Window.partitionBy("status").orderBy(F.desc("age_weeks"))
     return (
-        backlog.groupBy("status", floor_div(waited, 7 * MICROS_PER_DAY).cast("int").alias("age_weeks"))
+        backlog.groupBy("status", age_weeks)
         .agg(
             F.count("*").alias("n_filings"),
             F.count_distinct("cik").alias("n_ciks"),
@@ -118,14 +120,14 @@ def requeue_empty(downloads: DataFrame, store_path: str, now: datetime) -> DataF
 
 
 def compact(spark: SparkSession, store_path: str, small_bytes: int = 2**30) -> None:
-    """Merge the small folders that recent commits added to the ledger and the trades.
+    """Merge the small folders that recent commits appended to the tables.
 
     Only the unbroken run of small folders at the end is rewritten, so the cost does not grow with
     the store and trade ids keep rising from folder to folder.
     """
     store = Store(spark, store_path)
     merged = {}
-    for table in (LEDGER, TRADES):
+    for table in (*STORE_TABLES, OUTCOMES):
         kept, small = store.folders(table), []
         while kept and Folder(spark, kept[-1]).size() < small_bytes:
             small.append(kept.pop())

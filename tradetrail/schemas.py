@@ -106,14 +106,6 @@ TRADES = Table(
     },
 )
 
-INPUT_TABLES = (
-    DIRECTORY_FILES,
-    SUBMISSION_FILES,
-    FEED_PAGES,
-    REFS,
-    DOWNLOADS,
-    PAYLOADS,
-    BACKLOG,
-    LEDGER,
-    TRADES,
-)
+STORE_TABLES = (BACKLOG, LEDGER, TRADES)
+LANDED_TABLES = (DIRECTORY_FILES, SUBMISSION_FILES, FEED_PAGES, REFS, DOWNLOADS, PAYLOADS)
+INPUT_TABLES = LANDED_TABLES + STORE_TABLES

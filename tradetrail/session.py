@@ -1,17 +1,10 @@
 """Spark sessions for these jobs."""
 
-import tempfile
-import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from pathlib import Path
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
-_PACKAGE = Path(__file__).parent
-_archives: WeakKeyDictionary = WeakKeyDictionary()
-
 
 def build_session(name: str = "tradetrail") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
@@ -38,20 +31,3 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, whether or not executors have it installed.
-
-    Spark serves the archive to executors that join later, so it is kept as long as the context.
-    """
-    context = spark.sparkContext
-    if context in _archives:
-        return
-    archive = tempfile.NamedTemporaryFile(prefix=f"{_PACKAGE.name}-", suffix=".zip")
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for module in _PACKAGE.rglob("*.py"):
-            zipped.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    archive.flush()
-    context.addPyFile(archive.name)
-    _archives[context] = archive

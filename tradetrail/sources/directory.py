@@ -18,9 +18,10 @@ def parse_directories(files: DataFrame) -> DataFrame:
 
     A single entry without a CIK or ticker voids its whole file.
     """
+    entries = F.transform(F.map_values(json_content(F.col("json"))), _entry)
     return (
-        files.select("file_id", "fetched_at", once(parse_json(F.col("body"), _CONTENT)).alias("json"))
-        .withColumn("entries", F.transform(F.map_values(json_content(F.col("json"))), _entry))
+        files.withColumn("json", once(parse_json(F.col("body"), _CONTENT)))
+        .withColumn("entries", once(entries))
         .selectExpr(
             "file_id",
             "fetched_at",
@@ -31,7 +32,6 @@ def parse_directories(files: DataFrame) -> DataFrame:
                end as problem""",
             "entries",
         )
-        .selectExpr("inline(array(struct(*)))")
     )
 
 

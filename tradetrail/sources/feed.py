@@ -102,6 +102,8 @@ def newest_refs(
         .orderBy(*order)
         .limit((first_page + n_pages) * page_size)
         .withColumn("place", F.row_number().over(Window.orderBy(*order)) - 1)
-        .selectExpr(f"int(place div {page_size}) as page", f"place % {page_size} as pos", *REF_COLUMNS)
+        .selectExpr(
+            f"int(place div {page_size}) as page", f"place % {page_size} as pos", *REF_COLUMNS
+        )
         .where(F.col("page") >= first_page)
     )

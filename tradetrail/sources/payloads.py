@@ -9,7 +9,7 @@ from tradetrail.functions.text import strip
 
 _AMOUNT = "decimal(38,18)"
 
-# The payload format: JSON key, column and type on import, and the stored column it is exported from.
+# The payload format: JSON key, column and type on import, and the stored column behind it.
 FIELDS = (
     ("X", "x", "string", "x"),
     ("Acceptance Date", "acceptance_text", "string", "acceptance_datetime"),

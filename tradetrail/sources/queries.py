@@ -70,7 +70,9 @@ def current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_listings(screen(parsed, new_path(spark, "feed"))).distinct()
 
 
-def feed_page(spark: SparkSession, data_dir: str, first_page: int = 0, n_pages: int = 3) -> DataFrame:
+def feed_page(
+    spark: SparkSession, data_dir: str, first_page: int = 0, n_pages: int = 3
+) -> DataFrame:
     """The newest known refs, a hundred to a page."""
     return feed.newest_refs(read_table(spark, data_dir, REFS), first_page, n_pages)
 
@@ -90,7 +92,7 @@ def payload_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every download and payload that cannot be used, and why: the list of what to ask for again."""
+    """Every download and payload that cannot be used and has to be asked for again, and why."""
     parsers = {
         DIRECTORY_FILES: directory.parse_directories,
         SUBMISSION_FILES: submissions.parse_submissions,

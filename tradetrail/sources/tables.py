@@ -1,13 +1,13 @@
 """Input tables, kept as ``<folder>/<table name>.parquet``.
 
-The folder may also be a store, whose current tables then take precedence.
+The folder may also be a store, which then supplies its current backlog, ledger and trades.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetrail.filesystem import Folder
-from tradetrail.schemas import Table
-from tradetrail.store import Store
+from tradetrail.schemas import STORE_TABLES, Table
+from tradetrail.store import Store, read_folders
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -15,11 +15,13 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 def table_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
     """The full addresses of the Parquet files or folders that make up a table."""
     store = Store(spark, data_dir)
-    return store.folders(table) or [f"{store.path}/{table.name}.parquet"]
+    if store.version and table in STORE_TABLES:
+        return store.folders(table)
+    return [f"{store.path}/{table.name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(*table_paths(spark, data_dir, table))
+    return read_folders(spark, table, table_paths(spark, data_dir, table))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -29,7 +31,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFr
     of any real size is left where it lies.
     """
     paths = table_paths(spark, data_dir, table)
-    rows = spark.read.schema(table.schema).parquet(*paths)
+    rows = read_folders(spark, table, paths)
     cores = spark.sparkContext.defaultParallelism
     if sum(Folder(spark, path).size() for path in paths) < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores)

@@ -1,6 +1,6 @@
 """Parquet tables that change together or not at all."""
 
-from tradetrail.store.commits import Store, StoreConflict
+from tradetrail.store.commits import Store, StoreConflict, read_folders
 from tradetrail.store.keyed import KeyedTable
 
-__all__ = ["KeyedTable", "Store", "StoreConflict"]
+__all__ = ["KeyedTable", "Store", "StoreConflict", "read_folders"]

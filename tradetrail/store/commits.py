@@ -37,21 +37,20 @@ class Store:
         self._commits = Folder(spark, f"{path}/_commits")
         self.path = posixpath.dirname(self._commits.uri)
         self.version = self._commits.count("*.json") if version is None else version
-        state = json.loads(self._commits.read_text(_file_name(self.version))) if self.version else {}
-        self._folders: dict[str, list[str]] = state.get("folders", {})
-        self.marks: dict = state.get("marks", {})
+        state = {"folders": {}, "marks": {}}
+        if self.version:
+            state = json.loads(self._commits.read_text(_file_name(self.version)))
+        self._folders: dict[str, list[str]] = state["folders"]
+        self.marks: dict = state["marks"]
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that hold a table's rows, oldest first."""
-        return list(self._folders.get(table.name, []))
+        listed = self._folders.get(table.name, [])
+        return [self.path + path[1:] if path.startswith("./") else path for path in listed]
 
     def read(self, table: Table, folders: list[str] | None = None) -> DataFrame:
         """A table's rows, or those in some of its folders. A table never written is empty."""
-        folders = self.folders(table) if folders is None else folders
-        if not folders:
-            nulls = [f"cast(null as {kind}) as {column}" for column, kind in table.types.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        return read_folders(self.spark, table, self.folders(table) if folders is None else folders)
 
     def commit(
         self,
@@ -67,21 +66,24 @@ class Store:
                 table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
                 for table, rows in changes.items()
             }
-        kept = {table: self.folders(table) for table in append}
-        self.publish(
-            {table: [*kept.get(table, []), write.result()] for table, write in writes.items()}, marks
-        )
+        written = {table: [write.result()] for table, write in writes.items()}
+        extended = {table: self.folders(table) + written[table] for table in append}
+        self.publish(written | extended, marks)
 
     def new_folder(self, table: Table) -> str:
         """An unused folder for a table's rows. They stay invisible until it is published."""
         return f"{self.path}/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def publish(self, folders: Mapping[Table, list[str]], marks: Mapping | None = None) -> None:
-        """Make tables consist of the given, already written folders, in one step."""
-        state = {
-            "folders": self._folders | {table.name: paths for table, paths in folders.items()},
-            "marks": self.marks | dict(marks or {}),
+        """Make tables consist of the given, already written folders, in one step.
+
+        Folders inside the store are listed relative to it, so that it can be moved as a whole.
+        """
+        listed = {
+            table.name: [path.replace(f"{self.path}/", "./", 1) for path in paths]
+            for table, paths in folders.items()
         }
+        state = {"folders": self._folders | listed, "marks": self.marks | dict(marks or {})}
         try:
             self._commits.create_text(_file_name(self.version + 1), json.dumps(state, indent=1))
         except FileExistsError as taken:
@@ -96,5 +98,13 @@ class Store:
         return folder
 
 
+def read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
+    """The rows in some Parquet folders, read with the table's declared schema."""
+    if folders:
+        return spark.read.schema(table.schema).parquet(*folders)
+    nulls = [f"cast(null as {kind}) as {column}" for column, kind in table.types.items()]
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

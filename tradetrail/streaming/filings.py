@@ -12,7 +12,8 @@ from tradetrail.plans.backlog import enqueue
 from tradetrail.plans.committing import commit_decisions
 from tradetrail.plans.ingestion import decide_checked
 from tradetrail.schemas import BACKLOG, LEDGER, REF_COLUMNS
-from tradetrail.sources.documents import parsed_documents, succeeded
+from tradetrail.scratch import staged
+from tradetrail.sources.documents import parsed_documents
 from tradetrail.sources.feed import feed_listings, parse_pages
 from tradetrail.store import Store
 from tradetrail.streaming.runner import start_stream
@@ -44,10 +45,10 @@ def ingest_downloads(
 
     def write(store: Store, batch: DataFrame, marks: Mapping) -> None:
         backlog = store.read(BACKLOG)
-        refs = backlog.select("accession_number", "acceptance_datetime")
-        narrow = prefilter(refs, "accession_number")
-        checked = check_documents(parsed_documents(narrow(batch)))
-        decisions = decide_checked(refs, checked, narrow(store.read(LEDGER)), how="inner")
-        commit_decisions(store, decisions, backlog, now or datetime.now(UTC), marks)
+        with staged(check_documents(parsed_documents(batch))) as checked:
+            narrow = prefilter(checked, "accession_number")
+            refs = narrow(backlog).select("accession_number", "acceptance_datetime")
+            decisions = decide_checked(refs, checked, narrow(store.read(LEDGER)), how="inner")
+            commit_decisions(store, decisions, backlog, now or datetime.now(UTC), marks)
 
-    return start_stream(downloads.where(succeeded()), store_path, "ingestion", write, interval=interval)
+    return start_stream(downloads, store_path, "ingestion", write, interval=interval)

@@ -12,12 +12,15 @@ from tradetrail.scratch import temporary_folder
 from tradetrail.session import settings
 from tradetrail.sources.files import NEVER_TOO_OLD
 from tradetrail.sources.tables import table_paths
+from tradetrail.store import read_folders
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_BYTES_PER_TASK = 2**20
 
 
-def stream_parquet(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int
+) -> DataFrame:
     """The Parquet files that land in a folder, a bounded number per batch."""
     reader = spark.readStream.schema(table.schema).options(**NEVER_TOO_OLD)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -47,11 +50,13 @@ def backfill(
 def _in_batches(
     spark: SparkSession, paths: list[str], table: Table, n_batches: int, width: int
 ) -> DataFrame:
-    """A stream cannot divide a file, so a table is first copied unless it is a folder of several."""
-    folder = Folder(spark, paths[0])
-    if len(paths) > 1 or folder.count("*.parquet") < n_batches:
+    """A stream cannot divide a file, so a table is copied unless it is one folder of several."""
+    if len(paths) == 1 and Folder(spark, paths[0]).count("*.parquet") >= n_batches:
+        folder = Folder(spark, paths[0])
+    else:
         folder = temporary_folder(spark)
-        n_files = n_batches * min(width, spark.sparkContext.defaultParallelism)
-        rows = spark.read.schema(table.schema).parquet(*paths)
-        rows.repartition(n_files).write.mode("append").parquet(folder.uri)
-    return stream_parquet(spark, folder.uri, table, math.ceil(folder.count("*.parquet") / n_batches))
+        pieces = n_batches * min(width, spark.sparkContext.defaultParallelism)
+        rows = read_folders(spark, table, paths).repartition(pieces)
+        rows.write.mode("append").parquet(folder.uri)
+    files_per_batch = math.ceil(folder.count("*.parquet") / n_batches)
+    return stream_parquet(spark, folder.uri, table, files_per_batch)

@@ -1,6 +1,6 @@
 """Stored tables that streams keep current. Their final content does not depend on the batches."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,9 @@ from tradetrail.streaming.runner import BatchWriter, start_stream
 POSITIONS = KeyedTable(
     "insider_positions",
     key={"insider_name": "string", "symbol": "string"},
-    values={"n_rows": "bigint", "net_qty": "bigint", "last_accepted": "timestamp", "title": "string"},
+    values={
+        "n_rows": "bigint", "net_qty": "bigint", "last_accepted": "timestamp", "title": "string"
+    },
 )
 
 HOURLY_FILINGS = KeyedTable(
@@ -47,7 +49,9 @@ DOWNLOAD_MATCHES = KeyedTable(
 )
 
 
-def track_positions(trades: DataFrame, store_path: str, interval: str | None = None) -> StreamingQuery:
+def track_positions(
+    trades: DataFrame, store_path: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``POSITIONS``: each holding's net shares and the title on its latest filing."""
     positions = (
         with_symbol(trades)
@@ -74,7 +78,7 @@ def count_hourly(refs: DataFrame, store_path: str, interval: str | None = None)
 def watch_buying(
     trades: DataFrame, directory_files: DataFrame, store_path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``BUYING_WINDOWS``: purchases per listed company in two-week windows from each Monday."""
+    """Keep ``BUYING_WINDOWS``: each listed company's purchases in the two weeks from a Monday."""
     directory = materialize(current_directory(parse_directories(directory_files)))
     # Windows count from the epoch, which was four days before a Monday.
     fortnight = F.window("acceptance_datetime", "14 days", "7 days", "4 days")
@@ -98,7 +102,7 @@ def buying_alerts(store: Store, min_buyers: int = 3) -> DataFrame:
 def match_downloads(
     queued: DataFrame, downloads: DataFrame, store_path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DOWNLOAD_MATCHES``: each queued filing's earliest good download within a day of queueing.
+    """Keep ``DOWNLOAD_MATCHES``: each filing's first good download within a day of queueing.
 
     An outer join of streams would need a watermark. So every filing is stored as unmatched on
     arrival, and an inner join improves on that whenever its other half turns up. The join is also
@@ -107,9 +111,8 @@ def match_downloads(
     """
     span = 2 * MICROS_PER_DAY
     first_span = floor_div(F.unix_micros("created_at") - MICROS_PER_DAY, span)
-    waiting = queued.select(
-        "accession_number", "created_at", F.explode(F.array(first_span, first_span + 1)).alias("span")
-    )
+    both_spans = F.explode(F.array(first_span, first_span + 1)).alias("span")
+    waiting = queued.select("accession_number", "created_at", both_spans)
     landed = downloads.where(succeeded()).select(
         "accession_number",
         "fetch_id",
@@ -141,11 +144,10 @@ def _totals_and_distinct(
     and last seen at the same batch time, which Spark logs and repeats on replay. Each batch stores
     the group's totals and its number of new members, and the table adds the latter up.
     """
-    keys: Sequence[str] = list(table.key)
     changes = (
-        rows.withColumns({"member": F.expr(f"explode(array(null, {member}))")})
+        rows.withColumn("member", F.expr(f"explode(array(null, {member}))"))
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys, "member")
+        .groupBy(*table.key, "member")
         .agg(
             F.expr("min(batch_time) = max(batch_time) as is_new"),
             *(aggregate.alias(name) for name, aggregate in totals.items()),
@@ -153,7 +155,7 @@ def _totals_and_distinct(
     )
 
     def write(store: Store, batch: DataFrame, marks: Mapping) -> None:
-        groups = batch.groupBy(*keys).agg(
+        groups = batch.groupBy(*table.key).agg(
             F.expr(f"count_if(is_new and member is not null) as {n_members}"),
             *(F.expr(f"max({name}) filter (where member is null) as {name}") for name in totals),
         )

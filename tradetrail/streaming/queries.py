@@ -16,14 +16,18 @@ from tradetrail.streaming.inputs import backfill
 def stream_discovery(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The backlog rows added as the feed's pages land."""
     run = Rehearsal(spark, data_dir)
-    backfill(spark, data_dir, [FEED_PAGES], lambda rows: filings.queue_from_feed(rows, run.path, now))
+    backfill(
+        spark, data_dir, [FEED_PAGES], lambda rows: filings.queue_from_feed(rows, run.path, now)
+    )
     return run.appended(BACKLOG)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The trades appended as the documents of queued filings land."""
     run = Rehearsal(spark, data_dir)
-    backfill(spark, data_dir, [DOWNLOADS], lambda rows: filings.ingest_downloads(rows, run.path, now))
+    backfill(
+        spark, data_dir, [DOWNLOADS], lambda rows: filings.ingest_downloads(rows, run.path, now)
+    )
     return run.appended(TRADES)
 
 

@@ -1,7 +1,7 @@
 """Running a stream into a store, exactly once across restarts.
 
 None of the streams has a watermark: a filing can surface years late and must still count. Their
-state therefore only grows, and is kept on disk in RocksDB unless the session names its own provider.
+state therefore only grows, and is kept in RocksDB unless the session names its own provider.
 """
 
 from collections.abc import Callable, Mapping
@@ -34,7 +34,7 @@ def start_stream(
 
     ``write`` gets the store, the batch and marks to commit with it. Spark runs a batch again if it
     stopped before noting it as done; the marks reveal such a batch, which is then only read through
-    to bring the stream's state up to date. The checkpoint lives in the store, so the two stay paired.
+    to bring the stream's state up to date. The checkpoint lives in the store, beside the marks.
     """
     mark = f"stream:{name}"
 
