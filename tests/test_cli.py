@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -34,9 +35,9 @@ def test_from_raw_files_to_an_analysis_of_the_store(spark, tmp_path, tables, sto
     land(f"documents/{LISTED}.txt", document(transaction("100")))
 
     run("refresh --files --directory @directory --submissions @lists --documents @documents")
-    assert "n_committed=1" in capsys.readouterr().out
+    assert json.loads(capsys.readouterr().out)["ingestion"]["outcomes"] == {"loaded": 1}
     run("stream-discovery --files --feed @feed")
-    run("manifest --files --documents @documents --host https://host.example --output @manifest")
+    run("manifest --files --documents @documents --host https://host.example --to @manifest")
     [url] = spark.read.text(str(tmp_path / "manifest")).collect()
     assert url.value.endswith(f"/{ANNOUNCED}.txt")
 
@@ -44,8 +45,10 @@ def test_from_raw_files_to_an_analysis_of_the_store(spark, tmp_path, tables, sto
     run("stream-ingest --files --documents @documents")
     sent = tables(filing_payloads=[payload("sent", [record()])])
     run(f"load --payloads {sent}/filing_payloads.parquet")
-    for command in ("recover", "compact", "publish", "export --output @export"):
+    for command in ("recover", "compact", "publish", "export --to @export"):
         run(command)
+    run("table trades_by_year --output @published")
+    assert spark.read.parquet(str(tmp_path / "published")).count() == 3
 
     store = Store(spark, store_path)
     assert by("accession_number", store.read(TRADES), "qty") == {
@@ -60,9 +63,22 @@ def test_from_raw_files_to_an_analysis_of_the_store(spark, tmp_path, tables, sto
 
 
 @pytest.mark.parametrize(
-    "arguments", ["claim -n 0 --output out", "enqueue --refs refs --now 2025-02-01T00:00:00"]
+    "arguments", ["claim --count 0 --to out", "enqueue --refs refs --now 2025-02-01T00:00:00"]
 )
 def test_bad_arguments_are_refused_before_anything_runs(arguments, store_path):
     with pytest.raises(SystemExit):
         main([*arguments.split(), "--store", store_path])
     assert not Path(store_path).exists()
+
+
+def test_mistyped_paths_and_formats_fail_instead_of_doing_nothing(spark, tmp_path, store_path):
+    with pytest.raises(SystemExit, match="no store"):
+        main(["recover", "--store", store_path], spark)
+    with pytest.raises(FileNotFoundError):
+        main(["adopt", "--store", store_path, "--data", str(tmp_path)], spark)
+
+    (tmp_path / "refs/2024").mkdir(parents=True)
+    (tmp_path / "refs/2024/refs.csv").write_text("accession_number,cik\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        main(["enqueue", "--store", store_path, "--refs", str(tmp_path / "refs")], spark)
+    assert not Path(store_path).exists()

@@ -1,15 +1,32 @@
-"""The named queries: functions of a session and a folder of tables, found in ``*/queries.py``."""
+"""What can be asked for by name: a store's tables, and the queries in ``*/queries.py``."""
 
 import inspect
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradetrail.plans.committing import OUTCOMES
+from tradetrail.plans.discovery import DISCOVERY_SUMMARY, INVALID_FILES
+from tradetrail.plans.publishing import DAILY_TOTALS, TRADES_BY_YEAR
+from tradetrail.schemas import STORE_TABLES
+from tradetrail.store import Store
+from tradetrail.streaming.monitors import DOWNLOAD_MATCHES, HOURLY_FILINGS, POSITIONS, buying_alerts
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = ("sources", "extraction", "plans", "analytics", "models", "streaming")
 
+_PLAIN_TABLES = (*STORE_TABLES, OUTCOMES, DISCOVERY_SUMMARY, INVALID_FILES, TRADES_BY_YEAR)
+_KEYED_TABLES = (DAILY_TOTALS, POSITIONS, HOURLY_FILINGS, DOWNLOAD_MATCHES)
+
+STORED_TABLES: dict[str, Callable[[Store], DataFrame]] = {
+    **{table.name: partial(Store.read, table=table) for table in _PLAIN_TABLES},
+    **{table.name: table.read for table in _KEYED_TABLES},
+    "buying_alerts": buying_alerts,
+}
+
 
 def named_queries(*areas: str) -> dict[str, Query]:
     """The queries of the given areas, or of all, by name."""

@@ -1,16 +1,19 @@
 """Run the jobs from a shell or a scheduler: ``python -m tradetrail --help``."""
 
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tradetrail.catalog import named_queries
+from tradetrail.catalog import STORED_TABLES, named_queries
 from tradetrail.plans import backlog, fetching, publishing, upkeep
-from tradetrail.plans.committing import adopt_tables
-from tradetrail.plans.discovery import discover
+from tradetrail.plans.committing import LoadReport, adopt_tables
+from tradetrail.plans.discovery import DiscoveryReport, discover
 from tradetrail.plans.ingestion import ingest
 from tradetrail.plans.loading import load_payloads
 from tradetrail.plans.refresh import refresh
@@ -23,7 +26,6 @@ from tradetrail.schemas import (
     REFS,
     SUBMISSION_FILES,
     TRADES,
-    Table,
 )
 from tradetrail.session import build_session
 from tradetrail.sources.files import FILE_PATTERNS, read_files, stream_files
@@ -31,107 +33,6 @@ from tradetrail.store import Store
 from tradetrail.streaming import filings, monitors
 from tradetrail.streaming.inputs import stream_parquet
 
-# The option that gives the location of each input.
-_OPTIONS = {
-    DIRECTORY_FILES: "directory",
-    SUBMISSION_FILES: "submissions",
-    FEED_PAGES: "feed",
-    DOWNLOADS: "documents",
-    PAYLOADS: "payloads",
-    REFS: "refs",
-    BACKLOG: "queued",
-    TRADES: "trades",
-}
-
-# Jobs called as job(*inputs, store, now), and streams called as job(*inputs, store, interval=...).
-_JOBS = {
-    "discover": (discover, [DIRECTORY_FILES, SUBMISSION_FILES]),
-    "enqueue": (backlog.enqueue, [REFS]),
-    "ingest": (ingest, [DOWNLOADS]),
-    "refresh": (refresh, [DIRECTORY_FILES, SUBMISSION_FILES, DOWNLOADS]),
-    "load": (load_payloads, [PAYLOADS]),
-    "requeue": (upkeep.requeue_empty, [DOWNLOADS]),
-}
-_STREAMS = {
-    "stream-discovery": (filings.queue_from_feed, [FEED_PAGES]),
-    "stream-ingest": (filings.ingest_downloads, [DOWNLOADS]),
-    "stream-hourly": (monitors.count_hourly, [REFS]),
-    "stream-matching": (monitors.match_downloads, [BACKLOG, DOWNLOADS]),
-    "stream-positions": (monitors.track_positions, [TRADES]),
-    "stream-alerts": (monitors.watch_buying, [TRADES, DIRECTORY_FILES]),
-}
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    result = args.run(spark or build_session(), args)
-    if isinstance(result, DataFrame) and getattr(args, "output", None):
-        result.write.parquet(args.output)
-    elif isinstance(result, DataFrame):
-        result.show(truncate=60)
-    elif result is not None:
-        print(result)
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tradetrail", description="Form 4 insider trades on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def command(
-        name: str, run: Callable, about: Callable | None = None, inputs: Sequence[Table] = ()
-    ):
-        summary = (about or run).__doc__.partition("\n")[0].replace("``", "")
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(run=run)
-        if run not in (_query, _list):
-            sub.add_argument("--store", required=True, help="the store's folder")
-        for table in inputs:
-            sub.add_argument(f"--{_OPTIONS[table]}", required=True, help=f"the {table.name} table")
-        if set(inputs) & set(FILE_PATTERNS):
-            sub.add_argument(
-                "--files", action="store_true", help="downloads are folders of raw files"
-            )
-        return sub
-
-    for name, (job, inputs) in _JOBS.items():
-        sub = command(name, _run_job, job, inputs)
-        sub.add_argument("--now", type=_zoned_time, help="the run time, with a zone (default: now)")
-        if job in (ingest, refresh):
-            sub.add_argument(
-                "--batch-size", type=_positive, help="filings per commit (default: all)"
-            )
-    for name, (job, inputs) in _STREAMS.items():
-        sub = command(name, _run_stream, job, inputs)
-        sub.add_argument("--files-per-batch", type=_positive, default=1000)
-        sub.add_argument(
-            "--every", help="keep polling, such as '5 minutes' (default: drain and stop)"
-        )
-
-    command("adopt", _adopt).add_argument("--data", required=True, help="a folder of tables")
-    command("recover", _recover)
-    command("compact", _compact)
-    claim = command("claim", _claim)
-    claim.add_argument("-n", type=_positive, required=True)
-    claim.add_argument("--output", required=True, help="a new folder for the claimed refs")
-    manifest = command("manifest", _manifest, inputs=[DOWNLOADS])
-    manifest.add_argument(
-        "--host", required=True, help="the archive, such as https://filings.example"
-    )
-    manifest.add_argument("--output", required=True, help="a new folder")
-    command("export", _export).add_argument("--output", required=True, help="a new folder")
-    command("publish", _publish).add_argument("--years", type=int, nargs="+", help="default: all")
-    command("merge-totals", _merge_totals, inputs=[TRADES]).add_argument("--load-id", required=True)
-    command("list", _list)
-    query = command("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="a folder of tables, or a store")
-    query.add_argument(
-        "--output", help="a new folder for the result (default: show its first rows)"
-    )
-    return parser
-
 
 def _zoned_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -146,77 +47,242 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-def _read(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
-    path = getattr(args, _OPTIONS[table])
-    raw = table in FILE_PATTERNS and args.files
-    if args.command in _STREAMS and table is not DIRECTORY_FILES:
-        return (stream_files if raw else stream_parquet)(spark, path, table, args.files_per_batch)
-    return read_files(spark, path, table) if raw else spark.read.schema(table.schema).parquet(path)
+_INPUTS = {
+    "directory": DIRECTORY_FILES,
+    "submissions": SUBMISSION_FILES,
+    "feed": FEED_PAGES,
+    "documents": DOWNLOADS,
+    "payloads": PAYLOADS,
+    "refs": REFS,
+    "queued": BACKLOG,
+    "trades": TRADES,
+}
 
+_OPTIONS = {
+    **{name: {"required": True, "help": f"the {t.name} table"} for name, t in _INPUTS.items()},
+    "store": {"required": True, "help": "the store's folder"},
+    "data": {"required": True, "help": "a folder of tables, or a store"},
+    "files": {"action": "store_true", "help": "downloads are raw files rather than Parquet"},
+    "now": {"type": _zoned_time, "help": "the run time, with a zone (default: the clock)"},
+    "batch-size": {"type": _positive, "help": "filings per commit (default: all)"},
+    "count": {"type": _positive, "required": True, "help": "how many filings"},
+    "host": {"required": True, "help": "the archive, such as https://filings.example"},
+    "years": {"type": int, "nargs": "+", "help": "the years to replace (default: all)"},
+    "load-id": {"required": True, "help": "a name by which a replay of this load is recognised"},
+    "to": {"required": True, "help": "a new folder to write to"},
+    "output": {"help": "a new folder for the result (default: show its first rows)"},
+    "files-per-batch": {"type": _positive, "default": 1000, "help": "default: 1000"},
+    "every": {"help": "keep polling, such as '5 minutes' (default: take what is new and stop)"},
+}
+_STREAMING = "store files-per-batch every"
 
-def _run_job(spark: SparkSession, args: Namespace) -> object:
-    job, inputs = _JOBS[args.command]
-    options = {"batch_size": args.batch_size} if "batch_size" in args else {}
-    tables = [_read(spark, args, table) for table in inputs]
-    return job(*tables, args.store, args.now or datetime.now(UTC), **options)
 
+@dataclass(frozen=True)
+class _Call:
+    """A command's session and arguments."""
 
-def _run_stream(spark: SparkSession, args: Namespace) -> None:
-    job, inputs = _STREAMS[args.command]
-    streams = [_read(spark, args, table) for table in inputs]
-    job(*streams, args.store, interval=args.every).awaitTermination()
+    spark: SparkSession
+    args: Namespace
 
+    @property
+    def now(self) -> datetime:
+        return self.args.now or datetime.now(UTC)
 
-def _adopt(spark: SparkSession, args: Namespace) -> None:
-    """Start a store from an existing backlog, ledger and trade table."""
-    adopt_tables(spark, args.data, args.store)
+    @property
+    def store(self) -> Store:
+        """The store, for commands that would do nothing useful with a new one."""
+        store = Store(self.spark, self.args.store)
+        if not store.version:
+            raise SystemExit(f"There is no store at {store.path}")
+        return store
 
+    def read(self, option: str) -> DataFrame:
+        table, path = _INPUTS[option], getattr(self.args, option)
+        if table in FILE_PATTERNS and self.args.files:
+            return read_files(self.spark, path, table)
+        return self.spark.read.schema(table.schema).parquet(path, recursiveFileLookup=True)
 
-def _recover(spark: SparkSession, args: Namespace) -> None:
-    """Drop committed filings from the backlog and set the rest back to pending."""
-    backlog.recover(spark, args.store)
+    def stream(self, option: str) -> DataFrame:
+        table, path = _INPUTS[option], getattr(self.args, option)
+        reader = stream_files if table in FILE_PATTERNS and self.args.files else stream_parquet
+        return reader(self.spark, path, table, self.args.files_per_batch)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small folders that recent commits added."""
-    upkeep.compact(spark, args.store)
+_parser = ArgumentParser(prog="tradetrail", description="Form 4 insider trades on Spark.")
+_commands = _parser.add_subparsers(required=True, metavar="COMMAND")
+
+
+def _command(options: str = "", names: Sequence[str] = ()) -> Callable:
+    """Make a function a command with the given ``_OPTIONS`` and, if any, a choice of names."""
 
+    def register(run: Callable[[_Call], object]) -> Callable:
+        name = run.__name__.strip("_").replace("_", "-")
+        command = _commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        if names:
+            command.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+        for option in options.split():
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+        return run
+
+    return register
+
+
+@_command("store data")
+def _adopt(call: _Call) -> None:
+    """Start a store from an existing backlog, ledger and trade table."""
+    adopt_tables(call.spark, call.args.data, call.args.store)
 
-def _claim(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Claim the oldest pending filings for an outside extractor."""
-    return backlog.claim(spark, args.store, args.n)
 
+@_command("store directory submissions files now")
+def _discover(call: _Call) -> DiscoveryReport:
+    """Queue every new Form 4 of every listed company."""
+    return discover(call.read("directory"), call.read("submissions"), call.args.store, call.now)
 
-def _manifest(spark: SparkSession, args: Namespace) -> None:
+
+@_command("store refs now")
+def _enqueue(call: _Call) -> dict:
+    """Queue the new filings among refs from other collectors."""
+    return {"n_added": backlog.enqueue(call.read("refs"), call.args.store, call.now)}
+
+
+@_command("store documents files host to")
+def _manifest(call: _Call) -> None:
     """Write the addresses of the queued filings that have not been downloaded."""
-    queued, downloads = Store(spark, args.store).read(BACKLOG), _read(spark, args, DOWNLOADS)
-    fetching.write_manifest(fetching.fetch_status(queued, downloads, args.host), args.output)
+    status = fetching.fetch_status(call.store.read(BACKLOG), call.read("documents"), call.args.host)
+    fetching.write_manifest(status, call.args.to)
+
+
+@_command("store documents files now batch-size")
+def _ingest(call: _Call) -> LoadReport:
+    """Turn the documents of all queued filings into stored trades."""
+    return ingest(call.read("documents"), call.store.path, call.now, call.args.batch_size)
+
+
+@_command("store directory submissions documents files now batch-size")
+def _refresh(call: _Call) -> dict:
+    """Discover, then ingest."""
+    inputs = map(call.read, ("directory", "submissions", "documents"))
+    discovered, loaded = refresh(*inputs, call.args.store, call.now, call.args.batch_size)
+    return {"discovery": discovered, "ingestion": loaded}
 
 
-def _export(spark: SparkSession, args: Namespace) -> None:
+@_command("store payloads now")
+def _load(call: _Call) -> LoadReport:
+    """Validate JSON payloads and store their trades."""
+    return load_payloads(call.read("payloads"), call.args.store, call.now)
+
+
+@_command("store count to")
+def _claim(call: _Call) -> None:
+    """Claim the oldest pending filings and write their refs for an outside extractor."""
+    backlog.claim(call.spark, call.store.path, call.args.count).write.parquet(call.args.to)
+
+
+@_command("store")
+def _recover(call: _Call) -> None:
+    """Drop committed filings from the backlog and set the rest back to pending."""
+    backlog.recover(call.spark, call.store.path)
+
+
+@_command("store documents files now output")
+def _requeue(call: _Call) -> DataFrame:
+    """Queue again the filings committed without trades whose document holds some."""
+    return upkeep.requeue_empty(call.read("documents"), call.store.path, call.now)
+
+
+@_command("store")
+def _compact(call: _Call) -> None:
+    """Merge the small folders that recent commits added."""
+    upkeep.compact(call.spark, call.store.path)
+
+
+@_command("store to")
+def _export(call: _Call) -> None:
     """Write every committed filing as a loader payload."""
-    publishing.export_payloads(spark, args.store, args.output)
+    publishing.export_payloads(call.spark, call.store.path, call.args.to)
 
 
-def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the trades by acceptance year and show the control totals."""
-    trades = Store(spark, args.store).read(TRADES)
-    publishing.publish_by_year(trades, args.store, args.years)
-    return publishing.control_totals(publishing.read_published(spark, args.store, args.years))
+@_command("store years output")
+def _publish(call: _Call) -> DataFrame:
+    """Publish the trades by acceptance year and give the control totals."""
+    store, years = call.store, call.args.years
+    publishing.publish_by_year(store.read(TRADES), store.path, years)
+    return publishing.control_totals(publishing.read_published(call.spark, store.path, years))
 
 
-def _merge_totals(spark: SparkSession, args: Namespace) -> str:
+@_command("store trades load-id")
+def _merge_totals(call: _Call) -> dict:
     """Add one load of trades to the daily totals."""
-    trades = _read(spark, args, TRADES)
-    is_new = publishing.merge_load(trades, args.store, args.load_id)
-    return f"Load {args.load_id} {'merged' if is_new else 'was merged before'}"
+    merged = publishing.merge_load(call.read("trades"), call.args.store, call.args.load_id)
+    return {"merged": merged}
+
+
+@_command(f"feed files now {_STREAMING}")
+def _stream_discovery(call: _Call) -> StreamingQuery:
+    """Queue new filings as feed pages land."""
+    args = call.args
+    return filings.queue_from_feed(call.stream("feed"), args.store, args.now, args.every)
+
 
+@_command(f"documents files now {_STREAMING}")
+def _stream_ingest(call: _Call) -> StreamingQuery:
+    """Load queued filings as their documents land."""
+    args = call.args
+    return filings.ingest_downloads(call.stream("documents"), call.store.path, args.now, args.every)
 
-def _list(_spark: SparkSession, _args: Namespace) -> str:
-    """List the named queries."""
-    return "\n".join(f"{name:28}{query.__doc__}" for name, query in named_queries().items())
 
+@_command(f"refs {_STREAMING}")
+def _stream_hourly(call: _Call) -> StreamingQuery:
+    """Keep the table hourly_filings current."""
+    return monitors.count_hourly(call.stream("refs"), call.args.store, call.args.every)
 
-def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+
+@_command(f"queued documents files {_STREAMING}")
+def _stream_matching(call: _Call) -> StreamingQuery:
+    """Keep the table download_matches current."""
+    streams = call.stream("queued"), call.stream("documents")
+    return monitors.match_downloads(*streams, call.args.store, call.args.every)
+
+
+@_command(f"trades {_STREAMING}")
+def _stream_positions(call: _Call) -> StreamingQuery:
+    """Keep the table insider_positions current."""
+    return monitors.track_positions(call.stream("trades"), call.args.store, call.args.every)
+
+
+@_command(f"trades directory files {_STREAMING}")
+def _stream_alerts(call: _Call) -> StreamingQuery:
+    """Keep the table buying_alerts current."""
+    inputs = call.stream("trades"), call.read("directory")
+    return monitors.watch_buying(*inputs, call.args.store, call.args.every)
+
+
+@_command("store output", names=list(STORED_TABLES))
+def _table(call: _Call) -> DataFrame:
+    """Read one of a store's tables."""
+    return STORED_TABLES[call.args.name](call.store)
+
+
+@_command("data output", names=list(named_queries()))
+def _query(call: _Call) -> DataFrame:
     """Run a named query."""
-    return named_queries()[args.name](spark, args.data)
+    return named_queries()[call.args.name](call.spark, call.args.data)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. A job's report is printed as a line of JSON."""
+    args = _parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    match args.run(_Call(spark or build_session(), args)):
+        case None:
+            pass
+        case StreamingQuery() as stream:
+            stream.awaitTermination()
+        case DataFrame() as rows if args.output:
+            rows.write.parquet(args.output)
+        case DataFrame() as rows:
+            rows.show(truncate=60)
+        case report:
+            print(json.dumps(report, default=vars))

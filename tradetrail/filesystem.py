@@ -15,6 +15,9 @@ class Folder:
         self._root = self._fs.makeQualified(root)
         self.uri: str = self._root.toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
     def size(self) -> int:
         """Bytes in all files below the folder."""
         return self._fs.getContentSummary(self._root).getLength()

@@ -10,10 +10,12 @@ from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradetrail.filesystem import Folder
 from tradetrail.functions.times import instant
 from tradetrail.operators.numbering import with_ids
 from tradetrail.plans.backlog import without_filings
@@ -60,7 +62,11 @@ def adopt_tables(spark: SparkSession, data_dir: str, store_path: str) -> Store:
     store = Store(spark, store_path)
     if store.version:
         raise FileExistsError(f"{store_path} is a store already")
-    store.publish({table: table_paths(spark, data_dir, table) for table in STORE_TABLES})
+    paths = {table: table_paths(spark, data_dir, table) for table in STORE_TABLES}
+    for path in chain(*paths.values()):
+        if not Folder(spark, path).exists():
+            raise FileNotFoundError(path)
+    store.publish(paths)
     return store
 
 

@@ -17,8 +17,10 @@ def refresh(
     now: datetime,
     batch_size: int | None = None,
 ) -> tuple[DiscoveryReport, LoadReport]:
-    """Run both jobs on one store. They meet only in the stored backlog and each can be repeated,
-    so after a stop at any point it is enough to run the refresh again.
+    """Run both jobs on one store.
+
+    They meet only in the stored backlog and each can be repeated, so after a stop at any point it
+    is enough to run the refresh again.
     """
     discovered = discover(directory_files, submission_files, store_path, now)
     return discovered, ingest(downloads, store_path, now, batch_size)

@@ -89,8 +89,9 @@ def monthly_latency(ledger: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def requeue_empty(downloads: DataFrame, store_path: str, now: datetime) -> DataFrame:
-    """Move filings from the ledger back to the backlog if they have no stored trades although a
-    landed document holds some. Both tables change in one commit. Returns the filings moved.
+    """Queue again, and return, the filings committed without trades whose document holds some.
+
+    They leave the ledger and enter the backlog in one commit.
     """
     store = Store(downloads.sparkSession, store_path)
     backlog, ledger = store.read(BACKLOG), store.read(LEDGER)

@@ -21,9 +21,9 @@ _MIN_BYTES_PER_TASK = 2**20
 def stream_parquet(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int
 ) -> DataFrame:
-    """The Parquet files that land in a folder, a bounded number per batch."""
-    reader = spark.readStream.schema(table.schema).options(**NEVER_TOO_OLD)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that land anywhere below a folder, a bounded number per batch."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD)
+    return reader.schema(table.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def backfill(
@@ -41,21 +41,19 @@ def backfill(
     paths = {table: table_paths(spark, data_dir, table) for table in tables}
     n_bytes = sum(Folder(spark, path).size() for table in tables for path in paths[table])
     width = max(2, math.ceil(n_bytes / _MIN_BYTES_PER_TASK))
-    streams = [_in_batches(spark, paths[table], table, n_batches, width) for table in tables]
+    streams = [_in_batches(spark, paths[table], table, n_batches) for table in tables]
     with settings(spark, {_PARTITIONS: str(min(width, int(spark.conf.get(_PARTITIONS))))}):
         query = start(*streams)
     query.awaitTermination()
 
 
-def _in_batches(
-    spark: SparkSession, paths: list[str], table: Table, n_batches: int, width: int
-) -> DataFrame:
+def _in_batches(spark: SparkSession, paths: list[str], table: Table, n_batches: int) -> DataFrame:
     """A stream cannot divide a file, so a table is copied unless it is one folder of several."""
     if len(paths) == 1 and Folder(spark, paths[0]).count("*.parquet") >= n_batches:
         folder = Folder(spark, paths[0])
     else:
         folder = temporary_folder(spark)
-        pieces = n_batches * min(width, spark.sparkContext.defaultParallelism)
+        pieces = n_batches * spark.sparkContext.defaultParallelism
         rows = read_folders(spark, table, paths).repartition(pieces)
         rows.write.mode("append").parquet(folder.uri)
     files_per_batch = math.ceil(folder.count("*.parquet") / n_batches)
