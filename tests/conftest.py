@@ -9,9 +9,12 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone far from UTC, so that any dependence on the zone shows."""
+    """A local session in a zone far from UTC, so that any dependence on the zone shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")

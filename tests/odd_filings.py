@@ -75,6 +75,9 @@ def odd_documents() -> list[str]:
         whole.replace("<issuer>", "<issuer><!-- <issuerTradingSymbol>X</issuerTradingSymbol> -->"),
         whole.replace("issuerTradingSymbol", "IssuerTradingSymbol"),
         whole.replace("value>", "Value>"),
+        whole.replace("<value>", '<value unit="1 > 0">').replace("</value>", "</value >"),
+        whole.replace("Doe Alex", "Doe Al<?page 2?>ex"),
+        whole.replace("<issuer>", "<issuer><br>"),
         whole.replace("</issuer>", "</isuer>"),
         whole.replace("ownershipDocument", "OwnershipDocument"),
         whole + document(transaction("7"), ticker="NEXT"),

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from tests.brute_force.filings import filings_of, ingested
 from tests.brute_force.values import grouped, pick
@@ -114,6 +115,18 @@ def test_a_crash_at_any_commit_loses_and_repeats_nothing(spark, small_dir, commi
     assert_finished(run, small_dir)
 
 
+def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, small_dir):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    texts = read_table(spark, small_dir, DOWNLOADS).repartition(4)
+    run = Rehearsal(spark, small_dir)
+    ingest(texts.mapInArrow(lose_first_attempt, texts.schema), run.path, NOW)
+    assert_finished(run, small_dir)
+
+
 def test_a_run_that_ends_early_has_taken_the_oldest_filings(spark, small_dir):
     run = Rehearsal(spark, small_dir)
     ingest(read_table(spark, small_dir, DOWNLOADS), run.path, NOW, batch_size=30, max_batches=1)

@@ -1,3 +1,5 @@
+"""Spellings and identities. The names written out here are made up for the tests."""
+
 import random
 import re
 from itertools import combinations

@@ -38,7 +38,7 @@ def test_directory_is_the_newest_valid_file_in_document_order(spark, tables):
     later = utc("2024-06-01")
     # Each of the later files is deliberately damaged in one way.
     unreadable = [body[:50], body + " junk", body + "}", "[]", '{"0": 5}', "", "{'0': {}}"]
-    bad_entries = [(1, None), (None, "A"), (1.5, "A"), (True, "A"), (1, 5), ([1], "A")]
+    bad_entries = [(1, None), (None, "A"), (1.5, "A"), (1e30, "A"), (True, "A"), (1, 5), ([1], "A")]
     folder = tables(
         directory_files=[
             directory((1, "OLDER")),
@@ -54,7 +54,7 @@ def test_directory_is_the_newest_valid_file_in_document_order(spark, tables):
         {"pos": 1, "cik": "0000000042", "ticker": " acme-b"},
         {"pos": 2, "cik": "12345678901", "ticker": ""},
     ]
-    assert problems(spark, folder) == ["no_body"] + ["unreadable"] * 7 + ["bad_entry"] * 7
+    assert problems(spark, folder) == ["no_body"] + ["unreadable"] * 7 + ["bad_entry"] * 8
 
 
 def test_an_empty_directory_is_valid(spark, tables):

@@ -79,11 +79,13 @@ def _match_in_waves(offers: DataFrame) -> DataFrame:
         seated = offers.withColumn("sale_block", F.expr(f"if(is_sale, block, {wave} - block)"))
         goes_on = F.expr(f"open_qty > 0 and last_wave > {wave}")
         matched, left = materialize_and_measure(
-            _match(seated, [*HOLDING, "sale_block"]), n=F.count_if(goes_on)
+            _match(seated, [*HOLDING, "sale_block"]),
+            sales=F.count_if(goes_on & F.col("is_sale")),
+            purchases=F.count_if(goes_on & ~F.col("is_sale")),
         )
+        if not all(left.values()):
+            return reduce(DataFrame.union, settled, matched)
         settled.append(matched.where(~goes_on))
-        if not left["n"]:
-            return reduce(DataFrame.union, settled)
         offers = matched.where(goes_on)
 
 

@@ -50,7 +50,7 @@ def reset_claims(backlog: DataFrame) -> DataFrame:
 
 
 def oldest_pending(backlog: DataFrame, n: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The n pending rows queued first. More than one task should hold are ranked in slices."""
+    """The n pending rows queued first. An n too large for one task is ranked in slices."""
     if n < 1:
         raise ValueError(f"Cannot claim {n} filings; the least is 1")
     pending = backlog.where(F.col("status") == PENDING)

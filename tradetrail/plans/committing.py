@@ -38,7 +38,8 @@ OUTCOMES = Table(
     },
 )
 
-_TRADES_PER_LANE = 100_000
+# Short lanes spread evenly over tasks; much shorter ones would differ enough to waste ids.
+_TRADES_PER_LANE = 2000
 
 
 @dataclass(frozen=True)

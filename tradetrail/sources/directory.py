@@ -11,6 +11,7 @@ from tradetrail.sources.tables import read_for_parsing
 
 # The fields are variants because their JSON types matter, and a string field would accept any.
 _CONTENT = "map<string, struct<cik_str: variant, ticker: variant>>"
+_WHOLE_NUMBER_TYPES = ["BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39))]
 
 
 def parse_directories(files: DataFrame) -> DataFrame:
@@ -36,12 +37,12 @@ def parse_directories(files: DataFrame) -> DataFrame:
 
 
 def _entry(raw: Column) -> Column:
-    def text_if(field: Column, json_spelling: str) -> Column:
-        return F.when(F.to_json(field).rlike(json_spelling), field.cast("string"))
+    def text_if(field: Column, *types: str) -> Column:
+        return F.when(F.schema_of_variant(field).isin(*types), field.cast("string"))
 
     return F.struct(
-        text_if(raw["cik_str"], r'\A(?:"|-?\d+\z)').alias("cik"),
-        text_if(raw["ticker"], r'\A"').alias("ticker"),
+        text_if(raw["cik_str"], "STRING", *_WHOLE_NUMBER_TYPES).alias("cik"),
+        text_if(raw["ticker"], "STRING").alias("ticker"),
     )
 
 
