@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from tests.samples import NOW, directory, download, processed, queued, ref, submissions
-from tests.support import assert_same, by, load, utc
+from tests.support import assert_same, by, load, utc, write_rows
 from tradetrail.plans import backlog, fetching, queries
 from tradetrail.plans.discovery import INVALID_FILES, discover
 from tradetrail.plans.rehearsal import Rehearsal
@@ -67,6 +67,12 @@ def test_claims_take_the_oldest_and_never_overlap(spark, tables):
     assert_same(run.after(BACKLOG), [row | {"status": "pending"} for row in rows])
 
 
+def test_a_rehearsal_needs_only_the_tables_that_its_job_reads(spark, tmp_path):
+    write_rows(tmp_path / "to_process.parquet", BACKLOG, [queued("a")])
+    claimed = queries.claim_batch(spark, str(tmp_path))
+    assert by("status", claimed, "claimed") == {"in_progress": True}
+
+
 def test_a_claim_too_large_for_one_task_is_still_exact(spark, data_dir):
     pending = [row for row in load(data_dir, BACKLOG) if row["status"] == "pending"]
     pending.sort(key=lambda row: (row["created_at"], row["accession_number"]))

@@ -7,9 +7,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradetrail.plans.committing import adopt_tables
-from tradetrail.schemas import Table
+from tradetrail.schemas import STORE_TABLES, Table
 from tradetrail.scratch import new_path
+from tradetrail.sources.tables import table_paths
 from tradetrail.store import Store
 
 # The clock of the named queries unless they are given one, fixed so that their results repeat.
@@ -17,10 +17,14 @@ RUN_TIME = datetime(2025, 2, 1, tzinfo=UTC)
 
 
 class Rehearsal:
-    """A new store in the shared folder, and views of it before and after the job."""
+    """A new store in the shared folder, and views of it before and after the job.
+
+    The folder needs to hold only those tables that the job reads.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._start = adopt_tables(spark, data_dir, new_path(spark, "store"))
+        self._start = Store(spark, new_path(spark, "store"))
+        self._start.publish({table: table_paths(spark, data_dir, table) for table in STORE_TABLES})
         self.path = self._start.path
 
     def before(self, table: Table) -> DataFrame:

@@ -1,7 +1,8 @@
 """Stored tables that streams keep current. Their final content does not depend on the batches."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -120,7 +121,7 @@ def match_downloads(
         floor_div(F.unix_micros("fetched_at"), span).alias("span"),
     )
     matches = (
-        waiting.join(landed, ["accession_number", "span"])
+        waiting.join(_fewer_copies(landed), ["accession_number", "span"])
         .where(f"abs(unix_micros(fetched_at) - unix_micros(created_at)) <= {MICROS_PER_DAY}")
         .selectExpr("accession_number", "true as is_matched", "fetch_id", "fetched_at")
     )
@@ -134,6 +135,19 @@ def match_downloads(
     return start_stream(changes, store_path, DOWNLOAD_MATCHES.name, write, interval=interval)
 
 
+def _fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that a task reads together, with no shuffle and no state.
+
+    In a stream, ``dropDuplicates`` would first send every copy to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _totals_and_distinct(
     rows: DataFrame, table: KeyedTable, totals: Mapping[str, Column], member: str, n_members: str
 ) -> tuple[DataFrame, BatchWriter]:
