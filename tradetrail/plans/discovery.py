@@ -132,11 +132,12 @@ def discover(
     with (
         staged(parse_directories(directory_files)) as directories,
         staged(parse_submissions(submission_files)) as submissions,
+        staged(current_directory(directories)) as directory,
     ):
         invalid = list_problems(directories, DIRECTORY_FILES.name, "file_id").union(
             list_problems(submissions, SUBMISSION_FILES.name, "file_id")
         )
-        directory, listed = current_directory(directories), listed_filings(submissions)
+        listed = listed_filings(submissions)
         filings = find_filings(directory, listed, store.read(BACKLOG), store.read(LEDGER))
         with staged(filings) as found:
             new = found.where("not (is_processed or is_queued)").selectExpr(

@@ -7,6 +7,7 @@ from tradetrail.functions.markup import json_content, once, parse_json
 from tradetrail.functions.text import pad_cik, ticker_symbol
 from tradetrail.operators.joins import attach
 from tradetrail.schemas import DIRECTORY_FILES
+from tradetrail.scratch import materialize
 from tradetrail.sources.tables import read_for_parsing
 
 # The fields are variants because their JSON types matter, and a string field would accept any.
@@ -59,8 +60,16 @@ def current_directory(directories: DataFrame) -> DataFrame:
     return directory_entries(valid.orderBy(F.desc("fetched_at"), F.desc("file_id")).limit(1))
 
 
+def lookup_directory(files: DataFrame) -> DataFrame:
+    """The current directory of some downloads, parsed once and written down for use in joins.
+
+    Spark then knows its true size, and broadcasts it only if that is small enough.
+    """
+    return materialize(current_directory(parse_directories(files)))
+
+
 def read_current_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_directory(parse_directories(read_for_parsing(spark, data_dir, DIRECTORY_FILES)))
+    return lookup_directory(read_for_parsing(spark, data_dir, DIRECTORY_FILES))
 
 
 def listed_companies(directory: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradetrail.analytics.codes import HOLDING, PURCHASE, is_type, with_symbol
 from tradetrail.functions.amounts import MONEY_TOTAL, floor_div, money_total, total
 from tradetrail.functions.times import MICROS_PER_DAY
-from tradetrail.scratch import materialize
-from tradetrail.sources.directory import current_directory, parse_directories, with_cik
+from tradetrail.sources.directory import lookup_directory, with_cik
 from tradetrail.sources.documents import succeeded
 from tradetrail.store import KeyedTable, Store
 from tradetrail.streaming.runner import BatchWriter, start_stream
@@ -80,7 +79,7 @@ def watch_buying(
     trades: DataFrame, directory_files: DataFrame, store_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``BUYING_WINDOWS``: each listed company's purchases in the two weeks from a Monday."""
-    directory = materialize(current_directory(parse_directories(directory_files)))
+    directory = lookup_directory(directory_files)
     # Windows count from the epoch, which was four days before a Monday.
     fortnight = F.window("acceptance_datetime", "14 days", "7 days", "4 days")
     purchases = (
