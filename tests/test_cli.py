@@ -13,22 +13,27 @@ from tests.samples import (
     submissions,
     transaction,
 )
-from tests.support import by, rows_of
+from tests.support import assert_same, by, defined_rows, load, rows_of, write_rows
 from tradetrail.cli import main
-from tradetrail.schemas import BACKLOG, TRADES
+from tradetrail.schemas import BACKLOG, INPUT_TABLES, TRADES
 from tradetrail.store import Store
 
 LISTED, ANNOUNCED = "0000000042-24-000001", "0000000042-24-000002"
 
 
-def test_from_raw_files_to_an_analysis_of_the_store(spark, tmp_path, tables, store_path, capsys):
+@pytest.fixture
+def run(spark, tmp_path, store_path):
+    """Run a command on the test's store; ``@`` stands for the test's own folder."""
+    return lambda command: main(
+        [*command.replace("@", f"{tmp_path}/").split(), "--store", store_path], spark
+    )
+
+
+def test_from_raw_files_to_an_analysis(spark, tmp_path, tables, store_path, run, capsys):
     def land(name: str, text: str) -> None:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
 
-    def run(command: str) -> None:
-        main([*command.replace("@", f"{tmp_path}/").split(), "--store", store_path], spark)
-
     land("directory/all.json", directory((42, "ACME"))["body"])
     land("lists/CIK0000000042.json", submissions("", (LISTED, "4", "2024-01-05T21:30:00Z"))["body"])
     land("feed/1.xml", page(entry("data/42/000000004224000002/index.htm"))["body"])
@@ -62,6 +67,56 @@ def test_from_raw_files_to_an_analysis_of_the_store(spark, tmp_path, tables, sto
     assert [row["running_qty"] for row in rows_of(spark.read.parquet(output))] == [-150]
 
 
+@pytest.mark.parametrize(
+    "command, table, definition",
+    [
+        ("stream-hourly --refs @filing_refs", "hourly_filings", "stream_hourly_filings"),
+        ("stream-positions --trades @trades", "insider_positions", "stream_insider_positions"),
+        ("merge-totals --trades @trades --load-id all", "daily_totals", "merge_daily_totals"),
+        (
+            "stream-matching --queued @to_process --documents @filing_texts",
+            "download_matches",
+            "stream_download_matching",
+        ),
+        (
+            "stream-alerts --trades @trades --directory @directory_files",
+            "buying_alerts",
+            "stream_buying_alerts",
+        ),
+    ],
+    ids=["hourly", "positions", "totals", "matching", "alerts"],
+)
+def test_kept_tables_can_be_read_back(spark, small_dir, tmp_path, run, command, table, definition):
+    for source in INPUT_TABLES:
+        folder = tmp_path / ("trades" if source is TRADES else source.name)
+        write_rows(folder / "2024/landed.parquet", source, load(small_dir, source))
+    run(command)
+    run(f"table {table} --output @result")
+    assert_same(spark.read.parquet(str(tmp_path / "result")), defined_rows(small_dir, definition))
+
+
+def test_backlog_commands_work_on_an_adopted_store(spark, small_dir, tmp_path, store_path, run):
+    def table(name: str) -> str:
+        return f"{small_dir}/{name}.parquet"
+
+    run(f"adopt --data {small_dir}")
+    run("claim --count 20 --to @claimed")
+    lists = f"--directory {table('directory_files')} --submissions {table('submission_files')}"
+    run(f"discover {lists} --now 2025-02-01T00:00:00Z")
+    run(f"enqueue --refs {table('filing_refs')}")
+    run(f"requeue --documents {table('filing_texts')} --output @requeued")
+
+    def defined(name: str) -> set[str]:
+        return {row["accession_number"] for row in defined_rows(small_dir, name)}
+
+    def written(name: str) -> set[str]:
+        return set(by("accession_number", spark.read.parquet(str(tmp_path / name))))
+
+    assert written("claimed") == defined("oldest_pending")
+    queued = set(by("accession_number", Store(spark, store_path).read(BACKLOG)))
+    assert queued == defined("discover_filings") | defined("enqueue_filings") | written("requeued")
+
+
 @pytest.mark.parametrize(
     "arguments", ["claim --count 0 --to out", "enqueue --refs refs --now 2025-02-01T00:00:00"]
 )

@@ -138,7 +138,11 @@ def test_filing_time_takes_the_first_source_present(spark, tables):
 
 def test_salvage_never_invents_a_value_wherever_the_cut_falls(spark, tables):
     # A made-up document, deliberately cut at every seventh character.
-    whole = document(transaction("123", "45.67"), transaction("890", "1.25", "A", "P", bare=True))
+    whole = document(
+        transaction("123", "45.67"),
+        transaction("890", "1.25", "A", "P", bare=True),
+        owners=[owner(isDirector="1", isOfficer="1", officerTitle="Treasurer")],
+    )
     end = whole.index("</ownershipDocument>")
     texts = [download(str(length), whole[:length]) for length in range(0, end, 7)]
     rows = rows_of(queries.salvage_malformed_filings(spark, tables(filing_texts=texts)))

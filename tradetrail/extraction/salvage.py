@@ -20,6 +20,8 @@ from tradetrail.sources.documents import (
     succeeded,
 )
 
+# A title is made from all of the role boxes, so they count only if none can be missing.
+_ROLES = "reportingOwnerRelationship"
 _REPEATED = {"reportingOwner", "nonDerivativeTransaction", "derivativeTransaction"}
 _NEXT_SECTION = r"</?(?:reportingOwner|(?:nonD|d)erivative(?:Transaction|Holding|Table))[\s/>]"
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
@@ -99,6 +101,8 @@ def _element(text: Column, name: str, kind: Layout | str) -> Column:
     def wrapped(part: Column) -> Column:
         return F.concat(F.lit(f"<{name}>"), _surviving(part, kind), F.lit(f"</{name}>"))
 
+    if name == _ROLES:
+        return wrapped(F.regexp_extract(text, rf"(?s){start}.*?</{name}>", 0))
     if name not in _REPEATED:
         return wrapped(text)
     sections = F.regexp_extract_all(text, F.lit(rf"(?s){start}.*?(?={_NEXT_SECTION}|\z)"), 0)
