@@ -88,15 +88,22 @@ def test_top_trades_are_cut_before_the_shuffle(read):
     assert "WindowGroupLimit" in below
 
 
-def test_keys_are_broadcast_only_if_they_fit(read, monkeypatch):
+def test_a_full_key_filter_changes_neither_plan_nor_rows(read, monkeypatch):
     inputs = read(BACKLOG), read(DOWNLOADS), read(LEDGER)
-    narrowed = ingestion.decide_filings(*inputs)
-    assert "LeftSemi" in plan_of(narrowed).partition("from_xml")[2]
+    roomy = ingestion.decide_filings(*inputs)
+    monkeypatch.setattr(ingestion, "prefilter", lambda keys, key: prefilter(keys, key, 1))
+    full = ingestion.decide_filings(*inputs)
 
-    monkeypatch.setattr(ingestion, "prefilter", lambda keys, key: prefilter(keys, key, 100))
-    unnarrowed = ingestion.decide_filings(*inputs)
-    assert "LeftSemi" not in plan_of(unnarrowed)
-    assert_same(*(d.withColumn("trades", F.to_json("trades")) for d in (narrowed, unnarrowed)))
+    for decisions in (roomy, full):
+        assert "LeftSemi" in plan_of(decisions).partition("from_xml")[2]
+    assert_same(*(d.withColumn("trades", F.to_json("trades")) for d in (roomy, full)))
+
+
+def test_the_key_filter_keeps_every_wanted_row_and_few_others(spark):
+    wanted = spark.range(0, 100_000, 20)
+    kept = prefilter(wanted, "id", n_words=1024)(spark.range(100_000))
+    assert wanted.exceptAll(kept).isEmpty()
+    assert kept.count() < 5_000 + 0.03 * 95_000
 
 
 @pytest.mark.parametrize(

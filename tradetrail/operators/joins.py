@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tradetrail.functions.amounts import floor_div
 
-MAX_BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_HASH_ENTRY = 64
+# About 80 MB as a hash table when full. Ten million keys let through 1 unwanted row in 70.
+FILTER_WORDS = 2**21
 
 
 def attach(
@@ -33,19 +33,21 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
 
 
 def prefilter(
-    wanted: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
+    wanted: DataFrame, key: str, n_words: int = FILTER_WORDS
 ) -> Callable[[DataFrame], DataFrame]:
-    """A function that drops a large table's rows with unwanted keys, if that takes no shuffle.
+    """A function that drops most of a large table's rows with unwanted keys, without a shuffle.
 
-    The wanted text keys are measured, and broadcast only if they fit. Otherwise the function keeps
-    every row, since reducing wide rows where they lie is cheaper than moving them. Either way the
-    caller must still join exactly afterwards.
+    Each wanted key sets three bits in one of ``n_words`` 64-bit words, and only the used words are
+    broadcast, so the filter has a fixed ceiling however many keys there are. Some unwanted rows
+    get through, more as the filter fills: the caller must still join exactly afterwards. The key
+    must have the same type on both sides.
     """
-    size = wanted.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASH_ENTRY)).first()[0] or 0
-    if size > max_bytes:
-        return lambda rows: rows
-    keys = F.broadcast(wanted.select(key))
-    return lambda rows: rows.join(keys, key, "left_semi")
+    word = F.pmod(F.xxhash64(key), F.lit(n_words))
+    bits = (f"shiftleft(1L, int(shiftright(xxhash64(1, {key}), {6 * i}) & 63))" for i in range(3))
+    mask = F.expr(" | ".join(bits))
+    words = wanted.groupBy(word.alias("_filter_word")).agg(F.bit_or(mask).alias("_filter_bits"))
+    hit = (word == F.col("_filter_word")) & (mask.bitwiseAND(F.col("_filter_bits")) == mask)
+    return lambda rows: rows.join(F.broadcast(words), hit, "left_semi")
 
 
 def join_intervals(
