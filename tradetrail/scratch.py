@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tradetrail.filesystem import TemporaryFolder
+from tradetrail.session import settings
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +35,13 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def save(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new Parquet folder and return what was written."""
-    rows.write.parquet(folder)
+    """Write rows to a new Parquet folder and return what was written.
+
+    Nothing depends on the write's shuffles afterwards, so Spark is told to free their disk space
+    at once rather than at some later garbage collection.
+    """
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
