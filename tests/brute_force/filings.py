@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date
 from fractions import Fraction
 from functools import cached_property
 from xml.etree import ElementTree
@@ -32,10 +33,34 @@ def read_xml(body: str) -> ElementTree.Element | None:
         return None
 
 
+def text_of(element: ElementTree.Element) -> str:
+    return "".join(element.itertext())
+
+
+def text_in(parent: ElementTree.Element, name: str, default: str | None = None) -> str | None:
+    element = parent.find(f".//{name}")
+    return default if element is None else text_of(element)
+
+
+def value_in(parent: ElementTree.Element, name: str) -> str | None:
+    element = parent.find(f".//{name}")
+    return None if element is None else text_in(element, "value", text_of(element))
+
+
+def day_of(text: str | None) -> date | None:
+    day = (text or "").strip()
+    time = (
+        moment(day[:10], r"\d{4}-\d\d-\d\d")
+        or moment(day, r"\d\d/\d\d/\d{4}", "%m/%d/%Y")
+        or moment(day, r"\d{8}")
+    )
+    return time and time.date()
+
+
 def flags_under(parent: ElementTree.Element) -> dict[str, bool]:
     boxes = parent.find(".//reportingOwnerRelationship")
     return {
-        flag: boxes is not None and boxes.findtext(name, "").lower() in ("1", "true")
+        flag: boxes is not None and text_in(boxes, name, "").lower() in ("1", "true")
         for flag, name in FLAGS.items()
     }
 
@@ -58,7 +83,7 @@ class Filing:
         return list(self.root.iter(name)) if self.attempt else []
 
     def text(self, name: str) -> str | None:
-        return self.root.findtext(f".//{name}") if self.attempt else None
+        return text_in(self.root, name) if self.attempt else None
 
     def inventory(self) -> list[dict]:
         sizes = {
@@ -76,7 +101,7 @@ class Filing:
         if None in who.values():
             return []
         stamps = re.findall(r"<ACCEPTANCE-DATETIME>\s*([0-9]+)", self.attempt["body"])
-        days = [element.text or "" for element in self.all("filingDate")]
+        days = [text_of(element) for element in self.all("filingDate")]
         source, time = [
             *(("header", moment(stamp, r"\d{14}", "%Y%m%d%H%M%S")) for stamp in stamps),
             *(("filing_date", moment(day, r"\d{4}-\d\d-\d\d")) for day in days),
@@ -90,10 +115,8 @@ class Filing:
             return []
         flags, office = flags_under(self.root), None
         if flags["is_officer"]:
-            stated = self.all("reportingOwnerRelationship")[0].findtext(
-                "officerTitle", "See Remarks"
-            )
-            office = self.root.findtext(".//remarks", stated) if "See Remarks" in stated else stated
+            stated = text_in(self.all("reportingOwnerRelationship")[0], "officerTitle", "See Remarks")
+            office = text_in(self.root, "remarks", stated) if "See Remarks" in stated else stated
         held = [word for word, on in zip((office, "Director", "10% Owner"), flags.values()) if on]
         return [self.key | flags | {"title": ", ".join(held or ["No Title"])}]
 
@@ -104,20 +127,16 @@ class Filing:
             | {
                 "pos": pos,
                 "issuer_cik": self.text("issuerCik") or None,
-                "owner_cik": element.findtext(".//rptOwnerCik") or None,
-                "owner_name": element.findtext(".//rptOwnerName") or None,
+                "owner_cik": text_in(element, "rptOwnerCik") or None,
+                "owner_name": text_in(element, "rptOwnerName") or None,
             }
             for pos, element in enumerate(self.all("reportingOwner"))
         ]
 
     def written(self) -> list[dict]:
         def field(parent, name):
-            element = parent.find(f".//{name}")
-            if element is None:
-                return None
-            own = (element.text or "") + "".join(child.tail or "" for child in element)
-            text = element.findtext("value", own)
-            return text if text.strip() else None
+            text = value_in(parent, name)
+            return text if text and text.strip() else None
 
         elements = self.all("nonDerivativeTransaction") + self.all("derivativeTransaction")
         return [
@@ -186,14 +205,7 @@ class Filing:
 
 
 def _typed(row: dict) -> dict:
-    day, shares, price = (
-        (row[f"{name}_text"] or "").strip() for name in ("date", "shares", "price")
-    )
-    time = (
-        moment(day[:10], r"\d{4}-\d\d-\d\d")
-        or moment(day, r"\d\d/\d\d/\d{4}", "%m/%d/%Y")
-        or moment(day, r"\d{8}")
-    )
+    shares, price = ((row[f"{name}_text"] or "").strip() for name in ("shares", "price"))
     whole = re.fullmatch(r"[+-]?[0-9]+", shares)
     qty = int(shares if whole else 0) * (-1) ** (row["side_text"] == "D")
     qty = qty if fits(qty, 64) else None
@@ -201,7 +213,7 @@ def _typed(row: dict) -> dict:
     amount = None if unbounded else rounded(price if is_number(price) else 0, 6, digits=18)
     return pick(row, "accession_number pos") | {
         "x": row["side_text"] or "",
-        "trade_date": time and time.date(),
+        "trade_date": day_of(row["date_text"]),
         "trade_type": row["code_text"] or "",
         "price": amount,
         "qty": qty,

@@ -11,6 +11,8 @@ ZONE = r"(Z|[+-]\d\d:?\d\d)"
 
 def rounded(number, places: int, digits: int = 38) -> Decimal | None:
     """Half away from zero; None if the result has too many digits."""
+    if isinstance(number, str) and math.isinf(float(number)):
+        return None
     scaled = Fraction(number) * 10**places
     units = math.floor(abs(scaled) + Fraction(1, 2))
     return Decimal(f"{-units if scaled < 0 else units}e-{places}") if units < 10**digits else None

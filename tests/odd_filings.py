@@ -1,5 +1,7 @@
 """One made-up filing for each way a document can be odd. The damage in them is deliberate."""
 
+import re
+
 from tests.samples import document, download, owner, tag, transaction
 from tests.support import utc
 
@@ -12,6 +14,7 @@ PRICES = [
     *("0.415", ".5", "5.", "-8.73", "1.5E1", " 122.125 ", "0.0000005", "1.0049996", "0e50"),
     *("1e-400", "$9.50", "1,5", "1d", "0x1p3", "", None, "NaN", "-inf", "Infinity", "1e400"),
     *("999999999999.994", "999999999999.995", "999999999999.9999995"),
+    *("1e2147483647", "12e2147483646"),
 ]
 DATES = [
     *("2024-01-03-05:00", "2024-01-03T10:00", "\t2024-01-03 ", "01/03/2024", "20240103"),
@@ -42,6 +45,22 @@ OWNERS = [
     [tag("reportingOwner", "<reportingOwnerRelationship/>"), owner(isDirector="1")],
 ]
 REMARKS = [None, "", " ", "R&D <![CDATA[& <New> &amp;]]> & <!-- & -->more", "two\r\nlines"]
+REMARKS += ["&#x1F600;&#65279;&#00065;&amp;lt;&#13;;", "<![CDATA[<!--]]>a<b c='>'>b</b><![CDATA[-->]]>"]
+
+
+def reshaped_documents() -> dict[str, str]:
+    """One sale by one officer, with wrappers left out or added, or with markup inside its text."""
+    officer = owner(isOfficer="1", officerTitle="See Remarks")
+    whole = document(transaction(), owners=[officer], extra=tag("remarks", "Chief Widget Officer"))
+    wrappers = ("issuer", "reportingOwner", "reportingOwnerId", "nonDerivativeTable")
+    wrappers += ("transactionAmounts", "transactionCoding")
+    wrapped = ("reportingOwner", "isOfficer", "nonDerivativeTransaction", "value", "remarks")
+    return {
+        **{f"no {name}": re.sub(f"</?{name}>", "", whole) for name in wrappers},
+        **{f"deep {name}": re.sub(f"<{name}>.*?</{name}>", r"<x>\g<0></x>", whole) for name in wrapped},
+        "marked name": whole.replace("Doe Alex", 'Doe Alex<footnoteId id="F1"/>'),
+        "bold remarks": whole.replace("Widget", "<b>Widget</b>"),
+    }
 
 
 def odd_documents() -> list[str]:
@@ -65,6 +84,8 @@ def odd_documents() -> list[str]:
             for owners in OWNERS
             for remarks in REMARKS
         ),
+        *reshaped_documents().values(),
+        document("<nonDerivativeTransaction/>", transaction(shares="<value/>5", bare=True)),
         document(),
         document(transaction("5", "10"), transaction("-5", "21.01")),
         document(transaction("1000000000", "900000000000"), transaction("-999999999", "0")),

@@ -47,10 +47,16 @@ def test_headers_match_brute_force(spark, data_dir):
 
 
 def test_the_two_tables_make_up_all_transactions(spark, small_dir):
+    times = {row["accession_number"]: row["acceptance_datetime"] for row in load(small_dir, BACKLOG)}
+
     def with_header(filing: Filing, derivative: bool) -> list[dict]:
+        accepted = times.get(filing.key["accession_number"])
         return [
-            pick(header | filing.roles()[0], "ticker insider_name title") | row
-            for header in filing.header()
+            pick(header, "ticker insider_name filing_datetime")
+            | {"acceptance_datetime": accepted}
+            | filing.roles()[0]
+            | row
+            for header in filing.header(accepted)
             for row in filing.written()
             if row.pop("is_derivative") == derivative
         ]
@@ -176,6 +182,25 @@ def test_salvage_recovers_all_of_a_document_with_one_broken_tag(spark, tables, s
     )
 
 
+def test_salvage_reads_past_illegal_characters_and_unclosed_comments(spark, tables):
+    # A made-up document, deliberately damaged in its remarks or before its tables.
+    officer = owner(isOfficer="1", officerTitle="See Remarks")
+    remarks = tag("remarks", "<b>C</b>&#70;O")
+    whole = document(transaction("1"), transaction("2"), owners=[officer], extra=remarks)
+    junk = ["&#12;", "&#x0;", "&#xD800;", "&#99999999999999999999;", "&#x1000000041;", "]]>"]
+    bodies = {text: whole.replace("O</remarks>", f"{text}O</remarks>") for text in junk}
+    bodies["comment"] = whole.replace("<derivativeTable>", "<!-- <derivativeTable>")
+    rows = rows_of(queries.salvage_malformed_filings(spark, tables(filing_texts=downloads(**bodies))))
+    assert_same(
+        [pick(row, "accession_number ticker title qty") for row in rows],
+        [
+            {"accession_number": key, "ticker": "ACME", "title": "CFO", "qty": qty}
+            for key in bodies
+            for qty in (-1, -2)
+        ],
+    )
+
+
 def test_salvage_covers_exactly_the_malformed_filings(spark, data_dir):
     salvaged = rows_of(queries.salvage_malformed_filings(spark, data_dir))
     filings = filings_of(load(data_dir, DOWNLOADS))

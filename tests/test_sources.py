@@ -235,3 +235,10 @@ def test_screening_quarantines_and_reports_problems(spark, store_path, caplog):
     quarantined = spark.read.parquet(str(Path(store_path, "screening=quarantined")))
     assert rows_of(quarantined) == [{"id": 2, "problem": "unreadable"}]
     assert "Quarantined 1 of 2" in caplog.text
+
+
+def test_members_after_the_end_of_a_json_value_make_it_unreadable(spark, tables):
+    good, listed = directory((1, "GOOD")), submissions("1", ("a", "4", TIME))
+    spliced = directory(body=good["body"] + ',"1":{"cik_str": 2, "ticker": "BAD"}')
+    files = {"submission_files": [listed | {"body": listed["body"] + ',"x":1'}]}
+    assert problems(spark, tables(directory_files=[good, spliced], **files)) == ["unreadable"] * 2

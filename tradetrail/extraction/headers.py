@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradetrail.functions.text import is_ticked
 from tradetrail.functions.times import parse_compact_time, parse_midnight
 from tradetrail.schemas import ROLE_FLAGS
 
@@ -29,55 +30,60 @@ def with_headers(documents: DataFrame) -> DataFrame:
     time source is present but not a real time.
     """
     return (
-        documents.withColumn("roles", F.expr("get(array_compact(owners.roles), 0)"))
+        documents.withColumns(_role_flags("header"))
         .withColumns(_header_columns())
         .selectExpr(
-            "* except (roles)",
+            "*",
             """ticker is not null and insider_name is not null
                and (filing_datetime is not null or time_source = 'ref') as has_header""",
         )
     )
 
 
+@cache
+def _role_flags(record: str) -> dict[str, Column]:
+    return {flag: is_ticked(F.col(record)[flag]) for flag in ROLE_FLAGS}
+
+
 @cache
 def _header_columns() -> dict[str, Column]:
-    header_time, filing_date = F.col("header.header_time"), F.col("header.filing_date")
-    stated = f"coalesce(roles.officer_title, '{SEE_REMARKS}')"
+    header_time, filing_date = F.col("header_time"), F.col("header.filing_date")
+    stated = f"coalesce(header.officer_title, '{SEE_REMARKS}')"
     office = f"coalesce(if(contains({stated}, '{SEE_REMARKS}'), header.remarks, null), {stated})"
     title = f"""if(
-        roles.is_officer or roles.is_dir or roles.is_10_percent_owner,
+        is_officer or is_dir or is_10_percent_owner,
         concat_ws(', ',
-            if(roles.is_officer, {office}, null),
-            if(roles.is_dir, '{DIRECTOR}', null),
-            if(roles.is_10_percent_owner, '{TEN_PERCENT_OWNER}', null)),
+            if(is_officer, {office}, null),
+            if(is_dir, '{DIRECTOR}', null),
+            if(is_10_percent_owner, '{TEN_PERCENT_OWNER}', null)),
         '{NO_TITLE}')"""
-    time_source = """case when header.header_time is not null then 'header'
+    time_source = """case when header_time is not null then 'header'
                           when header.filing_date is not null then 'filing_date'
                           else 'ref' end"""
     from_header = F.when(header_time.isNotNull(), parse_compact_time(header_time))
     return {
         "ticker": F.col("header.ticker"),
-        "insider_name": F.expr("get(array_compact(owners.name), 0)"),
+        "insider_name": F.col("header.owner_name"),
         "filing_datetime": from_header.otherwise(parse_midnight(filing_date)),
         "time_source": F.expr(time_source),
         "title": F.expr(title),
-        **{flag: F.expr(f"coalesce(roles.{flag}, false)") for flag in ROLE_FLAGS},
     }
 
 
-def usable_headers(documents: DataFrame, refs: DataFrame) -> DataFrame:
-    """Ticker, insider and filing time of each usable header. ``refs`` has one row per filing."""
+def with_usable_headers(documents: DataFrame, refs: DataFrame) -> DataFrame:
+    """The documents with a usable header, completed by ``refs``, which has one row per filing."""
     return (
         with_headers(documents)
         .where("has_header")
         .join(refs.select("accession_number", "acceptance_datetime"), "accession_number", "left")
-        .selectExpr(
-            "accession_number",
-            "ticker",
-            "insider_name",
-            "coalesce(filing_datetime, acceptance_datetime) as filing_datetime",
-            "time_source",
-        )
+        .withColumn("filing_datetime", F.coalesce("filing_datetime", "acceptance_datetime"))
+    )
+
+
+def usable_headers(documents: DataFrame, refs: DataFrame) -> DataFrame:
+    """Ticker, insider and filing time of each usable header."""
+    return with_usable_headers(documents, refs).select(
+        "accession_number", "ticker", "insider_name", "filing_datetime", "time_source"
     )
 
 
@@ -89,12 +95,13 @@ def localize_filing_times(headers: DataFrame, zone: str) -> DataFrame:
 
 def owners_of(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per owner of each document, with that owner's own id, name and roles."""
-    return documents.selectExpr("*", "posexplode(owners) as (pos, owner)").selectExpr(
+    owners = documents.selectExpr("*", "posexplode(owners) as (pos, owner)")
+    return owners.withColumns(_role_flags("owner")).selectExpr(
         "accession_number",
         "pos",
         "nullif(header.issuer_cik, '') as issuer_cik",
-        "nullif(owner.cik, '') as owner_cik",
-        "nullif(owner.name, '') as owner_name",
-        *(f"coalesce(owner.roles.{flag}, false) as {flag}" for flag in ROLE_FLAGS),
+        "nullif(owner.owner_cik, '') as owner_cik",
+        "nullif(owner.owner_name, '') as owner_name",
+        *ROLE_FLAGS,
         *keep,
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradetrail.extraction import headers, salvage, transactions, validation
+from tradetrail.extraction import headers, holdings, salvage, transactions, validation
 from tradetrail.functions.times import FILING_ZONE
-from tradetrail.schemas import BACKLOG, DOWNLOADS, PAYLOADS, ROLE_FLAGS
+from tradetrail.schemas import BACKLOG, DOWNLOADS, HISTORIES, PAYLOADS, ROLE_FLAGS
 from tradetrail.scratch import new_path
 from tradetrail.sources.documents import read_documents
 from tradetrail.sources.screening import screen
@@ -41,12 +41,14 @@ def all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonderivative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions in shares themselves, with their filing's header."""
-    return transactions.table_rows(read_documents(spark, data_dir), derivative=False)
+    backlog = read_table(spark, data_dir, BACKLOG)
+    return transactions.table_rows(read_documents(spark, data_dir), backlog, derivative=False)
 
 
 def derivative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions in options and other derivatives, with their filing's header."""
-    return transactions.table_rows(read_documents(spark, data_dir), derivative=True)
+    backlog = read_table(spark, data_dir, BACKLOG)
+    return transactions.table_rows(read_documents(spark, data_dir), backlog, derivative=True)
 
 
 def transaction_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,16 @@ def salvage_malformed_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage.salvage_filings(read_for_parsing(spark, data_dir, DOWNLOADS))
 
 
+def reported_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each insider reports owning, line by line, with the terms of any options."""
+    return holdings.reported_lines(read_for_parsing(spark, data_dir, HISTORIES))
+
+
+def footnoted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its header and footnotes, and whether it follows a trading plan."""
+    return holdings.with_footnotes(read_for_parsing(spark, data_dir, HISTORIES))
+
+
 def validate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's verdict. Valid payloads are passed on whole, the rest quarantined."""
     checked = validation.check_payloads(read_for_parsing(spark, data_dir, PAYLOADS))

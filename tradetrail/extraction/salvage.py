@@ -9,22 +9,49 @@ from pyspark.sql import functions as F
 
 from tradetrail.extraction.headers import with_headers
 from tradetrail.extraction.transactions import with_types, written_transactions
+from tradetrail.functions.elements import around_references, code_point, let
 from tradetrail.functions.markup import CDATA, COMMENT, TEXT, Layout
 from tradetrail.sources.documents import (
-    AMOUNT,
     HEADER_TIME,
-    LAYOUT,
     ROOT_END,
     ROOT_START,
     parse_attempts,
     succeeded,
 )
 
+# The fields that are rescued, and the elements that group them.
+_TRANSACTION = {
+    "transactionDate": TEXT,
+    "transactionCode": TEXT,
+    "transactionShares": TEXT,
+    "transactionPricePerShare": TEXT,
+    "transactionAcquiredDisposedCode": TEXT,
+}
+_LAYOUT = {
+    "filingDate": TEXT,
+    "issuerCik": TEXT,
+    "issuerTradingSymbol": TEXT,
+    "rptOwnerCik": TEXT,
+    "rptOwnerName": TEXT,
+    "reportingOwnerRelationship": {
+        "isDirector": TEXT,
+        "isOfficer": TEXT,
+        "isTenPercentOwner": TEXT,
+        "officerTitle": TEXT,
+    },
+    "nonDerivativeTransaction": _TRANSACTION,
+    "derivativeTransaction": _TRANSACTION,
+    "remarks": TEXT,
+}
+
 # A title is made from all of the role boxes, so they count only if none can be missing.
 _ROLES = "reportingOwnerRelationship"
-_REPEATED = {"reportingOwner", "nonDerivativeTransaction", "derivativeTransaction"}
+_REPEATED = {"nonDerivativeTransaction", "derivativeTransaction"}
 _NEXT_SECTION = r"</?(?:reportingOwner|(?:nonD|d)erivative(?:Transaction|Holding|Table))[\s/>]"
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
+# The characters that XML forbids, and the numbers ``n`` of those that it allows.
+_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_ALLOWED_IN_XML = """n in (9, 10, 13) or n between 32 and 55295
+    or n between 57344 and 65533 or n between 65536 and 1114111"""
 
 
 def salvage_filings(downloads: DataFrame) -> DataFrame:
@@ -35,13 +62,15 @@ def salvage_filings(downloads: DataFrame) -> DataFrame:
     and side all survived; quantity and value are given only with a side, which decides their sign.
     """
     attempts = parse_attempts(downloads.where(succeeded()).withColumn("text", F.col("body")))
-    text = F.when(F.col("state") == "malformed", F.col("text"))
-    cleaned = F.regexp_replace(text, rf"(?s)({CDATA})|{COMMENT}|<!--.*|{_FORBIDDEN_IN_XML}", "$1")
+    cleaned = _cleaned(F.when(F.col("state") == "malformed", F.col("text")))
     damage = f"""case when state = 'parsed' then null
                       when not contains(text, '{ROOT_START}') then 'no_xml'
                       when not contains(text, '{ROOT_END}') then 'cut'
                       else 'ill_formed' end"""
-    rebuilt = attempts.withColumns({"damage": F.expr(damage), "text": cleaned}).select(
+    is_legal = let("n", code_point("piece"), f"n is null or {_ALLOWED_IN_XML}")
+    legal = f"array_join(filter({around_references('text')}, piece -> {is_legal}), '')"
+    mended = attempts.withColumns({"damage": F.expr(damage), "text": cleaned})
+    rebuilt = mended.withColumn("text", F.expr(legal)).select(
         "accession_number",
         "fetch_id",
         "damage",
@@ -49,13 +78,14 @@ def salvage_filings(downloads: DataFrame) -> DataFrame:
         _rebuild(F.col("text")).alias("body"),
     )
 
-    yield_of = "(size(transactions), length(to_json((transactions, owners, header))), ~fetch_id)"
+    yield_of = "(size(transactions), length(to_json((transactions, header))), ~fetch_id)"
+    found = "(fetch_id, damage, header_time, header, transactions)"
     best = (
         parse_attempts(rebuilt)
         .groupBy("accession_number")
         .agg(
             F.expr("bool_and(damage is not null) as never_readable"),
-            F.expr(f"max_by((fetch_id, damage, header, owners, transactions), {yield_of}) as best"),
+            F.expr(f"max_by({found}, {yield_of}) as best"),
         )
         .where("never_readable")
         .select("accession_number", "best.*")
@@ -81,9 +111,19 @@ def salvage_filings(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _cleaned(text: Column) -> Column:
+    """Drop comments, forbidden characters and stray ends of CDATA.
+
+    A comment that is never closed was cut off with the document, unless the root's end follows it.
+    """
+    unclosed = f"<!--(?:(?!.*{ROOT_END}).*)?"
+    pattern = rf"(?s)({CDATA})|{COMMENT}|{unclosed}|{_FORBIDDEN_IN_XML}|\]\]>"
+    return F.regexp_replace(text, pattern, "$1")
+
+
 def _rebuild(text: Column) -> Column:
     header_time = F.regexp_extract(text, HEADER_TIME, 0)
-    content = _surviving(text, LAYOUT)
+    content = _surviving(text, _LAYOUT)
     return F.concat(header_time, F.lit(f"\n{ROOT_START}>"), content, F.lit(ROOT_END))
 
 
@@ -94,8 +134,8 @@ def _surviving(text: Column, layout: Layout) -> Column:
 
 def _element(text: Column, name: str, kind: Layout | str) -> Column:
     start = rf"<{name}(?:\s[^<>]*)?(?<!/)>"
-    if kind in (TEXT, AMOUNT):
-        content = rf'(?:[^<]++|{CDATA}|<value>[^<]*+</value>|<\w+(?:\s+id="\w*")?\s*/>)*+'
+    if kind == TEXT:
+        content = rf'(?:[^<]++|{CDATA}|<(\w+)>[^<]*+</\1>|<\w+(?:\s+id="\w*")?\s*/>)*+'
         return F.regexp_extract(text, rf"(?s){start}{content}</{name}>", 0)
 
     def wrapped(part: Column) -> Column:

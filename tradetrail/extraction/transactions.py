@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradetrail.extraction.headers import with_headers
+from tradetrail.extraction.headers import HEADER_COLUMNS, with_headers, with_usable_headers
 from tradetrail.functions.amounts import (
     DECIMAL_NUMBER,
     WHOLE_NUMBER,
@@ -36,14 +36,14 @@ def written_transactions(
         *kept,
         "pos",
         "written.is_derivative",
-        *(null_if_blank(F.col(f"written.{column}")).alias(column) for column in TEXT_COLUMNS),
+        *(null_if_blank(F.col(f"written.fields.{name}")).alias(name) for name in TEXT_COLUMNS),
     )
 
 
-def table_rows(documents: DataFrame, derivative: bool) -> DataFrame:
-    """The written transactions of one of the form's two tables, under a usable header."""
-    headed = with_headers(documents).where("has_header")
-    written = written_transactions(headed, ["ticker", "insider_name", "title"])
+def table_rows(documents: DataFrame, refs: DataFrame, derivative: bool) -> DataFrame:
+    """The written transactions of one of the form's two tables, each with its whole header."""
+    headed = with_usable_headers(documents, refs)
+    written = written_transactions(headed, ["acceptance_datetime", *HEADER_COLUMNS])
     return written.where(F.col("is_derivative") == derivative).drop("is_derivative")
 
 

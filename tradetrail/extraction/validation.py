@@ -4,7 +4,7 @@ Documents and payloads both end up as *checked filings*: one row per filing with
 their stored form and the ``reasons`` to refuse it, sorted and joined by commas, or '' for none.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,21 +38,22 @@ _STORED_FORM = f"""struct(
     try_cast(t.value as {TRADES.types["value"]}) as value)"""
 
 
-def check_documents(documents: DataFrame) -> DataFrame:
+def check_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A checked filing for each chosen download, with its ``state``; most states have no trades.
 
     A null ``filing_datetime`` means that the document gives none and the ref's time applies.
+    ``keep`` names further columns to carry.
     """
     headed = with_headers(documents).withColumn(
         "transactions", F.expr("if(has_header, transactions, null)")
     )
-    per_filing = ["state", *HEADER_COLUMNS]
+    per_filing = ["state", *keep, *HEADER_COLUMNS]
     written = written_transactions(headed, per_filing, keep_empty=True)
     trade = ", ".join([*TRADE_KEY, "price", "qty", "value", *HEADER_COLUMNS])
     dated = f"if(trade_date is not null, struct({trade}), null)"
     filings = (
         combine(with_types(written), per_filing)
-        .groupBy("accession_number", "state")
+        .groupBy("accession_number", "state", *keep)
         .agg(F.expr(f"sort_array(collect_list({dated})) as trades"))
     )
     return _checked(filings, {"bad_amount": "exists(trades, t -> t.qty is null)"})

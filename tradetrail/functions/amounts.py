@@ -11,10 +11,11 @@ WHOLE_NUMBER = r"\A[+-]?\d++\z"
 def parse_decimal(text: Column, decimal_type: str) -> Column:
     """A decimal number, sign and exponent allowed, rounded half away from zero to the type.
 
-    Other text and numbers that do not fit give null. Numbers that are zero as a double skip the
-    decimal cast, which would spend minutes rescaling an exponent such as ``1e-999999999``.
+    Other text and numbers that do not fit give null. The size is first judged as a double, because
+    the decimal cast would spend minutes on ``1e-999999999`` and fail the job on ``1e2147483647``.
     """
-    number = F.when(text.try_cast("double") == 0, "0").otherwise(text)
+    size = F.abs(text.try_cast("double"))
+    number = F.when(size == 0, "0").when(size < 1e38, text)
     return F.when(text.rlike(DECIMAL_NUMBER), number.try_cast(decimal_type))
 
 

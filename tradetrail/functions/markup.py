@@ -1,18 +1,20 @@
 """Strict JSON and XML parsing on top of ``from_json`` and ``from_xml``."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An XML layout maps element names to nested layouts or to one of these two kinds of leaf.
-# Attribute names take the prefix "_", and OWN_TEXT names the text beside an element's children.
+# Attribute names take the prefix "_".
 TEXT = "array<string>"
 ATTRIBUTE = "string"
-OWN_TEXT = "_VALUE"
 Layout = dict[str, "Layout | str"]
 
 _FAULT = "_fault"
+# A key that no input can know, and so cannot forge.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,17 +39,18 @@ def once(expression: Column) -> Column:
 def parse_json(text: Column, content_type: str) -> Column:
     """Parse JSON of a declared type into a struct for ``json_content``.
 
-    The text is parsed as one member of an enclosing object. On its own, ``from_json`` would
-    overlook trailing junk and take a lone object for an array.
+    On its own, ``from_json`` would overlook trailing junk and take a lone object for an array. So
+    the text is parsed as the first member of an enclosing object, whose second must be the seal.
     """
-    enclosed = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    schema = f"content {content_type}, complete boolean, {_FAULT} string"
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":{{"content":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    schema = f"{_SEAL} map<string, {content_type}>, {_FAULT} string"
     return F.from_json(enclosed, schema, _JSON_OPTIONS)
 
 
 def json_content(parsed: Column) -> Column:
     """What ``parse_json`` read, or null unless the text was exactly one value of that type."""
-    return F.when(parsed["complete"] & parsed[_FAULT].isNull(), parsed["content"])
+    is_whole = F.map_keys(parsed[_SEAL]) == F.lit(["content", _SEAL])
+    return F.when(is_whole & parsed[_FAULT].isNull(), parsed[_SEAL]["content"])
 
 
 def parse_xml(text: Column, layout: Layout) -> Column:
@@ -64,6 +67,12 @@ def parse_xml(text: Column, layout: Layout) -> Column:
     return F.from_xml(exact.otherwise(text), schema, _XML_OPTIONS)
 
 
+def is_xml(text: Column) -> Column:
+    """Whether a text is a well-formed XML element. It is read through, but nothing is kept."""
+    schema = f"struct<_id: {ATTRIBUTE}, {_FAULT}: string>"
+    return F.exists(F.array(F.from_xml(text, schema, _XML_OPTIONS)), is_well_formed)
+
+
 def is_well_formed(parsed: Column) -> Column:
     """Whether ``parse_xml`` had text and read it to the end of its root element."""
     return parsed.isNotNull() & parsed[_FAULT].isNull()
@@ -82,11 +91,6 @@ def first_child(element: Column, *path: str) -> Column:
     return element
 
 
-def grandchildren(element: Column, child: str, grandchild: str) -> Column:
-    """All elements two levels down, in document order; an empty array if there are none."""
-    return F.coalesce(F.flatten(F.array_compact(element[child][grandchild])), F.array())
-
-
 def _insert_after(xml: Column, pattern: str, addition: str) -> Column:
     """Add text after each match that lies outside CDATA and comments, in one linear pass."""
     skipped = rf"(?:[^<&]++|{CDATA}|{COMMENT}|(?!{pattern})[<&])*+"

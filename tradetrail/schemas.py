@@ -9,10 +9,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and its column types, in column order."""
+    """A table's name and its column types, in column order.
+
+    In a store, a table may have ``removals``: the keys of rows that have left it since it was last
+    written whole. Until then, those keys must not be appended again.
+    """
 
     name: str
     types: dict[str, str]
+    removals: "Table | None" = None
 
     @property
     def columns(self) -> list[str]:
@@ -59,6 +64,9 @@ DOWNLOADS = Table(
     },
 )
 
+AMENDMENTS = Table("amendment_texts", DOWNLOADS.types | {"acceptance_datetime": "timestamp"})
+HISTORIES = Table("history_texts", AMENDMENTS.types)
+
 PAYLOADS = Table(
     "filing_payloads",
     {
@@ -70,6 +78,8 @@ PAYLOADS = Table(
     },
 )
 
+DEQUEUED = Table("dequeued", {"accession_number": "string"})
+
 BACKLOG = Table(
     "to_process",
     {
@@ -79,6 +89,7 @@ BACKLOG = Table(
         "acceptance_datetime": "timestamp",
         "created_at": "timestamp",
     },
+    removals=DEQUEUED,
 )
 
 LEDGER = Table("processed_filings", {"accession_number": "string", "processed_at": "timestamp"})
@@ -108,4 +119,4 @@ TRADES = Table(
 
 STORE_TABLES = (BACKLOG, LEDGER, TRADES)
 LANDED_TABLES = (DIRECTORY_FILES, SUBMISSION_FILES, FEED_PAGES, REFS, DOWNLOADS, PAYLOADS)
-INPUT_TABLES = LANDED_TABLES + STORE_TABLES
+INPUT_TABLES = (*LANDED_TABLES, AMENDMENTS, HISTORIES, *STORE_TABLES)

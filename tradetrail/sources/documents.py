@@ -1,25 +1,18 @@
 """Downloaded filings: an SGML envelope around one XML ownership document.
 
 The bodies are by far the most bytes. Each is reduced to a small record in the task that reads it,
-and only those records are shuffled.
+and only those records are shuffled. Elements count at any depth, and an element's text includes
+that of its children.
 """
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradetrail.functions.markup import (
-    OWN_TEXT,
-    TEXT,
-    escape_bare_ampersands,
-    first_child,
-    grandchildren,
-    is_well_formed,
-    once,
-    parse_xml,
-)
-from tradetrail.functions.text import is_ticked
+from tradetrail.functions.elements import every, first, first_value, let, plain, texts
+from tradetrail.functions.markup import escape_bare_ampersands, is_xml, once
 from tradetrail.schemas import DOWNLOADS
 from tradetrail.sources.tables import read_for_parsing
 
@@ -29,32 +22,51 @@ THROTTLE_NOTICE = "Request Rate Threshold Exceeded"
 ROOT_START, ROOT_END = "<ownershipDocument", "</ownershipDocument>"
 HEADER_TIME = r"<ACCEPTANCE-DATETIME>\s*(\d+)"
 
-# The elements of a Form 4 that are read. An amount holds either a value element or bare text.
-AMOUNT = {"value": TEXT, OWN_TEXT: TEXT}
-_TRANSACTION = {
-    "transactionDate": AMOUNT,
-    "transactionCoding": {"transactionCode": TEXT},
-    "transactionAmounts": {
-        "transactionShares": AMOUNT,
-        "transactionPricePerShare": AMOUNT,
-        "transactionAcquiredDisposedCode": AMOUNT,
-    },
+# The elements of a Form 4 that are read, by the name of the field that holds their text.
+_HEADER = {
+    "form": "documentType",
+    "original_date": "dateOfOriginalSubmission",
+    "filing_date": "filingDate",
+    "issuer_cik": "issuerCik",
+    "ticker": "issuerTradingSymbol",
+    "remarks": "remarks",
 }
-LAYOUT = {
-    "filingDate": TEXT,
-    "issuer": {"issuerCik": TEXT, "issuerTradingSymbol": TEXT},
-    "reportingOwner": {
-        "reportingOwnerId": {"rptOwnerCik": TEXT, "rptOwnerName": TEXT},
-        "reportingOwnerRelationship": {
-            "isDirector": TEXT,
-            "isOfficer": TEXT,
-            "isTenPercentOwner": TEXT,
-            "officerTitle": TEXT,
-        },
-    },
-    "nonDerivativeTable": {"nonDerivativeTransaction": _TRANSACTION},
-    "derivativeTable": {"derivativeTransaction": _TRANSACTION},
-    "remarks": TEXT,
+_OWNER = {"owner_cik": "rptOwnerCik", "owner_name": "rptOwnerName"}
+_ROLES = {
+    "is_officer": "isOfficer",
+    "is_dir": "isDirector",
+    "is_10_percent_owner": "isTenPercentOwner",
+    "officer_title": "officerTitle",
+}
+_AMOUNTS = {
+    "date_text": "transactionDate",
+    "shares_text": "transactionShares",
+    "price_text": "transactionPricePerShare",
+    "side_text": "transactionAcquiredDisposedCode",
+}
+
+
+def transaction_elements(within: str) -> dict[str, str]:
+    amounts = {field: first_value(within, name) for field, name in _AMOUNTS.items()}
+    return amounts | {"code_text": first(within, "transactionCode")}
+
+
+def _with_roles(within: str, names: Mapping[str, str]) -> str:
+    """The texts of some elements and of the boxes in the first relationship."""
+    elements = {field: first(within, name) for field, name in names.items()}
+    boxes = {field: first("roles", name) for field, name in _ROLES.items()}
+    return let("roles", first(within, "reportingOwnerRelationship"), texts(elements | boxes))
+
+
+# The parts of a document, as expressions over its ``xml``. The header has the first of each field.
+HEADER_PART = {"header": _with_roles("xml", _HEADER | _OWNER)}
+TRADE_PARTS = HEADER_PART | {
+    "owners": f"transform({every('xml', 'reportingOwner')}, o -> {_with_roles('o', _OWNER)})",
+    "transactions": f"""transform(
+        {every("xml", "nonDerivativeTransaction")} || {every("xml", "derivativeTransaction")},
+        line -> named_struct(
+            'is_derivative', startswith(line, 'derivative'),
+            'fields', {texts(transaction_elements("line"))}))""",
 }
 
 
@@ -63,24 +75,30 @@ def succeeded() -> Column:
     return F.expr(f"coalesce(http_status < 400 and not contains(body, '{THROTTLE_NOTICE}'), false)")
 
 
-def parse_attempts(downloads: DataFrame) -> DataFrame:
-    """Replace each attempt's body by its ``state`` and what it holds.
+def parse_attempts(downloads: DataFrame, parts: Mapping[str, str] = TRADE_PARTS) -> DataFrame:
+    """Replace each attempt's body by its ``state``, its ``header_time`` and the given parts.
 
-    The state is ``failed``, ``malformed`` or ``parsed``. Only a parsed attempt has a ``header``,
-    ``owners`` and ``transactions``; their text is as written.
+    The state is ``failed``, ``malformed`` or ``parsed``. Only a parsed attempt has parts; their
+    text is as written.
     """
     kept = [column for column in downloads.columns if column not in ("body", "http_status")]
     # Splitting at the two tags is several times faster than one pattern for the span between them.
     pieces = f"split(get(split(body, '{ROOT_START}', 2), 1), '{ROOT_END}', 2)"
     xml = f"if(size(pieces) = 2, '{ROOT_START}' || pieces[0] || '{ROOT_END}', null)"
-    escaped, document, content = _parsing_steps()
+    state = "case when xml is not null then 'parsed' when succeeded then 'malformed' else 'failed' end"
+    escaped, checked = _checking_steps()
     return (
         downloads.withColumn("body", F.when(succeeded(), F.col("body")))
         .withColumn("pieces", F.expr(pieces))
         .withColumn("xml", F.expr(xml))
         .select(*kept, *escaped)
-        .select("*", document)
-        .select(*kept, *content)
+        .select(*kept, "succeeded", "header_time", checked)
+        .selectExpr(
+            *kept,
+            f"{state} as state",
+            "nullif(header_time, '') as header_time",
+            *(f"if(xml is not null, {part}, null) as {name}" for name, part in parts.items()),
+        )
     )
 
 
@@ -96,9 +114,9 @@ def choose_documents(attempts: DataFrame) -> DataFrame:
     )
 
 
-def parsed_documents(downloads: DataFrame) -> DataFrame:
+def parsed_documents(downloads: DataFrame, parts: Mapping[str, str] = TRADE_PARTS) -> DataFrame:
     """One row per filing that has a readable attempt."""
-    return choose_documents(parse_attempts(downloads).where("state = 'parsed'"))
+    return choose_documents(parse_attempts(downloads, parts).where("state = 'parsed'"))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,72 +151,11 @@ def document_inventory(downloads: DataFrame) -> DataFrame:
 
 
 @cache
-def _parsing_steps() -> tuple[list[Column], Column, list[Column]]:
-    """The expressions of ``parse_attempts``, built once because streams need them every batch."""
+def _checking_steps() -> tuple[list[Column], Column]:
+    """Expressions of ``parse_attempts``, built once because streams need them every batch."""
     escaped = [
         F.expr("body is not null as succeeded"),
         F.regexp_extract("body", HEADER_TIME, 1).alias("header_time"),
-        escape_bare_ampersands(F.col("xml")).alias("xml"),
+        escape_bare_ampersands(F.col("xml")).alias("escaped"),
     ]
-    document = once(parse_xml(F.col("xml"), LAYOUT)).alias("document")
-
-    root = F.col("document")
-    readable = is_well_formed(root)
-    state = F.when(readable, "parsed").when(F.col("succeeded"), "malformed").otherwise("failed")
-    parts = {"header": _header(root), "owners": _owners(root), "transactions": _transactions(root)}
-    content = [F.when(readable, part).alias(name) for name, part in parts.items()]
-    return escaped, document, [state.alias("state"), *content]
-
-
-def _header(root: Column) -> Column:
-    return F.struct(
-        F.expr("nullif(header_time, '') as header_time"),
-        first_child(root, "filingDate").alias("filing_date"),
-        F.get(grandchildren(root, "issuer", "issuerCik"), 0).alias("issuer_cik"),
-        F.get(grandchildren(root, "issuer", "issuerTradingSymbol"), 0).alias("ticker"),
-        first_child(root, "remarks").alias("remarks"),
-    )
-
-
-def _owners(root: Column) -> Column:
-    def roles(relationship: Column) -> Column:
-        return F.struct(
-            is_ticked(first_child(relationship, "isOfficer")).alias("is_officer"),
-            is_ticked(first_child(relationship, "isDirector")).alias("is_dir"),
-            is_ticked(first_child(relationship, "isTenPercentOwner")).alias("is_10_percent_owner"),
-            first_child(relationship, "officerTitle").alias("officer_title"),
-        )
-
-    def owner(element: Column) -> Column:
-        identity = first_child(element, "reportingOwnerId")
-        return F.struct(
-            first_child(identity, "rptOwnerCik").alias("cik"),
-            first_child(identity, "rptOwnerName").alias("name"),
-            F.get(F.transform(element["reportingOwnerRelationship"], roles), 0).alias("roles"),
-        )
-
-    return F.coalesce(F.transform(root["reportingOwner"], owner), F.array())
-
-
-def _transactions(root: Column) -> Column:
-    plain = grandchildren(root, "nonDerivativeTable", "nonDerivativeTransaction")
-    derivative = grandchildren(root, "derivativeTable", "derivativeTransaction")
-
-    def amount(parent: Column, name: str) -> Column:
-        element = first_child(parent, name)
-        return F.coalesce(first_child(element, "value"), F.array_join(element[OWN_TEXT], ""))
-
-    def fields(element: Column, is_derivative: Column) -> Column:
-        amounts = first_child(element, "transactionAmounts")
-        return F.struct(
-            F.coalesce(is_derivative, F.lit(True)).alias("is_derivative"),
-            amount(element, "transactionDate").alias("date_text"),
-            amount(amounts, "transactionShares").alias("shares_text"),
-            amount(amounts, "transactionPricePerShare").alias("price_text"),
-            amount(amounts, "transactionAcquiredDisposedCode").alias("side_text"),
-            first_child(element, "transactionCoding", "transactionCode").alias("code_text"),
-        )
-
-    # The flags run out where the derivative transactions begin.
-    not_derivative = F.array_repeat(F.lit(False), F.size(plain))
-    return F.zip_with(F.concat(plain, derivative), not_derivative, fields)
+    return escaped, once(F.when(is_xml(F.col("escaped")), F.expr(plain("escaped")))).alias("xml")
