@@ -49,6 +49,7 @@ def test_discovery_adds_each_new_form_4_once_for_its_earliest_listing(spark, tab
 def test_enqueue_starts_a_new_store_and_adds_nothing_twice(spark, tables, store_path):
     refs = read_table(spark, tables(filing_refs=[ref("a"), ref("a", cik="1"), ref("A")]), REFS)
     assert [backlog.enqueue(refs, store_path, NOW) for _ in range(2)] == [2, 0]
+    assert len(list(Path(store_path, BACKLOG.name).iterdir())) == 1
 
 
 def test_claims_take_the_oldest_and_never_overlap(spark, tables):

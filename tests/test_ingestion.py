@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from tests.brute_force.filings import filings_of, ingested
 from tests.brute_force.values import grouped, pick
-from tests.odd_filings import odd_downloads
+from tests.odd_filings import odd_downloads, reshaped_documents
 from tests.samples import ACCEPTED, NOW, document, downloads, processed, queued, trade, transaction
 from tests.support import (
     assert_new_trades,
@@ -82,6 +82,16 @@ def test_odd_documents_are_loaded_or_refused_with_reasons(spark, tables):
     }
 
 
+def test_reshaped_documents_load_the_same_trade(spark, tables):
+    bodies = reshaped_documents()
+    folder = tables(filing_texts=downloads(**bodies), to_process=list(map(queued, bodies)))
+    stored = by("accession_number", queries.ingest_backlog(spark, folder))
+    assert {
+        key: tuple(pick(row, "ticker insider_name title x trade_type qty price").values())
+        for key, row in stored.items()
+    } == dict.fromkeys(bodies, ("ACME", "Doe Alex", "Chief Widget Officer", "D", "S", -100, 10))
+
+
 def test_a_resumed_run_reports_the_whole_store(spark, data_dir):
     outcomes, new = brute_force(data_dir)
     trades = grouped(load(data_dir, TRADES) + new, "accession_number")
@@ -133,16 +143,30 @@ def test_a_run_that_ends_early_has_taken_the_oldest_filings(spark, small_dir):
     in_order = sorted((r["created_at"], r["accession_number"]) for r in load(small_dir, BACKLOG))
     accessions = [accession for _, accession in in_order]
     assert set(by("accession_number", run.after(OUTCOMES))) == set(accessions[:30])
-    pending = run.after(BACKLOG).where("status = 'pending'")
-    assert set(by("accession_number", pending)) == set(accessions[60:])
+    left = set(accessions) - set(by("accession_number", run.appended(LEDGER)))
+    assert by("accession_number", run.after(BACKLOG), "status") == dict.fromkeys(left, "in_progress")
 
 
-def test_batches_and_compaction_do_not_change_the_store(spark, small_dir):
+def test_batches_share_one_scan_and_one_backlog_and_compaction_changes_no_row(spark, small_dir):
     run = Rehearsal(spark, small_dir)
-    ingest(read_table(spark, small_dir, DOWNLOADS), run.path, NOW, batch_size=29)
+    texts, n_read = read_table(spark, small_dir, DOWNLOADS), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    ingest(texts.mapInArrow(counted, texts.schema), run.path, NOW, batch_size=29)
     assert_finished(run, small_dir)
-    before = {table: rows_of(run.after(table)) for table in (LEDGER, TRADES)}
+    assert n_read.value == texts.count()
+    claimed, finished = Store(spark, run.path, version=2), Store(spark, run.path)
+    assert finished.version > 4 and finished.folders(BACKLOG) == claimed.folders(BACKLOG)
+    assert_same(Rehearsal(spark, run.path).before(BACKLOG), run.after(BACKLOG))
+    assert_same(read_table(spark, run.path, BACKLOG), run.after(BACKLOG))
+
+    before = {table: rows_of(run.after(table)) for table in (BACKLOG, LEDGER, TRADES)}
     compact(spark, run.path)
+    assert not Store(spark, run.path).folders(BACKLOG.removals)
     for table, rows in before.items():
         assert len(Store(spark, run.path).folders(table)) == 1
         assert_same(run.after(table), rows)

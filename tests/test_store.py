@@ -41,6 +41,15 @@ def test_a_copy_of_a_store_reads_its_own_files(spark, store_path, tmp_path):
     assert read_table(spark, copy, TRADES).isEmpty()
 
 
+def test_a_store_needs_only_its_newest_commit_file(spark, store_path, tmp_path):
+    store = Store(spark, store_path)
+    for _ in range(3):
+        store.commit(append={LEFT: spark.range(1)})
+    without_first = shutil.ignore_patterns("0000000001.json")
+    copy = Store(spark, str(shutil.copytree(store_path, tmp_path / "copy", ignore=without_first)))
+    assert (copy.version, copy.read(LEFT).count()) == (3, 3)
+
+
 def test_an_existing_store_cannot_be_adopted_over(spark, small_dir, store_path):
     adopt_tables(spark, small_dir, store_path)
     with pytest.raises(FileExistsError):

@@ -30,6 +30,11 @@ class Folder:
         """Names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern. Only that one is fetched from the JVM."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

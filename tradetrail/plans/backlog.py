@@ -56,23 +56,26 @@ def oldest_pending(backlog: DataFrame, n: int, rows_per_task: int = ROWS_PER_TAS
     pending = backlog.where(F.col("status") == PENDING)
     if n <= rows_per_task:
         return pending.orderBy(CLAIM_ORDER).limit(n)
-    slices = slices_needed(pending, ["status"], rows_per_task)
-    ranked = with_preceding(pending, ["status"], CLAIM_ORDER, slices, sums={"ahead": F.lit(1)})
-    return ranked.where(F.col("ahead") < n).drop("ahead")
+    return with_places(pending, rows_per_task).where(F.col("ahead") < n).drop("ahead")
 
 
-def mark_claimed(backlog: DataFrame, n: int | None) -> DataFrame:
-    """The backlog with its n oldest pending rows (or all) in progress and flagged ``claimed``.
+def with_places(backlog: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Add how many rows of the same status are ``ahead`` of each in the order of claiming."""
+    slices = slices_needed(backlog, ["status"], rows_per_task)
+    return with_preceding(backlog, ["status"], CLAIM_ORDER, slices, sums={"ahead": F.lit(1)})
+
+
+def mark_claimed(backlog: DataFrame, n: int) -> DataFrame:
+    """The backlog with its n oldest pending rows in progress and flagged ``claimed``.
 
     Only the last row of the claim is looked up; comparing with it marks the rest without a join.
     """
     claimed = F.col("status") == PENDING
-    if n is not None:
-        place = F.expr("(unix_micros(created_at) as micros, accession_number)")
-        last = oldest_pending(backlog, n).agg(F.max(place)).first()[0]
-        if last is not None:
-            fields = (F.lit(value).alias(name) for name, value in last.asDict().items())
-            claimed &= place <= F.struct(*fields)
+    place = F.expr("(unix_micros(created_at) as micros, accession_number)")
+    last = oldest_pending(backlog, n).agg(F.max(place)).first()[0]
+    if last is not None:
+        fields = (F.lit(value).alias(name) for name, value in last.asDict().items())
+        claimed &= place <= F.struct(*fields)
     return backlog.withColumn("claimed", claimed).withColumn(
         "status", F.expr(f"if(claimed, '{IN_PROGRESS}', status)")
     )
@@ -81,13 +84,16 @@ def mark_claimed(backlog: DataFrame, n: int | None) -> DataFrame:
 def enqueue(refs: DataFrame, store_path: str, now: datetime) -> int:
     """Queue each filing that is neither processed nor queued, and return how many there were.
 
-    Only the new rows are written, so existing rows cannot change and a rerun adds nothing.
+    Only the new rows are written, so existing rows cannot change and a rerun commits nothing.
     """
     store, added = Store(refs.sparkSession, store_path), Observation()
     with staged(earliest_refs(refs)) as candidates:
+        known = [store.read(table).select("accession_number") for table in (LEDGER, BACKLOG)]
         narrow = prefilter(candidates, "accession_number")
-        new = without_filings(candidates, narrow(store.read(LEDGER)), narrow(store.read(BACKLOG)))
-        store.commit(append={BACKLOG: as_pending(new, now).observe(added, F.count("*").alias("n"))})
+        new = without_filings(candidates, narrow(known[0].union(known[1])))
+        with staged(new.observe(added, F.count("*").alias("n"))) as new:
+            if added.get["n"]:
+                store.commit(append={BACKLOG: as_pending(new, now)})
     log.info("Queued %d filings", added.get["n"])
     return added.get["n"]
 

@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from tradetrail.filesystem import Folder
 from tradetrail.functions.times import instant
 from tradetrail.operators.numbering import with_ids
-from tradetrail.plans.backlog import without_filings
-from tradetrail.schemas import BACKLOG, LEDGER, STORE_TABLES, TRADES, Table
-from tradetrail.scratch import staged
-from tradetrail.sources.tables import table_paths
+from tradetrail.schemas import DEQUEUED, LEDGER, TRADES, Table
+from tradetrail.sources.tables import store_paths
 from tradetrail.store import Store
 
 log = logging.getLogger(__name__)
@@ -63,7 +61,7 @@ def adopt_tables(spark: SparkSession, data_dir: str, store_path: str) -> Store:
     store = Store(spark, store_path)
     if store.version:
         raise FileExistsError(f"{store_path} is a store already")
-    paths = {table: table_paths(spark, data_dir, table) for table in STORE_TABLES}
+    paths = store_paths(spark, data_dir)
     for path in chain(*paths.values()):
         if not Folder(spark, path).exists():
             raise FileNotFoundError(path)
@@ -94,27 +92,25 @@ def last_trade_id(store: Store) -> int:
 
 
 def commit_decisions(
-    store: Store,
-    decisions: DataFrame,
-    backlog: DataFrame,
-    now: datetime,
-    marks: Mapping | None = None,
+    store: Store, decisions: DataFrame, now: datetime, marks: Mapping | None = None
 ) -> LoadReport:
-    """Carry out decisions in one commit.
+    """Carry out decisions in one commit. They are read several times, so stage them first.
 
-    It appends the trades, enters the committed filings in the ledger, stores ``backlog`` without
-    them, and records every outcome with its reasons.
+    It appends the trades, enters the committed filings in the ledger, notes that they have left the
+    backlog, and records every outcome with its reasons. No stored row is rewritten, and without
+    decisions nothing is written at all.
     """
-    with staged(decisions) as decisions:
-        report = _tally(decisions)
-        committed = decisions.where("committed").select("accession_number")
-        append = {OUTCOMES: decisions.withColumn("decided_at", instant(now))}
-        if report.n_trades:
-            rows = trade_rows(decisions)
-            append[TRADES] = number_trades(rows, report.n_trades, last_trade_id(store), now)
-        if report.n_committed:
-            append[LEDGER] = committed.withColumn("processed_at", instant(now))
-        store.commit(append, {BACKLOG: without_filings(backlog, committed)}, marks)
+    report = _tally(decisions)
+    committed = decisions.where("committed").select("accession_number")
+    append = {OUTCOMES: decisions.withColumn("decided_at", instant(now))}
+    if report.n_trades:
+        rows = trade_rows(decisions)
+        append[TRADES] = number_trades(rows, report.n_trades, last_trade_id(store), now)
+    if report.n_committed:
+        append[LEDGER] = committed.withColumn("processed_at", instant(now))
+        append[DEQUEUED] = committed
+    if report.outcomes:
+        store.commit(append, marks=marks)
     log.info("Committed %d filings with %d trades", report.n_committed, report.n_trades)
     return report
 

@@ -23,6 +23,7 @@ from tradetrail.sources.submissions import (
     INSIDER_FORM,
     insider_filings,
     listed_filings,
+    only_insider_forms,
     parse_submissions,
 )
 from tradetrail.store import Store
@@ -131,7 +132,7 @@ def discover(
     n_invalid = Observation()
     with (
         staged(parse_directories(directory_files)) as directories,
-        staged(parse_submissions(submission_files)) as submissions,
+        staged(only_insider_forms(parse_submissions(submission_files))) as submissions,
         staged(current_directory(directories)) as directory,
     ):
         invalid = list_problems(directories, DIRECTORY_FILES.name, "file_id").union(
@@ -144,7 +145,7 @@ def discover(
                 "accession_number", "inline(slice(listings, 1, 1))"
             )
             store.commit(
-                append={BACKLOG: as_pending(new, now)},
+                append={} if new.isEmpty() else {BACKLOG: as_pending(new, now)},
                 replace={
                     DISCOVERY_SUMMARY: summarize_discovery(directory, found),
                     INVALID_FILES: invalid.observe(n_invalid, F.count("*").alias("n")),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tradetrail.extraction.validation import check_documents
 from tradetrail.operators.joins import flag_members, prefilter
-from tradetrail.plans.backlog import mark_claimed, reset_claims
+from tradetrail.plans.backlog import IN_PROGRESS, with_places
 from tradetrail.plans.committing import LoadReport, commit_decisions
 from tradetrail.schemas import BACKLOG, LEDGER
+from tradetrail.scratch import staged
 from tradetrail.sources.documents import choose_documents, parse_attempts
 from tradetrail.store import Store
 
@@ -64,22 +65,27 @@ def ingest(
     batch_size: int | None = None,
     max_batches: int | None = None,
 ) -> LoadReport:
-    """Set the backlog back to pending, then claim and commit it, oldest first, until none is left.
+    """Claim the whole backlog, whatever earlier runs left claimed, and commit it, oldest first.
 
-    By default the whole backlog is one batch, so the downloads are scanned once. A ``batch_size``
-    limits the work that a stop can undo, at the price of one scan per batch. Each commit also
-    claims the next batch, which saves a rewrite of the backlog; a run that ends early, by a crash
-    or by ``max_batches``, thus leaves claimed filings behind for the next run to reset.
+    The downloads are scanned and parsed once. By default all filings are committed together; with
+    a ``batch_size`` they become visible batch by batch, and a stop undoes only the current one. A
+    run that ends early, by a crash or by ``max_batches``, leaves the rest claimed for the next.
     """
+    if batch_size is not None and batch_size < 1:
+        raise ValueError(f"Cannot commit {batch_size} filings at a time; the least is 1")
     store = Store(downloads.sparkSession, store_path)
-    backlog = mark_claimed(reset_claims(store.read(BACKLOG)), batch_size)
-    n_batches = 1 if batch_size is None else math.ceil(backlog.count() / batch_size)
-    store.commit(replace={BACKLOG: backlog})
+    store.commit(replace={BACKLOG: store.read(BACKLOG).withColumn("status", F.lit(IN_PROGRESS))})
+    claimed = store.read(BACKLOG)
+    refs = claimed.select("accession_number", "acceptance_datetime")
+    decisions = decide_filings(refs, downloads, store.read(LEDGER))
+    if batch_size is None:
+        with staged(decisions) as decided:
+            return commit_decisions(store, decided, now)
 
+    numbers = with_places(claimed).selectExpr("accession_number", f"ahead div {batch_size} as batch")
+    numbered = decisions.join(numbers, "accession_number").hint("rebalance", "batch")
     report = LoadReport()
-    for _ in range(n_batches)[:max_batches]:
-        claimed = backlog.where("claimed").select("accession_number", "acceptance_datetime")
-        decisions = decide_filings(claimed, downloads, store.read(LEDGER))
-        backlog = mark_claimed(store.read(BACKLOG), batch_size)
-        report += commit_decisions(store, decisions, backlog, now)
+    with staged(numbered, "batch") as decided:
+        for number in range(math.ceil(claimed.count() / batch_size))[:max_batches]:
+            report += commit_decisions(store, decided.where(F.col("batch") == number), now)
     return report

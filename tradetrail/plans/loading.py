@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradetrail.extraction.validation import check_payloads
 from tradetrail.operators.joins import attach, flag_members, prefilter
 from tradetrail.plans.committing import LoadReport, commit_decisions
-from tradetrail.schemas import BACKLOG, LEDGER
+from tradetrail.schemas import LEDGER
 from tradetrail.scratch import staged
 from tradetrail.store import Store
 
@@ -50,5 +50,5 @@ def load_payloads(payloads: DataFrame, store_path: str, now: datetime) -> LoadRe
     store = Store(payloads.sparkSession, store_path)
     with staged(check_payloads(payloads)) as checked:
         narrow = prefilter(checked, "accession_number")
-        decisions = decide_payloads(checked, narrow(store.read(LEDGER)))
-        return commit_decisions(store, decisions, store.read(BACKLOG), now)
+        with staged(decide_payloads(checked, narrow(store.read(LEDGER)))) as decisions:
+            return commit_decisions(store, decisions, now)

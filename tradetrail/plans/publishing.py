@@ -2,14 +2,15 @@
 
 import posixpath
 from collections.abc import Collection
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail.filesystem import Folder
 from tradetrail.functions.amounts import MONEY_TOTAL, money_total, total
 from tradetrail.functions.text import ticker_symbol
-from tradetrail.functions.times import utc_year
+from tradetrail.functions.times import instant, utc_year
 from tradetrail.schemas import LEDGER, TRADES, Table
 from tradetrail.scratch import save
 from tradetrail.sources.payloads import render_payloads
@@ -42,7 +43,7 @@ def publish_by_year(
     store = Store(trades.sparkSession, store_path)
     rows, kept = trades.select(*TRADES.columns, utc_year("acceptance_datetime").alias(YEAR)), []
     if years is not None:
-        rows = rows.where(F.col(YEAR).isin(list(years)))
+        rows = rows.where(accepted_in(years))
         kept = [path for path in store.folders(TRADES_BY_YEAR) if _year_of(path) not in years]
     edition = store.new_folder(TRADES_BY_YEAR)
     rows.hint("rebalance", YEAR).write.partitionBy(YEAR).parquet(edition)
@@ -50,6 +51,15 @@ def publish_by_year(
     store.publish({TRADES_BY_YEAR: sorted(kept + written, key=_year_of)})
 
 
+def accepted_in(years: Collection[int]) -> Column:
+    """A test of the acceptance year as ranges of time, which Parquet can use to skip data."""
+    accepted, test = F.col("acceptance_datetime"), F.lit(False)
+    for year in years:
+        first, last = (edge.replace(year=year, tzinfo=UTC) for edge in (datetime.min, datetime.max))
+        test |= accepted.between(instant(first), instant(last))
+    return test
+
+
 def read_published(
     spark: SparkSession, store_path: str, years: Collection[int] | None = None
 ) -> DataFrame:
@@ -97,7 +107,9 @@ def merge_load(trades: DataFrame, store_path: str, load_id: str) -> bool:
             F.expr("created_at as last_created_at"),
         )
     )
-    updated = _add_up(load.unionByName(DAILY_TOTALS.read(store, keys=load)))
+    key = list(DAILY_TOTALS.key)
+    stored = DAILY_TOTALS.read(store, narrow=lambda rows: rows.join(load, key, "left_semi"))
+    updated = _add_up(load.unionByName(stored))
     DAILY_TOTALS.upsert(store, updated, marks={DAILY_TOTALS.name: [*merged_loads, load_id]})
     return True
 

@@ -7,9 +7,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradetrail.schemas import STORE_TABLES, Table
+from tradetrail.schemas import Table
 from tradetrail.scratch import new_path
-from tradetrail.sources.tables import table_paths
+from tradetrail.sources.tables import store_paths
 from tradetrail.store import Store
 
 # The clock of the named queries unless they are given one, fixed so that their results repeat.
@@ -24,7 +24,7 @@ class Rehearsal:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._start = Store(spark, new_path(spark, "store"))
-        self._start.publish({table: table_paths(spark, data_dir, table) for table in STORE_TABLES})
+        self._start.publish(store_paths(spark, data_dir))
         self.path = self._start.path
 
     def before(self, table: Table) -> DataFrame:
@@ -35,8 +35,10 @@ class Rehearsal:
 
     def appended(self, table: Table) -> DataFrame:
         """The rows added to a table that the job only appends to."""
-        latest = self._latest()
-        return latest.read(table, latest.folders(table)[len(self._start.folders(table)) :])
+        latest, old = self._latest(), self._start.folders(table)
+        if latest.extends(self._start, table):
+            return latest.read(table, latest.folders(table)[len(old) :])
+        return latest.read(table).exceptAll(self.before(table))
 
     def _latest(self) -> Store:
         return Store(self._start.spark, self.path)

@@ -13,12 +13,13 @@ from tradetrail.operators.joins import flag_members, prefilter
 from tradetrail.operators.quantiles import percentile_place, values_at_places
 from tradetrail.plans.backlog import PENDING, as_pending, without_filings
 from tradetrail.plans.committing import OUTCOMES
-from tradetrail.schemas import BACKLOG, LEDGER, STORE_TABLES, TRADES
+from tradetrail.schemas import BACKLOG, DEQUEUED, LEDGER, STORE_TABLES, TRADES, Table
 from tradetrail.scratch import materialize
 from tradetrail.sources.documents import parsed_documents
-from tradetrail.store import Store
+from tradetrail.store import Store, read_folders
 
 SECONDS_PER_DAY = MICROS_PER_DAY // MICROS_PER_SECOND
+COMMITS_PER_COMPACTION = 64
 
 
 def filing_states(backlog: DataFrame, ledger: DataFrame, trades: DataFrame) -> DataFrame:
@@ -124,17 +125,34 @@ def compact(spark: SparkSession, store_path: str, small_bytes: int = 2**30) -> N
     """Merge the small folders that recent commits appended to the tables.
 
     Only the unbroken run of small folders at the end is rewritten, so the cost does not grow with
-    the store and trade ids keep rising from folder to folder.
+    the store and trade ids keep rising from folder to folder. The backlog is rewritten whole once
+    a tenth of its rows have left it.
     """
     store = Store(spark, store_path)
     merged = {}
-    for table in (*STORE_TABLES, OUTCOMES):
+
+    def rewrite(table: Table, kept: list[str], folders: list[str]) -> None:
+        merged[table] = [*kept, store.new_folder(table)]
+        store.read(table, folders).hint("rebalance").write.parquet(merged[table][-1])
+
+    n_written = read_folders(spark, BACKLOG, store.folders(BACKLOG)).count()
+    if 10 * store.read(DEQUEUED).count() > n_written:
+        rewrite(BACKLOG, [], store.folders(BACKLOG))
+        merged[DEQUEUED] = []
+    for table in {*STORE_TABLES, DEQUEUED, OUTCOMES} - merged.keys():
         kept, small = store.folders(table), []
+        if len(kept) < 2:
+            continue
         while kept and Folder(spark, kept[-1]).size() < small_bytes:
             small.append(kept.pop())
         if len(small) > 1:
-            folder = store.new_folder(table)
-            store.read(table, small).hint("rebalance").write.parquet(folder)
-            merged[table] = [*kept, folder]
+            rewrite(table, kept, small)
     if merged:
         store.publish(merged)
+
+
+def compact_when_due(before: Store) -> None:
+    """Compact after every ``COMMITS_PER_COMPACTION`` commits, for jobs that commit without end."""
+    version = Store(before.spark, before.path).version
+    if version // COMMITS_PER_COMPACTION > before.version // COMMITS_PER_COMPACTION:
+        compact(before.spark, before.path)

@@ -34,14 +34,14 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def save(rows: DataFrame, folder: str) -> DataFrame:
+def save(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write rows to a new Parquet folder and return what was written.
 
     Nothing depends on the write's shuffles afterwards, so Spark is told to free their disk space
     at once rather than at some later garbage collection.
     """
     with settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -62,10 +62,10 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within a ``with`` block."""
     folder = temporary_folder(rows.sparkSession)
     try:
-        yield save(rows, folder.uri + "/rows")
+        yield save(rows, folder.uri + "/rows", *partition_by)
     finally:
         folder.remove()

@@ -50,6 +50,11 @@ def _filing(listed: Column) -> Column:
     )
 
 
+def only_insider_forms(submissions: DataFrame) -> DataFrame:
+    """Parsed downloads with every form but Form 4 taken out of their lists."""
+    return submissions.withColumn("filings", F.filter("filings", lambda f: f.form == INSIDER_FORM))
+
+
 def listed_filings(submissions: DataFrame) -> DataFrame:
     """One row per valid download and position in its list, whatever the form."""
     return (

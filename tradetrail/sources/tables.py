@@ -6,22 +6,27 @@ The folder may also be a store, which then supplies its current backlog, ledger
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetrail.filesystem import Folder
-from tradetrail.schemas import STORE_TABLES, Table
+from tradetrail.schemas import BACKLOG, STORE_TABLES, Table
 from tradetrail.store import Store, read_folders
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def table_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
-    """The full addresses of the Parquet files or folders that make up a table."""
+    """The full addresses of the Parquet files or folders that hold a table's rows."""
+    return _paths(Store(spark, data_dir), table)
+
+
+def store_paths(spark: SparkSession, data_dir: str) -> dict[Table, list[str]]:
+    """What a new store has to list in order to start from the folder's tables."""
     store = Store(spark, data_dir)
-    if store.version and table in STORE_TABLES:
-        return store.folders(table)
-    return [f"{store.path}/{table.name}.parquet"]
+    removals = {BACKLOG.removals: store.folders(BACKLOG.removals)}
+    return {table: _paths(store, table) for table in STORE_TABLES} | removals
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_folders(spark, table, table_paths(spark, data_dir, table))
+    store = Store(spark, data_dir)
+    return store.read(table, _paths(store, table))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -36,3 +41,9 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFr
     if sum(Folder(spark, path).size() for path in paths) < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows
+
+
+def _paths(store: Store, table: Table) -> list[str]:
+    if store.version and table in STORE_TABLES:
+        return store.folders(table)
+    return [f"{store.path}/{table.name}.parquet"]

@@ -1,6 +1,6 @@
 """Parquet tables that change together or not at all."""
 
 from tradetrail.store.commits import Store, StoreConflict, read_folders
-from tradetrail.store.keyed import KeyedTable
+from tradetrail.store.keyed import KeyedTable, upsert_together
 
-__all__ = ["KeyedTable", "Store", "StoreConflict", "read_folders"]
+__all__ = ["KeyedTable", "Store", "StoreConflict", "read_folders", "upsert_together"]

@@ -36,7 +36,9 @@ class Store:
         self.spark = spark
         self._commits = Folder(spark, f"{path}/_commits")
         self.path = posixpath.dirname(self._commits.uri)
-        self.version = self._commits.count("*.json") if version is None else version
+        if version is None:
+            version = int((self._commits.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        self.version = version
         state = {"folders": {}, "marks": {}}
         if self.version:
             state = json.loads(self._commits.read_text(_file_name(self.version)))
@@ -48,9 +50,17 @@ class Store:
         listed = self._folders.get(table.name, [])
         return [self.path + path[1:] if path.startswith("./") else path for path in listed]
 
+    def extends(self, earlier: "Store", table: Table) -> bool:
+        """Whether a table has only been appended to since an earlier state of this store."""
+        old = earlier.folders(table)
+        return self.folders(table)[: len(old)] == old
+
     def read(self, table: Table, folders: list[str] | None = None) -> DataFrame:
         """A table's rows, or those in some of its folders. A table never written is empty."""
-        return read_folders(self.spark, table, self.folders(table) if folders is None else folders)
+        rows = read_folders(self.spark, table, self.folders(table) if folders is None else folders)
+        if table.removals and self.folders(table.removals):
+            return rows.join(self.read(table.removals), table.removals.columns, "left_anti")
+        return rows
 
     def commit(
         self,
@@ -68,7 +78,8 @@ class Store:
             }
         written = {table: [write.result()] for table, write in writes.items()}
         extended = {table: self.folders(table) + written[table] for table in append}
-        self.publish(written | extended, marks)
+        cleared = {table.removals: [] for table in replace if table.removals}
+        self.publish(written | extended | cleared, marks)
 
     def new_folder(self, table: Table) -> str:
         """An unused folder for a table's rows. They stay invisible until it is published."""

@@ -1,6 +1,6 @@
 """Stored tables with one row per key, kept current by upserts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -15,33 +15,31 @@ class KeyedTable:
     """A table whose upserts write only the changed rows; reading folds them to one row per key.
 
     A column takes its newest value unless ``merges`` gives an SQL aggregate for it. Once there are
-    ``max_folders`` sets of changes, the next upsert folds them into one, so reads stay cheap.
+    ``max_folders`` sets of changes, the next upsert folds them into one, so reads stay cheap. A row
+    is gone once it no longer meets the SQL condition ``alive``.
     """
 
     name: str
     key: dict[str, str]
     values: dict[str, str]
     merges: dict[str, str] = field(default_factory=dict)
+    alive: str = "true"
     max_folders: int = 32
 
-    def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key occurs in ``keys``."""
+    def read(
+        self, store: Store, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows. ``narrow`` may drop unwanted keys before their changes are folded."""
         rows = store.read(self._changes)
-        if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi")
+        if narrow:
+            rows = narrow(rows)
         if len(store.folders(self._changes)) > 1:
             rows = self._fold(rows)
-        return rows.drop("version")
+        return rows.where(self.alive).drop("version")
 
     def upsert(self, store: Store, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Commit changed rows, at most one per key, together with the given marks."""
-        table = self._changes
-        rows = rows.select(*self.key, *self.values, F.lit(store.version + 1).alias("version"))
-        if len(store.folders(table)) < self.max_folders:
-            store.commit(append={table: rows}, marks=marks)
-        else:
-            folded = self._fold(store.read(table).unionByName(rows))
-            store.commit(replace={table: folded}, marks=marks)
+        upsert_together(store, [(self, rows)], marks)
 
     @property
     def _changes(self) -> Table:
@@ -53,3 +51,18 @@ class KeyedTable:
             for column in self.values
         ]
         return changes.groupBy(*self.key).agg(*merged, F.max("version").alias("version"))
+
+
+def upsert_together(
+    store: Store, changes: Iterable[tuple[KeyedTable, DataFrame]], marks: Mapping | None = None
+) -> None:
+    """Commit changed rows of several tables in one step."""
+    append, replace = {}, {}
+    for keyed, rows in changes:
+        table = keyed._changes
+        rows = rows.select(*keyed.key, *keyed.values, F.lit(store.version + 1).alias("version"))
+        if len(store.folders(table)) < keyed.max_folders:
+            append[table] = rows
+        else:
+            replace[table] = keyed._fold(store.read(table).unionByName(rows)).where(keyed.alive)
+    store.commit(append, replace, marks)

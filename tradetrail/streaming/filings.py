@@ -1,6 +1,7 @@
 """Discovery and ingestion as streams. They change the same tables, so run them in turn."""
 
 from collections.abc import Mapping
+from copy import copy
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from tradetrail.operators.joins import prefilter
 from tradetrail.plans.backlog import enqueue
 from tradetrail.plans.committing import commit_decisions
 from tradetrail.plans.ingestion import decide_checked
+from tradetrail.plans.upkeep import compact_when_due
 from tradetrail.schemas import BACKLOG, LEDGER, REF_COLUMNS
-from tradetrail.scratch import staged
+from tradetrail.scratch import materialize, staged
 from tradetrail.sources.documents import parsed_documents
 from tradetrail.sources.feed import feed_listings, parse_pages
 from tradetrail.store import Store
@@ -29,9 +31,10 @@ def queue_from_feed(
 
     def write(store: Store, refs: DataFrame, _marks: Mapping) -> None:
         enqueue(refs, store.path, now or datetime.now(UTC))
+        compact_when_due(store)
 
     refs = feed_listings(parse_pages(pages)).select(REF_COLUMNS)
-    return start_stream(refs, store_path, "discovery", write, interval=interval)
+    return start_stream(refs, store_path, "discovery", write, interval=interval, repeatable=True)
 
 
 def ingest_downloads(
@@ -40,15 +43,28 @@ def ingest_downloads(
     """Load each queued filing when a readable document for it lands.
 
     Failed and malformed attempts commit nothing, since a better one may follow. A document that
-    lands before its filing is queued is left to the batch job.
+    lands before its filing is queued is left to the batch job, and is not even parsed here.
+
+    Every commit keeps backlog and ledger apart, so only adopted tables can overlap. That overlap is
+    looked up once, and again if the ledger is rewritten, instead of scanning the ledger per batch.
     """
+    key = "accession_number"
+    looked_at: Store | None = None
+    overlap: DataFrame | None = None
 
     def write(store: Store, batch: DataFrame, marks: Mapping) -> None:
-        backlog = store.read(BACKLOG)
-        with staged(check_documents(parsed_documents(batch))) as checked:
-            narrow = prefilter(checked, "accession_number")
-            refs = narrow(backlog).select("accession_number", "acceptance_datetime")
-            decisions = decide_checked(refs, checked, narrow(store.read(LEDGER)), how="inner")
-            commit_decisions(store, decisions, backlog, now or datetime.now(UTC), marks)
-
-    return start_stream(downloads, store_path, "ingestion", write, interval=interval)
+        nonlocal looked_at, overlap
+        backlog, before = store.read(BACKLOG), copy(store)
+        if not (looked_at and store.extends(looked_at, LEDGER)):
+            candidates = prefilter(backlog, key)(store.read(LEDGER))
+            looked_at, overlap = before, materialize(candidates.join(backlog, key, "left_semi"))
+
+        refs = prefilter(batch, key)(backlog).select(key, "acceptance_datetime")
+        checked = check_documents(parsed_documents(prefilter(refs, key)(batch)))
+        with staged(decide_checked(refs, checked, overlap, how="inner")) as decisions:
+            commit_decisions(store, decisions, now or datetime.now(UTC), marks)
+        compact_when_due(before)
+
+    return start_stream(
+        downloads, store_path, "ingestion", write, interval=interval, repeatable=True
+    )

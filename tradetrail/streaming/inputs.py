@@ -11,9 +11,11 @@ from tradetrail.schemas import Table
 from tradetrail.scratch import temporary_folder
 from tradetrail.session import settings
 from tradetrail.sources.files import NEVER_TOO_OLD
-from tradetrail.sources.tables import table_paths
-from tradetrail.store import read_folders
+from tradetrail.sources.tables import read_table, table_paths
 
+MAX_FILES_PER_BATCH = 1000
+
+_BYTES_PER_FILE = 128 * 2**20
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_BYTES_PER_TASK = 2**20
 
@@ -31,30 +33,36 @@ def backfill(
     data_dir: str,
     tables: Sequence[Table],
     start: Callable[..., StreamingQuery],
-    n_batches: int = 3,
+    min_batches: int = 3,
+    max_files: int = MAX_FILES_PER_BATCH,
 ) -> None:
     """Pass existing tables, whole and unchanged, to ``start`` as streams, and wait for the end.
 
+    A batch takes at most ``max_files`` files of each table, however large that is, and fewer where
+    it takes that to make ``min_batches``.
+
     Adaptive execution cannot merge the partitions of a stream's state. All input is known here, so
     small tables get fewer partitions than the session's setting.
     """
-    paths = {table: table_paths(spark, data_dir, table) for table in tables}
-    n_bytes = sum(Folder(spark, path).size() for table in tables for path in paths[table])
-    width = max(2, math.ceil(n_bytes / _MIN_BYTES_PER_TASK))
-    streams = [_in_batches(spark, paths[table], table, n_batches) for table in tables]
+    folders = {table: _as_files(spark, data_dir, table, min_batches) for table in tables}
+    width = max(2, math.ceil(sum(map(Folder.size, folders.values())) / _MIN_BYTES_PER_TASK))
+    streams = []
+    for table, folder in folders.items():
+        share = math.ceil(folder.count("*.parquet") / min_batches)
+        streams.append(stream_parquet(spark, folder.uri, table, min(share, max_files)))
     with settings(spark, {_PARTITIONS: str(min(width, int(spark.conf.get(_PARTITIONS))))}):
         query = start(*streams)
     query.awaitTermination()
 
 
-def _in_batches(spark: SparkSession, paths: list[str], table: Table, n_batches: int) -> DataFrame:
+def _as_files(spark: SparkSession, data_dir: str, table: Table, min_files: int) -> Folder:
     """A stream cannot divide a file, so a table is copied unless it is one folder of several."""
-    if len(paths) == 1 and Folder(spark, paths[0]).count("*.parquet") >= n_batches:
-        folder = Folder(spark, paths[0])
-    else:
+    folder = Folder(spark, f"{data_dir}/{table.name}.parquet")
+    paths = table_paths(spark, data_dir, table)
+    if paths != [folder.uri] or folder.count("*.parquet") < min_files:
         folder = temporary_folder(spark)
-        pieces = n_batches * spark.sparkContext.defaultParallelism
-        rows = read_folders(spark, table, paths).repartition(pieces)
+        n_bytes = sum(Folder(spark, path).size() for path in paths)
+        pieces = max(min_files * spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_FILE)
+        rows = read_table(spark, data_dir, table).repartition(pieces)
         rows.write.mode("append").parquet(folder.uri)
-    files_per_batch = math.ceil(folder.count("*.parquet") / n_batches)
-    return stream_parquet(spark, folder.uri, table, files_per_batch)
+    return folder

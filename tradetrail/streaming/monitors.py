@@ -1,18 +1,19 @@
 """Stored tables that streams keep current. Their final content does not depend on the batches."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradetrail.analytics.codes import HOLDING, PURCHASE, is_type, with_symbol
-from tradetrail.functions.amounts import MONEY_TOTAL, floor_div, money_total, total
+from tradetrail.functions.amounts import MONEY_TOTAL, money_total, total
 from tradetrail.functions.times import MICROS_PER_DAY
+from tradetrail.operators.joins import attach, prefilter
+from tradetrail.scratch import staged
 from tradetrail.sources.directory import lookup_directory, with_cik
 from tradetrail.sources.documents import succeeded
-from tradetrail.store import KeyedTable, Store
+from tradetrail.store import KeyedTable, Store, upsert_together
 from tradetrail.streaming.runner import BatchWriter, start_stream
 
 POSITIONS = KeyedTable(
@@ -48,6 +49,15 @@ DOWNLOAD_MATCHES = KeyedTable(
     },
 )
 
+# What matching has to remember: when filings were queued, and attempts that came before that news.
+_QUEUE_TIMES = KeyedTable("queue_times", {"accession_number": "string"}, {"created_at": "timestamp"})
+_EARLY_ATTEMPTS = KeyedTable(
+    "early_attempts",
+    key={"accession_number": "string", "fetch_id": "bigint"},
+    values={"fetched_at": "timestamp", "is_waiting": "boolean"},
+    alive="is_waiting",
+)
+
 
 def track_positions(
     trades: DataFrame, store_path: str, interval: str | None = None
@@ -104,47 +114,38 @@ def match_downloads(
 ) -> StreamingQuery:
     """Keep ``DOWNLOAD_MATCHES``: each filing's first good download within a day of queueing.
 
-    An outer join of streams would need a watermark. So every filing is stored as unmatched on
-    arrival, and an inner join improves on that whenever its other half turns up. The join is also
-    keyed by two-day spans, which keeps a filing that is retried without end from piling up in one
-    state entry; the day before and after a filing's queueing always lie in two neighbouring spans.
+    A join of streams without a watermark would hold every attempt for good. Here both streams are
+    read side by side, and each batch is joined with the store: an attempt waits only until its
+    filing's queueing time is known, and from then on just the best one is kept.
     """
-    span = 2 * MICROS_PER_DAY
-    first_span = floor_div(F.unix_micros("created_at") - MICROS_PER_DAY, span)
-    both_spans = F.explode(F.array(first_span, first_span + 1)).alias("span")
-    waiting = queued.select("accession_number", "created_at", both_spans)
-    landed = downloads.where(succeeded()).select(
-        "accession_number",
-        "fetch_id",
-        "fetched_at",
-        floor_div(F.unix_micros("fetched_at"), span).alias("span"),
-    )
-    matches = (
-        waiting.join(_fewer_copies(landed), ["accession_number", "span"])
-        .where(f"abs(unix_micros(fetched_at) - unix_micros(created_at)) <= {MICROS_PER_DAY}")
-        .selectExpr("accession_number", "true as is_matched", "fetch_id", "fetched_at")
-    )
-    arrivals = queued.selectExpr("accession_number", "false as is_matched")
+    key = "accession_number"
+    in_time = f"abs(unix_micros(fetched_at) - unix_micros(created_at)) <= {MICROS_PER_DAY}"
+    best = f"min((fetched_at, fetch_id)) filter (where {in_time}) as best"
 
     def write(store: Store, batch: DataFrame, marks: Mapping) -> None:
-        best = (F.expr(merge).alias(column) for column, merge in DOWNLOAD_MATCHES.merges.items())
-        DOWNLOAD_MATCHES.upsert(store, batch.groupBy("accession_number").agg(*best), marks)
-
-    changes = matches.unionByName(arrivals, allowMissingColumns=True)
-    return start_stream(changes, store_path, DOWNLOAD_MATCHES.name, write, interval=interval)
-
-
-def _fewer_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies of a row that a task reads together, with no shuffle and no state.
-
-    In a stream, ``dropDuplicates`` would first send every copy to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+        arrivals = batch.where("created_at is not null").select(key, "created_at")
+        times = arrivals.union(_QUEUE_TIMES.read(store, narrow=prefilter(batch, key))).distinct()
+        waiting = _EARLY_ATTEMPTS.read(store, narrow=prefilter(arrivals, key))
+        events = batch.drop("created_at").unionByName(waiting, allowMissingColumns=True)
+        with staged(attach(events, times, [key], "left")) as timed:
+            matches = (
+                timed.where("created_at is not null")
+                .groupBy(key)
+                .agg(F.expr(best))
+                .selectExpr(key, "best is not null as is_matched", "best.*")
+            )
+            early = (
+                timed.where("created_at is null or is_waiting")
+                .withColumn("is_waiting", F.isnull("created_at"))
+                .distinct()
+            )
+            new_times = timed.where("fetched_at is null").distinct()
+            changes = [(DOWNLOAD_MATCHES, matches), (_EARLY_ATTEMPTS, early)]
+            upsert_together(store, [*changes, (_QUEUE_TIMES, new_times)], marks)
+
+    landed = downloads.where(succeeded()).select(key, "fetch_id", "fetched_at")
+    both = queued.select(key, "created_at").unionByName(landed, allowMissingColumns=True)
+    return start_stream(both, store_path, DOWNLOAD_MATCHES.name, write, interval=interval)
 
 
 def _totals_and_distinct(

@@ -4,11 +4,13 @@ None of the streams has a watermark: a filing can surface years late and must st
 state therefore only grows, and is kept in RocksDB unless the session names its own provider.
 """
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tradetrail.filesystem import Folder
 from tradetrail.session import settings
 from tradetrail.store import Store
 
@@ -22,6 +24,10 @@ _STATE_DEFAULTS = {
 }
 
 
+class CheckpointLost(RuntimeError):
+    """The store was filled from another checkpoint, so reading all input again would count twice."""
+
+
 def start_stream(
     rows: DataFrame,
     store_path: str,
@@ -29,19 +35,28 @@ def start_stream(
     write: BatchWriter,
     output_mode: str = "append",
     interval: str | None = None,
+    repeatable: bool = False,
 ) -> StreamingQuery:
     """Pass each batch to ``write``, until all input is read or, given an ``interval``, for good.
 
     ``write`` gets the store, the batch and marks to commit with it. Spark runs a batch again if it
     stopped before noting it as done; the marks reveal such a batch, which is then only read through
     to bring the stream's state up to date. The checkpoint lives in the store, beside the marks.
+
+    Without its checkpoint a stream starts over, as a new query. That is fine if ``write`` is
+    ``repeatable``, which means that it ignores what it has stored before; otherwise it is refused.
     """
-    mark = f"stream:{name}"
+    batch_mark, query_mark = f"stream:{name}", f"stream:{name}:query"
+    checkpoint = f"{store_path}/_streams/{name}"
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, store_path)
-        if batch_id > store.marks.get(mark, -1):
-            write(store, batch, {mark: batch_id})
+        query_id = json.loads(Folder(store.spark, checkpoint).read_text("metadata"))["id"]
+        started_over = store.marks.get(query_mark, query_id) != query_id
+        if started_over and not repeatable:
+            raise CheckpointLost(f"Restore {checkpoint}, or stream into a new store")
+        if started_over or batch_id > store.marks.get(batch_mark, -1):
+            write(store, batch, {batch_mark: batch_id, query_mark: query_id})
         else:
             batch.write.format("noop").mode("append").save()
 
