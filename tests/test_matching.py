@@ -1,5 +1,7 @@
 """Realized gains and short-swing profit."""
 
+import random
+from datetime import date, timedelta
 from decimal import localcontext
 
 import pytest
@@ -11,6 +13,7 @@ from tradetrail.analytics import queries
 from tradetrail.analytics.gains import fifo_gains
 from tradetrail.analytics.short_swing import swing_profits
 from tradetrail.schemas import TRADES
+from tradetrail.session import settings
 from tradetrail.sources.tables import read_table
 
 
@@ -28,6 +31,20 @@ def test_splitting_large_holdings_changes_nothing(spark, tables, seed, rows_per_
     assert_same(swing_profits(trades, rows_per_task), brute_force.swing_profits(rows))
 
 
+def test_one_hot_holding_with_long_pauses_among_many_small_ones(spark, tables):
+    pick = random.Random(9).choice
+    days = [str(date(2021, 1, 1) + timedelta(n)) for n in (0, 1, 183, 366, 400, 900, 1082)]
+    rows = [
+        trade(code, sign * pick([1, 5, 9]), f"{pick(range(1, 20))}.00", pick(days), insider_name=name)
+        for name in ["hot"] * 150 + [f"small {n % 100}" for n in range(300)]
+        for code, sign in [("P", 1), ("S", -1)]
+    ]
+    trades = read_table(spark, tables(filing_transactions=rows), TRADES)
+    assert_same(fifo_gains(trades, 30), brute_force.fifo_gains(rows))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same(swing_profits(trades, 30), brute_force.swing_profits(rows))
+
+
 def test_shares_sold_without_being_held_never_use_later_purchases(spark, tables):
     trades = [
         trade("S", -15, "3.00", "2024-01-02"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.analytics.codes import HOLDING, PURCHASE, SALE, dated
-from tradetrail.operators.running import ROWS_PER_TASK, slices_needed, with_preceding
+from tradetrail.operators.running import ROWS_PER_TASK, by_group_size, with_preceding
 
 # Summed quantities can outgrow 64 bits even though every result fits.
 _SHARE_NUMBER = "decimal(24,0)"
@@ -30,8 +30,10 @@ def fifo_gains(trades: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFra
 
     On one day purchases come first. Shares sold beyond those held stay unmatched for good.
     """
-    traded = lots(trades)
-    slices = slices_needed(traded, HOLDING, rows_per_task)
+    return by_group_size(lots(trades), HOLDING, _gains, rows_per_task)
+
+
+def _gains(traded: DataFrame, slices: int) -> DataFrame:
     costs = _cumulative_costs(_stretches(traded, slices), slices)
     return (
         costs.where("is_sale")

@@ -1,21 +1,21 @@
 """Short-swing profit: the highest sales matched with the lowest purchases within six months.
 
-The matching is greedy, so each sale depends on all dearer ones. A holding too large for one task
-is still matched exactly: its sales and its purchases are each ranked and cut into blocks, and in
-wave ``w`` sale block ``i`` meets purchase block ``w - i``. Every sale thus sees the purchases in
-order, every purchase is offered to the sales in order, and no task holds more than two blocks.
-An ordinary holding is one block a side and is done after the first wave.
+The matching is greedy, so each sale depends on all dearer ones. An ordinary holding is matched in
+one go. One too large for a task is first split into *spells* wherever it has no trade for over six
+months, since no match spans such a gap. A spell's sales and purchases are each ranked and cut into
+blocks, and in wave ``w`` sale block ``i`` meets purchase block ``w - i``. Every sale thus sees the
+purchases in order, every purchase is offered to the sales in order, and no task holds more than
+two blocks.
 """
 
 import sys
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradetrail.analytics.codes import HOLDING
 from tradetrail.analytics.gains import lots
 from tradetrail.operators.joins import attach
-from tradetrail.operators.running import ROWS_PER_TASK, slices_needed, with_preceding
+from tradetrail.operators.running import ROWS_PER_TASK, by_group_size, with_preceding
 from tradetrail.scratch import materialize_and_measure
 
 # The Python code below travels with its tasks, so executors need not have this package.
@@ -31,7 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_DAYS_APART = 182
 
-_ROWS_PER_BATCH = 10_000
+_SPELL = [*HOLDING, "spell"]
+_RESULTS = ["open_qty", "matched_qty", "n_purchases", "profit_cents"]
 
 
 def swing_profits(trades: DataFrame, block_size: int = ROWS_PER_TASK) -> DataFrame:
@@ -42,27 +43,37 @@ def swing_profits(trades: DataFrame, block_size: int = ROWS_PER_TASK) -> DataFra
         "is_sale",
         "unix_date(trade_date) as day",
         "bigint(price * 100) as cents",
+        "if(is_sale, -price, price) as priority",
         "shares as open_qty",
         "0L as matched_qty",
         "0L as n_purchases",
         "cast(0 as decimal(36,0)) as profit_cents",
     )
-    slices = slices_needed(offers, [*HOLDING, "is_sale"], block_size)
-    if slices == 1:
-        matched = _match(offers, HOLDING)
-    else:
-        matched = _match_in_waves(_in_blocks(offers, slices, block_size))
-    return matched.where("matched_qty > 0").selectExpr(
-        "id", "matched_qty", "n_purchases", "cast(profit_cents * 0.01 as decimal(38,2)) as profit"
-    )
+
+    def profits(some: DataFrame, slices: int) -> DataFrame:
+        if slices == 1:
+            matched = _match(some, HOLDING)
+        else:
+            matched = _match_in_waves(_in_blocks(_in_spells(some), slices, block_size))
+        profit = "cast(profit_cents * 0.01 as decimal(38,2)) as profit"
+        return matched.where("matched_qty > 0").selectExpr("id", "matched_qty", "n_purchases", profit)
+
+    return by_group_size(offers, HOLDING, profits, 2 * block_size)
+
+
+def _in_spells(offers: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(HOLDING).orderBy("day")
+    after_gap = F.col("day") - F.lag("day").over(in_order) > MAX_DAYS_APART
+    days = offers.select(*HOLDING, "day").distinct().withColumn("after_gap", after_gap)
+    spells = days.select(*HOLDING, "day", F.count_if("after_gap").over(in_order).alias("spell"))
+    return attach(offers, spells, [*HOLDING, "day"])
 
 
 def _in_blocks(offers: DataFrame, slices: int, block_size: int) -> DataFrame:
     """Add each offer's ``block`` and the ``last_wave`` in which it meets the other side."""
-    side = [*HOLDING, "is_sale"]
-    ordered = offers.withColumn("priority", F.expr("if(is_sale, -cents, cents)"))
-    ranked = with_preceding(ordered, side, ["priority", "id"], slices, sums={"rank": F.lit(1)})
-    other_side = offers.groupBy(*HOLDING, F.expr("not is_sale as is_sale")).agg(
+    side = [*_SPELL, "is_sale"]
+    ranked = with_preceding(offers, side, ["priority", "id"], slices, sums={"rank": F.lit(1)})
+    other_side = offers.groupBy(*_SPELL, F.expr("not is_sale as is_sale")).agg(
         F.expr(f"(count(*) - 1) div {block_size} as last_block")
     )
     return attach(ranked, other_side, side).selectExpr(
@@ -97,56 +108,72 @@ def _match(offers: DataFrame, meeting: list[str]) -> DataFrame:
     cents = F.col("cents")
     suits = F.when(F.col("is_sale"), cents > best_purchase).otherwise(cents < best_sale)
     flagged = offers.repartition(*meeting).withColumn("promising", suits)
-    promising = flagged.where("promising").drop("promising").sortWithinPartitions(meeting)
+    promising = flagged.where("promising").drop("promising")
+    ranked = promising.sortWithinPartitions(*meeting, "is_sale", "priority", "id")
     hopeless = flagged.where("promising is not true").drop("promising")
-    return promising.mapInArrow(partial(_match_partition, meeting), offers.schema).union(hopeless)
+    return ranked.mapInArrow(partial(_match_partition, meeting), offers.schema).union(hopeless)
 
 
 def _match_partition(
     meeting: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Stream through rows sorted by meeting, as most are too small for a call of their own."""
-    first = next(batches, None)
-    if first is None:
-        return
-    rows = chain.from_iterable(batch.to_pylist() for batch in chain([first], batches))
-    meetings = (list(offers) for _, offers in groupby(rows, itemgetter(*meeting)))
-    updated = chain.from_iterable(map(_match_meeting, meetings))
-    while chunk := list(islice(updated, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, first.schema)
-
-
-def _match_meeting(offers: list[dict]) -> list[dict]:
-    """Greedy matching of at most one block of sales with one block of purchases.
-
-    Purchases wait in one queue per day, cheapest first, so a sale need only compare the heads of
-    the queues within its reach.
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        changes = (pc.not_equal(rows[key][1:], rows[key][:-1]) for key in meeting)
+        starts = np.append(0, np.flatnonzero(reduce(pc.or_, changes)) + 1)
+        yield _match_meetings(rows[: starts[-1]], starts)
+        unfinished = [rows[starts[-1] :]]
+    for rows in unfinished:
+        yield _match_meetings(rows, np.array([0, len(rows)]))
+
+
+def _match_meetings(rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    offers = {name: np.array(rows[name]) for name in ("is_sale", "day", "cents", *_RESULTS)}
+    # Profits can outgrow both 64 bits and the precision of decimal arithmetic.
+    offers["profit_cents"] = np.frompyfunc(int, 1, 1)(offers["profit_cents"])
+    for start, stop in pairwise(bounds):
+        _match_meeting(**{name: column[start:stop] for name, column in offers.items()})
+    columns = [offers[name] if name in _RESULTS else rows[name] for name in rows.schema.names]
+    return pa.record_batch(columns, schema=rows.schema)
+
+
+def _match_meeting(
+    is_sale: np.ndarray,
+    day: np.ndarray,
+    cents: np.ndarray,
+    open_qty: np.ndarray,
+    matched_qty: np.ndarray,
+    n_purchases: np.ndarray,
+    profit_cents: np.ndarray,
+) -> None:
+    """Match, in place, the purchases from the cheapest with the sales, which follow them.
+
+    Purchases wait in one queue per day, so a sale need only compare the heads of the queues within
+    its reach. A queue's head is a row number, and the lowest is the best purchase.
     """
-    sales = sorted((o for o in offers if o["is_sale"]), key=lambda o: (-o["cents"], o["id"]))
-    purchases = sorted((o for o in offers if not o["is_sale"]), key=itemgetter("cents", "id"))
-    days = sorted({purchase["day"] for purchase in purchases})
-    nobody = len(purchases)
-    heads, behind = np.full(len(days), nobody), [nobody] * len(purchases)
-    for rank in reversed(range(len(purchases))):
-        queue = bisect_left(days, purchases[rank]["day"])
-        behind[rank], heads[queue] = heads[queue], rank
-
-    for sale in sales:
-        earliest = bisect_left(days, sale["day"] - MAX_DAYS_APART)
-        in_reach = heads[earliest : bisect_right(days, sale["day"] + MAX_DAYS_APART)]
-        sale["profit_cents"] = int(sale["profit_cents"])
-        while sale["open_qty"] and len(in_reach):
+    nobody = len(is_sale) - np.count_nonzero(is_sale)
+    by_day = np.argsort(day[:nobody], kind="stable")
+    days, firsts = np.unique(day[by_day], return_index=True)
+    heads, behind = by_day[firsts], np.empty(nobody, np.int64)
+    behind[by_day] = np.roll(by_day, -1)
+    behind[by_day[firsts - 1]] = nobody
+    earliest = days.searchsorted(day - MAX_DAYS_APART)
+    beyond = days.searchsorted(day + MAX_DAYS_APART, side="right")
+
+    for sale in np.flatnonzero(is_sale & (earliest < beyond)):
+        in_reach = heads[earliest[sale] : beyond[sale]]
+        while open_qty[sale]:
             queue = in_reach.argmin()
-            rank = in_reach[queue]
-            if rank == nobody or purchases[rank]["cents"] >= sale["cents"]:
+            purchase = in_reach[queue]
+            if purchase == nobody or cents[purchase] >= cents[sale]:
                 break
-            purchase = purchases[rank]
-            shares = min(sale["open_qty"], purchase["open_qty"])
-            purchase["open_qty"] -= shares
-            sale["open_qty"] -= shares
-            sale["matched_qty"] += shares
-            sale["n_purchases"] += 1
-            sale["profit_cents"] += shares * (sale["cents"] - purchase["cents"])
-            if not purchase["open_qty"]:
-                in_reach[queue] = behind[rank]
-    return offers
+            shares = min(open_qty[sale], open_qty[purchase])
+            open_qty[purchase] -= shares
+            open_qty[sale] -= shares
+            matched_qty[sale] += shares
+            n_purchases[sale] += 1
+            profit_cents[sale] += int(shares) * int(cents[sale] - cents[purchase])
+            if not open_qty[purchase]:
+                in_reach[queue] = behind[purchase]

@@ -1,6 +1,6 @@
 """Running totals over ordered groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,22 @@ def slices_needed(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROW
     return max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame, int], DataFrame],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Run ``job(rows, slices)`` with one slice, and with more only on groups too large for that."""
+    slices = slices_needed(rows, keys, rows_per_task)
+    if slices == 1:
+        return job(rows, 1)
+    sizes = rows.groupBy(*keys).count()
+    oversized = materialize(sizes.where(F.col("count") > rows_per_task).select(*keys))
+    ordinary = job(attach(rows, oversized, keys, "left_anti"), 1)
+    return ordinary.unionByName(job(materialize(attach(rows, oversized, keys, "left_semi")), slices))
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
