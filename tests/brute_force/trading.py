@@ -104,18 +104,19 @@ def _one_edit_apart(a: str, b: str) -> bool:
     return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
-def name_groups(trades: list[dict]) -> list[dict]:
-    def key(name: str) -> str:
-        chars = unicodedata.normalize("NFKD", name).upper()
-        return "".join(c for c in chars if unicodedata.category(c).startswith(("L", "Nd")))
+def name_key(name: str) -> str:
+    chars = unicodedata.normalize("NFKD", name).upper()
+    return "".join(c for c in chars if unicodedata.category(c).startswith(("L", "Nd")))
+
 
+def name_groups(trades: list[dict]) -> list[dict]:
     def linked(a: str, b: str) -> bool:
         return a == b != "" or (min(len(a), len(b)) >= 8 and _one_edit_apart(a, b))
 
     result = []
     for symbol, rows in grouped(trades, lambda t: t["ticker"].upper()).items():
         uses = Counter(row["insider_name"] for row in rows)
-        keys = {name: key(name) for name in uses}
+        keys = {name: name_key(name) for name in uses}
         links = [(a, b) for a, b in combinations(uses, 2) if linked(keys[a], keys[b])]
         result += [
             {

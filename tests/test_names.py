@@ -82,6 +82,35 @@ def test_identities_follow_the_strongest_evidence(spark, tables):
     }
 
 
+def test_kindred_names_and_placeholder_tickers_join_nobody(spark, tables):
+    funds = [owner("Quillon Fund II LP", "2"), owner("Quillon Fund III LP", "3")]
+    people = [owner("Smith John A", "4"), owner("Hartley Joan", "6"), owner("Hartley John", "7")]
+    texts = downloads(
+        a=document(owners=funds + people), b=document(ticker="NONE", owners=[owner("Li Wu", "5")])
+    )
+    expected = {
+        ("Quillon Fund II, L.P.", "ACME"): "cik:2",
+        ("Quillon Fund III LP", "ACME"): "cik:3",
+        ("Quilon Fund III LP", "ACME"): "cik:3",
+        ("Smith John B", "ACME"): "name:SMITHJOHNB",
+        ("HARTLEY JOAN", "ACME"): "cik:6",
+        ("Hartley John", "ACME"): "cik:7",
+        ("Li Wu", "NONE"): "name:LIWU@NONE",
+        ("Li Wu", "N/A"): "name:LIWU@N/A",
+    }
+    trades = [trade(insider_name=name, ticker=ticker) for name, ticker in expected]
+    folder = tables(filing_texts=texts, filing_transactions=trades)
+    resolved = rows_of(queries.resolve_insider_identities(spark, folder).where("source = 'trades'"))
+    assert {(row["insider_name"], row["symbol"]): row["identity"] for row in resolved} == expected
+
+
+def test_very_long_names_are_compared_whole(spark, tables):
+    name = "".join(random.Random(1).choices("ABCDEFGÄ", k=100_000))
+    trades = [trade(insider_name=text) for text in (name, name[:-9] + name[-8:], f"{name}XY")]
+    groups = queries.insider_name_groups(spark, tables(filing_transactions=trades))
+    assert sorted(by("insider_name", groups, "n_names").values()) == [1, 2, 2]
+
+
 def test_identities_agree_with_owner_ids_that_are_held_out(spark, data_dir, tables):
     filings = [f for f in filings_of(load(data_dir, DOWNLOADS)).values() if f.header()]
     truth = {

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same
-from tradetrail.analytics import flows, patterns, prices
+from tests.support import assert_same, by
+from tradetrail.analytics import flows, names, patterns, prices
 from tradetrail.extraction.transactions import combined_trades
 from tradetrail.extraction.validation import check_payloads
 from tradetrail.operators.joins import attach, prefilter
-from tradetrail.plans import ingestion
+from tradetrail.operators.running import by_group_size
+from tradetrail.plans import ingestion, publishing
 from tradetrail.plans.discovery import find_filings
 from tradetrail.schemas import (
     BACKLOG,
@@ -83,6 +84,23 @@ def test_filters_and_columns_reach_the_scan(read):
     assert "EqualTo(trade_type,S)" in scan and "title" not in scan
 
 
+def test_the_years_to_publish_reach_the_scan(read):
+    scan = plan_of(read(TRADES).where(publishing.accepted_in([2023]))).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(acceptance_datetime,2023-01-01" in scan
+
+
+def test_a_name_is_not_shuffled_once_per_character(spark):
+    keyed = materialize(spark.sql("select 1 as node, 'ACME' as symbol, repeat('A', 99) as name_key"))
+    above_explosion = plan_of(names.one_edit_links(keyed)).partition("Generate posexplode")[0]
+    assert "Exchange" in above_explosion and "name_key" not in above_explosion
+
+
+def test_only_oversized_groups_are_sliced(spark):
+    rows = spark.range(100).selectExpr("least(id, 2) as key")
+    routed = by_group_size(rows, ["key"], lambda some, n: some.withColumn("n", F.lit(n)), 10)
+    assert by("key", routed.distinct(), "n") == {0: 1, 1: 1, 2: 8}
+
+
 def test_top_trades_are_cut_before_the_shuffle(read):
     below = plan_of(flows.largest_trades(read(TRADES))).partition("Exchange")[2]
     assert "WindowGroupLimit" in below

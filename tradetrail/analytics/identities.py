@@ -9,7 +9,9 @@ from the former to the latter by the strongest evidence there is, which ``basis`
 ``kept_apart``    the name is short or has namesakes, so it is not followed beyond this company
 
 Namesakes show in two ways: the name goes with several CIKs, or its bearers hold different offices
-at different companies at the same time.
+at different companies at the same time. A near spelling is taken for a typing error only if it has
+the same numerals and initials and brings no two CIKs together. A placeholder ticker names no
+company, so it is no evidence of anything.
 """
 
 from pyspark.sql import DataFrame
@@ -18,19 +20,24 @@ from pyspark.sql import functions as F
 from tradetrail.analytics.codes import with_symbol
 from tradetrail.analytics.names import DISTINCTIVE_LENGTH, group_spellings
 from tradetrail.extraction.headers import owners_of
+from tradetrail.functions.text import name_key
 from tradetrail.operators.joins import attach
 from tradetrail.scratch import materialize
 
 # What filers write for a company without a ticker.
 _PLACEHOLDERS = ("", "N/A", "NONE")
+# Numbers, Roman numerals, initials and generations: the parts by which kindred names differ.
+_MARKS = r"(?U)\d+|(?<![\w'’])(?:[IVX]+|\w|JR|SR)(?![\w'’])"
 _SEAT = ["company", "main_key"]
 
 
 def resolve_identities(trades: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per source, symbol, name and stated CIK, with its ``identity`` and ``main_name``."""
     from_trades, from_documents = _trade_mentions(trades), _document_mentions(documents)
-    mentions = materialize(from_trades.unionByName(from_documents, allowMissingColumns=True))
-    mentions = materialize(attach(mentions, _main_keys(mentions), ["company", "insider_name"]))
+    mentions = from_trades.unionByName(from_documents, allowMissingColumns=True)
+    key = F.coalesce(F.nullif(name_key("insider_name"), F.lit("")), "insider_name")
+    mentions = materialize(mentions.withColumn("name_key", key))
+    mentions = materialize(attach(mentions, _main_keys(mentions), ["company", "name_key"]))
 
     basis = f"""case
         when owner_cik is not null then 'owner_id'
@@ -38,7 +45,7 @@ def resolve_identities(trades: DataFrame, documents: DataFrame) -> DataFrame:
         when has_namesakes or length(main_key) < {DISTINCTIVE_LENGTH} then 'kept_apart'
         else 'same_name' end"""
     identity = """if(basis = 'kept_apart',
-        'name:' || main_key || '@' || company,
+        'name:' || main_key || '@' || if(company = '', symbol, company),
         coalesce('cik:' || coalesce(owner_cik, company_cik, name_cik), 'name:' || main_key))"""
     resolved = materialize(
         attach(mentions, _evidence(mentions), _SEAT)
@@ -97,22 +104,34 @@ def _from_source(mentions: DataFrame, source: str) -> DataFrame:
 
 
 def _main_keys(mentions: DataFrame) -> DataFrame:
-    """For each name in a company, the key of that spelling of it which is most used anywhere.
+    """For each key in a company, the key of that spelling of its name which is most used anywhere.
 
     Counting across companies keeps a typing error from standing for the name where it is common.
     """
-    uses = mentions.groupBy(F.col("company").alias("symbol"), "insider_name").agg(
-        F.sum("n_mentions").alias("n_uses")
+    marks = F.array_join(F.regexp_extract_all(F.upper("insider_name"), F.lit(_MARKS), 0), " ")
+    scope = F.to_json(F.array("company", marks, F.expr("if(company = '', name_key, '')")))
+    keys = (
+        mentions.groupBy("company", "name_key")
+        .agg(
+            F.expr("sum(n_mentions) as n_uses"),
+            F.expr("min((-n_mentions, insider_name)).insider_name as insider_name"),
+            F.expr("min(owner_cik) as low_cik"),
+            F.expr("max(owner_cik) as high_cik"),
+        )
+        .withColumn("symbol", scope)
     )
-    spellings = group_spellings(uses).withColumn("key", F.col("node.name_key"))
-    popularity = spellings.groupBy("key").agg(F.sum("n_uses").alias("n_anywhere"))
+    spellings = group_spellings(keys)
+    popularity = spellings.groupBy("name_key").agg(F.sum("n_uses").alias("n_anywhere"))
     chosen = (
-        attach(spellings, popularity, ["key"])
+        attach(spellings, popularity, ["name_key"])
         .groupBy("label")
-        .agg(F.expr("min((-n_anywhere, key)).key as main_key"))
+        .agg(
+            F.expr("min((-n_anywhere, name_key)).name_key as favourite"),
+            F.expr("min(low_cik) != max(high_cik) as has_several_owners"),
+        )
     )
     return attach(spellings, chosen, ["label"]).selectExpr(
-        "symbol as company", "insider_name", "main_key"
+        "company", "name_key", "if(has_several_owners, name_key, favourite) as main_key"
     )
 
 
@@ -133,5 +152,8 @@ def _evidence(mentions: DataFrame) -> DataFrame:
         F.expr("min(low_cik) as name_cik"), F.expr(f"coalesce({clash}, false) as has_namesakes")
     )
     return attach(seats, names, ["main_key"]).selectExpr(
-        *_SEAT, "if(low_cik = high_cik, low_cik, null) as company_cik", "name_cik", "has_namesakes"
+        *_SEAT,
+        "if(company != '' and low_cik = high_cik, low_cik, null) as company_cik",
+        "name_cik",
+        "has_namesakes",
     )

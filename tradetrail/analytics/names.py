@@ -1,6 +1,6 @@
 """Spellings of one insider's name within a company."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradetrail.analytics.codes import with_symbol
@@ -16,7 +16,7 @@ DISTINCTIVE_LENGTH = 8
 def name_groups(trades: DataFrame) -> DataFrame:
     """Each spelling under each symbol, with its group's most used spelling and number of names."""
     counts = with_symbol(trades).groupBy("symbol", "insider_name").agg(F.count("*").alias("n_uses"))
-    labelled = group_spellings(counts)
+    labelled = group_spellings(counts.withColumn("name_key", name_key("insider_name")))
     groups = labelled.groupBy("label").agg(
         F.expr("min((-n_uses, insider_name)).insider_name as main_name"),
         F.expr("count(*) as n_names"),
@@ -27,34 +27,49 @@ def name_groups(trades: DataFrame) -> DataFrame:
 
 
 def group_spellings(spellings: DataFrame) -> DataFrame:
-    """Add ``name_key``, ``node`` and ``label`` to distinct pairs of symbol and insider name.
+    """Add ``node`` and ``label`` to rows with a symbol, an insider name and its ``name_key``.
 
     Names share a label if a chain of equal or nearly equal keys connects them within their symbol.
     """
-    keyed = materialize(spellings.withColumn("name_key", name_key("insider_name")))
     # A name without letters or digits stands for itself; it cannot be mistaken for a key.
-    node = F.expr("(symbol, if(name_key = '', insider_name, name_key) as name_key)")
-    return with_components(keyed.withColumn("node", node), _one_edit_links(keyed))
+    node = "unhex(md5(to_json(array(symbol, if(name_key = '', insider_name, name_key)))))"
+    keyed = materialize(spellings.withColumn("node", F.expr(node)))
+    return with_components(keyed, one_edit_links(keyed))
 
 
-def _one_edit_links(keyed: DataFrame) -> DataFrame:
+def one_edit_links(keyed: DataFrame) -> DataFrame:
     """Edges that connect the keys of a symbol that are one edit apart, without comparing pairs.
 
-    Each key is written with a wildcard in place of each character and in each gap. Two keys share
-    such a pattern exactly if they are one edit apart, so each is linked to its pattern's lowest
-    key. A pattern fits at most one key per character of the alphabet.
+    A key has a pattern for a wildcard in place of each character and in each gap. Two keys share a
+    pattern exactly if they are one edit apart, so each is linked to its pattern's lowest node. A
+    pattern fits at most one key per character of the alphabet.
+
+    A pattern is held as two running hashes, of what precedes and of what follows the wildcard, with
+    characters placed from the start and from the end. So a long name costs only its length.
     """
-    lowest = F.min("name_key").over(Window.partitionBy("pattern", "symbol"))
+    before = Window.partitionBy("node").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    whole = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def running(column: str, frame: WindowSpec) -> Column:
+        return F.coalesce(F.bit_xor(column).over(frame), F.lit(0))
+
+    tails = "if(character = '', array(rest), array(rest, rest ^ from_end))"
+    lowest = F.min("node").over(Window.partitionBy("head", "tail"))
     return (
         keyed.where(F.length("name_key") >= DISTINCTIVE_LENGTH)
-        .select("symbol", "name_key")
+        .select("node", "symbol", "name_key")
+        .repartition("node")
         .distinct()
-        .selectExpr("*", "explode(sequence(0, 2 * length(name_key))) as spot")
-        .withColumn(
-            "pattern",
-            F.expr("overlay(name_key placing '?' from int(spot div 2) + 1 for spot % 2)"),
+        .selectExpr("node", "name_key", "xxhash64(symbol) as seed", "length(name_key) as length")
+        .selectExpr("*", "posexplode(regexp_extract_all(name_key, '.?', 0)) as (place, character)")
+        .withColumn("from_start", F.xxhash64("seed", "place", "character"))
+        .withColumn("from_end", F.expr("xxhash64(seed, place - length - 1, character)"))
+        .withColumns(
+            {
+                "head": running("from_start", before),
+                "rest": running("from_end", whole).bitwiseXOR(running("from_end", before)),
+            }
         )
-        .withColumn("lowest", lowest)
-        .where("lowest != name_key")
-        .selectExpr("(symbol, lowest as name_key) as a", "(symbol, name_key) as b")
+        .selectExpr("node", "head", f"explode({tails}) as tail")
+        .select(lowest.alias("a"), F.col("node").alias("b"))
     )
