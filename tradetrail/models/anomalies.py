@@ -1,18 +1,21 @@
 """How far each trade departs from the habits of its insider and its company."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetrail.analytics.codes import EXERCISE, HOLDING, with_symbol
 from tradetrail.analytics.compliance import with_reporting_delay
 from tradetrail.operators.joins import attach
+from tradetrail.scratch import materialize
 
 # The least spread assumed for each measure. All three are logarithms, so 0.15 is about 15%.
 _MIN_SPREAD = {"size": 0.7, "price": 0.15, "delay": 0.5}
 # A habit counts half once it rests on this many other trades.
 _TRADES_FOR_A_HABIT = 4
+# With fewer prices than this, one wrong price can move a period's quartiles.
+_PRICES_FOR_A_LEVEL = 5
+# Prices never count as usual just because several others are wrong as well.
+_MAX_PRICE_SPREAD = 0.75
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 
@@ -21,8 +24,9 @@ def anomaly_scores(trades: DataFrame) -> DataFrame:
 
     Size (shares) and delay (weekdays until reported) are compared with the insider's trades in that
     company, leaning on the company's trades of that type where the insider has few. The price is
-    compared with the company's prices that quarter; exercise prices are set years before and are
-    left out. Medians and quartiles keep the outliers themselves from shifting the habits.
+    compared with the company's prices that quarter or, where those are few, that year or ever;
+    exercise prices are set years before and are left out. Medians and quartiles keep the outliers
+    themselves from shifting the habits.
     """
     measured = with_reporting_delay(with_symbol(trades)).selectExpr(
         "id",
@@ -34,19 +38,18 @@ def anomaly_scores(trades: DataFrame) -> DataFrame:
         f"if(trade_type = '{EXERCISE}', null, ln(price)) as price",
         "sign(n_weekdays) * log1p(abs(n_weekdays)) as delay",
     )
-    peers = {
-        "own": (HOLDING, ["size", "delay"]),
-        "company": (["symbol", "trade_type"], ["size", "delay"]),
-        "market": (["symbol", "quarter"], ["price"]),
-    }
-    compared = measured
-    for name, (keys, measures) in peers.items():
-        compared = attach(compared, _habits(measured, keys, measures, name), keys)
+    measured = materialize(measured)
+    compared = attach(measured, _price_levels(measured), ["symbol", "quarter"])
+    for name, keys in {"own": HOLDING, "company": ["symbol", "trade_type"]}.items():
+        habits = (_habit(measure).alias(f"{name}_{measure}") for measure in ("size", "delay"))
+        compared = attach(compared, measured.groupBy(keys).agg(*habits), keys)
 
+    price_spread = _spread("price", "level.q[0]", "level.q[2]")
+    price_z = f"(price - level.q[1]) / least({price_spread}, {_MAX_PRICE_SPREAD})"
     deviations = {
-        "size_z": _deviation("size", "own", "company"),
-        "price_z": _deviation("price", "market", "market"),
-        "delay_z": _deviation("delay", "own", "company"),
+        "size_z": _deviation("size"),
+        "price_z": F.round(F.expr(price_z), 3),
+        "delay_z": _deviation("delay"),
     }
     squares = " + ".join(f"nvl(pow({z}, 2), 0)" for z in deviations)
     ranked = ", ".join(f"(abs({name}_z) as z, '{name}' as name)" for name in _MIN_SPREAD)
@@ -58,25 +61,38 @@ def anomaly_scores(trades: DataFrame) -> DataFrame:
     )
 
 
-def _habits(
-    measured: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str
-) -> DataFrame:
-    """Per group, a ``<name>_<measure>`` struct of count and quartiles for each measure."""
-    return measured.groupBy(*keys).agg(
-        *(
-            F.expr(
-                f"(count({m}) as n, percentile_approx({m}, array(0.25, 0.5, 0.75), 1000) as q)"
-            ).alias(f"{name}_{m}")
-            for m in measures
-        )
+def _habit(measure: str) -> Column:
+    """An aggregate of a measure's count and quartiles."""
+    quartiles = f"percentile_approx({measure}, array(0.25, 0.5, 0.75), 1000)"
+    return F.expr(f"(count({measure}) as n, {quartiles} as q)")
+
+
+def _price_levels(measured: DataFrame) -> DataFrame:
+    """Per symbol and quarter, the prices' habit over the shortest period that has enough."""
+    of_year = F.expr("max(if(quarter is null, habit, null))").over(Window.partitionBy("symbol", "year"))
+    of_all = F.expr("max(if(year is null, habit, null))").over(Window.partitionBy("symbol"))
+    level = f"""case when habit.n >= {_PRICES_FOR_A_LEVEL} then habit
+                     when of_year.n >= {_PRICES_FOR_A_LEVEL} then of_year
+                     else of_all end as level"""
+    return (
+        measured.withColumn("year", F.year("quarter"))
+        .rollup("symbol", "year", "quarter")
+        .agg(_habit("price").alias("habit"))
+        .withColumn("of_all", of_all)
+        .withColumn("of_year", of_year)
+        .where("quarter is not null")
+        .selectExpr("symbol", "quarter", level)
     )
 
 
-def _deviation(measure: str, close_peers: str, wide_peers: str) -> Column:
-    close, wide = f"{close_peers}_{measure}", f"{wide_peers}_{measure}"
+def _deviation(measure: str) -> Column:
+    close, wide = f"own_{measure}", f"company_{measure}"
     trust = f"(({close}.n - 1) / ({close}.n - 1 + {_TRADES_FOR_A_HABIT}))"
     low, middle, high = (
         f"({trust} * {close}.q[{i}] + (1 - {trust}) * {wide}.q[{i}])" for i in range(3)
     )
-    spread = f"greatest(({high} - {low}) / {_QUARTILE_RANGE_IN_SIGMAS}, {_MIN_SPREAD[measure]})"
-    return F.expr(f"round(({measure} - {middle}) / {spread}, 3)")
+    return F.expr(f"round(({measure} - {middle}) / {_spread(measure, low, high)}, 3)")
+
+
+def _spread(measure: str, low: str, high: str) -> str:
+    return f"greatest(({high} - {low}) / {_QUARTILE_RANGE_IN_SIGMAS}, {_MIN_SPREAD[measure]})"
