@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.analytics.codes import HOLDING, dated
-from tradetrail.functions.times import FILING_ZONE, utc_date, weekdays_between
+from tradetrail.functions.times import filing_date, weekdays_between
 from tradetrail.operators.joins import attach
 
 DEADLINE_WEEKDAYS = 2
@@ -15,9 +15,8 @@ def with_reporting_delay(trades: DataFrame) -> DataFrame:
 
     Holidays count like other weekdays.
     """
-    filed_date = utc_date(F.from_utc_timestamp("acceptance_datetime", FILING_ZONE))
     return (
-        trades.withColumn("filed_date", filed_date)
+        trades.withColumn("filed_date", filing_date("acceptance_datetime"))
         .withColumn("n_weekdays", weekdays_between(F.col("trade_date"), F.col("filed_date")))
         .withColumn("is_late", F.col("n_weekdays") > DEADLINE_WEEKDAYS)
     )

@@ -9,14 +9,16 @@ from tradetrail.analytics import (
     identities,
     names,
     networks,
+    ownership,
     patterns,
     prices,
     short_swing,
     sketches,
     tickers,
 )
+from tradetrail.extraction.holdings import reported_lines
 from tradetrail.operators.bloom import build_filter, probe_filter
-from tradetrail.schemas import DIRECTORY_FILES, LEDGER, REFS, TRADES
+from tradetrail.schemas import DIRECTORY_FILES, HISTORIES, LEDGER, REFS, TRADES
 from tradetrail.scratch import materialize, new_path, save
 from tradetrail.sources.directory import parse_directories, read_current_directory
 from tradetrail.sources.documents import read_documents
@@ -118,6 +120,17 @@ def short_swing_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return short_swing.swing_profits(_trades(spark, data_dir))
 
 
+def holdings_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each reported holding follows from the one before; a gap means a missed filing."""
+    findings, _ = ownership.audit_holdings(_lines(spark, data_dir), new_path(spark, "holdings"))
+    return findings
+
+
+def insider_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shares each company's insiders held and who held most, quarter by quarter."""
+    return ownership.quarterly_ownership(_lines(spark, data_dir))
+
+
 def ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which company had which ticker when."""
     return tickers.listing_periods(_directories(spark, data_dir))
@@ -187,6 +200,10 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRADES)
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reported_lines(read_for_parsing(spark, data_dir, HISTORIES))
+
+
 def _directories(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(parse_directories(read_for_parsing(spark, data_dir, DIRECTORY_FILES)))
 

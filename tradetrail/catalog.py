@@ -7,6 +7,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradetrail.plans.amendments import AMENDED_TRADES, AMENDMENT_OUTCOMES, DISPLACED_TRADES
 from tradetrail.plans.committing import OUTCOMES
 from tradetrail.plans.discovery import DISCOVERY_SUMMARY, INVALID_FILES
 from tradetrail.plans.publishing import DAILY_TOTALS, TRADES_BY_YEAR
@@ -18,7 +19,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = ("sources", "extraction", "plans", "analytics", "models", "streaming")
 
-_PLAIN_TABLES = (*STORE_TABLES, OUTCOMES, DISCOVERY_SUMMARY, INVALID_FILES, TRADES_BY_YEAR)
+_REPORTS = (OUTCOMES, DISCOVERY_SUMMARY, INVALID_FILES, AMENDMENT_OUTCOMES)
+_PLAIN_TABLES = (*STORE_TABLES, *_REPORTS, TRADES_BY_YEAR, AMENDED_TRADES, DISPLACED_TRADES)
 _KEYED_TABLES = (DAILY_TOTALS, POSITIONS, HOURLY_FILINGS, DOWNLOAD_MATCHES)
 
 STORED_TABLES: dict[str, Callable[[Store], DataFrame]] = {

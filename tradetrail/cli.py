@@ -10,18 +10,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tradetrail.analytics.ownership import audit_holdings
 from tradetrail.catalog import STORED_TABLES, named_queries
-from tradetrail.plans import backlog, fetching, publishing, upkeep
+from tradetrail.extraction.holdings import reported_lines
+from tradetrail.plans import amendments, backlog, fetching, publishing, upkeep
 from tradetrail.plans.committing import LoadReport, adopt_tables
 from tradetrail.plans.discovery import DiscoveryReport, discover
 from tradetrail.plans.ingestion import ingest
 from tradetrail.plans.loading import load_payloads
 from tradetrail.plans.refresh import refresh
 from tradetrail.schemas import (
+    AMENDMENTS,
     BACKLOG,
     DIRECTORY_FILES,
     DOWNLOADS,
     FEED_PAGES,
+    HISTORIES,
     PAYLOADS,
     REFS,
     SUBMISSION_FILES,
@@ -52,6 +56,8 @@ _INPUTS = {
     "submissions": SUBMISSION_FILES,
     "feed": FEED_PAGES,
     "documents": DOWNLOADS,
+    "amendments": AMENDMENTS,
+    "histories": HISTORIES,
     "payloads": PAYLOADS,
     "refs": REFS,
     "queued": BACKLOG,
@@ -191,6 +197,21 @@ def _requeue(call: _Call) -> DataFrame:
     return upkeep.requeue_empty(call.read("documents"), call.store.path, call.now)
 
 
+@_command("store amendments now")
+def _amend(call: _Call) -> dict:
+    """Rebuild the table amended_trades from the stored trades and all Form 4/A downloads."""
+    store = call.store
+    trades = store.read(TRADES)
+    return amendments.apply_amendments(call.read("amendments"), trades, store.path, call.now)
+
+
+@_command("histories to")
+def _audit_holdings(call: _Call) -> dict:
+    """Check that reported holdings add up, and list the gaps that point to missed filings."""
+    _, report = audit_holdings(reported_lines(call.read("histories")), call.args.to)
+    return report
+
+
 @_command("store")
 def _compact(call: _Call) -> None:
     """Merge the small folders that recent commits added."""

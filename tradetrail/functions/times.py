@@ -34,6 +34,11 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(timestamp), MICROS_PER_DAY).cast("int"))
 
 
+def filing_date(timestamp: Column | str) -> Column:
+    """The day on which an instant falls by the clock that filings go by."""
+    return utc_date(F.from_utc_timestamp(timestamp, FILING_ZONE))
+
+
 def utc_month(timestamp: Column | str) -> Column:
     """The first day of an instant's UTC month."""
     return F.trunc(utc_date(timestamp), "month")

@@ -14,6 +14,7 @@ from tradetrail.functions.times import instant
 from tradetrail.operators.joins import flag_members
 from tradetrail.operators.totals import sum_with_total
 from tradetrail.plans import (
+    amendments,
     backlog,
     committing,
     discovery,
@@ -26,6 +27,7 @@ from tradetrail.plans import (
 from tradetrail.plans.refresh import refresh
 from tradetrail.plans.rehearsal import RUN_TIME, Rehearsal
 from tradetrail.schemas import (
+    AMENDMENTS,
     BACKLOG,
     DIRECTORY_FILES,
     DOWNLOADS,
@@ -236,6 +238,19 @@ def requeue_empty_filings(
     return upkeep.requeue_empty(read_for_parsing(spark, data_dir, DOWNLOADS), run.path, now)
 
 
+def amendment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored filing each Form 4/A corrects, and whether it is applied or why not."""
+    decided = amendments.decide_amendments(*_amendments_and_trades(spark, data_dir))
+    return decided.select(amendments.AMENDMENT_OUTCOMES.columns)
+
+
+def apply_amendments(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The stored trades, with those of each amended filing replaced by its latest amendment's."""
+    store_path = new_path(spark, "amended")
+    amendments.apply_amendments(*_amendments_and_trades(spark, data_dir), store_path, now)
+    return Store(spark, store_path).read(amendments.AMENDED_TRADES)
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where backlog, ledger and stored trades disagree."""
     tables = (read_table(spark, data_dir, table) for table in (BACKLOG, LEDGER, TRADES))
@@ -290,6 +305,10 @@ def _ingest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.decide_filings(queued, read_for_parsing(spark, data_dir, DOWNLOADS), ledger)
 
 
+def _amendments_and_trades(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_for_parsing(spark, data_dir, AMENDMENTS), read_table(spark, data_dir, TRADES)
+
+
 def _bulk_load(spark: SparkSession, data_dir: str, now: datetime) -> Rehearsal:
     run = Rehearsal(spark, data_dir)
     loading.load_payloads(read_for_parsing(spark, data_dir, PAYLOADS), run.path, now)
