@@ -25,7 +25,8 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
     """Words of letters only, with a long-tailed distribution."""
     numbers = random.Random(seed)
     ranks = (int(vocabulary ** numbers.random()) for _ in range(n_words))
-    return " ".join(str(rank * 37).translate(str.maketrans("0123456789", "ostinrulmk")) for rank in ranks)
+    letters = str.maketrans("0123456789", "ostinrulmk")
+    return " ".join(str(rank * 37).translate(letters) for rank in ranks)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -133,7 +133,8 @@ def families() -> list[str]:
         texts += map(" ".join, family)
     counted = [f"n{number}" for number in range(200)]
     texts += [" ".join(counted[:size]) for size in (66, 84, 104)]
-    texts += ["Two Words", "two\twords ", "two words more", "É", "é", "la " * 9, "la " * 5, "la " * 4]
+    texts += ["Two Words", "two\twords ", "two words more", "É", "é"]
+    texts += ["la " * n for n in (9, 5, 4)]
     pick.shuffle(texts)
     return texts
 
@@ -144,8 +145,8 @@ def test_classes_equal_brute_force(spark, shingles_per_tile):
     rows = with_odd_rows([*families(), long, f"{long} and more", "", None])
     expected = classes(rows)
     assert 30 < len({row["component_id"] for row in expected}) < 120
-    found = jaccard.near_duplicate_classes(documents(spark, rows), shingles_per_tile=shingles_per_tile)
-    assert_same(found, expected)
+    docs = documents(spark, rows)
+    assert_same(jaccard.near_duplicate_classes(docs, shingles_per_tile=shingles_per_tile), expected)
 
 
 def test_one_row_of_each_class_stays(spark):

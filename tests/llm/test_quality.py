@@ -38,7 +38,8 @@ class TextbookModel:
         for gram, count in counts.items():
             self.followers[gram[:-1]][gram[-1]] = count
         n = Counter(counts.values())
-        self.discounts = [0] + [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+        ratio = n[1] / (n[1] + 2 * n[2])
+        self.discounts = [0] + [k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3)]
 
     def chance(self, gram: tuple) -> float:
         lower = self.lower.chance(gram[1:]) if self.lower else 1 / (N_WORDS - 1)
@@ -56,7 +57,7 @@ def test_perplexity_equals_the_textbook_even_with_split_pairs(spark):
     textbook = TextbookModel(Counter(gram for text in trusted for gram in trigrams(text)))
     assert model.words.unigrams[1:].sum() == pytest.approx(1)
 
-    rows = with_odd_rows([trusted[0], *(prose(seed, 40) for seed in range(200, 220)), "a b " * 9000])
+    rows = with_odd_rows([trusted[0], *(prose(n, 40) for n in range(200, 220)), "a b " * 9000])
     chances = defaultdict(list)
     for doc_id, text in rows:
         grams = Counter(trigrams(text))

@@ -111,7 +111,8 @@ def test_odd_rows_are_encoded_and_decoded(spark, codecs):
 
 def test_null_ids_decode_to_nothing(spark):
     rows = spark.sql("values (1, null), (2, array(0, null)) as rows(doc_id, ids)")
-    assert by("doc_id", bpe.decode_documents(rows, vocabulary_path(RANKS)), "decoded") == {1: b"", 2: b"!"}
+    decoded = bpe.decode_documents(rows, vocabulary_path(RANKS))
+    assert by("doc_id", decoded, "decoded") == {1: b"", 2: b"!"}
 
 
 @settings(max_examples=400, deadline=None)
@@ -158,7 +159,8 @@ def test_documents_are_cut_and_packed_without_gaps(spark):
         ids = ids_of(library, text) + [0]
         for piece, start in enumerate(range(0, len(ids), 64)):
             part = ids[start : start + 64]
-            expected.append(dict(doc_id=doc_id, piece=piece, start=start, length=len(part), ids=packed(part)))
+            place = {"doc_id": doc_id, "piece": piece, "start": start}
+            expected.append(place | {"length": len(part), "ids": packed(part)})
 
     pieces = packing.cut_documents(documents(spark, rows), vocabulary_path(WORDS), 0, capacity=64)
     placed = packing.pack_pieces(pieces.selectExpr("*", "1 as row_id", "'' as offset"), 64, 500)

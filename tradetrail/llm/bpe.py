@@ -67,7 +67,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
             for start, stop in portions(lengths, SLICE_BYTES):
                 rows = batch.slice(start, stop - start)
                 ids, bounds = rows["ids"].flatten().to_numpy(), bounds_of(lengths[start:stop])
-                yield pa.record_batch({"doc_id": rows["doc_id"], "decoded": codec.decode(ids, bounds)})
+                yield rows.drop_columns("ids").append_column("decoded", codec.decode(ids, bounds))
 
     ids = F.coalesce(F.array_compact("ids"), F.array()).alias("ids")
     rows = encoded.select(F.col("doc_id").cast("bigint").alias("doc_id"), ids)

@@ -26,7 +26,8 @@ from tradetrail.scratch import materialize
 
 EXAMPLE_OWNERS = 5
 PLACEHOLDER = "<SECRET>"
-MIN_BITS_PER_CHARACTER = 2.5
+# Low enough that a random value of twelve hexadecimal digits almost always reaches it.
+MIN_BITS_PER_CHARACTER = 2.0
 
 _CANDIDATES = pa.list_(
     pa.struct(
@@ -143,8 +144,8 @@ def redact_secrets(
 
     scanned = _scan(docs, F.struct("*"), owner, repository)
     suspects = _judge(_numbered(scanned.where("size(candidates) > 0")), example_owners)
-    real = F.filter("findings", _is_real)
-    redacted = suspects.select(F.col("row").withField("text", masked("row.text", real)).alias("row"))
+    text = masked("row.text", F.filter("findings", _is_real))
+    redacted = suspects.select(F.col("row").withField("text", text).alias("row"))
     return scanned.where("size(candidates) = 0").select("row").union(redacted).select("row.*")
 
 
@@ -166,7 +167,7 @@ def _candidates(texts: pa.Array) -> pa.Array:
 
 
 def _scan(docs: DataFrame, kept: Column, owner: str, repository: str) -> DataFrame:
-    share_library(docs.sparkSession.sparkContext)
+    share_library(docs.sparkSession)
     candidates = F.arrow_udf(_candidates, from_arrow_type(_CANDIDATES))
     named = docs.select(
         kept.alias("row"),

@@ -95,7 +95,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``lengths`` for masking."""
+    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     return (
         packed.groupBy("sequence_id")
         .agg(F.expr("sort_array(collect_list((offset, doc_id, length, ids))) as pieces"))

@@ -262,7 +262,7 @@ def redact_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataF
     def redacted(texts: pa.Array) -> pa.Array:
         return pa.array((redact(text.as_py()) for text in texts), pa.string())
 
-    share_library(docs.sparkSession.sparkContext)
+    share_library(docs.sparkSession)
     return docs.withColumn("text", redacted("text"))
 
 

@@ -40,5 +40,5 @@ class PieceCache:
         for place, piece, ids in zip(missing, new, self._encode_new(new), strict=True):
             packed[place] = self._known[piece] = ids
 
-        ids, piece_bounds = from_binary(pa.array(packed, pa.binary()).take(pieces.indices), TOKEN_ID)
-        return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
+        ids, bounds = from_binary(pa.array(packed, pa.binary()).take(pieces.indices), TOKEN_ID)
+        return ids, bounds[np.searchsorted(cuts, text_bounds)]

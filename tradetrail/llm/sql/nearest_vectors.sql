@@ -1,7 +1,7 @@
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 )
 SELECT q.vec_id AS query_id,
        row_number() OVER (PARTITION BY q.vec_id ORDER BY product DESC, c.vec_id)::INT AS rank,

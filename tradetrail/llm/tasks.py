@@ -12,7 +12,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tradetrail.llm.arrays import portions, run_bounds
@@ -26,22 +25,22 @@ SLICE_BYTES = 2 * 2**20
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function that may use this library."""
-    share_library(rows.sparkSession.sparkContext)
+    share_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 @lru_cache(maxsize=1)
-def share_library(context: SparkContext) -> None:
+def share_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""
     package = __package__.partition(".")[0]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for path, source in _sources(resources.files(package), package):
             archive.writestr(path, source.read_bytes())
-    folder = temporary_folder(SparkSession(context))
+    folder = temporary_folder(spark)
     name = f"{package}-{folder.uri.rpartition('-')[2]}.zip"
     folder.create_bytes(name, content.getvalue())
-    context.addPyFile(f"{folder.uri}/{name}")
+    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
 
 
 def text_slices(
