@@ -115,7 +115,8 @@ class Filing:
             return []
         flags, office = flags_under(self.root), None
         if flags["is_officer"]:
-            stated = text_in(self.all("reportingOwnerRelationship")[0], "officerTitle", "See Remarks")
+            boxes = self.all("reportingOwnerRelationship")[0]
+            stated = text_in(boxes, "officerTitle", "See Remarks")
             office = text_in(self.root, "remarks", stated) if "See Remarks" in stated else stated
         held = [word for word, on in zip((office, "Director", "10% Owner"), flags.values()) if on]
         return [self.key | flags | {"title": ", ".join(held or ["No Title"])}]

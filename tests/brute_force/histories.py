@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
+from operator import itemgetter
 from zoneinfo import ZoneInfo
 
 from tests.brute_force.filings import Filing, day_of, text_in, text_of, value_in
@@ -90,7 +92,7 @@ def accounts(lines: list[dict]) -> list[list[dict]]:
         accepted = filing[0]["acceptance_datetime"].astimezone(NEW_YORK).date()
         latest = max(filter(None, (line["trade_date"] for line in filing)), default=accepted)
         dated += [line | {"as_of": line["trade_date"] or latest} for line in filing]
-    dated.sort(key=lambda line: [*pick(line, "as_of acceptance_datetime accession_number line").values()])
+    dated.sort(key=itemgetter("as_of", "acceptance_datetime", "accession_number", "line"))
     usable = (line for line in dated if all(pick(line, "issuer_cik owner_cik security").values()))
     return list(grouped(usable, account).values())
 
@@ -130,11 +132,13 @@ def ownership(lines: list[dict]) -> list[dict]:
     days = [line["acceptance_datetime"].date() for account in reports for line in account]
     years = range(min(days).year, max(days).year + 2)
     starts = [date(year, month, 1) for year in years for month in (1, 4, 7, 10)]
+    ends = [later - timedelta(1) for start, later in pairwise(starts) if start <= max(days)]
     rows = []
-    for end in (later - timedelta(1) for start, later in zip(starts, starts[1:]) if start <= max(days)):
-        known = ([x for x in account if x["acceptance_datetime"].date() <= end] for account in reports)
+    for end in ends:
+        known = ([x for x in some if x["acceptance_datetime"].date() <= end] for some in reports)
         balances = [account[-1] for account in known if account]
-        for key, held in grouped(balances, lambda x: (x["issuer_cik"], x["security"].upper())).items():
+        classes = grouped(balances, lambda x: (x["issuer_cik"], x["security"].upper()))
+        for key, held in classes.items():
             owners = sum((Counter({x["owner_cik"]: x["held"]}) for x in held), Counter())
             top = min(owners, key=lambda cik: (-owners[cik], cik), default=None)
             rows.append(

@@ -45,7 +45,8 @@ OWNERS = [
     [tag("reportingOwner", "<reportingOwnerRelationship/>"), owner(isDirector="1")],
 ]
 REMARKS = [None, "", " ", "R&D <![CDATA[& <New> &amp;]]> & <!-- & -->more", "two\r\nlines"]
-REMARKS += ["&#x1F600;&#65279;&#00065;&amp;lt;&#13;;", "<![CDATA[<!--]]>a<b c='>'>b</b><![CDATA[-->]]>"]
+REMARKS += ["&#x1F600;&#65279;&#00065;&amp;lt;&#13;;"]
+REMARKS += ["<![CDATA[<!--]]>a<b c='>'>b</b><![CDATA[-->]]>"]
 
 
 def reshaped_documents() -> dict[str, str]:
@@ -57,7 +58,7 @@ def reshaped_documents() -> dict[str, str]:
     wrapped = ("reportingOwner", "isOfficer", "nonDerivativeTransaction", "value", "remarks")
     return {
         **{f"no {name}": re.sub(f"</?{name}>", "", whole) for name in wrappers},
-        **{f"deep {name}": re.sub(f"<{name}>.*?</{name}>", r"<x>\g<0></x>", whole) for name in wrapped},
+        **{f"deep {n}": re.sub(f"<{n}>.*?</{n}>", r"<x>\g<0></x>", whole) for n in wrapped},
         "marked name": whole.replace("Doe Alex", 'Doe Alex<footnoteId id="F1"/>'),
         "bold remarks": whole.replace("Widget", "<b>Widget</b>"),
     }

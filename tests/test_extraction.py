@@ -47,7 +47,7 @@ def test_headers_match_brute_force(spark, data_dir):
 
 
 def test_the_two_tables_make_up_all_transactions(spark, small_dir):
-    times = {row["accession_number"]: row["acceptance_datetime"] for row in load(small_dir, BACKLOG)}
+    times = {r["accession_number"]: r["acceptance_datetime"] for r in load(small_dir, BACKLOG)}
 
     def with_header(filing: Filing, derivative: bool) -> list[dict]:
         accepted = times.get(filing.key["accession_number"])
@@ -190,9 +190,9 @@ def test_salvage_reads_past_illegal_characters_and_unclosed_comments(spark, tabl
     junk = ["&#12;", "&#x0;", "&#xD800;", "&#99999999999999999999;", "&#x1000000041;", "]]>"]
     bodies = {text: whole.replace("O</remarks>", f"{text}O</remarks>") for text in junk}
     bodies["comment"] = whole.replace("<derivativeTable>", "<!-- <derivativeTable>")
-    rows = rows_of(queries.salvage_malformed_filings(spark, tables(filing_texts=downloads(**bodies))))
+    salvaged = queries.salvage_malformed_filings(spark, tables(filing_texts=downloads(**bodies)))
     assert_same(
-        [pick(row, "accession_number ticker title qty") for row in rows],
+        salvaged.select("accession_number", "ticker", "title", "qty"),
         [
             {"accession_number": key, "ticker": "ACME", "title": "CFO", "qty": qty}
             for key in bodies

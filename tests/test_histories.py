@@ -49,7 +49,8 @@ def test_odd_lines_and_footnotes(spark, tables):
     numbers = ["0.00005", "1.", ".5", "+1", "1e3", "9" * 18 + ".99995", "1." + "0" * 50, " 7 "]
     lines = [line("1", "1", "2024-01-03", extra=marks), *(line(n, n, "") for n in numbers)]
     texts = [text | {"acceptance_datetime": ACCEPTED} for text in odd_downloads()]
-    folder = tables(history_texts=[*texts, filed("noted", "2024-01-05", document(*lines, extra=notes))])
+    noted = filed("noted", "2024-01-05", document(*lines, extra=notes))
+    folder = tables(history_texts=[*texts, noted])
 
     assert_same(reported_holdings(spark, folder), expected(folder, brute_force.lines_of))
     footnoted = rows_of(footnoted_transactions(spark, folder))
@@ -65,12 +66,13 @@ def test_continuity_and_ownership_match_brute_force(spark, data_dir):
 
 
 def test_an_account_worked_out_by_hand(spark, tables, store_path):
-    texts = [
-        filed("a", "2024-01-05", document(line("100", "100", "2024-01-03"))),
-        filed("b", "2024-02-05", document(line("5", None, "2024-02-01"), line("0.5", "104.5", "2024-02-02", "D"))),
-        filed("c", "2024-03-31 23:59", document(line("1", "200", "2024-03-28"), line("1", "9", "2024-03-29"))),
-        filed("late", "2024-07-01", document(line("1,000", "150", "2024-03-01"))),
-    ]
+    accepted = {
+        "2024-01-05": [line("100", "100", "2024-01-03")],
+        "2024-02-05": [line("5", None, "2024-02-01"), line("0.5", "104.5", "2024-02-02", "D")],
+        "2024-03-31 23:59": [line("1", "200", "2024-03-28"), line("1", "9", "2024-03-29")],
+        "2024-07-01": [line("1,000", "150", "2024-03-01")],
+    }
+    texts = [filed(time, time, document(*written)) for time, written in accepted.items()]
     lines = materialize(reported_holdings(spark, tables(history_texts=texts)))
     findings, report = ownership.audit_holdings(lines, store_path)
     assert by("held", findings, "finding") == {

@@ -144,7 +144,8 @@ def test_a_run_that_ends_early_has_taken_the_oldest_filings(spark, small_dir):
     accessions = [accession for _, accession in in_order]
     assert set(by("accession_number", run.after(OUTCOMES))) == set(accessions[:30])
     left = set(accessions) - set(by("accession_number", run.appended(LEDGER)))
-    assert by("accession_number", run.after(BACKLOG), "status") == dict.fromkeys(left, "in_progress")
+    statuses = by("accession_number", run.after(BACKLOG), "status")
+    assert statuses == dict.fromkeys(left, "in_progress")
 
 
 def test_batches_share_one_scan_and_one_backlog_and_compaction_changes_no_row(spark, small_dir):

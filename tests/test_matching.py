@@ -35,7 +35,7 @@ def test_one_hot_holding_with_long_pauses_among_many_small_ones(spark, tables):
     pick = random.Random(9).choice
     days = [str(date(2021, 1, 1) + timedelta(n)) for n in (0, 1, 183, 366, 400, 900, 1082)]
     rows = [
-        trade(code, sign * pick([1, 5, 9]), f"{pick(range(1, 20))}.00", pick(days), insider_name=name)
+        trade(code, sign * pick([1, 5, 9]), str(pick(range(1, 20))), pick(days), insider_name=name)
         for name in ["hot"] * 150 + [f"small {n % 100}" for n in range(300)]
         for code, sign in [("P", 1), ("S", -1)]
     ]

@@ -90,7 +90,7 @@ def test_the_years_to_publish_reach_the_scan(read):
 
 
 def test_a_name_is_not_shuffled_once_per_character(spark):
-    keyed = materialize(spark.sql("select 1 as node, 'ACME' as symbol, repeat('A', 99) as name_key"))
+    keyed = materialize(spark.sql("select 1 as node, 'X' as symbol, repeat('A', 99) as name_key"))
     above_explosion = plan_of(names.one_edit_links(keyed)).partition("Generate posexplode")[0]
     assert "Exchange" in above_explosion and "name_key" not in above_explosion
 

@@ -56,7 +56,8 @@ def swing_profits(trades: DataFrame, block_size: int = ROWS_PER_TASK) -> DataFra
         else:
             matched = _match_in_waves(_in_blocks(_in_spells(some), slices, block_size))
         profit = "cast(profit_cents * 0.01 as decimal(38,2)) as profit"
-        return matched.where("matched_qty > 0").selectExpr("id", "matched_qty", "n_purchases", profit)
+        sales = matched.where("matched_qty > 0")
+        return sales.selectExpr("id", "matched_qty", "n_purchases", profit)
 
     return by_group_size(offers, HOLDING, profits, 2 * block_size)
 

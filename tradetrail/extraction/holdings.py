@@ -117,7 +117,8 @@ def _lines(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "accession_number",
         "line",
         "acceptance_datetime",
-        *(pad_cik(_trimmed(F.col("header")[cik])).alias(cik) for cik in ("issuer_cik", "owner_cik")),
+        pad_cik(_trimmed(F.col("header.issuer_cik"))).alias("issuer_cik"),
+        pad_cik(_trimmed(F.col("header.owner_cik"))).alias("owner_cik"),
         "written.is_derivative",
         "written.is_transaction",
         *(field(name).alias(name) for name in ("security", "ownership", "nature")),

@@ -47,7 +47,7 @@ def every(within: str, *names: str) -> str:
 def texts(elements: Mapping[str, str]) -> str:
     """A struct of the untrimmed text of some elements, their children's included, or of null."""
     bare = rf"e -> if(e = '', null, regexp_replace(e, r'(?:\A|<){_REST_OF_TAG}', ''))"
-    found = f"transform(transform(array({', '.join(elements.values())}), {bare}), {_RESOLVE})"
+    found = _resolved(f"transform(array({', '.join(elements.values())}), {bare})")
     fields = ", ".join(f"'{field}', found[{place}]" for place, field in enumerate(elements))
     return let("found", found, f"named_struct({fields})")
 
@@ -57,7 +57,7 @@ def attribute(element: str, name: str) -> str:
     others = rf"\A[^\s>]++(?:\s++(?!{name}\s*=)[^\s=>]++\s*=\s*{_QUOTED})*+"
     quoted = rf"regexp_extract_all({element}, r'{others}\s++{name}\s*=\s*({_QUOTED})')"
     bare = r"q -> translate(substring(q, 2, length(q) - 2), '\t\n', '  ')"
-    return f"get(transform(transform({quoted}, {bare}), {_RESOLVE}), 0)"
+    return f"get({_resolved(f'transform({quoted}, {bare})')}, 0)"
 
 
 def around_references(text: str) -> str:
@@ -82,6 +82,10 @@ def _through(name: str) -> str:
     return rf"{_REST_OF_TAG}(?:(?<=/>)|(?:[^<]++|<(?!/{name}{_NAME_ENDS}))*+)"
 
 
-_CHARACTER = f"decode(unhex('0000FEFF' || lpad(hex(bigint({code_point('p')})), 8, '0')), 'UTF-32')"
-_PIECE = f"p -> if(startswith(p, '&#'), {_CHARACTER}, coalesce(try_element_at({_ENTITIES}, p), p))"
-_RESOLVE = f"t -> if(contains(t, '&'), concat_ws('', transform({around_references('t')}, {_PIECE})), t)"
+def _resolved(texts: str) -> str:
+    """An array of texts with their references replaced by what they stand for."""
+    digits = f"lpad(hex(bigint({code_point('p')})), 8, '0')"
+    character = f"decode(unhex('0000FEFF' || {digits}), 'UTF-32')"
+    piece = f"p -> if(startswith(p, '&#'), {character}, nvl(try_element_at({_ENTITIES}, p), p))"
+    joined = f"concat_ws('', transform({around_references('t')}, {piece}))"
+    return f"transform({texts}, t -> if(contains(t, '&'), {joined}, t))"

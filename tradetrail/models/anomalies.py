@@ -69,8 +69,8 @@ def _habit(measure: str) -> Column:
 
 def _price_levels(measured: DataFrame) -> DataFrame:
     """Per symbol and quarter, the prices' habit over the shortest period that has enough."""
-    of_year = F.expr("max(if(quarter is null, habit, null))").over(Window.partitionBy("symbol", "year"))
-    of_all = F.expr("max(if(year is null, habit, null))").over(Window.partitionBy("symbol"))
+    of_year = F.expr("max(if(quarter is null, habit, null))")
+    of_all = F.expr("max(if(year is null, habit, null))")
     level = f"""case when habit.n >= {_PRICES_FOR_A_LEVEL} then habit
                      when of_year.n >= {_PRICES_FOR_A_LEVEL} then of_year
                      else of_all end as level"""
@@ -78,8 +78,8 @@ def _price_levels(measured: DataFrame) -> DataFrame:
         measured.withColumn("year", F.year("quarter"))
         .rollup("symbol", "year", "quarter")
         .agg(_habit("price").alias("habit"))
-        .withColumn("of_all", of_all)
-        .withColumn("of_year", of_year)
+        .withColumn("of_all", of_all.over(Window.partitionBy("symbol")))
+        .withColumn("of_year", of_year.over(Window.partitionBy("symbol", "year")))
         .where("quarter is not null")
         .selectExpr("symbol", "quarter", level)
     )

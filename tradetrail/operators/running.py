@@ -31,8 +31,8 @@ def by_group_size(
         return job(rows, 1)
     sizes = rows.groupBy(*keys).count()
     oversized = materialize(sizes.where(F.col("count") > rows_per_task).select(*keys))
-    ordinary = job(attach(rows, oversized, keys, "left_anti"), 1)
-    return ordinary.unionByName(job(materialize(attach(rows, oversized, keys, "left_semi")), slices))
+    small, large = (attach(rows, oversized, keys, how) for how in ("left_anti", "left_semi"))
+    return job(small, 1).unionByName(job(materialize(large), slices))
 
 
 def with_preceding(

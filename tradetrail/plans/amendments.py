@@ -118,9 +118,8 @@ def apply_amendments(
 
 def _checked_amendments(downloads: DataFrame) -> DataFrame:
     """Each amendment's trades and target, and its outcome if its own document settles that."""
-    documents = choose_documents(parse_attempts(downloads)).withColumns(
-        {"form": F.col("header.form"), "filed_date": parse_trade_date(F.col("header.original_date"))}
-    )
+    filed_date = parse_trade_date(F.col("header.original_date")).alias("filed_date")
+    documents = choose_documents(parse_attempts(downloads)).select("*", "header.form", filed_date)
     outcome = f"""case when state != 'parsed' then state
                        when not form <=> '{AMENDMENT_FORM}' then 'other_form'
                        when size(trades) = 0 then 'empty'

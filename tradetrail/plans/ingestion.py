@@ -82,8 +82,8 @@ def ingest(
         with staged(decisions) as decided:
             return commit_decisions(store, decided, now)
 
-    numbers = with_places(claimed).selectExpr("accession_number", f"ahead div {batch_size} as batch")
-    numbered = decisions.join(numbers, "accession_number").hint("rebalance", "batch")
+    places = with_places(claimed).selectExpr("accession_number", f"ahead div {batch_size} as batch")
+    numbered = decisions.join(places, "accession_number").hint("rebalance", "batch")
     report = LoadReport()
     with staged(numbered, "batch") as decided:
         for number in range(math.ceil(claimed.count() / batch_size))[:max_batches]:

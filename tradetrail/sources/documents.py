@@ -85,7 +85,7 @@ def parse_attempts(downloads: DataFrame, parts: Mapping[str, str] = TRADE_PARTS)
     # Splitting at the two tags is several times faster than one pattern for the span between them.
     pieces = f"split(get(split(body, '{ROOT_START}', 2), 1), '{ROOT_END}', 2)"
     xml = f"if(size(pieces) = 2, '{ROOT_START}' || pieces[0] || '{ROOT_END}', null)"
-    state = "case when xml is not null then 'parsed' when succeeded then 'malformed' else 'failed' end"
+    state = "if(xml is not null, 'parsed', if(succeeded, 'malformed', 'failed'))"
     escaped, checked = _checking_steps()
     return (
         downloads.withColumn("body", F.when(succeeded(), F.col("body")))

@@ -50,7 +50,9 @@ DOWNLOAD_MATCHES = KeyedTable(
 )
 
 # What matching has to remember: when filings were queued, and attempts that came before that news.
-_QUEUE_TIMES = KeyedTable("queue_times", {"accession_number": "string"}, {"created_at": "timestamp"})
+_QUEUE_TIMES = KeyedTable(
+    "queue_times", key={"accession_number": "string"}, values={"created_at": "timestamp"}
+)
 _EARLY_ATTEMPTS = KeyedTable(
     "early_attempts",
     key={"accession_number": "string", "fetch_id": "bigint"},

@@ -25,7 +25,7 @@ _STATE_DEFAULTS = {
 
 
 class CheckpointLost(RuntimeError):
-    """The store was filled from another checkpoint, so reading all input again would count twice."""
+    """The store was filled from another checkpoint, so starting over would count rows twice."""
 
 
 def start_stream(
