@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from tradetrail.llm import arrays
 from tradetrail.llm.count_tree import CountTree
 from tradetrail.llm.exchange import count_private_keys, text_bytes
-from tradetrail.llm.tables import boxed, identity, texts_of
+from tradetrail.llm.tables import IDENTITY_TYPE, boxed, identity, texts_of
 from tradetrail.llm.tasks import Batches, map_batches, map_groups, text_slices
 from tradetrail.operators.components import with_components
-from tradetrail.operators.joins import attach
+from tradetrail.operators.joins import attach, prefilter
 from tradetrail.scratch import materialize, materialize_and_measure
 
 SHINGLE_WORDS = 5
@@ -95,10 +95,13 @@ def _classes(docs: DataFrame, percent: int, width: int, tile_size: int) -> DataF
     """Each row's ``identity`` and ``n_shingles``, and the ``first`` identity of its class."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be from 1 to 100 percent")
-    sets = materialize(_sets(texts_of(docs, identity()), percent, width))
+    texts = texts_of(docs, identity())
+    sizes = materialize(_screened(texts, percent, width))
+    suspects = sizes.where("may_link").select("identity")
+    narrowed = prefilter(suspects, "identity")(texts).join(suspects, "identity", "left_semi")
+    sets = materialize(_sets(narrowed, width))
     nodes = materialize(
-        sets.where("fingerprint is not null")
-        .groupBy("fingerprint", "n_shingles")
+        sets.groupBy("fingerprint", "n_shingles")
         .agg(F.min("identity").alias("first"), F.first("shingles").alias("shingles"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -107,45 +110,53 @@ def _classes(docs: DataFrame, percent: int, width: int, tile_size: int) -> DataF
     firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
     by_set = attach(labelled.drop("first"), firsts, ["label"]).select("fingerprint", "first")
 
-    alone = sets.where("fingerprint is null").withColumn("first", F.col("identity"))
-    together = attach(sets.where("fingerprint is not null"), by_set, ["fingerprint"])
-    return alone.unionByName(together).select("identity", "n_shingles", "first")
+    alone = sizes.where("not may_link").selectExpr("identity", "n_shingles", "identity as first")
+    return alone.union(attach(sets, by_set, ["fingerprint"]).select(alone.columns))
 
 
-def _sets(texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """Every row's ``n_shingles``, with ``shingles`` and their ``fingerprint`` if it may link."""
+def _screened(texts: DataFrame, percent: int, width: int) -> DataFrame:
+    """Every row's ``identity`` and ``n_shingles``, and whether it shares enough to link."""
 
     def keys_of(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in text_slices(batches):
             hashes, bounds = shingle_sets(batch["text"], width)
             yield hashes.view(np.uint64), np.repeat(batch["owner"].to_numpy(), np.diff(bounds))
 
+    def measure(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            _, bounds = shingle_sets(batch["text"], width)
+            yield batch.drop_columns("text").append_column("n_shingles", np.diff(bounds))
+
+    texts = texts.select("identity", F.coalesce("doc_id", F.lit(-(2**63))).alias("owner"), "text")
+    n_keys = text_bytes(texts) / _BYTES_PER_WORD
+    private = count_private_keys(texts.drop("identity"), keys_of, n_keys)
+    # The count under an id that several rows share says nothing about any one of them.
+    private = private.join(texts.groupBy("owner").count().where("count > 1"), "owner", "left_anti")
+    sizes = map_batches(texts, measure, f"identity {IDENTITY_TYPE}, owner long, n_shingles long")
+    shares_enough = f"100 * (n_shingles - coalesce(n_private, 0)) >= {percent} * n_shingles"
+    return attach(sizes, private, ["owner"], "left").selectExpr(
+        "identity", "n_shingles", f"n_shingles > 0 and {shares_enough} as may_link"
+    )
+
+
+def _sets(texts: DataFrame, width: int) -> DataFrame:
+    """Every row's ``identity``, ``n_shingles``, ``shingles`` and their ``fingerprint``."""
+
     def describe(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             hashes, bounds = shingle_sets(batch["text"], width)
-            sizes = np.diff(bounds)
-            n_shared = sizes - batch["n_private"].fill_null(0).to_numpy()
-            may_link = (100 * n_shared >= percent * sizes) & (sizes > 0)
-            hashes, bounds = hashes[np.repeat(may_link, sizes)], arrays.bounds_of(sizes * may_link)
             digests = [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(bounds)]
             yield pa.record_batch(
                 {
                     "identity": batch["identity"],
-                    "n_shingles": sizes,
-                    "fingerprint": pa.array(digests, pa.binary(), mask=~may_link),
+                    "n_shingles": np.diff(bounds),
                     "shingles": arrays.list_array(hashes, bounds),
+                    "fingerprint": digests,
                 }
             )
 
-    texts = texts.select("identity", "text", F.coalesce("doc_id", F.lit(-(2**63))).alias("owner"))
-    n_keys = text_bytes(texts) / _BYTES_PER_WORD
-    private = count_private_keys(texts.select("owner", "text"), keys_of, n_keys)
-    # The count under an id that several rows share says nothing about any one of them.
-    repeated = texts.groupBy("owner").count().where("count > 1")
-    private = materialize(private.join(repeated, "owner", "left_anti"))
-    schema = f"identity {dict(texts.dtypes)['identity']}, n_shingles long, fingerprint binary"
-    counted = attach(texts, private, ["owner"], "left")
-    return map_batches(counted, describe, f"{schema}, shingles array<long>")
+    schema = f"identity {IDENTITY_TYPE}, n_shingles long, shingles array<long>, fingerprint binary"
+    return map_batches(texts.select("identity", "text"), describe, schema)
 
 
 def _blocks(nodes: DataFrame, percent: int) -> DataFrame:

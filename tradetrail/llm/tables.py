@@ -22,6 +22,8 @@ DOCUMENTS = Table(
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"})
 
+IDENTITY_TYPE = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
+
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` as a long, ``text`` with null read as empty, and any further columns."""
