@@ -62,7 +62,7 @@ def centrality(circles: DataFrame) -> DataFrame:
 
 def owner_families(documents: DataFrame) -> DataFrame:
     """Owners connected by any chain of joint filings, with each one's number of filings."""
-    ciks = "sort_array(array_distinct(filter(owners.cik, cik -> cik != '')))"
+    ciks = "sort_array(array_distinct(filter(owners.owner_cik, cik -> cik != '')))"
     spokes = materialize(
         documents.selectExpr(f"{ciks} as ciks")
         .selectExpr("get(ciks, 0) as a", "explode(ciks) as b")
