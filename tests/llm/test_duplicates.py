@@ -149,6 +149,21 @@ def test_classes_equal_brute_force(spark, shingles_per_tile):
     assert_same(jaccard.near_duplicate_classes(docs, shingles_per_tile=shingles_per_tile), expected)
 
 
+def test_listed_pairs_equal_brute_force(spark):
+    rows = with_odd_rows(families())
+    sets = [(doc_id, frozenset(shingles(text))) for doc_id, text in rows]
+    first = {own: doc_id for doc_id, own in reversed(sets) if own}
+    links = [
+        dict(zip(("left_id", "right_id"), sorted((first[a], first[b]))))
+        | {"n_shared": len(a & b), "n_union": len(a | b)}
+        for a, b in combinations(first, 2)
+        if 100 * len(a & b) >= 80 * len(a | b)
+    ]
+    membership, pairs = jaccard.similar_pairs(documents(spark, rows), shingles_per_tile=2000)
+    assert_same(pairs, links)
+    assert_same(membership, [{"doc_id": k, "representative": first.get(own, k)} for k, own in sets])
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(None, text), (5, f"{text} end"), (3, text), (3, text), (5, other), (8, None), (9, "")]

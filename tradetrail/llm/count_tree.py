@@ -61,6 +61,15 @@ class CountTree:
                         labels[labels == high] = low
         return labels
 
+    def links(self, is_probe: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Every link from a probe to a set that is none, with the size of their intersection."""
+        kinds = is_probe.astype(np.int64)
+        for leaf, probes in self._search(self._root, np.flatnonzero(is_probe), kinds):
+            for member in leaf.members[~is_probe[leaf.members]]:
+                for probe in self._within_reach(probes, self._points[member], self._sizes[member]):
+                    if overlap := self._linked(probe, member):
+                        yield probe, member, overlap
+
     def _build(self, members: np.ndarray) -> Box:
         """Cut a box into slabs along its widest side. The size of a set counts as a side."""
         points, sizes, children = self._points[members], self._sizes[members], ()
@@ -73,7 +82,7 @@ class CountTree:
     def _search(
         self, box: Box, probes: np.ndarray, labels: np.ndarray
     ) -> Iterator[tuple[Box, np.ndarray]]:
-        """The leaves, each with the probes that may have a new link into it."""
+        """The leaves, each with the probes that may link with a member of another label."""
         inside = labels[box.members]
         if (inside == inside[0]).all():
             probes = probes[labels[probes] != inside[0]]
@@ -89,10 +98,11 @@ class CountTree:
         overlaps = np.minimum(self._points[probes], counts).sum(axis=1, dtype=np.int64)
         return probes[self._suffices(overlaps, self._sizes[probes] + np.maximum(size, overlaps))]
 
-    def _linked(self, one: int, other: int) -> bool:
+    def _linked(self, one: int, other: int) -> int:
+        """The size of the intersection of two sets if that links them, and otherwise 0."""
         a, b = (self._elements[self._bounds[row] : self._bounds[row + 1]] for row in (one, other))
         overlap = np.count_nonzero(a.take(a.searchsorted(b), mode="clip") == b)
-        return self._suffices(overlap, len(a) + len(b))
+        return overlap if self._suffices(overlap, len(a) + len(b)) else 0
 
     def _suffices(self, overlap: np.ndarray | int, both_sizes: np.ndarray | int):
         return 100 * overlap >= self._percent * (both_sizes - overlap)

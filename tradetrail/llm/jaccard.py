@@ -14,7 +14,7 @@ routed to blocks, by steps that lose no link:
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ SHINGLES_PER_TILE = 2**19
 _BYTES_PER_WORD = 5
 # What a node costs in a tile beyond its shingles.
 _NODE_WEIGHT = 64
+_CELL = ["block", "tile", "wave"]
 _IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)], np.uint8)
 
 
@@ -72,6 +73,34 @@ def drop_near_duplicates(
     return rows.join(later, "identity", "left_anti").dropDuplicates(["identity"]).select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    percent: int = MIN_PERCENT,
+    width: int = SHINGLE_WORDS,
+    shingles_per_tile: int = SHINGLES_PER_TILE,
+) -> tuple[DataFrame, DataFrame]:
+    """All links of ``near_duplicate_classes``, without spelling out those of copies.
+
+    Returns ``(doc_id, representative)`` for every row, naming the least id with the same non-empty
+    set, and ``(left_id, right_id, n_shared, n_union)`` for every link between two representatives.
+    A crowd of n different near copies has about n² links, so prefer the classes where they do.
+    """
+    alone, sets, nodes = _nodes(docs, percent, width)
+    copies = attach(sets, nodes.select("fingerprint", "first"), ["fingerprint"])
+    membership = alone.union(copies.select(alone.columns))
+
+    members = _blocks(nodes, percent)
+    members = attach(members, _count_tiles(members, "n_tiles", shingles_per_tile), ["block"])
+    both = members.selectExpr("*", "n_tiles as n_waves", "explode(array(true, false)) as probes")
+    cells = _in_cells(both).join(nodes.select("node", "first", "shingles"), "node")
+    schema = "a long, b long, left_id long, right_id long, n_shared long, n_union long"
+    found = map_groups(cells, _CELL, partial(_list_links, percent), schema, ["first", "probes"])
+    return (
+        membership.selectExpr("identity.doc_id", "first.doc_id as representative"),
+        found.distinct().drop("a", "b"),
+    )
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, as a ragged array."""
     words, word_bounds = arrays.hash_words(*arrays.bytes_of(pc.ascii_lower(texts)), _IN_WORD)
@@ -93,6 +122,16 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _classes(docs: DataFrame, percent: int, width: int, tile_size: int) -> DataFrame:
     """Each row's ``identity`` and ``n_shingles``, and the ``first`` identity of its class."""
+    alone, sets, nodes = _nodes(docs, percent, width)
+    edges = _spanning_edges(nodes, _blocks(nodes, percent), percent, tile_size)
+    labelled = with_components(nodes.select("node", "fingerprint", "first"), edges)
+    firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
+    by_set = attach(labelled.drop("first"), firsts, ["label"]).select("fingerprint", "first")
+    return alone.union(attach(sets, by_set, ["fingerprint"]).select(alone.columns))
+
+
+def _nodes(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that can have no link, the sets of all others, and one node per distinct set."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be from 1 to 100 percent")
     texts = texts_of(docs, identity())
@@ -105,13 +144,8 @@ def _classes(docs: DataFrame, percent: int, width: int, tile_size: int) -> DataF
         .agg(F.min("identity").alias("first"), F.first("shingles").alias("shingles"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    edges = _links(nodes, _blocks(nodes, percent), percent, tile_size)
-    labelled = with_components(nodes.select("node", "fingerprint", "first"), edges)
-    firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
-    by_set = attach(labelled.drop("first"), firsts, ["label"]).select("fingerprint", "first")
-
     alone = sizes.where("not may_link").selectExpr("identity", "n_shingles", "identity as first")
-    return alone.union(attach(sets, by_set, ["fingerprint"]).select(alone.columns))
+    return alone, sets, nodes
 
 
 def _screened(texts: DataFrame, percent: int, width: int) -> DataFrame:
@@ -183,25 +217,19 @@ def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
     return materialize(members.distinct())
 
 
-def _links(nodes: DataFrame, members: DataFrame, percent: int, tile_size: int) -> DataFrame:
+def _spanning_edges(
+    nodes: DataFrame, members: DataFrame, percent: int, tile_size: int
+) -> DataFrame:
     """Edges ``(a, b)`` that connect the nodes just as all links would."""
 
-    def count_tiles(rows: DataFrame, name: str) -> DataFrame:
-        weight = F.sum(F.col("n_shingles") + _NODE_WEIGHT)
-        return rows.groupBy("block").agg(F.ceil(weight / tile_size).alias(name))
-
-    def dealt(rows: DataFrame, name: str, n: str, to_all: str) -> DataFrame:
-        chosen = f"if({to_all}, sequence(0, {n} - 1), array(pmod(xxhash64(node), {n})))"
-        return rows.withColumn(name, F.explode(F.expr(chosen)))
-
     def connect(cells: DataFrame, keys: list[str]) -> DataFrame:
         filled = cells.join(nodes.select("node", "shingles"), "node")
         schema = "block long, n_tiles long, node long, n_shingles long, root long"
         leader_first = [F.expr("node != block"), "node"]
         return map_groups(filled, keys, partial(_connect_cell, percent), schema, leader_first)
 
-    members = attach(members, count_tiles(members, "n_tiles"), ["block"])
-    tiles = dealt(members, "tile", "n_tiles", "node = block").withColumn("probes", F.lit(True))
+    members = attach(members, _count_tiles(members, "n_tiles", tile_size), ["block"])
+    tiles = _dealt(members, "tile", "n_tiles", "node = block").withColumn("probes", F.lit(True))
     is_stray = F.expr("n_tiles > 1 and root != block")
     roots = connect(tiles, ["block", "tile"])
     roots, measured = materialize_and_measure(roots, n_strays=F.count_if(is_stray))
@@ -209,15 +237,45 @@ def _links(nodes: DataFrame, members: DataFrame, percent: int, tile_size: int) -
     if measured["n_strays"]:
         strays = roots.where(is_stray).withColumn("probes", F.lit(True))
         indexed = roots.where("node != block").withColumn("probes", F.lit(False))
-        both = attach(strays.union(indexed), count_tiles(strays, "n_waves"), ["block"])
-        cells = dealt(dealt(both, "tile", "n_tiles", "probes"), "wave", "n_waves", "not probes")
-        roots = roots.union(connect(cells, ["block", "tile", "wave"]))
+        both = attach(strays.union(indexed), _count_tiles(strays, "n_waves", tile_size), ["block"])
+        roots = roots.union(connect(_in_cells(both), _CELL))
     return roots.selectExpr("node as a", "root as b")
 
 
+def _count_tiles(members: DataFrame, name: str, tile_size: int) -> DataFrame:
+    weight = F.sum(F.col("n_shingles") + _NODE_WEIGHT)
+    return members.groupBy("block").agg(F.ceil(weight / tile_size).alias(name))
+
+
+def _dealt(members: DataFrame, name: str, n: str, to_all: str) -> DataFrame:
+    """Give each row one of ``n`` numbers by its node or, on a condition, all of them."""
+    chosen = f"if({to_all}, sequence(0, {n} - 1), array(pmod(xxhash64(node), {n})))"
+    return members.withColumn(name, F.explode(F.expr(chosen)))
+
+
+def _in_cells(members: DataFrame) -> DataFrame:
+    """Let every wave of a block's probes meet every tile of its other rows."""
+    return _dealt(_dealt(members, "tile", "n_tiles", "probes"), "wave", "n_waves", "not probes")
+
+
+def _tree(cell: pa.RecordBatch, percent: int) -> CountTree:
+    bounds = arrays.bounds_of(cell["n_shingles"].to_numpy())
+    return CountTree(cell["shingles"].flatten().to_numpy(), bounds, percent)
+
+
 def _connect_cell(percent: int, batches: Batches) -> Batches:
     cell = pa.concat_batches(batches)
-    bounds = arrays.bounds_of(cell["n_shingles"].to_numpy())
-    tree = CountTree(cell["shingles"].flatten().to_numpy(), bounds, percent)
-    roots = cell["node"].take(tree.components(np.asarray(cell["probes"])))
+    roots = cell["node"].take(_tree(cell, percent).components(np.asarray(cell["probes"])))
     yield cell.select(["block", "n_tiles", "node", "n_shingles"]).append_column("root", roots)
+
+
+def _list_links(percent: int, batches: Batches) -> Batches:
+    """The links from each probe to later nodes. Rows come in node order, with a probe second."""
+    cell = pa.concat_batches(batches)
+    ids, sizes = cell["first"].field("doc_id"), cell["n_shingles"].to_numpy()
+    links = _tree(cell, percent).links(np.asarray(cell["probes"]))
+    for some in batched((link for link in links if link[0] < link[1]), 2**16):
+        a, b, shared = np.array(some).T
+        ends = {"a": cell["node"].take(a), "b": cell["node"].take(b)}
+        pairs = {"left_id": ids.take(a), "right_id": ids.take(b), "n_shared": shared}
+        yield pa.record_batch(ends | pairs | {"n_union": sizes[a] + sizes[b] - shared})
