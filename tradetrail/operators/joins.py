@@ -42,12 +42,23 @@ def prefilter(
     get through, more as the filter fills: the caller must still join exactly afterwards. The key
     must have the same type on both sides.
     """
+    words, hit = _key_filter(wanted, key, n_words)
+    return lambda rows: rows.join(words, hit, "left_semi")
+
+
+def sort_out(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``prefilter`` lets through, and the others, whose key is surely not wanted."""
+    words, hit = _key_filter(wanted, key, FILTER_WORDS)
+    return rows.join(words, hit, "left_semi"), rows.join(words, hit, "left_anti")
+
+
+def _key_filter(wanted: DataFrame, key: str, n_words: int) -> tuple[DataFrame, Column]:
     word = F.pmod(F.xxhash64(key), F.lit(n_words))
     bits = (f"shiftleft(1L, int(shiftright(xxhash64(1, {key}), {6 * i}) & 63))" for i in range(3))
     mask = F.expr(" | ".join(bits))
     words = wanted.groupBy(word.alias("_filter_word")).agg(F.bit_or(mask).alias("_filter_bits"))
     hit = (word == F.col("_filter_word")) & (mask.bitwiseAND(F.col("_filter_bits")) == mask)
-    return lambda rows: rows.join(F.broadcast(words), hit, "left_semi")
+    return F.broadcast(words), hit
 
 
 def join_intervals(
