@@ -29,7 +29,7 @@ from tradetrail.llm.exchange import count_private_keys, text_bytes
 from tradetrail.llm.tables import IDENTITY_TYPE, boxed, identity, texts_of
 from tradetrail.llm.tasks import Batches, map_batches, map_groups, text_slices
 from tradetrail.operators.components import with_components
-from tradetrail.operators.joins import attach, prefilter
+from tradetrail.operators.joins import attach, prefilter, sort_out
 from tradetrail.scratch import materialize, materialize_and_measure
 
 SHINGLE_WORDS = 5
@@ -66,11 +66,20 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, percent: int = MIN_PERCENT, width: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """All columns of the first row of each class. Of rows equal in id and text, one stays."""
-    classes = _classes(docs, percent, width, SHINGLES_PER_TILE)
-    later = materialize(classes.where("identity != first").select("identity"))
+    """All columns of the first row of each class. Of rows equal in id and text, one stays.
+
+    Only rows that may have to go are shuffled.
+    """
+    affected = materialize(
+        _classes(docs, percent, width, SHINGLES_PER_TILE)
+        .groupBy("identity", F.expr("identity != first as is_later"))
+        .count()
+        .where("is_later or count > 1")
+    )
     rows = boxed(docs).select("row", identity("row.doc_id", "row.text"))
-    return rows.join(later, "identity", "left_anti").dropDuplicates(["identity"]).select("row.*")
+    doubtful, safe = sort_out(rows, affected, "identity")
+    firsts = doubtful.join(affected.where("is_later"), "identity", "left_anti")
+    return safe.unionByName(firsts.dropDuplicates(["identity"])).select("row.*")
 
 
 def similar_pairs(
