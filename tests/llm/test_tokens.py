@@ -12,6 +12,7 @@ import tiktoken
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import documents, prose, with_odd_rows
@@ -19,6 +20,7 @@ from tests.support import assert_same, by, rows_of
 from tradetrail.llm import bins, bpe, packing, seekable, token_files
 from tradetrail.llm.piece_cache import PieceCache
 from tradetrail.llm.pretokenize import piece_bounds
+from tradetrail.llm.tasks import text_slices
 from tradetrail.llm.tokenizer import WordEncoder, vocabulary_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -206,6 +208,20 @@ def test_token_files_give_back_every_document_in_order(spark, corpus):
     assert_same(some, [row for row in read if row["doc_id"] in (3, 4, 41)])
 
 
+def test_a_task_that_dies_halfway_through_its_file_changes_nothing(spark, tmp_path, monkeypatch):
+    def dying_once(batches):
+        yield from text_slices(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(token_files, "text_slices", dying_once)
+    docs = documents(spark, [(None, "a"), (1, "a b")])
+    token_files.write_token_files(docs, str(tmp_path), vocabulary_path(BYTES), 2)
+    read = token_files.read_token_files(spark, str(tmp_path))
+    assert by("doc_id", read, "start") == {1: 0, None: 3}
+    assert len(list(tmp_path.glob("*.zst"))) == 4
+
+
 def test_a_corpus_is_never_overwritten(spark, corpus):
     with pytest.raises(FileExistsError):
         token_files.write_token_files(documents(spark, []), str(corpus[0]), "unused", 2)

@@ -154,7 +154,7 @@ def count_private_keys(
     it shared, so even a key that most rows hold swells no shard.
 
     Keys are shortened until one in 4,096 at most meets another by chance. A private key may thus
-    be taken for a shared one, but never the other way round.
+    be taken for a shared one, but never the reverse.
     """
     n_shards = shards_for(rows, n_keys)
     entries, tallies = Exchange(_OWNED_KEY, n_shards), Exchange(TALLY, n_shards)

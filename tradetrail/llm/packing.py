@@ -88,7 +88,7 @@ def pack_pieces(
         f"pmod(xxhash64(row_id), {n_shards}) as shard", "row_id", "bigint(row.length) as length"
     )
     schema = "row_id long, sequence_id long, offset long"
-    places = map_groups(lengths, ["shard"], pack_shard, schema, order=["row_id"])
+    places = map_groups(lengths, ["shard"], pack_shard, schema, ["row_id"], number=F.col("shard"))
     placed = F.col("row").withField("sequence_id", F.col("sequence_id"))
     placed = placed.withField("offset", F.col("offset")).alias("row")
     return numbered.join(places, "row_id").select(placed).select("row.*")

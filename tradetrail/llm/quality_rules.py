@@ -1,7 +1,7 @@
 """Quality rules: fixed base rules, then a decision list learnt from labelled documents.
 
 Statistics and verdicts are built-in expressions on each row, with no shuffle and no Python in the
-tasks. Only the statistics of a bounded sample of labelled documents reach the driver.
+tasks. Only the statistics of a bounded sample of labelled documents are collected.
 """
 
 from collections.abc import Sequence

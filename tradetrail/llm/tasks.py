@@ -75,19 +75,25 @@ def map_groups(
     function: Callable[[Batches], Batches],
     schema: str,
     order: Sequence[Column | str] = (),
+    number: Column | None = None,
 ) -> DataFrame:
     """Bring rows with equal keys together, in ``order``, and pass each group to ``function``.
 
     The partitions are counted out, since adaptive execution would merge them by their bytes and
-    so overlook the work that they hold.
+    so overlook the work that they hold. Large groups should have a consecutive ``number``: they
+    are then dealt out in turn, whereas hashing would give some tasks several times their share.
     """
 
     def each_group(batches: Batches) -> Batches:
         for group in groups(batches, keys):
             yield from function(group)
 
-    together = rows.repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys, *order)
-    return map_batches(together, each_group, schema)
+    n_partitions = shuffle_partitions(rows)
+    if number is None:
+        together = rows.repartition(n_partitions, *keys)
+    else:
+        together = rows.repartitionById(n_partitions, (number % n_partitions).cast("int"))
+    return map_batches(together.sortWithinPartitions(*keys, *order), each_group, schema)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

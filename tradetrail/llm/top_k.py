@@ -7,7 +7,7 @@ their norms. Only pairs that this bound leaves open are multiplied out, in whole
 Yiu and Mamoulis, "FEXIPRO: fast and exact inner product retrieval", 2017).
 
 Queries are cut into blocks and candidates into shards, both of bounded size, and one task step
-searches one shard for one block. Only the rotation, dimension squared, passes through the driver.
+searches one shard for one block. Only the rotation, of the dimension squared, is collected.
 """
 
 import math
@@ -82,10 +82,11 @@ def top_inner_products(
     cells = dealt(queries, "block", n_blocks, "shard", n_shards).unionByName(
         dealt(candidates, "shard", n_shards, "block", n_blocks)
     )
+    number = F.col("block") * n_shards + F.col("shard")
     schema = "query_id long, vec_id long, score long"
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        map_groups(cells, ["block", "shard"], search_cell, schema)
+        map_groups(cells, ["block", "shard"], search_cell, schema, number=number)
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
