@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradetrail.extraction.headers import with_headers
 from tradetrail.functions.amounts import parse_decimal
-from tradetrail.functions.elements import attribute, every, first_value, texts
+from tradetrail.functions.elements import attribute, every, every_of, first_value, texts
 from tradetrail.functions.markup import once
 from tradetrail.functions.text import null_if_blank, null_if_empty, pad_cik
 from tradetrail.functions.times import parse_trade_date
@@ -41,13 +41,13 @@ _FIELDS = transaction_elements("line") | {
     field: first_value("line", name) for field, name in _TERMS.items()
 }
 _HOLDING_PARTS = HEADER_PART | {
-    "lines": rf"""transform({every("xml", *_LINES)}, line -> named_struct(
+    "lines": rf"""transform({every_of("xml", _LINES)}, line -> named_struct(
         'is_derivative', startswith(line, 'derivative'),
         'is_transaction', line rlike r'\A\w+Transaction',
         'fields', {texts(_FIELDS)}))"""
 }
 _FOOTNOTE_PARTS = _HOLDING_PARTS | {
-    "citations": f"""transform({every("xml", *_LINES)}, line -> array_distinct(array_compact(
+    "citations": f"""transform({every_of("xml", _LINES)}, line -> array_distinct(array_compact(
         transform({every("line", "footnoteId")}, mark -> {attribute("mark", "id")}))))""",
     "notes": f"""transform({every("xml", "footnote")}, note -> named_struct(
         'id', {attribute("note", "id")}, 'text', {texts({"text": "note"})}.text))""",

@@ -8,7 +8,7 @@ An *element* here is the text from within its start tag to before the next end t
 '' if there is none.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 # The entities that XML predefines.
 _ENTITIES = """map('&amp;', '&', '&lt;', '<', '&gt;', '>', '&quot;', '"', '&apos;', "'")"""
@@ -24,7 +24,8 @@ def plain(xml: str) -> str:
     # XML cannot hold the character 1, so it is free to mark where CDATA starts and ends.
     parts = f"split(regexp_replace({lines}, r'{_NOT_PLAIN}', char(1) || '$1' || char(1)), char(1))"
     escaped = "(part, i) -> if(i % 2 = 0, part, replace(replace(part, '&', '&amp;'), '<', '&lt;'))"
-    return f"if({xml} rlike '<[!?]', array_join(transform({parts}, {escaped}), ''), {lines})"
+    needs_work = f"contains({xml}, '<!') or contains({xml}, '<?')"
+    return f"if({needs_work}, array_join(transform({parts}, {escaped}), ''), {lines})"
 
 
 def first(within: str, name: str) -> str:
@@ -38,8 +39,13 @@ def first_value(within: str, name: str) -> str:
     return f"regexp_extract({within}, r'{start}({_through(f'(?:{name}|value)')})')"
 
 
-def every(within: str, *names: str) -> str:
-    """All elements with any of some names, in document order. Each starts with its name."""
+def every(within: str, name: str) -> str:
+    """All elements of a name, in document order."""
+    return f"regexp_extract_all({within}, r'<{name}{_NAME_ENDS}(?=({_through(name)}))')"
+
+
+def every_of(within: str, names: Sequence[str]) -> str:
+    """The same for several names, which is slower. Each element then starts with its name."""
     pattern = f"<(?=(({'|'.join(names)}){_NAME_ENDS}{_through(r'\2')}))"
     return f"regexp_extract_all({within}, r'{pattern}')"
 
@@ -54,7 +60,7 @@ def texts(elements: Mapping[str, str]) -> str:
 
 def attribute(element: str, name: str) -> str:
     """The value of an attribute of an element from ``every``, or null."""
-    others = rf"\A[^\s>]++(?:\s++(?!{name}\s*=)[^\s=>]++\s*=\s*{_QUOTED})*+"
+    others = rf"\A(?:\s++(?!{name}\s*=)[^\s=>]++\s*=\s*{_QUOTED})*+"
     quoted = rf"regexp_extract_all({element}, r'{others}\s++{name}\s*=\s*({_QUOTED})')"
     bare = r"q -> translate(substring(q, 2, length(q) - 2), '\t\n', '  ')"
     return f"get({_resolved(f'transform({quoted}, {bare})')}, 0)"

@@ -62,11 +62,13 @@ def _with_roles(within: str, names: Mapping[str, str]) -> str:
 HEADER_PART = {"header": _with_roles("xml", _HEADER | _OWNER)}
 TRADE_PARTS = HEADER_PART | {
     "owners": f"transform({every('xml', 'reportingOwner')}, o -> {_with_roles('o', _OWNER)})",
-    "transactions": f"""transform(
-        {every("xml", "nonDerivativeTransaction")} || {every("xml", "derivativeTransaction")},
-        line -> named_struct(
-            'is_derivative', startswith(line, 'derivative'),
+    "transactions": let(
+        "shares",
+        every("xml", "nonDerivativeTransaction"),
+        f"""transform(shares || {every("xml", "derivativeTransaction")}, (line, i) -> named_struct(
+            'is_derivative', i >= size(shares),
             'fields', {texts(transaction_elements("line"))}))""",
+    ),
 }
 
 
