@@ -219,11 +219,14 @@ def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
     # The holder with the least text of its own is the likeliest to link with all the others.
     leaders = (
         prefixes.groupBy("shingle")
-        .agg(F.expr("min((n_private, node)).node as block"), F.count("*").alias("n_holders"))
+        .agg(F.expr("min((n_private, node)) as leader"), F.count("*").alias("n_holders"))
         .where("n_holders > 1")
     )
-    members = attach(prefixes, leaders, ["shingle"]).select("block", "node", "n_shingles")
-    return materialize(members.distinct())
+    # Any partner adds at least the leader's own text to the union, which rules out crowds of
+    # documents that fill in one form and all just miss each other.
+    may_link = f"100 * (n_shingles - n_private) >= {percent} * (n_shingles + leader.n_private)"
+    members = attach(prefixes, leaders, ["shingle"]).where(f"{may_link} or node = leader.node")
+    return materialize(members.selectExpr("leader.node as block", "node", "n_shingles").distinct())
 
 
 def _spanning_edges(
