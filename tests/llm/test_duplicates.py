@@ -43,16 +43,29 @@ def test_the_banded_test_equals_the_full_table(a, n_edits, limit, pick):
 @settings(max_examples=500, deadline=None)
 @given(st.text("abcdé", min_size=10, max_size=40), st.integers(0, 3), st.randoms())
 def test_no_filter_loses_a_near_pair(line, limit, pick):
-    short, long = sorted([line, edited(line, limit, pick)], key=len)
+    short, long = pair = sorted([line, edited(line, limit, pick)], key=len)
     one, other = code_points(pa.array([short])), code_points(pa.array(["some other line", long]))
     segments = edit_distance.segment_keys(*one, limit)[0, : limit + 1]
     assert set(segments) & set(edit_distance.segment_keys(*other, limit)[1])
+    inner = sorted(pick.sample(range(1, len(short)), limit))
+    cuts = np.array([[0, *inner, len(short)]])
+    own, sought = (edit_distance.keys_at_cuts(*code_points(pa.array([x])), cuts)[2] for x in pair)
+    assert set(own[: limit + 1]) & set(sought)
     projections = [edit_distance.projection_keys(*text, limit)[-1] for text in (one, other)]
     assert np.equal(*projections).any()
     flips = edit_distance.signatures(*one)[0] ^ edit_distance.signatures(*other)[1]
     assert np.bitwise_count(flips).sum() <= 4 * limit
 
 
+def test_fitted_segments_run_through_the_field_of_a_template():
+    pick = random.Random(1)
+    lines = [f"posted by visitor {pick.randrange(10**9):09} some time ago" for _ in range(200)]
+    matrix = code_points(pa.array(lines))[0].reshape(200, -1)
+    assert edit_distance.balanced_cuts(matrix, 2).tolist() == [0, 21, 24, 41]
+    assert edit_distance.balanced_cuts(matrix[:1, :6], 2).tolist() == [0, 2, 4, 6]
+    assert edit_distance.balanced_cuts(matrix[:, :19], 2).tolist() == [0, 17, 18, 19]
+
+
 def without_repeats(rows: list[tuple]) -> list[dict]:
     def is_near(a: str, b: str) -> bool:
         may_be = min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) <= 2
@@ -75,7 +88,7 @@ def without_repeats(rows: list[tuple]) -> list[dict]:
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize("lines_per_tile", [8, 2048])
+@pytest.mark.parametrize("lines_per_tile", [2, 2048])
 def test_line_removal_equals_brute_force(spark, lines_per_tile):
     pick = random.Random(2)
     stock = ["", "}", "x" * 20, *(prose(seed, 3 + seed) for seed in range(8))]

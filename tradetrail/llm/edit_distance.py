@@ -39,11 +39,40 @@ def segment_keys(points: np.ndarray, bounds: np.ndarray, max_distance: int) -> n
     return mix(_span_hashes(points, starts, stops) + mix(labels))
 
 
+def balanced_cuts(lines: np.ndarray, max_distance: int) -> np.ndarray:
+    """Segment bounds that share out evenly the variation among lines, given as rows of a matrix.
+
+    Any bounds make the plan exact. Even ones leave lines from one template with equal segments,
+    whereas these run through the fields that differ.
+    """
+    length, edges = lines.shape[1], np.arange(max_distance + 2)
+    agreement = (lines == np.roll(lines, 1, axis=0)).mean(axis=0)
+    variation = np.append(0, np.cumsum(1e-6 - np.log(np.maximum(agreement, 0.01))))
+    cuts = np.interp(variation[-1] * edges / edges[-1], variation, np.arange(length + 1))
+    room = np.clip(np.rint(cuts).astype(np.int64) - edges, 0, length - edges[-1])
+    return np.maximum.accumulate(room) + edges
+
+
+def keys_at_cuts(
+    points: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line numbers, places in the plan and keys, where each line has its own row of ``cuts``.
+
+    The last cut is the one length that the line looks for.
+    """
+    shorter_by, segment, shift = np.array(substring_plan(cuts.shape[1] - 2)).T
+    lines, planned = np.nonzero((np.diff(bounds) - cuts[:, -1])[:, None] == shorter_by)
+    first, last = cuts[lines, segment[planned]], cuts[lines, segment[planned] + 1]
+    origins = bounds[lines] + shift[planned]
+    labels = (cuts[lines, -1] << 32 | first).astype(np.uint64)
+    return lines, planned, mix(_span_hashes(points, origins + first, origins + last) + mix(labels))
+
+
 def projection_keys(points: np.ndarray, bounds: np.ndarray, max_distance: int) -> np.ndarray:
     """For each line, hashes of its characters from each of ``2 * max_distance + 1`` alphabets.
 
     An edit touches two alphabets at most, so lines within the distance agree in one hash. Unlike
-    segments, these tell apart lines from one template, whose differences all lie in one place.
+    segments, these tell apart variants of a line that each differ in another word.
     """
     n_alphabets = 2 * max_distance + 1
     alphabets, hashes = points % n_alphabets, []

@@ -6,21 +6,22 @@ lines are reduced to one of each, grouped by the keys they share, and verified w
 No pairs are ever emitted: a line is settled by the first earlier partner that is found.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetrail.llm import edit_distance
-from tradetrail.llm.arrays import code_points, list_array
-from tradetrail.llm.exchange import count_private_keys
+from tradetrail.llm.arrays import code_points, mix
+from tradetrail.llm.exchange import Columns, count_private_keys
 from tradetrail.llm.tables import boxed, identity, texts_of
 from tradetrail.llm.tasks import Batches, map_batches, map_groups, text_slices
 from tradetrail.operators.joins import attach
-from tradetrail.scratch import materialize
+from tradetrail.scratch import materialize, materialize_and_measure
 
 MAX_DISTANCE = 2
 MIN_NEAR_LENGTH = 20
@@ -28,6 +29,9 @@ LINES_PER_TILE = 2048
 
 # A line weighs one more for every so many characters, which bounds a tile's bytes as well.
 _CHARS_PER_WEIGHT = 4096
+# Splitting a group copies each line about this often, which tiling up to this size does too.
+_MAX_TILES = 4
+_EXAMPLES = 256
 _HAS_CONTENT = r"[^ \t-\r]"
 
 
@@ -107,7 +111,7 @@ def _suspects(lines: DataFrame, is_long: Column, max_distance: int) -> DataFrame
     """The lines that are short or share a key with another, be it only a copy of themselves."""
     keys_per_line = len(edit_distance.substring_plan(max_distance))
 
-    def keys_of(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def keys_of(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             keys = [
                 edit_distance.segment_keys(*code_points(part["line"]), max_distance)
@@ -125,15 +129,20 @@ def _suspects(lines: DataFrame, is_long: Column, max_distance: int) -> DataFrame
 def _near_repeats(lines: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """The ``line_id`` of each of some distinct lines that has an earlier one within the distance.
 
-    A group too large for a tile is split by projection keys. What is too large even then is cut
-    into tiles, and each two tiles meet in one cell.
+    A group is cut into tiles of bounded size, and each two tiles meet in one cell. That is
+    quadratic, so crowded groups are first split in two ways that lose no pair: by segments fitted
+    to their lines, and then by projections.
     """
-    entries = materialize(_index_entries(lines, max_distance))
-    parts = F.expr("if(n_tiles > 1, transform(projections, p -> xxhash64(key, p)), array(key))")
-    split = _shared(entries, tile_size).withColumn("key", F.explode(parts))
+    groups, most_tiles = _shared(_by_segments(lines, max_distance), max_distance, tile_size)
+    for split in (_by_fitted_segments, _by_projections):
+        if most_tiles > _MAX_TILES:
+            is_crowded = F.col("n_tiles") > _MAX_TILES
+            crowded = groups.where(is_crowded).join(lines, "line_id")
+            entries = split(crowded, max_distance).distinct()
+            parts, most_tiles = _shared(entries, max_distance, tile_size)
+            groups = groups.where(~is_crowded).union(parts)
     cells = (
-        _shared(materialize(split.drop("n_tiles", "projections")), tile_size)
-        .join(lines, "line_id")
+        groups.join(lines, "line_id")
         .withColumn("tile", F.pmod(F.xxhash64("line_id"), "n_tiles"))
         .withColumn("other", F.explode(F.expr("sequence(0, n_tiles - 1)")))
         .withColumn("cell", F.expr("least(tile, other) * n_tiles + greatest(tile, other)"))
@@ -142,34 +151,64 @@ def _near_repeats(lines: DataFrame, max_distance: int, tile_size: int) -> DataFr
     return map_groups(cells, ["key", "cell"], verify, "line_id long", order=["place"])
 
 
-def _index_entries(lines: DataFrame, max_distance: int) -> DataFrame:
-    def rows_of(matrix: np.ndarray) -> pa.Array:
-        bounds = np.arange(len(matrix) + 1) * matrix.shape[1]
-        return list_array(matrix.ravel().view(np.int64), bounds)
+def _by_segments(lines: DataFrame, max_distance: int) -> DataFrame:
+    def keys_of(batch: pa.RecordBatch) -> Columns:
+        keys = edit_distance.segment_keys(*code_points(batch["line"]), max_distance)
+        return *np.indices(keys.shape).reshape(2, -1), keys.ravel()
+
+    return _entries(lines.select("line_id", "line"), keys_of)
+
+
+def _by_fitted_segments(members: DataFrame, max_distance: int) -> DataFrame:
+    """A few lines of each group decide where all are cut. That affects the work, not the result."""
+
+    def fit(batches: Batches) -> Batches:
+        examples = pa.concat_batches(batches)
+        matrix = code_points(examples["line"])[0].reshape(len(examples), -1)
+        cuts = edit_distance.balanced_cuts(matrix, max_distance)
+        yield pa.record_batch({"key": examples["key"][:1], "cuts": [cuts]})
+
+    def keys_of(batch: pa.RecordBatch) -> Columns:
+        cuts = batch["cuts"].flatten().to_numpy().reshape(len(batch), -1)
+        return edit_distance.keys_at_cuts(*code_points(batch["line"]), cuts)
+
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("line_id")))
+    examples = (
+        members.where(F.col("planned") <= max_distance)
+        .withColumn("rank", rank)
+        .where(f"rank <= {_EXAMPLES} and (rank - 1) * weight < {_EXAMPLES}")
+    )
+    cuts = map_groups(examples, ["key"], fit, "key long, cuts array<long>", order=["rank"])
+    return _entries(attach(members, cuts, ["key"]).select("line_id", "line", "cuts"), keys_of)
+
+
+def _by_projections(members: DataFrame, max_distance: int) -> DataFrame:
+    def keys_of(batch: pa.RecordBatch) -> Columns:
+        keys = edit_distance.projection_keys(*code_points(batch["line"]), max_distance)
+        rows = np.repeat(np.arange(len(keys)), keys.shape[1])
+        within_group = keys.ravel() + batch["key"].to_numpy().view(np.uint64)[rows]
+        return rows, batch["planned"].to_numpy()[rows], mix(within_group)
+
+    return _entries(members.select("line_id", "line", "key", "planned"), keys_of)
+
+
+def _entries(lines: DataFrame, keys_of: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+    """One row per key. ``keys_of`` gives a batch's row numbers, places in the plan, and keys."""
 
     def hash_lines(batches: Batches) -> Batches:
         for batch in text_slices(batches, "line"):
-            text = code_points(batch["line"])
-            yield pa.record_batch(
-                {
-                    "line_id": batch["line_id"],
-                    "weight": 1 + np.diff(text[1]) // _CHARS_PER_WEIGHT,
-                    "keys": rows_of(edit_distance.segment_keys(*text, max_distance)),
-                    "projections": rows_of(edit_distance.projection_keys(*text, max_distance)),
-                }
-            )
-
-    schema = "line_id long, weight long, keys array<long>, projections array<long>"
-    return (
-        map_batches(lines.select("line_id", "line"), hash_lines, schema)
-        .select("*", F.posexplode("keys").alias("position", "key"))
-        .withColumn("is_segment", F.col("position") <= max_distance)
-        .drop("keys", "position")
-    )
+            rows, planned, keys = keys_of(batch)
+            weights = 1 + pc.utf8_length(batch["line"]).to_numpy() // _CHARS_PER_WEIGHT
+            line = {"line_id": batch["line_id"].take(rows), "weight": weights[rows]}
+            yield pa.record_batch(line | {"planned": planned, "key": keys.view(np.int64)}, schema)
+
+    schema = pa.schema(dict.fromkeys(["line_id", "weight", "planned", "key"], pa.int64()))
+    return map_batches(lines, hash_lines, ", ".join(f"{name} long" for name in schema.names))
 
 
-def _shared(entries: DataFrame, tile_size: int) -> DataFrame:
-    """The entries whose key is one line's segment and occurs again, with its ``n_tiles``."""
+def _shared(entries: DataFrame, max_distance: int, tile_size: int) -> tuple[DataFrame, int]:
+    """The entries whose key is a line's segment and recurs, with its ``n_tiles``; and the most."""
+    entries = materialize(entries).withColumn("is_segment", F.col("planned") <= max_distance)
     groups = (
         entries.groupBy("key")
         .agg(
@@ -179,7 +218,8 @@ def _shared(entries: DataFrame, tile_size: int) -> DataFrame:
         .where("is_shared")
         .drop("is_shared")
     )
-    return attach(entries, groups, ["key"])
+    groups, measured = materialize_and_measure(groups, most=F.max("n_tiles"))
+    return attach(entries, groups, ["key"]), measured["most"] or 0
 
 
 def _verify_cell(max_distance: int, batches: Batches) -> Batches:
