@@ -26,7 +26,7 @@ from tradetrail.llm.tokenizer import WordEncoder, vocabulary_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS, BYTES, WORDS = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json"
 
-tricky_texts = st.lists(st.text("   '''\n\tsrevlLdΣ1².!é́  \x1c文😀", max_size=30))
+tricky_texts = st.lists(st.text("   '''\n\tsrevlLdcqΣ1².,<!é́  \x1c文😀", max_size=30))
 
 
 def library_tokenizer(name: str) -> Tokenizer:

@@ -1,9 +1,11 @@
 """Encoding with a vocabulary of the ``tokenizers`` library, each distinct word only once."""
 
 import os
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import product
 from pathlib import Path
+from string import ascii_letters, ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +13,22 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tradetrail.llm.arrays import binary_array, bounds_of, bytes_of
+from tradetrail.llm.arrays import binary_array, bytes_of, from_binary
 from tradetrail.llm.piece_cache import TOKEN_ID, PieceCache
 from tradetrail.llm.pretokenize import WHITE_SPACE
 
-_WORDS_PER_CALL = 4096
-_PROBE = "It's  a\ttest, of 12 345 <b>words</b>:\n\n Ünïcode ΟΔΟΣ 文字 'll ́e .  "
+_CACHED_WORDS = 2**20
+_WORDS_PER_CALL = 128
+_PROBE = "It's  a\ttest, of 12 345 <b>words</b>;and:\n\n Ünïcode ΟΔΟΣ 文字 'll!? e.g. so.  "
 
-_MAY_START_SPACE = np.zeros(256, bool)
-_MAY_START_SPACE[[chr(point).encode()[0] for point in WHITE_SPACE]] = True
+
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_MAY_START_SPACE = _byte_set(chr(point).encode()[0] for point in WHITE_SPACE)
+_LETTER = _byte_set(ascii_letters.encode())
+_MARK = _byte_set(punctuation.replace("'", "").encode())
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -35,10 +44,10 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class WordEncoder:
     """Gives the ids that the library gives for whole texts, without special tokens.
 
-    Nearly all tokenizers never look across a space that precedes a word. Texts are cut there and
-    the words cached, which is about ten times faster. A tokenizer that encodes a probe text
-    differently when it is cut gets whole texts instead. The names of special tokens are ordinary
-    text, so that no document can smuggle in a control token.
+    Most tokenizers look neither across a space that precedes a word nor from a word into the
+    punctuation after it. Texts are cut there and the words cached, which is about ten times faster.
+    A tokenizer that encodes a probe text differently when it is cut gets whole texts instead. The
+    names of special tokens are ordinary text, so that no document can smuggle in a control token.
     """
 
     def __init__(self, definition: str):
@@ -49,28 +58,51 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = self._tokenizer.get_vocab_size()
-        self._cache = PieceCache(self._encode_pieces)
+        self._cache = PieceCache(self._encode_pieces, _CACHED_WORDS)
 
-        probe = pa.array([_PROBE])
-        in_words, _ = self._cache.encode(probe, _word_bounds(probe))
-        self._cuts_words = [in_words.tobytes()] == self._encode_pieces([_PROBE.encode()])
+        short_words = (f" {a}{b}".encode() for a, b in product(ascii_lowercase, repeat=2))
+        singles = ((ids[0], word) for word in short_words if len(ids := self._ids(word)) == 1)
+        self._divider_id, self._divider = max(singles, default=(-1, b""))
+
+        probe, self._cuts_words = pa.array([_PROBE]), True
+        in_words, _ = PieceCache(self._encode_pieces).encode(probe, _word_bounds(probe))
+        self._cuts_words = np.array_equal(in_words, self._ids(_PROBE.encode()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of texts, with ``end_id`` after each."""
-        cuts = _word_bounds(texts) if self._cuts_words else bytes_of(texts)[1]
-        ids, bounds = self._cache.encode(texts, cuts)
+        if self._cuts_words:
+            ids, bounds = self._cache.encode(texts, _word_bounds(texts))
+        else:
+            whole = self._one_by_one(texts.cast(pa.binary()).to_pylist())
+            ids, bounds = from_binary(pa.array(whole, pa.binary()), TOKEN_ID)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        packed = []
-        for words in batched(map(bytes.decode, pieces), _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
-            bounds = bounds_of(np.fromiter(map(len, lists), np.int64))
-            packed.extend(binary_array(ids, bounds).to_numpy(zero_copy_only=False))
+    def _encode_pieces(self, pieces: list[bytes]) -> np.ndarray:
+        data, bounds = bytes_of(pa.array(pieces, pa.binary()))
+        first, second = data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        follows_cut = _opens_word(first, second) | _MARK[first]
+        pieces, packed = np.array(pieces, object), np.empty(len(pieces), object)
+        packed[~follows_cut] = self._one_by_one(pieces[~follows_cut])
+        for some in np.array_split(np.flatnonzero(follows_cut), len(pieces) // _WORDS_PER_CALL + 1):
+            packed[some] = self._together(pieces[some])
         return packed
 
+    def _together(self, pieces: Sequence[bytes]) -> np.ndarray:
+        """Encode many pieces in one call, at half the cost, with a rare word to divide them."""
+        ids = self._ids(self._divider.join([*pieces, b""]))
+        ends = np.flatnonzero(ids == self._divider_id)
+        if len(ends) != len(pieces):
+            return self._one_by_one(pieces)
+        bounds = np.append(0, ends - np.arange(len(ends)))
+        return binary_array(np.delete(ids, ends), bounds).to_numpy(zero_copy_only=False)
+
+    def _one_by_one(self, pieces: Sequence[bytes]) -> np.ndarray:
+        return np.array([self._ids(piece).tobytes() for piece in pieces], object)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
+
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
@@ -80,7 +112,13 @@ def word_encoder(definition: str) -> WordEncoder:
 
 def _word_bounds(texts: pa.Array) -> np.ndarray:
     data, bounds = bytes_of(texts)
-    cuts = np.zeros(len(data) + 2, bool)
-    cuts[: len(data[1:])] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE.take(data[1:])
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = _opens_word(data[:-1], data[1:])
+    marks = np.flatnonzero(_MARK.take(data[1:]))
+    cuts[marks[_LETTER[data[marks]]] + 1] = True
     cuts[bounds] = True
     return np.flatnonzero(cuts)
+
+
+def _opens_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first == ord(" ")) & ~_MAY_START_SPACE.take(second)
