@@ -137,3 +137,15 @@ def test_mistyped_paths_and_formats_fail_instead_of_doing_nothing(spark, tmp_pat
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         main(["enqueue", "--store", store_path, "--refs", str(tmp_path / "refs")], spark)
     assert not Path(store_path).exists()
+
+
+def test_amending_a_store_and_auditing_holdings(spark, small_dir, tmp_path, run, capsys):
+    run(f"adopt --data {small_dir}")
+    run(f"amend --amendments {small_dir}/amendment_texts.parquet")
+    assert json.loads(capsys.readouterr().out)["replacing"] > 0
+    run("table amended_trades --output @amended")
+    assert not spark.read.parquet(str(tmp_path / "amended")).where("is_amended").isEmpty()
+
+    histories = f"{small_dir}/history_texts.parquet"
+    main(["audit-holdings", "--histories", histories, "--to", str(tmp_path / "audit")], spark)
+    assert json.loads(capsys.readouterr().out)["ok"] > 0
