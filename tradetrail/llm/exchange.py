@@ -118,13 +118,15 @@ class Exchange:
         return [column(*field) for field in self.dtype.fields.values()]
 
 
-def each_shard(blocks: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def each_shard(
+    blocks: DataFrame, function: Callable[[Batches], Batches], schema: str, *order: str
+) -> DataFrame:
     """Pass all routed blocks of each shard to ``function``."""
-    return map_groups(blocks, ["shard"], function, schema)
+    return map_groups(blocks, ["shard"], function, schema, order, number=F.col("shard"))
 
 
 def shards_for(rows: DataFrame, n_records: float) -> int:
-    """Enough shards to bound each one's memory and, as they are hashed to tasks, to fill these."""
+    """Enough shards to bound each one's memory and to give every core a few."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(3 * cores, math.ceil(n_records / RECORDS_PER_SHARD))
 

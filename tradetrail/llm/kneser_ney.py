@@ -34,7 +34,7 @@ from tradetrail.llm.exchange import (
     text_bytes,
 )
 from tradetrail.llm.tables import texts_of
-from tradetrail.llm.tasks import Batches, groups, map_batches, map_groups, text_slices
+from tradetrail.llm.tasks import Batches, groups, map_batches, text_slices
 from tradetrail.scratch import materialize, materialize_and_measure, staged
 
 WORD_BITS = 18
@@ -137,7 +137,7 @@ def score(
         uses = map_batches(texts, partial(join.send_uses, wave), BLOCKS)
         weights = join.weights.route(weights).withColumn("is_use", F.lit(False))
         both = weights.union(join.uses.route(uses).withColumn("is_use", F.lit(True)))
-        parts = map_groups(both, ["shard"], join.score_shard, BLOCKS, order=["is_use"])
+        parts = each_shard(both, join.score_shard, BLOCKS, "is_use")
         return materialize(add_up(parts, join.scores))
 
     return (
