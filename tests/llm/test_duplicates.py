@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support import assert_same, by, rows_of
 from tradetrail.llm import edit_distance, exchange, jaccard, line_dedup
-from tradetrail.llm.arrays import code_points
+from tradetrail.llm.arrays import bytes_of, code_points, hash_words
 from tradetrail.llm.count_tree import CountTree
 from tradetrail.llm.tasks import map_batches
 
@@ -115,6 +115,14 @@ def test_emptied_documents_go_and_very_long_lines_are_compared(spark):
     assert by("doc_id", kept, "text") == {0: long, 1: "own", 2: texts[2], 4: None, 5: " "}
 
 
+def test_words_hash_alike_only_if_they_are_equal():
+    words = ["".join(letters) for n in range(1, 18) for letters in product("a\0", repeat=n)]
+    words += ["abcdefgh12345678", "12345678abcdefgh"]
+    texts, in_word = pa.array([" ".join(words), *words]), np.uint8(np.arange(256) != ord(" "))
+    joined, apart = np.split(hash_words(*bytes_of(texts), in_word)[0], 2)
+    assert (joined == apart).all() and len(np.unique(joined)) == len(words)
+
+
 def shingles(text: str | None) -> set:
     words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}

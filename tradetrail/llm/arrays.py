@@ -8,7 +8,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -94,17 +93,27 @@ def hash_words(
     data: np.ndarray, bounds: np.ndarray, byte_classes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per text, a hash of each run of bytes of one class. Class 0 only separates the runs."""
-    classes = byte_classes.take(data)
-    edges = np.zeros(len(data) + 1, bool)
-    edges[1:-1] = classes[1:] != classes[:-1]
-    edges[bounds] = True
-    counted = classes != 0
-    starts, stops = np.flatnonzero(edges[:-1] & counted), np.flatnonzero(edges[1:] & counted) + 1
-
-    words = binary_array(data[counted], bounds_of(stops - starts)).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes.take(words.indices.to_numpy()), np.searchsorted(starts, bounds)
+    padded = data.tobytes() + bytes(8)
+    classes = np.frombuffer(padded.translate(byte_classes.tobytes()), np.uint8, len(data))
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = classes[1:] != classes[:-1]
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    words = np.flatnonzero(classes.take(edges[:-1]))
+    starts, lengths = edges.take(words), np.diff(edges).take(words)
+
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def hash_chunks(starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        """Up to eight bytes, together with their distance from the end of the word."""
+        n_left = n_left.view(np.uint64)
+        return mix(mix(eights[starts] << 64 - 8 * np.minimum(n_left, 8)) + n_left)
+
+    hashes, long = hash_chunks(starts, lengths), np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    owners, offsets = np.repeat(long, n_more), 8 * ranges(np.ones_like(n_more), n_more)
+    np.add.at(hashes, owners, hash_chunks(starts[owners] + offsets, lengths[owners] - offsets))
+    return hashes, np.searchsorted(starts, bounds)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
