@@ -25,8 +25,13 @@ SLICE_BYTES = 2 * 2**20
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function that may use this library."""
+
+    def run(batches: Batches) -> Batches:
+        _reuse_freed_memory()
+        return function(batches)
+
     share_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 @lru_cache(maxsize=1)
@@ -100,6 +105,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _reuse_freed_memory() -> None:
+    """Keep glibc from handing every large temporary array back to the system.
+
+    It does so for blocks above the largest that it has seen freed, up to 32 MB. Array code would
+    otherwise spend half of its time on faulting the same pages in again.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
     for entry in folder.iterdir():
         if entry.is_dir():
