@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradetrail.functions.markup import once
 from tradetrail.llm import edit_distance
 from tradetrail.llm.arrays import code_points, mix
 from tradetrail.llm.exchange import Columns, count_private_keys
@@ -60,7 +61,8 @@ def drop_repeated_lines(
     """All columns, with the texts of ``deduplicate_lines``. Rows that lost all content go."""
     cleaned = _cleaned(docs, max_distance, min_near_length, LINES_PER_TILE)
     remains = F.expr("n_exact + n_near = 0") | F.col("row.text").rlike(_HAS_CONTENT)
-    return cleaned.where(remains).select("row.*")
+    # Pushed any further down, the filter would split a text anew for each of its lines.
+    return cleaned.withColumn("row", once(F.col("row"))).where(remains).select("row.*")
 
 
 def _cleaned(docs: DataFrame, max_distance: int, min_length: int, tile_size: int) -> DataFrame:
