@@ -115,6 +115,13 @@ def test_emptied_documents_go_and_very_long_lines_are_compared(spark):
     assert by("doc_id", kept, "text") == {0: long, 1: "own", 2: texts[2], 4: None, 5: " "}
 
 
+def test_a_text_is_split_once_however_many_lines_it_keeps(spark):
+    own = "\n".join(map(str, range(100_000)))
+    kept = line_dedup.drop_repeated_lines(documents(spark, enumerate(["seen", f"seen\n{own}"])))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert by("doc_id", kept, "text") == {0: "seen", 1: own}
+
+
 def test_words_hash_alike_only_if_they_are_equal():
     words = ["".join(letters) for n in range(1, 18) for letters in product("a\0", repeat=n)]
     words += ["abcdefgh12345678", "12345678abcdefgh"]

@@ -100,9 +100,12 @@ def _cleaned(docs: DataFrame, max_distance: int, min_length: int, tile_size: int
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(place, line)`` for every line that is not blank."""
+    """``(place, line)`` for every line that is not blank.
+
+    Without ``once``, generated code would hash the whole text inside the loop over its lines.
+    """
     return (
-        texts_of(docs, identity())
+        texts_of(docs, once(identity()).alias("identity"))
         .select("identity", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.col("line").rlike(_HAS_CONTENT))
         .select(F.struct("identity", "number").alias("place"), "line")
