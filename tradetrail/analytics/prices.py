@@ -7,6 +7,7 @@ from tradetrail.analytics.codes import AWARD, GIFT, PURCHASE, SALE, dated
 from tradetrail.functions.amounts import MONEY_TOTAL, divide_to_cents, floor_div
 from tradetrail.operators.joins import attach, join_intervals
 from tradetrail.operators.quantiles import percentile_place, values_at_places
+from tradetrail.scratch import materialize
 
 _BUCKET_DAYS = 16
 
@@ -33,7 +34,7 @@ def weighted_prices(trades: DataFrame) -> DataFrame:
 
 def outlying_prices(trades: DataFrame, factor: int = 10, min_trades: int = 5) -> DataFrame:
     """Purchases and sales priced ``factor`` times above or below their symbol's yearly median."""
-    priced = (
+    priced = materialize(
         dated(trades, PURCHASE, SALE)
         .where("price > 0")
         .selectExpr("id", "symbol", "price", "year(trade_date) as year")
