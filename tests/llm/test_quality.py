@@ -125,6 +125,19 @@ def test_statistics_equal_brute_force_without_python_or_a_shuffle(spark):
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_filtering_takes_each_needed_count_once_and_no_other(spark):
+    rules = [Rule((Condition("digits_per_char", True, 0.5),))]
+    numbers = " ".join(map(str, range(20)))
+    docs = documents(spark, enumerate([prose(1, 20), numbers]))
+    kept = quality_rules.keep_good_documents(docs, rules)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"{name}(") for name in ("xxhash64", "split", "sort_array")] == [1, 1, 3]
+    assert "{Nd}" in plan and "{Lu}" not in plan
+    assert by("doc_id", kept, "text") == {0: prose(1, 20)}
+    judged = quality_rules.judge_documents(docs, [], counts=["n_digits"])
+    assert by("doc_id", judged, "n_digits") == {0: 0, 1: 30}
+
+
 def test_covering_finds_conjunctions_despite_noisy_labels():
     numbers = np.random.default_rng(5)
     examples = np.rec.fromarrays(numbers.random((4, 6000)), names="a,b,c,d")

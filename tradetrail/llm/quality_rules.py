@@ -4,7 +4,7 @@ Statistics and verdicts are built-in expressions on each row, with no shuffle an
 tasks. Only the statistics of a bounded sample of labelled documents are collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ MAX_EXAMPLES = 20_000
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
+REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # What the rules may test, as one count over another.
 FEATURES = {
@@ -57,7 +58,7 @@ def learn_quality_rules(
         .limit(max_examples)
     )
     rows = (
-        _measured(texts_of(docs).join(F.broadcast(chosen), "doc_id"))
+        _measured(texts_of(docs).join(F.broadcast(chosen), "doc_id"), FEATURES)
         .where("not base_failed")
         .select(F.xxhash64("row.doc_id").alias("place"), "features", "row.is_bad")
         .orderBy("place", "features")
@@ -68,15 +69,20 @@ def learn_quality_rules(
     return learn_rules(examples, np.array([row.is_bad for row in rows], bool))
 
 
-def judge_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, rules: Sequence[Rule], counts: Sequence[str] = REPORTED_COUNTS
+) -> DataFrame:
     """Every row's ``doc_id``, counts, ``base_failed``, ``kept`` and the ``rule`` that rejects it.
 
     Words lie between ASCII white space. The base rules fail a text of under ``MIN_WORDS`` words,
     null and empty ones included, and one with over ``MAX_REPEAT_PERCENT`` of its words in windows
     that occur more than once. Rows are independent, so null and repeated ids pass through.
+
+    ``counts`` may name any count that ``FEATURES`` uses.
     """
-    judged = _judged(docs.select("doc_id", "text"), rules)
-    return judged.select("row.doc_id", "counts.*", "base_failed", "kept", "rule")
+    judged = _judged(docs.select("doc_id", "text"), rules, counts)
+    reported = (f"counts.{name}" for name in counts)
+    return judged.select("row.doc_id", *reported, "base_failed", "kept", "rule")
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -84,39 +90,34 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _judged(docs, rules).where("kept").select("row.*")
 
 
-def _judged(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _judged(docs: DataFrame, rules: Sequence[Rule], reported: Collection[str] = ()) -> DataFrame:
+    tested = {condition.feature for rule in rules for condition in rule.conditions}
     rule = F.when(~F.col("base_failed"), first_match(rules, F.col("features")))
     kept = F.expr("not base_failed and rule is null")
-    return _measured(docs).withColumn("rule", rule).withColumn("kept", kept)
+    return _measured(docs, tested, reported).withColumn("rule", rule).withColumn("kept", kept)
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``counts``, ``features`` and ``base_failed``."""
+def _measured(
+    docs: DataFrame, features: Collection[str], reported: Collection[str] = ()
+) -> DataFrame:
+    """Each ``row`` with some ``features``, ``base_failed``, and their and further ``counts``."""
     counts = F.col("counts")
-    features = (
+    ratios = {name: ratio for name, ratio in FEATURES.items() if name in features}
+    values = (
         (counts[part] / F.greatest(counts[whole], F.lit(1))).alias(name)
-        for name, (part, whole) in FEATURES.items()
+        for name, (part, whole) in ratios.items()
     )
     too_short = counts["n_words"] < MIN_WORDS
     repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
-    return _counted(boxed(docs)).withColumns(
-        {"features": F.struct(*features), "base_failed": too_short | repetitive}
+    needed = {"n_words", "n_repeat_words"}.union(reported, *ratios.values())
+    return _counted(boxed(docs), needed).withColumns(
+        {"features": F.struct(*values), "base_failed": too_short | repetitive}
     )
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    """Replace all but ``row`` by ``counts``.
-
-    Hashes tell cheaply that most texts repeat no window. Only the others have their windows sorted
-    as text, where equal ones become neighbours.
-    """
-    text = F.coalesce("row.text", F.lit(""))
-    window = ", ".join(f"words[i + {offset}]" for offset in range(WINDOW_WORDS))
-    starts = f"sequence(0, size(words) - {WINDOW_WORDS})"
-    repeats_any = f"""size(words) > {WINDOW_WORDS} and size(words) - {WINDOW_WORDS}
-        >= size(array_distinct(transform({starts}, i -> xxhash64({window}))))"""
-    windows = f"sort_array(transform({starts}, i -> (concat_ws(' ', {window}) as text, i as at)))"
-    repeated = "(w, i) -> w.text in (get(windows, i - 1).text, get(windows, i + 1).text)"
+def _counted(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """Replace all but ``row`` by the named ``counts``."""
+    text = "coalesce(row.text, '')"
     newly_covered = f"(at, i) -> least({WINDOW_WORDS}, at - get(repeats, i - 1))"
     counts = {
         "n_words": "size(words)",
@@ -125,18 +126,35 @@ def _counted(rows: DataFrame) -> DataFrame:
         "n_repeat_words": f"aggregate(transform(repeats, {newly_covered}), 0, (a, b) -> a + b)",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        **{name: f"regexp_count(marks, r'{kind}')" for name, kind in _CHARACTER_COUNTS.items()},
+        **{name: f"regexp_count({text}, r'{kind}')" for name, kind in _CHARACTER_COUNTS.items()},
     }
-    fields = (F.expr(f"bigint({count}) as {name}") for name, count in counts.items())
+    fields = (F.expr(f"bigint({counts[name]}) as {name}") for name in sorted(names))
+    words = F.array_remove(F.split(F.expr(text), r"\s"), "")
+    lines = F.filter(F.split(F.expr(text), "\n"), lambda line: line.rlike(r"\S"))
     return (
-        rows.select("row", once(F.array_remove(F.split(text, r"[ \t-\r]+"), "")).alias("words"))
-        .withColumns(
-            {
-                "windows": F.expr(f"if({repeats_any}, {windows}, array())"),
-                "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")),
-                "marks": F.regexp_replace(text, r"[a-z ]+", ""),
-            }
-        )
-        .withColumn("repeats", F.expr(f"sort_array(filter(windows, {repeated}).at)"))
+        _with_repeats(rows.select("row", once(words).alias("words")))
+        .withColumn("lines", lines)
         .select("row", once(F.struct(*fields)).alias("counts"))
     )
+
+
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Add ``repeats``: in ascending order, where the windows of ``words`` start that recur.
+
+    Hashes tell cheaply that most texts repeat no window. In the others, each window becomes one
+    long of its hash and its start, and sorting these makes equal hashes neighbours. Only such
+    windows are compared as text, so a collision changes nothing.
+    """
+    window = ", ".join(f"words[i + {offset}]" for offset in range(WINDOW_WORDS))
+    starts = f"if(size(words) > {WINDOW_WORDS}, sequence(0, size(words) - {WINDOW_WORDS}), array())"
+    keys = "sort_array(transform(hashes, (hash, i) -> shiftleft(hash, 32) | i))"
+    same_hash = " or ".join(f"shiftright(key ^ get(keys, i {side} 1), 32) = 0" for side in "-+")
+    suspects = f"transform(filter(keys, (key, i) -> {same_hash}), key -> int(key & {2**31 - 1}))"
+    spelled_out = f"i -> (concat_ws(' ', {window}) as text, i as at)"
+    repeated = "(w, i) -> w.text in (get(windows, i - 1).text, get(windows, i + 1).text)"
+    return (
+        rows.selectExpr("*", f"transform({starts}, i -> xxhash64({window})) as hashes")
+        .selectExpr("*", f"if(size(array_distinct(hashes)) < size(hashes), {keys}, array()) keys")
+        .selectExpr("*", f"sort_array(transform({suspects}, {spelled_out})) as windows")
+        .selectExpr("*", f"sort_array(filter(windows, {repeated}).at) as repeats")
+    )

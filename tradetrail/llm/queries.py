@@ -93,9 +93,7 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and its verdict by the base rules and the learnt ones."""
     docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, LABELS)
-    judged = quality_rules.judge_documents(docs, quality_rules.learn_quality_rules(docs, labels))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+    return quality_rules.judge_documents(docs, quality_rules.learn_quality_rules(docs, labels))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
