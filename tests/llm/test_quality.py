@@ -6,7 +6,6 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +13,6 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import assert_same, by, rows_of
 from tradetrail.llm import kneser_ney, quality_rules
 from tradetrail.llm.decision_list import Condition, Rule, first_match, learn_rules
-from tradetrail.llm.kneser_ney import END, N_WORDS, START
 from tradetrail.llm.perplexity import classify_by_perplexity
 
 CORRUPTIONS = [
@@ -25,12 +23,13 @@ CORRUPTIONS = [
 
 
 def trigrams(text: str | None) -> list[tuple]:
-    ids = [START, START, *kneser_ney.word_ids(pa.array([text or ""]))[0].tolist(), END]
-    return list(zip(ids, ids[1:], ids[2:]))
+    tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[!-/:-@\[-`{-\x7f]+", (text or "").encode())
+    words = ["start", "start", *tokens, "end"]
+    return list(zip(words, words[1:], words[2:]))
 
 
 class TextbookModel:
-    """The recursive definition, over dictionaries."""
+    """The recursive definition, over dictionaries keyed by the words themselves."""
 
     def __init__(self, counts: Counter, order: int = 3):
         self.lower = order > 1 and TextbookModel(Counter(gram[1:] for gram in counts), order - 1)
@@ -40,22 +39,28 @@ class TextbookModel:
         n = Counter(counts.values())
         ratio = n[1] / (n[1] + 2 * n[2])
         self.discounts = [0] + [k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3)]
+        self.n_grams = len(counts)
+        self.sums = {
+            context: (sum(self.discounts[min(count, 3)] for count in own.values()), own.total())
+            for context, own in self.followers.items()
+        }
 
     def chance(self, gram: tuple) -> float:
-        lower = self.lower.chance(gram[1:]) if self.lower else 1 / (N_WORDS - 1)
+        lower = self.lower.chance(gram[1:]) if self.lower else 1 / (self.n_grams + 1)
         followers = self.followers[gram[:-1]]
         if not followers:
             return lower
-        spare = sum(self.discounts[min(count, 3)] for count in followers.values())
+        spare, total = self.sums[gram[:-1]]
         own = followers[gram[-1]] - self.discounts[min(followers[gram[-1]], 3)]
-        return (own + spare * lower) / followers.total()
+        return (own + spare * lower) / total
 
 
 def test_perplexity_equals_the_textbook_even_with_split_pairs(spark):
     trusted = [prose(seed, 100, 2000) + ", said they." for seed in range(120)] + ODD_TEXTS
     model = kneser_ney.train(documents(spark, enumerate(trusted)))
     textbook = TextbookModel(Counter(gram for text in trusted for gram in trigrams(text)))
-    assert model.words.unigrams[1:].sum() == pytest.approx(1)
+    unigrams = by("word", model.words.where(F.col("word") != kneser_ney.START), "unigram")
+    assert sum(unigrams.values()) + model.fixed.unknown[0] == pytest.approx(1)
 
     rows = with_odd_rows([trusted[0], *(prose(n, 40) for n in range(200, 220)), "a b " * 9000])
     chances = defaultdict(list)
@@ -69,6 +74,22 @@ def test_perplexity_equals_the_textbook_even_with_split_pairs(spark):
         assert scored[doc_id]["perplexity"] == pytest.approx(np.exp(-np.log(own).mean()), rel=1e-4)
 
 
+def test_no_words_are_confused_in_a_large_vocabulary(spark):
+    words = [f"w{n}" for n in range(2**18 + 10_000)]
+    lists = [" ".join(words[start : start + 500]) for start in range(0, len(words), 500)]
+    trusted = [prose(seed, 100, 2000) for seed in range(120)] + lists
+    model = kneser_ney.train(documents(spark, enumerate(trusted)))
+    textbook = TextbookModel(Counter(gram for text in trusted for gram in trigrams(text)))
+
+    unseen = " ".join(f"x{n}" for n in range(300))
+    texts = [unseen, " ".join(words[::-900]), prose(200, 80), *trusted[::60], f"{lists[1]} " * 20]
+    docs = documents(spark, enumerate(texts))
+    scored = by("doc_id", kneser_ney.score(model, docs, 2, uses_per_split=3), "perplexity")
+    for doc_id, text in enumerate(texts):
+        chances = [textbook.chance(gram) for gram in trigrams(text)]
+        assert scored[doc_id] == pytest.approx(np.exp(-np.log(chances).mean()), rel=1e-4)
+
+
 def test_each_language_gets_its_own_threshold(spark):
     vocabularies = {"easy": 300, "hard": 3000, None: 1000}
     langs = ["easy", "hard"] * 300 + [None] * 6
@@ -91,7 +112,7 @@ def test_without_trusted_text_everything_is_kept(spark):
     docs = documents(spark, with_odd_rows(["some text"]))
     judged = rows_of(classify_by_perplexity(docs, docs.limit(0)))
     assert [(row["kept"], row["threshold"]) for row in judged] == [(True, None)] * docs.count()
-    assert judged[0]["perplexity"] == pytest.approx(N_WORDS - 1, rel=1e-4)
+    assert judged[0]["perplexity"] == pytest.approx(1, rel=1e-4)
 
 
 def base_statistics(doc_id: int, text: str | None) -> dict:

@@ -4,12 +4,16 @@
 
 Lower orders count distinct predecessors instead of occurrences, and each order has three discounts
 D, for counts of 1, 2 and more (Chen and Goodman, "An empirical study of smoothing techniques for
-language modeling", 1998). No n-gram is pruned.
+language modeling", 1998). No word or n-gram is pruned. What the lowest order discounts is shared
+evenly by the trained words and one unknown word, which stands for any other.
 
-A token is a run of letters and digits or a run of punctuation, hashed to one of ``N_WORDS`` ids.
-So tables per word have a fixed size and are broadcast, whereas bigrams and trigrams grow with the
-text and are joined shard by shard. Shards are chosen by pairs of words, and a pair has at most
-``N_WORDS`` trigrams however frequent it is.
+A token is a run of letters and digits or a run of punctuation. Words and n-grams are told apart by
+full 64-bit hashes. Their tables grow with the text and are joined shard by shard, where a pair of
+words picks the shard.
+
+To keep the shuffles small, the most frequent trained word in each of ``N_SLOTS`` hash slots goes by
+the slot's number, and its figures are broadcast. Every other word goes by its whole hash, and its
+figures are joined. Which words have a short id affects the work, not the result.
 """
 
 from dataclasses import dataclass
@@ -19,7 +23,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.llm import arrays
@@ -27,6 +31,7 @@ from tradetrail.llm.exchange import (
     BLOCKS,
     RECORDS_PER_SHARD,
     TALLY,
+    Columns,
     Exchange,
     add_up,
     each_shard,
@@ -37,19 +42,25 @@ from tradetrail.llm.tables import texts_of
 from tradetrail.llm.tasks import Batches, groups, map_batches, text_slices
 from tradetrail.scratch import materialize, materialize_and_measure, staged
 
-WORD_BITS = 18
-N_WORDS = 2**WORD_BITS
+SLOT_BITS = 18
+N_SLOTS = 2**SLOT_BITS
 START, END = 0, 1
 WAVES = 4
 USES_PER_SPLIT = RECORDS_PER_SHARD // 4
 
-# A trigram's key holds three ids. The first two are the pair that picks its shard.
-_PAIR = (N_WORDS**2 - 1) << WORD_BITS
-_COUNT = np.dtype([("key", "<i8"), ("count", "<i8")])
-_WEIGHT = np.dtype([("key", "<i8"), ("weight", "<f4"), ("salt", "<u2")])
-_USE = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("salt", "<u2")])
+# These records are exchanged under an empty mask, so that their salt is their shard.
+_PAIR = [("first", "<i8"), ("second", "<i8")]
+_SHARD = ("salt", "<i4")
+_FIGURES = ["unigram", "backoff", "total"]
+_PAIR_COUNT = np.dtype([*_PAIR, ("count", "<i8"), _SHARD])
+_COUNT = np.dtype([*_PAIR, ("third", "<i8"), ("count", "<i8"), _SHARD])
+_WEIGHT = np.dtype([*_PAIR, ("before", "<i8"), ("weight", "<f4"), _SHARD])
+_USE = np.dtype([*_PAIR, ("before", "<i8"), ("doc_id", "<i8"), _SHARD])
+_WORD = np.dtype([("word", "<i8"), *((name, "<f4") for name in _FIGURES), _SHARD])
+
+_STORED = Exchange(np.dtype(_COUNT.descr[:-1]), 1)
 _SCORE = np.dtype([("key", "<i8"), ("surprise", "<i8"), ("n_tokens", "<i8")])
-_IS_CONTEXT = 1 << 3 * WORD_BITS
+_WORDS, _WEIGHTS, _USES = range(3)
 
 # Surprise is added up in fixed point, so that the order of the shards cannot change a total.
 _UNITS_PER_NAT = 2**16
@@ -63,54 +74,84 @@ _BYTE_CLASSES = np.array(
 
 
 @dataclass(frozen=True)
-class WordTables:
-    """The part of a model that does not grow: one value per word, and the discounts."""
+class FixedTables:
+    """The part of a model that does not grow: the words with short ids, and the discounts.
+
+    ``owners`` has the hash of each slot's word, and ``common`` a row of ``N_SLOTS`` per figure.
+    ``unknown`` has the figures of a word that was not trained on.
+    """
 
-    unigrams: np.ndarray
-    backoffs: np.ndarray
-    totals: np.ndarray
+    owners: np.ndarray
+    common: np.ndarray
+    unknown: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
 
-    def bigram(self, v: np.ndarray, w: np.ndarray, n_predecessors: np.ndarray) -> np.ndarray:
+    def bigram(
+        self, v: np.ndarray, w: np.ndarray, n_predecessors: np.ndarray, joined: Columns
+    ) -> np.ndarray:
+        """``p(w | v)``. ``joined`` has the ascending long ids that are known, and their figures."""
+
+        def figure(name: str, ids: np.ndarray) -> np.ndarray:
+            row, long = _FIGURES.index(name), np.flatnonzero(_is_long(ids))
+            values = self.common[row][_slot(ids)]
+            values[long] = arrays.look_up(joined[0], joined[1 + row], ids[long], self.unknown[row])
+            return values
+
         own = n_predecessors - _discount(self.bigram_discounts, n_predecessors)
-        return own / self.totals[v] + self.backoffs[v] * self.unigrams[w]
+        return own / figure("total", v) + figure("backoff", v) * figure("unigram", w)
 
 
 @dataclass(frozen=True)
 class Model:
-    """``trigrams`` has packed counts by ascending ``u v w``, and no context spans two rows."""
+    """``trigrams`` has packed counts of ``u v w``, and no context spans two rows.
+
+    ``words`` has ``(word, unigram, backoff, total)`` for every trained word.
+    """
 
     trigrams: DataFrame
     n_trigrams: int
-    words: WordTables
+    words: DataFrame
+    fixed: FixedTables
 
 
 def train(docs: DataFrame) -> Model:
-    """Count all trigrams of all texts. A null text is empty; no text gives a uniform model."""
+    """Count all trigrams of all texts. A null text is empty; with no text, no word is known."""
     texts = texts_of(docs).select("text")
-    counts = Exchange(_COUNT, shards_for(texts, text_bytes(texts) / _BYTES_PER_TOKEN), _PAIR)
+    n_shards = shards_for(texts, text_bytes(texts) / _BYTES_PER_TOKEN)
+    counts = Exchange(_COUNT, n_shards, mask=0)
+    owners = texts.sparkSession.sparkContext.broadcast(_slot_owners(texts))
 
     def count_locally(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            keys, _ = trigram_keys(batch["text"])
-            yield from counts.pack(*np.unique(keys[keys % N_WORDS != START], return_counts=True))
+            ids, _ = trigram_ids(batch["text"], owners.value)
+            *ids, n = _sum_by_gram(*_take(ids, np.flatnonzero(ids[2] != START)), 1)
+            u, v, w, n = _take([*ids, n], _packing_order(*ids))
+            yield from counts.pack(u, v, w, n, _hash(u, v) % n_shards)
 
     def count_shard(batches: Batches) -> Batches:
-        keys, totals = counts.fold(batches, arrays.sum_by_key)
-        contexts = arrays.run_bounds(keys >> WORD_BITS)
+        u, v, w, n = _fold_counts(counts, batches)
+        slots = _slot(u) << SLOT_BITS | _slot(v)
+        order = np.argsort(slots)
+        contexts = arrays.run_bounds(slots[order])
         for first, stop in arrays.portions(np.diff(contexts), _TRIGRAMS_PER_ROW):
-            rows = slice(contexts[first], contexts[stop])
-            block = counts.encode(keys[rows], totals[rows])
-            yield pa.record_batch({"block": [block], "spectrum": [_spectrum(totals[rows])]})
+            rows = _take([u, v, w, n], order[contexts[first] : contexts[stop]])
+            block = _STORED.encode(*_take(rows, _packing_order(*rows[:3])))
+            yield pa.record_batch({"block": [block], "spectrum": [_spectrum(rows[3])]})
 
     blocks = counts.route(map_batches(texts, count_locally, BLOCKS))
     table = each_shard(blocks, count_shard, "block binary, spectrum array<long>")
-    sums = {f"n{i}": F.coalesce(F.sum(F.col("spectrum")[i]), F.lit(0)) for i in range(6)}
+    sums = {f"n{i}": _sum(F.col("spectrum")[i]) for i in range(6)}
     table, measured = materialize_and_measure(table, **sums)
     spectrum = np.array([measured[name] for name in sums])
     table = table.select("block")
-    return Model(table, int(spectrum.sum()), _word_tables(table, counts, discounts(spectrum)))
+
+    words, unknown, bigram_discounts = _word_table(table, n_shards)
+    common = np.repeat(unknown[:, None], N_SLOTS, axis=1)
+    slots, *figures = _fetch(words.where(F.col("word").between(0, N_SLOTS - 1)))
+    common[:, slots] = figures
+    fixed = FixedTables(owners.value, common, unknown, bigram_discounts, discounts(spectrum))
+    return Model(table, int(spectrum.sum()), words, fixed)
 
 
 def score(
@@ -125,23 +166,34 @@ def score(
     several shards, each of which gets a copy of that pair's weights.
     """
     texts = texts_of(docs)
-    loads = _pair_loads(texts)
+    share = texts.sparkSession.sparkContext.broadcast
+    fixed = share(model.fixed)
+    loads = _pair_loads(texts, fixed)
     n_shards = shards_for(texts, (loads.sum() + model.n_trigrams) / waves)
     splits = np.ceil(loads / max(uses_per_split, 4 * loads.mean()))
-    splits = np.minimum(splits, min(n_shards, 2**16 - 1)).astype(np.int32)
-    share = texts.sparkSession.sparkContext.broadcast
-    join = _CountJoin(share(model.words), share(splits), n_shards, waves)
+    join = _CountJoin(fixed, share(np.minimum(splits, n_shards).astype(np.int32)), n_shards, waves)
 
-    def run(wave: int) -> DataFrame:
+    def run(words: DataFrame, wave: int) -> DataFrame:
+        words = map_batches(words.where(F.col("wave") == wave), join.send_words, BLOCKS)
         weights = map_batches(model.trigrams, partial(join.send_weights, wave), BLOCKS)
         uses = map_batches(texts, partial(join.send_uses, wave), BLOCKS)
-        weights = join.weights.route(weights).withColumn("is_use", F.lit(False))
-        both = weights.union(join.uses.route(uses).withColumn("is_use", F.lit(True)))
-        parts = each_shard(both, join.score_shard, BLOCKS, "is_use")
+        blocks = (
+            join.words.route(words)
+            .withColumn("kind", F.lit(_WORDS))
+            .union(join.weights.route(weights).withColumn("kind", F.lit(_WEIGHTS)))
+            .union(join.uses.route(uses).withColumn("kind", F.lit(_USES)))
+        )
+        parts = each_shard(blocks, join.score_shard, BLOCKS, "kind")
         return materialize(add_up(parts, join.scores))
 
+    wanted = map_batches(texts.select("text"), join.wanted_words, "word long, place int")
+    wanted = wanted.join(model.words, "word").selectExpr(
+        "word", *_FIGURES, f"int(place div {waves}) as salt", f"place % {waves} as wave"
+    )
+    with staged(wanted) as words:
+        parts = [run(words, wave) for wave in range(waves)]
     return (
-        reduce(lambda rows, more: rows.union(more), map(run, range(waves)))
+        reduce(lambda rows, more: rows.union(more), parts)
         .groupBy(F.nullif("key", F.lit(_NO_ID)).alias("doc_id"))
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
@@ -150,22 +202,25 @@ def score(
     )
 
 
-def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each text's tokens, as a ragged array."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's tokens, as a ragged array."""
     hashes, bounds = arrays.hash_words(*arrays.bytes_of(texts), _BYTE_CLASSES)
-    return (hashes % (N_WORDS - 2)).view(np.int64) + 2, bounds
+    return hashes.view(np.int64), bounds
 
 
-def trigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ``u v w`` keys. The first is all START and stands for the opening context."""
-    ids, bounds = word_ids(texts)
-    n_words = np.diff(bounds)
-    starts = arrays.bounds_of(n_words + 4)
-    padded = np.full(starts[-1], START)
-    padded[arrays.ranges(starts[:-1] + 3, n_words)] = ids
-    padded[starts[1:] - 1] = END
-    keys = _key(padded[:-2], padded[1:-1], padded[2:])
-    return keys[arrays.ranges(starts[:-1], n_words + 2)], arrays.bounds_of(n_words + 2)
+def trigram_ids(texts: pa.Array, owners: np.ndarray) -> tuple[Columns, np.ndarray]:
+    """Each text's ``u v w``. The first is all START and stands for the opening context."""
+    hashes, bounds = word_hashes(texts)
+    slots, n_words = _slot(hashes), np.diff(bounds)
+    bounds = arrays.bounds_of(n_words + 2)
+    w = np.full(bounds[-1], START)
+    w[arrays.ranges(bounds[:-1] + 1, n_words)] = np.where(owners[slots] == hashes, slots, hashes)
+    w[bounds[1:] - 1] = END
+    ids = [w]
+    for _ in range(2):
+        ids.insert(0, np.roll(ids[0], 1))
+        ids[0][bounds[:-1]] = START
+    return ids, bounds
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -191,136 +246,270 @@ class _CountJoin:
     early, when ``u v`` is the pair at hand. So one record per token and one shuffle suffice.
     """
 
-    def __init__(self, words: Broadcast, splits: Broadcast, n_shards: int, waves: int):
-        self._words, self._splits, self._waves = words, splits, waves
-        self.weights = Exchange(_WEIGHT, n_shards, _PAIR)
-        self.uses = Exchange(_USE, n_shards, _PAIR)
+    def __init__(self, fixed: Broadcast, splits: Broadcast, n_shards: int, waves: int):
+        self._fixed, self._splits, self._n_shards, self._waves = fixed, splits, n_shards, waves
+        self.words = Exchange(_WORD, n_shards, mask=0)
+        self.weights = Exchange(_WEIGHT, n_shards, mask=0)
+        self.uses = Exchange(_USE, n_shards, mask=0)
         self.scores = Exchange(_SCORE, n_shards)
 
+    def wanted_words(self, batches: Batches) -> Batches:
+        """The long ids in some texts, each with the shards and waves that need its figures."""
+        for batch in text_slices(batches):
+            ids, _ = trigram_ids(batch["text"], self._fixed.value.owners)
+            v, w = _take(ids[1:], np.flatnonzero(_is_long(ids[1] | ids[2])))
+            v, w, _ = _sum_by_gram(v, w, 1)
+            pairs = _hash(v, w)
+            rows, shards = self._spread(pairs, self._splits.value[_bucket(pairs)])
+            places = shards * self._waves + self._wave(pairs[rows])
+            words, places = np.append(v[rows], w[rows]), np.tile(places, 2)
+            words, places, _ = _sum_by_gram(*_take([words, places], _is_long(words)), 1)
+            order = np.argsort(words)
+            yield pa.record_batch({"word": words[order], "place": places[order].astype(np.int32)})
+
+    def send_words(self, batches: Batches) -> Batches:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_held += len(batch)
+            if n_held >= RECORDS_PER_SHARD // 2:
+                yield from self._pack_words(held)
+                held, n_held = [], 0
+        if held:
+            yield from self._pack_words(held)
+
     def send_weights(self, wave: int, batches: Batches) -> Batches:
-        for keys, counts in Exchange(_COUNT, 1).unpack(batches, RECORDS_PER_SHARD // 2):
-            taken = _discount(self._words.value.trigram_discounts, counts)
-            bounds = arrays.run_bounds(keys >> WORD_BITS)
-            spare, totals = (np.add.reduceat(column, bounds[:-1]) for column in (taken, counts))
-            ratios = (counts - taken) / np.repeat(spare, np.diff(bounds))
-            weights = np.append(ratios, np.log(spare / totals))
-            keys = np.append(_last_pair_first(keys), keys[bounds[:-1]] & _PAIR | _IS_CONTEXT)
-
-            copies = self._copies(wave, keys)
-            salts = arrays.ranges(np.zeros_like(copies), copies)
-            yield from self.weights.pack(keys.repeat(copies), weights.repeat(copies), salts)
+        """No trigram starts with END, so that marks the backoff of a pair as a context."""
+        for u, v, w, counts in _STORED.unpack(batches, RECORDS_PER_SHARD // 4):
+            taken = _discount(self._fixed.value.trigram_discounts, counts)
+            _, contexts = np.unique(_hash(u, v), return_inverse=True)
+            spare, totals = (np.bincount(contexts, column) for column in (taken, counts))
+            examples = np.empty(len(spare), np.int64)
+            examples[contexts] = np.arange(len(contexts))
+            ratios = [v, w, u, (counts - taken) / spare[contexts]]
+            backoffs = [u[examples], v[examples], np.full(len(spare), END), np.log(spare / totals)]
+            records = list(map(np.append, ratios, backoffs))
+
+            sent, pairs, copies = self._in_wave(wave, *records[:3])
+            rows, shards = self._spread(pairs, copies)
+            yield from self.weights.pack(*_take(records, sent[rows]), shards)
 
     def send_uses(self, wave: int, batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            keys, bounds = trigram_keys(batch["text"])
-            keys = _last_pair_first(keys)
+            (u, v, w), bounds = trigram_ids(batch["text"], self._fixed.value.owners)
             doc_ids = np.repeat(batch["doc_id"].fill_null(_NO_ID).to_numpy(), np.diff(bounds))
-            copies = self._copies(wave, keys)
-            sent = np.flatnonzero(copies)
-            sent = sent[np.argsort(keys[sent])]
-            salts = (arrays.mix(doc_ids[sent].view(np.uint64)) >> 1).view(np.int64) % copies[sent]
-            yield from self.uses.pack(keys[sent], doc_ids[sent], salts)
+            sent, pairs, copies = self._in_wave(wave, v, w, u)
+            shards = self._shard(pairs, _hash(doc_ids[sent]) % copies)
+            yield from self.uses.pack(*_take([v, w, u, doc_ids], sent), shards)
 
     def score_shard(self, batches: Batches) -> Batches:
-        """Hold a shard's weights, which come first, and stream its uses past them."""
-        keys, weights = np.empty(0, np.int64), np.empty(0)
-        for part in groups(batches, ["is_use"]):
+        """Hold a shard's words and weights, which come first, and stream its uses past them."""
+        words, weights = self.words.fold([], _one_per_key), self.weights.fold([], _as_they_are)
+        for part in groups(batches, ["kind"]):
             first = next(part)
-            if first["is_use"][0].as_py():
-                yield from self._score_uses(keys, weights, chain([first], part))
+            kind, part = first["kind"][0].as_py(), chain([first], part)
+            if kind == _WORDS:
+                words = self.words.fold(part, _one_per_key)
+            elif kind == _WEIGHTS:
+                weights = self.weights.fold(part, _as_they_are)
             else:
-                keys, weights, _ = self.weights.fold(chain([first], part), arrays.sum_by_key)
-
-    def _score_uses(self, keys: np.ndarray, weights: np.ndarray, batches: Batches) -> Batches:
-        pairs, n_predecessors = np.unique(keys[keys < _IS_CONTEXT] & _PAIR, return_counts=True)
-        for used, doc_ids, _ in self.uses.unpack(batches, RECORDS_PER_SHARD // 2):
-            order = np.argsort(used)
-            used, doc_ids = used[order], doc_ids[order]
-            v, w = _pair_of(used)
-            counts = arrays.look_up(pairs, n_predecessors, used & _PAIR, 0)
-            chance = arrays.look_up(keys, weights, used, 0) + self._words.value.bigram(v, w, counts)
-            backoff = arrays.look_up(keys, weights, used & _PAIR | _IS_CONTEXT, 0)
+                yield from self._score_uses(words, weights, part)
+
+    def _score_uses(self, words: Columns, weights: Columns, batches: Batches) -> Batches:
+        v, w, u, weight, _ = weights
+        pairs, is_context = _hash(v, w), u == END
+        backoffs = arrays.sum_by_key(pairs[is_context], weight[is_context])
+        ratios = arrays.sum_by_key(_hash(pairs, u)[~is_context], weight[~is_context])
+        n_predecessors = np.unique(pairs[~is_context], return_counts=True)
+        for v, w, u, doc_ids, _ in self.uses.unpack(batches, RECORDS_PER_SHARD // 4):
+            pairs = _hash(v, w)
+            keys, chance = _hash(pairs, u), np.empty(len(pairs))
+            order = np.argsort(keys)
+            chance[order] = arrays.look_up(*ratios, keys[order], 0)
+            v, w, doc_ids, chance, pairs = _take([v, w, doc_ids, chance, pairs], np.argsort(pairs))
+            counts = arrays.look_up(*n_predecessors, pairs, 0)
+            chance += self._fixed.value.bigram(v, w, counts, words)
+            backoff = arrays.look_up(*backoffs, pairs, 0)
             is_token = (w != START).astype(np.int64)
             surprise = np.rint((np.log(chance) * is_token + backoff) * -_UNITS_PER_NAT)
             totals = arrays.sum_by_key(doc_ids, surprise.astype(np.int64), is_token)
             yield from self.scores.pack(*totals)
 
-    def _copies(self, wave: int, keys: np.ndarray) -> np.ndarray:
-        """Over how many shards each key's pair is split; 0 if it is unused or in another wave."""
-        buckets = _pair_bucket(keys)
-        return self._splits.value[buckets] * (buckets * self._waves >> WORD_BITS == wave)
+    def _pack_words(self, batches: list[pa.RecordBatch]) -> Batches:
+        rows = pa.concat_batches(batches).sort_by([(name, "ascending") for name in _FIGURES])
+        return self.words.pack(*(rows[name].to_numpy() for name in _WORD.names))
 
+    def _in_wave(self, wave: int, *ids: np.ndarray) -> Columns:
+        """The rows of ``v w u`` whose pair is used in a wave, its hash and its number of shards."""
+        pairs = _hash(*ids[:2])
+        rows = np.flatnonzero(self._wave(pairs) == wave)
+        rows = rows[_packing_order(*_take(ids, rows))]
+        copies = self._splits.value[_bucket(pairs[rows])]
+        return _take([rows, pairs[rows], copies], copies > 0)
 
-def _word_tables(trigrams: DataFrame, counts: Exchange, top_discounts: np.ndarray) -> WordTables:
-    """Count each bigram's distinct predecessors, and sum these up per word.
+    def _spread(self, pairs: np.ndarray, copies: np.ndarray) -> Columns:
+        """A row number and a shard for every copy of the pairs."""
+        rows = np.repeat(np.arange(len(pairs)), copies)
+        return rows, self._shard(pairs[rows], arrays.ranges(np.zeros_like(copies), copies))
 
-    The sums are rows of ``N_WORDS``: six for the spectrum of the bigrams that start with a word,
-    one for their total, and one for the number of bigrams that end in the word.
-    """
-    tallies = Exchange(TALLY, shards_for(trigrams, 8 * N_WORDS))
+    def _shard(self, pairs: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        return (pairs % self._n_shards + salts) % self._n_shards
 
-    def send_pairs(batches: Batches) -> Batches:
-        for keys, _ in counts.unpack(batches):
-            yield from counts.pack(*np.unique(_last_pair_first(keys) & _PAIR, return_counts=True))
+    def _wave(self, pairs: np.ndarray) -> np.ndarray:
+        return _bucket(pairs) * self._waves >> SLOT_BITS
 
-    def tally_shard(batches: Batches) -> Batches:
-        pairs, n = counts.fold(batches, arrays.sum_by_key)
-        v, w = _pair_of(pairs)
-        spectra = np.bincount(np.minimum(n, 5) * N_WORDS + v, minlength=6 * N_WORDS)
-        sums = np.concatenate([spectra, np.bincount(v, n, N_WORDS), np.bincount(w, None, N_WORDS)])
-        yield from tallies.pack(np.flatnonzero(sums), sums[sums > 0])
 
-    pairs = counts.route(map_batches(trigrams, send_pairs, BLOCKS))
-    sums = _dense(add_up(each_shard(pairs, tally_shard, BLOCKS), tallies), 8 * N_WORDS)
-    *spectra, totals, endings = sums.reshape(8, N_WORDS)
+def _slot_owners(texts: DataFrame) -> np.ndarray:
+    """The hash of the most frequent word in each slot but those of START and END."""
 
-    bigram_discounts = discounts(np.sum(spectra, axis=1))
-    spare = _discount(bigram_discounts, np.arange(6)) @ spectra
-    backoffs = np.divide(spare, totals, out=np.ones(N_WORDS), where=totals > 0)
-    taken = _discount(discounts(_spectrum(endings)), endings)
-    seen = (endings - taken) / max(1, endings.sum())
-    unigrams = seen + (1 - seen.sum()) / (N_WORDS - 1)
-    return WordTables(unigrams, backoffs, np.maximum(totals, 1), bigram_discounts, top_discounts)
+    def count(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            hashes, _ = word_hashes(batch["text"])
+            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
+
+    words = map_batches(texts, count, "word long, n long").groupBy("word").agg(F.expr("sum(n) n"))
+    slot = F.pmod("word", F.lit(N_SLOTS)).alias("slot")
+    owners = words.groupBy(slot).agg(F.expr("max_by(word, n) as word"))
+    return _dense(owners.where(~F.col("slot").isin(START, END)), N_SLOTS)
 
 
-def _pair_loads(texts: DataFrame) -> np.ndarray:
-    """How often the pairs in each of ``N_WORDS`` hash buckets are used in all the texts."""
-    tallies = Exchange(TALLY, shards_for(texts, N_WORDS))
+def _word_table(trigrams: DataFrame, n_shards: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The figures of every trained word, those of the unknown word, and the bigram discounts.
+
+    A bigram counts its distinct predecessors. Summed up per word are the spectrum of the bigrams
+    that start with it, their total, and the number of bigrams that end in it.
+    """
+    pairs = Exchange(_PAIR_COUNT, n_shards, mask=0)
+    spectrum = [f"n{count}" for count in range(1, 6)]
+    names = ["word", *spectrum, "total", "endings"]
+
+    def send_pairs(batches: Batches) -> Batches:
+        for _, v, w, _ in _STORED.unpack(batches, RECORDS_PER_SHARD // 2):
+            v, w, n = _sum_by_gram(v, w, 1)
+            yield from pairs.pack(*_take([v, w, n, _hash(v, w) % n_shards], _packing_order(v, w)))
+
+    def tally_shard(batches: Batches) -> Batches:
+        v, w, n = _fold_counts(pairs, batches)
+        words, rows = np.unique(np.append(v, w), return_inverse=True)
+        (v, w), size = rows.reshape(2, -1), len(words)
+        spectra = np.bincount(np.minimum(n, 5) * size + v, minlength=6 * size).reshape(6, size)
+        totals, endings = np.bincount(v, n, size).astype(np.int64), np.bincount(w, None, size)
+        yield pa.record_batch([words, *spectra[1:], totals, endings], names)
+
+    blocks = pairs.route(map_batches(trigrams, send_pairs, BLOCKS))
+    tallies = each_shard(blocks, tally_shard, ", ".join(f"{name} long" for name in names))
+    endings = F.col("endings")
+    words, measured = materialize_and_measure(
+        tallies.groupBy("word").agg(*(F.sum(name).alias(name) for name in names[1:])),
+        n_bigrams=_sum(endings),
+        **{name: _sum(F.col(name)) for name in spectrum},
+        **{f"m{n}": F.count_if(F.least(endings, F.lit(5)) == n) for n in range(1, 6)},
+    )
+    bigrams, unigrams = (np.array([0, *(measured[f"{x}{n}"] for n in range(1, 6))]) for x in "nm")
+    bigram_discounts, unigram_discounts = discounts(bigrams), discounts(unigrams)
+    n_bigrams = max(1, measured["n_bigrams"])
+    kept = measured["n_bigrams"] - _discount(unigram_discounts, np.arange(6)) @ unigrams
+    unknown = float((1 - kept / n_bigrams) / (unigrams.sum() + 1))
+
+    taken = F.lit(unigram_discounts.tolist())[F.least(endings, F.lit(3)).cast("int")]
+    spare = sum(F.col(f"n{n}") * float(_discount(bigram_discounts, n)) for n in range(1, 6))
+    figures = [
+        (endings - taken) / n_bigrams + unknown,
+        F.coalesce(F.try_divide(spare, F.col("total")), F.lit(1)),
+        F.greatest("total", F.lit(1)),
+    ]
+    words = words.select("word", *(figure.cast("float") for figure in figures))
+    return words.toDF("word", *_FIGURES), np.array([unknown, 1, 1], np.float32), bigram_discounts
+
+
+def _pair_loads(texts: DataFrame, fixed: Broadcast) -> np.ndarray:
+    """How often the pairs in each of ``N_SLOTS`` hash buckets are used in all the texts."""
+    tallies = Exchange(TALLY, shards_for(texts, N_SLOTS))
 
     def count(batches: Batches) -> Batches:
-        loads = np.zeros(N_WORDS, np.int64)
+        loads = np.zeros(N_SLOTS, np.int64)
         for batch in text_slices(batches):
-            keys, _ = trigram_keys(batch["text"])
-            loads += np.bincount(_pair_bucket(_last_pair_first(keys)), minlength=N_WORDS)
+            (_, v, w), _ = trigram_ids(batch["text"], fixed.value.owners)
+            loads += np.bincount(_bucket(_hash(v, w)), minlength=N_SLOTS)
         yield from tallies.pack(np.flatnonzero(loads), loads[loads > 0])
 
-    return _dense(add_up(map_batches(texts.select("text"), count, BLOCKS), tallies), N_WORDS)
+    return _dense(add_up(map_batches(texts.select("text"), count, BLOCKS), tallies), N_SLOTS)
+
 
+def _fetch(bounded: DataFrame) -> Columns:
+    with staged(bounded) as rows:
+        return [column.to_numpy() for column in rows.toArrow().columns]
 
-def _dense(tallies: DataFrame, size: int) -> np.ndarray:
-    """Fetch totals whose keys are below a fixed size."""
-    with staged(tallies) as rows:
-        table = rows.toArrow()
+
+def _dense(rows: DataFrame, size: int) -> np.ndarray:
+    """Fetch pairs of a key below a fixed size and a long."""
+    keys, longs = _fetch(rows)
     values = np.zeros(size, np.int64)
-    values[table["key"].to_numpy()] = table["total"].to_numpy()
+    values[keys] = longs
     return values
 
 
-def _key(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-    return first << 2 * WORD_BITS | second << WORD_BITS | third
+def _fold_counts(counts: Exchange, batches: Batches) -> Columns:
+    """A shard's distinct n-grams and their total counts."""
+    totals = [np.empty(0, np.int64) for _ in counts.dtype.names[:-1]]
+    for *columns, _ in counts.unpack(batches, RECORDS_PER_SHARD // 2):
+        totals = _sum_by_gram(*map(np.append, totals, columns))
+    return totals
+
+
+def _sum_by_gram(*columns: np.ndarray | int) -> Columns:
+    """The distinct rows of some columns of ids, and the sums of a last column or constant."""
+    *ids, counts = columns
+    keys = _hash(*ids)
+    order = np.argsort(keys)
+    starts = arrays.run_bounds(keys[order])[:-1]
+    totals = np.add.reduceat(np.broadcast_to(counts, keys.shape)[order], starts)
+    return [*_take(ids, order[starts]), totals]
+
+
+def _one_per_key(*columns: np.ndarray) -> Columns:
+    return _take(columns, np.unique(columns[0], return_index=True)[1])
+
+
+def _as_they_are(*columns: np.ndarray) -> Columns:
+    return columns
+
+
+def _take(columns: Columns, rows: np.ndarray) -> Columns:
+    return [column[rows] for column in columns]
+
+
+def _packing_order(*ids: np.ndarray) -> np.ndarray:
+    """An order that compresses well: long ids stand together, and short ones ascend."""
+    keys = np.zeros(len(ids[0]), np.int64)
+    for column in ids:
+        keys = keys << 1 | _is_long(column)
+    for column in ids:
+        keys = keys << SLOT_BITS | _slot(column)
+    return np.argsort(keys)
+
+
+def _hash(*columns: np.ndarray) -> np.ndarray:
+    hashes = 0
+    for column in columns:
+        hashes = arrays.mix(hashes + column.view(np.uint64))
+    return hashes.view(np.int64)
+
+
+def _slot(ids: np.ndarray) -> np.ndarray:
+    return ids & N_SLOTS - 1
 
 
-def _last_pair_first(keys: np.ndarray) -> np.ndarray:
-    """Turn ``u v w`` into ``v w u``."""
-    return keys << WORD_BITS & _PAIR | keys >> 2 * WORD_BITS
+def _is_long(ids: np.ndarray) -> np.ndarray:
+    return ids.view(np.uint64) >= N_SLOTS
 
 
-def _pair_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return keys >> 2 * WORD_BITS, keys >> WORD_BITS & N_WORDS - 1
+def _bucket(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) >> 64 - SLOT_BITS).view(np.int64)
 
 
-def _pair_bucket(keys: np.ndarray) -> np.ndarray:
-    return (arrays.mix((keys & _PAIR).view(np.uint64)) >> 64 - WORD_BITS).view(np.int64)
+def _sum(column: Column) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))
 
 
 def _spectrum(counts: np.ndarray) -> np.ndarray:
