@@ -108,6 +108,24 @@ def test_each_language_gets_its_own_threshold(spark):
     assert not any(row["kept"] for row in judged if row["doc_id"] >= 1000)
 
 
+def test_a_rare_language_gets_its_own_threshold_from_all_its_trusted_texts(spark):
+    rows = [(n, prose(n, 120, 3000), "common") for n in range(200)]
+    rows += [(n, prose(n, 120, 100), "rare") for n in range(200, 212)]
+    docs = documents(spark, [*rows, (999, prose(999, 120, 1000), "rare")])
+    trusted = spark.range(len(rows)).toDF("doc_id")
+    judged = by("doc_id", classify_by_perplexity(docs, trusted, held_out_percent=50))
+
+    halves = by("doc_id", docs.selectExpr("doc_id", "pmod(xxhash64(text), 100) div 50 as n"), "n")
+    perplexities = []
+    for half in (0, 1):
+        rest = [text for n, text, _ in rows if halves[n] != half]
+        textbook = TextbookModel(Counter(gram for text in rest for gram in trigrams(text)))
+        for text in (text for n, text, _ in rows[200:] if halves[n] == half):
+            perplexities.append(np.exp(-np.log([*map(textbook.chance, trigrams(text))]).mean()))
+    assert judged[999]["threshold"] == pytest.approx(max(perplexities), rel=1e-4)
+    assert judged[999]["perplexity"] < judged[0]["threshold"] and not judged[999]["kept"]
+
+
 def test_without_trusted_text_everything_is_kept(spark):
     docs = documents(spark, with_odd_rows(["some text"]))
     judged = rows_of(classify_by_perplexity(docs, docs.limit(0)))
