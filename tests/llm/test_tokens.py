@@ -1,7 +1,7 @@
 import io
 import random
 from collections import defaultdict
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -152,6 +152,24 @@ def test_the_search_empties_bins_that_best_fit_needs():
     assert bins.improve(sizes, start, 2048).max() - least < 0.75 * (start.max() - least)
 
 
+def test_the_search_leaves_no_exchange_that_gains():
+    sizes = np.random.default_rng(1).integers(400, 1000, 900)
+    placed = bins.improve(sizes, bins.best_fit_decreasing(sizes, 2048), 2048)
+    fills = np.bincount(placed, sizes)
+    assert fills.max() <= 2048 and len(fills) > np.ceil(sizes.sum() / 2048)
+    offers = [
+        (owner, sum(offer))
+        for owner in range(len(fills))
+        for n_items in range(3)
+        for offer in combinations(sizes[placed == owner], n_items)
+    ]
+    owners, amounts = np.array(offers).T
+    for owner, amount in offers:
+        after = fills[owner] - amount + amounts
+        gains = (amounts > amount) & (after > fills[owners])
+        assert not np.any(gains & (after <= 2048) & (owners != owner))
+
+
 def test_documents_are_cut_and_packed_without_gaps(spark):
     lengths = random.Random(1)
     rows = with_odd_rows([*(prose(n, lengths.randint(1, 70)) for n in range(400)), "a " * 63])

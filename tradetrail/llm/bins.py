@@ -7,11 +7,11 @@ Hindi, "New heuristics for one-dimensional bin-packing", 2002).
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 
-from tradetrail.llm.arrays import run_bounds
+from tradetrail.llm.arrays import ranges, run_bounds
 
 MAX_PASSES = 400
 PATIENCE = 30
@@ -48,8 +48,10 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
 def improve(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """A packing into as many bins or fewer, numbered from 0 without gaps.
 
-    Each pass pairs the underfull bins at random and makes every pair's best exchange. The search
-    ends when no packing could need fewer bins, or after ``PATIENCE`` passes without an exchange.
+    Each pass pairs the underfull bins at random and makes every pair's best exchange. After
+    ``MAX_PASSES``, or ``PATIENCE`` without an exchange, a sweep looks up the exchanges that remain.
+    So the search ends only when no packing could need fewer bins, or when no two bins gain by
+    exchanging up to two items each.
     """
     random, bins = np.random.default_rng(0), bins.copy()
     least = -(-int(sizes.sum()) // capacity)
@@ -61,6 +63,7 @@ def improve(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
         items = random.permutation(items[fills[bins[items]] < capacity])
         items = items[np.argsort(random.permutation(len(fills))[bins[items]], kind="stable")]
         idle = 0 if _exchange(sizes, bins, capacity, fills, items) else idle + 1
+    _sweep(sizes, bins, capacity, least)
     return np.unique(bins, return_inverse=True)[1]
 
 
@@ -82,3 +85,62 @@ def _exchange(
     moves = _EXCHANGES[gains.argmax(axis=1)] & held
     bins[hands[moves]] = np.repeat(np.hstack([second, first]), _HAND, axis=1)[moves]
     return bool(moves.any())
+
+
+def _sweep(sizes: np.ndarray, bins: np.ndarray, capacity: int, least: int) -> None:
+    """Update ``bins`` until ``least`` are left or no exchange gains anything.
+
+    An exchange gains if the bin that holds back more gets the larger offer. In each step one bit of
+    their numbers divides the bins into takers and givers, so any two meet in a cycle of steps.
+    """
+    steps, idle = list(product(range(int(bins.max(initial=0)).bit_length()), (0, 1))), 0
+    for bit, side in cycle(steps):
+        fills = np.bincount(bins, sizes).astype(np.int64)
+        if np.count_nonzero(fills) <= least or idle == len(steps):
+            break
+        if not idle:
+            owners, offers = _offers(sizes, bins, np.flatnonzero(fills[bins] < capacity))
+            amounts = np.append(sizes, 0)[offers].sum(axis=0)
+            rests = fills[owners] - amounts
+        takes = (owners >> bit & 1) == side
+        takers, givers = np.flatnonzero(takes), np.flatnonzero(~takes)
+
+        lightest = np.full(capacity + 1, capacity * len(owners))
+        np.minimum.at(lightest, amounts[givers], rests[givers] * len(owners) + givers)
+        best = _range_minima(lightest, amounts[takers] + 1, capacity - rests[takers] + 1)
+        other_rests, givers = np.divmod(best, len(owners))
+        gains = np.maximum(rests[takers] - other_rests, 0) * (amounts[givers] - amounts[takers])
+
+        found, changed = np.flatnonzero(gains), set()
+        found = found[np.argsort(-gains[found], kind="stable")]
+        found = found[np.sort(np.unique(owners[givers[found]], return_index=True)[1])]
+        for taker, giver in zip(takers[found], givers[found], strict=True):
+            if changed.isdisjoint((owners[taker], owners[giver])):
+                for offer, target in ((taker, owners[giver]), (giver, owners[taker])):
+                    bins[[item for item in offers[:, offer] if item >= 0]] = target
+                    changed.add(target)
+        idle = 0 if changed else idle + 1
+
+
+def _offers(
+    sizes: np.ndarray, bins: np.ndarray, items: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each choice of up to two ``items`` of one bin: the bin, and a column with -1 for no item."""
+    items = items[np.lexsort((sizes[items], bins[items]))]
+    alike = run_bounds(bins[items], sizes[items])
+    # A third item of one size adds no new choice.
+    items = items[ranges(alike[:-1], np.minimum(np.diff(alike), 2))]
+    bounds, places = run_bounds(bins[items]), np.arange(len(items))
+    n_partners = np.repeat(bounds[1:], np.diff(bounds)) - places
+    first, second = items.repeat(n_partners), items[ranges(places, n_partners)]
+    some, none = [first, np.where(first == second, -1, second)], np.full((2, len(bounds) - 1), -1)
+    return bins[np.append(first, items[bounds[:-1]])], np.hstack([some, none])
+
+
+def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The least value in each of some ranges, none of them empty."""
+    table = [values]
+    for level in range(len(values).bit_length() - 1):
+        table.append(np.minimum(table[-1], np.roll(table[-1], -(2**level))))
+    table, levels = np.array(table), np.frexp(stops - starts)[1] - 1
+    return np.minimum(table[levels, starts], table[levels, stops - 2**levels])
