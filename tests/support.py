@@ -1,7 +1,7 @@
 """Writing input tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
@@ -12,10 +12,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tradetrail.definitions import definition
 from tradetrail.schemas import INPUT_TABLES, TRADES, Table
+from tradetrail.session import settings
 from tradetrail.store import Store
 
 _ARROW_TYPES = {
@@ -101,6 +102,15 @@ def assert_new_trades(actual: DataFrame, expected: list[dict], data_dir: str) ->
     assert_same(rows, expected)
 
 
+def bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """What a job in a local session reads from files. Vectored reads would go uncounted."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = statistics.getLong("bytesRead")
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        job()
+    return statistics.getLong("bytesRead") - before
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

@@ -17,6 +17,7 @@ from tests.support import (
     stop_at_commit,
     utc,
 )
+from tradetrail.layouts import edition_of
 from tradetrail.plans import queries
 from tradetrail.plans.committing import OUTCOMES
 from tradetrail.plans.ingestion import ingest
@@ -169,7 +170,7 @@ def test_batches_share_one_scan_and_one_backlog_and_compaction_changes_no_row(sp
     compact(spark, run.path)
     assert not Store(spark, run.path).folders(BACKLOG.removals)
     for table, rows in before.items():
-        assert len(Store(spark, run.path).folders(table)) == 1
+        assert len(set(map(edition_of, Store(spark, run.path).folders(table)))) == 1
         assert_same(run.after(table), rows)
 
 

@@ -30,6 +30,10 @@ class Folder:
         """Names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
+    def paths(self, pattern: str) -> list[str]:
+        """Full addresses of the entries that match a glob pattern, which may span levels."""
+        return sorted(status.getPath().toString() for status in self._matches(pattern))
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern. Only that one is fetched from the JVM."""
         matches = self._matches(pattern)

@@ -5,22 +5,22 @@ The first half of this module is pure transformations; the jobs in the second ha
 """
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tradetrail.functions.times import instant
-from tradetrail.operators.joins import prefilter
+from tradetrail.functions.times import instant, utc_date
+from tradetrail.layouts import CLAIM_ORDER, FIRST_DAY, KEY, labels_of
 from tradetrail.operators.running import ROWS_PER_TASK, slices_needed, with_preceding
-from tradetrail.schemas import BACKLOG, LEDGER, REF_COLUMNS
+from tradetrail.plans.lookups import ledger_for, looked_up
+from tradetrail.schemas import BACKLOG, DEQUEUED, LEDGER, REF_COLUMNS
 from tradetrail.scratch import staged
-from tradetrail.store import Store
+from tradetrail.store import Store, read_folders
 
 log = logging.getLogger(__name__)
 
 PENDING, IN_PROGRESS = "pending", "in_progress"
-CLAIM_ORDER = ["created_at", "accession_number"]
 
 
 def earliest_refs(refs: DataFrame) -> DataFrame:
@@ -85,12 +85,11 @@ def enqueue(refs: DataFrame, store_path: str, now: datetime) -> int:
     """Queue each filing that is neither processed nor queued, and return how many there were.
 
     Only the new rows are written, so existing rows cannot change and a rerun commits nothing.
+    The refs are read more than once; stage them first if they are costly.
     """
     store, added = Store(refs.sparkSession, store_path), Observation()
-    with staged(earliest_refs(refs)) as candidates:
-        known = [store.read(table).select("accession_number") for table in (LEDGER, BACKLOG)]
-        narrow = prefilter(candidates, "accession_number")
-        new = without_filings(candidates, narrow(known[0].union(known[1])))
+    with looked_up(store, refs) as (queued, processed):
+        new = without_filings(earliest_refs(refs), processed.select(KEY).union(queued.select(KEY)))
         with staged(new.observe(added, F.count("*").alias("n"))) as new:
             if added.get["n"]:
                 store.commit(append={BACKLOG: as_pending(new, now)})
@@ -99,15 +98,47 @@ def enqueue(refs: DataFrame, store_path: str, now: datetime) -> int:
 
 
 def claim(spark: SparkSession, store_path: str, n: int) -> DataFrame:
-    """Mark the n oldest pending filings as in progress and return their refs."""
+    """Mark the n oldest pending filings as in progress and return their refs.
+
+    Only the oldest days are read, and only the partitions that hold those filings are rewritten.
+    An adopted backlog has no partitions yet, so the first claim lays it out.
+    """
     store = Store(spark, store_path)
-    marked = mark_claimed(store.read(BACKLOG), n)
-    store.commit(replace={BACKLOG: marked})
+    holders = _front_of_queue(store, n)
+    marked = mark_claimed(store.read(BACKLOG, holders), n)
+    if holders:
+        untouched = [folder for folder in store.folders(BACKLOG) if folder not in holders]
+        store.publish({BACKLOG: untouched + store.write(BACKLOG, marked)})
     return marked.where("claimed").select(REF_COLUMNS)
 
 
 def recover(spark: SparkSession, store_path: str) -> None:
     """Drop the filings that are already committed and set the rest back to pending."""
     store = Store(spark, store_path)
-    remaining = without_filings(store.read(BACKLOG), store.read(LEDGER))
-    store.commit(replace={BACKLOG: reset_claims(remaining)})
+    queued = store.read(BACKLOG)
+    with staged(without_filings(queued, ledger_for(queued, store.folders(LEDGER)))) as remaining:
+        store.commit(replace={BACKLOG: reset_claims(remaining)})
+
+
+def _front_of_queue(store: Store, n: int) -> list[str]:
+    """The partitions that hold the n oldest pending filings, and any folders without a layout.
+
+    The search starts with the oldest day and takes four times as many until it has enough rows
+    that are older than everything it has not read.
+    """
+    first_days = {f: labels_of(f).get(FIRST_DAY, "") for f in store.folders(BACKLOG)}
+    days, n_days = sorted(set(first_days.values())), 1
+    if not any(days):
+        return list(first_days)
+    # The last three levels of a partition's address are unique, and never need escaping.
+    ending = F.regexp_extract("_metadata.file_path", r"((?:/[^/]+){3})/[^/]+\z", 1).alias("ending")
+    while True:
+        front = [folder for folder, day in first_days.items() if day <= days[:n_days][-1]]
+        rows = read_folders(store.spark, BACKLOG, front).select("*", ending)
+        if n_days < len(days):
+            rows = rows.where(utc_date("created_at") < date.fromisoformat(days[n_days]))
+        oldest = oldest_pending(without_filings(rows, store.read(DEQUEUED)), n)
+        found = dict(oldest.groupBy("ending").count().collect())
+        if sum(found.values()) == n or n_days >= len(days):
+            return [f for f in front if f.endswith(tuple(found)) or not first_days[f]]
+        n_days *= 4

@@ -24,6 +24,7 @@ from tradetrail.plans import (
     publishing,
     upkeep,
 )
+from tradetrail.plans.lookups import ledger_for
 from tradetrail.plans.refresh import refresh
 from tradetrail.plans.rehearsal import RUN_TIME, Rehearsal
 from tradetrail.schemas import (
@@ -42,7 +43,7 @@ from tradetrail.scratch import materialize, materialize_and_measure, new_path
 from tradetrail.sources.directory import read_current_directory
 from tradetrail.sources.feed import feed_listings, parse_pages
 from tradetrail.sources.submissions import read_listed_filings
-from tradetrail.sources.tables import read_for_parsing, read_table
+from tradetrail.sources.tables import read_for_parsing, read_table, table_paths
 from tradetrail.store import Store
 
 ARCHIVE_HOST = "https://filings.example"
@@ -98,14 +99,14 @@ def dedupe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unprocessed_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refs whose filing is not in the ledger."""
-    refs, ledger = read_table(spark, data_dir, REFS), read_table(spark, data_dir, LEDGER)
-    return backlog.without_filings(refs, ledger)
+    refs = read_table(spark, data_dir, REFS)
+    return backlog.without_filings(refs, _ledger_for(refs, data_dir))
 
 
 def processed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ref with whether its filing has been processed."""
-    refs, ledger = read_table(spark, data_dir, REFS), read_table(spark, data_dir, LEDGER)
-    return flag_members(refs.drop("seen_at"), ledger, "accession_number", "is_processed")
+    refs = read_table(spark, data_dir, REFS).drop("seen_at")
+    return flag_members(refs, _ledger_for(refs, data_dir), "accession_number", "is_processed")
 
 
 def enqueue_filings(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -134,8 +135,8 @@ def reset_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dequeue_committed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog without the filings that are in the ledger; claims stay as they are."""
-    queued, ledger = read_table(spark, data_dir, BACKLOG), read_table(spark, data_dir, LEDGER)
-    return backlog.without_filings(queued, ledger)
+    queued = read_table(spark, data_dir, BACKLOG)
+    return backlog.without_filings(queued, _ledger_for(queued, data_dir))
 
 
 def recover_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +218,7 @@ def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_reprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader calls that the ledger refuses unread, with when their filing was processed."""
     calls = read_table(spark, data_dir, PAYLOADS).select("accession_number", "payload_id")
-    return calls.distinct().join(read_table(spark, data_dir, LEDGER), "accession_number")
+    return calls.distinct().join(_ledger_for(calls, data_dir), "accession_number")
 
 
 def commit_filings(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -293,6 +294,10 @@ def merge_daily_totals(
     return publishing.DAILY_TOTALS.read(Store(spark, store_path))
 
 
+def _ledger_for(rows: DataFrame, data_dir: str) -> DataFrame:
+    return ledger_for(rows, table_paths(rows.sparkSession, data_dir, LEDGER))
+
+
 def _directory_and_filings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     directory = read_current_directory(spark, data_dir)
     listed = read_listed_filings(spark, data_dir)

@@ -1,6 +1,9 @@
 """Checking a store's health and repairing it."""
 
+import math
+from collections import defaultdict
 from datetime import datetime
+from itertools import chain, groupby, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from tradetrail.extraction.transactions import combined_trades
 from tradetrail.filesystem import Folder
 from tradetrail.functions.amounts import floor_div, total
 from tradetrail.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, instant, utc_month
+from tradetrail.layouts import BUCKETS, FIRST_DAY, YEAR, edition_of, labels_of, write_bucketed
 from tradetrail.operators.joins import flag_members, prefilter
 from tradetrail.operators.quantiles import percentile_place, values_at_places
 from tradetrail.plans.backlog import PENDING, as_pending, without_filings
@@ -20,6 +24,7 @@ from tradetrail.store import Store, read_folders
 
 SECONDS_PER_DAY = MICROS_PER_DAY // MICROS_PER_SECOND
 COMMITS_PER_COMPACTION = 64
+BYTES_PER_BUCKET = 128 * 2**20
 
 
 def filing_states(backlog: DataFrame, ledger: DataFrame, trades: DataFrame) -> DataFrame:
@@ -121,32 +126,38 @@ def requeue_empty(downloads: DataFrame, store_path: str, now: datetime) -> DataF
     return moved.select("accession_number", "cik", "processed_at", "n_rows", "was_queued")
 
 
+def lay_out(spark: SparkSession, store_path: str) -> None:
+    """Copy an adopted backlog and ledger into the store's layouts. Later calls change nothing."""
+    store = Store(spark, store_path)
+    adopted = [table for table in (BACKLOG, LEDGER) if not _is_laid_out(store, table)]
+    if adopted:
+        store.commit(replace={table: store.read(table) for table in adopted})
+
+
 def compact(spark: SparkSession, store_path: str, small_bytes: int = 2**30) -> None:
     """Merge the small folders that recent commits appended to the tables.
 
-    Only the unbroken run of small folders at the end is rewritten, so the cost does not grow with
-    the store and trade ids keep rising from folder to folder. The backlog is rewritten whole once
-    a tenth of its rows have left it.
+    Of each table, year or day, only the unbroken run of small commits at the end is rewritten, so
+    the cost does not grow with the store and trade ids keep rising from folder to folder. The
+    backlog is rewritten whole once a tenth of its rows have left it, and the ledger is put into
+    buckets anew once a tenth of it lies outside them.
     """
     store = Store(spark, store_path)
     merged = {}
 
-    def rewrite(table: Table, kept: list[str], folders: list[str]) -> None:
-        merged[table] = [*kept, store.new_folder(table)]
-        store.read(table, folders).hint("rebalance").write.parquet(merged[table][-1])
-
     n_written = read_folders(spark, BACKLOG, store.folders(BACKLOG)).count()
-    if 10 * store.read(DEQUEUED).count() > n_written:
-        rewrite(BACKLOG, [], store.folders(BACKLOG))
-        merged[DEQUEUED] = []
+    if 10 * store.read(DEQUEUED).count() > n_written or not _is_laid_out(store, BACKLOG):
+        merged |= {BACKLOG: store.write(BACKLOG, store.read(BACKLOG)), DEQUEUED: []}
+
+    n_bytes = _size(spark, store.folders(LEDGER))
+    if 10 * _size(spark, _unbucketed(store, LEDGER)) > n_bytes:
+        n_buckets = max(2, math.ceil(n_bytes / BYTES_PER_BUCKET))
+        merged[LEDGER] = write_bucketed(store.read(LEDGER), store.new_folder(LEDGER), n_buckets)
+
     for table in {*STORE_TABLES, DEQUEUED, OUTCOMES} - merged.keys():
-        kept, small = store.folders(table), []
-        if len(kept) < 2:
-            continue
-        while kept and Folder(spark, kept[-1]).size() < small_bytes:
-            small.append(kept.pop())
-        if len(small) > 1:
-            rewrite(table, kept, small)
+        if small := _small_commits(store, table, small_bytes):
+            kept = [folder for folder in store.folders(table) if folder not in small]
+            merged[table] = kept + store.write(table, store.read(table, small).hint("rebalance"))
     if merged:
         store.publish(merged)
 
@@ -156,3 +167,29 @@ def compact_when_due(before: Store) -> None:
     version = Store(before.spark, before.path).version
     if version // COMMITS_PER_COMPACTION > before.version // COMMITS_PER_COMPACTION:
         compact(before.spark, before.path)
+
+
+def _small_commits(store: Store, table: Table, small_bytes: int) -> list[str]:
+    """Per year or day, the folders of its last small commits, wherever there are several."""
+    periods = defaultdict(list)
+    for folder in _unbucketed(store, table):
+        periods[labels_of(folder).get(YEAR), labels_of(folder).get(FIRST_DAY)].append(folder)
+    small = []
+    for folders in periods.values():
+        commits = [list(written) for _, written in groupby(reversed(folders), edition_of)]
+        if len(commits) > 1:
+            run = list(takewhile(lambda some: _size(store.spark, some) < small_bytes, commits))
+            small += chain(*run) if len(run) > 1 else []
+    return small
+
+
+def _is_laid_out(store: Store, table: Table) -> bool:
+    return all(map(labels_of, store.folders(table)))
+
+
+def _unbucketed(store: Store, table: Table) -> list[str]:
+    return [folder for folder in store.folders(table) if BUCKETS not in labels_of(folder)]
+
+
+def _size(spark: SparkSession, folders: list[str]) -> int:
+    return sum(Folder(spark, folder).size() for folder in folders)

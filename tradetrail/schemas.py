@@ -4,20 +4,26 @@ A *CIK* is a filer's id and an *accession number* is a filing's id. A *ref* is t
 accession number and acceptance time, which is all it takes to fetch and load a filing.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from tradetrail import layouts
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and its column types, in column order.
 
     In a store, a table may have ``removals``: the keys of rows that have left it since it was last
-    written whole. Until then, those keys must not be appended again.
+    written whole. Until then, those keys must not be appended again. ``write`` lays its rows out.
     """
 
     name: str
     types: dict[str, str]
     removals: "Table | None" = None
+    write: Callable[[DataFrame, str], list[str]] = layouts.write_plain
 
     @property
     def columns(self) -> list[str]:
@@ -78,7 +84,7 @@ PAYLOADS = Table(
     },
 )
 
-DEQUEUED = Table("dequeued", {"accession_number": "string"})
+DEQUEUED = Table("dequeued", {"accession_number": "string"}, write=layouts.write_keys)
 
 BACKLOG = Table(
     "to_process",
@@ -90,9 +96,14 @@ BACKLOG = Table(
         "created_at": "timestamp",
     },
     removals=DEQUEUED,
+    write=layouts.write_by_queueing_day,
 )
 
-LEDGER = Table("processed_filings", {"accession_number": "string", "processed_at": "timestamp"})
+LEDGER = Table(
+    "processed_filings",
+    {"accession_number": "string", "processed_at": "timestamp"},
+    write=layouts.write_by_year,
+)
 
 TRADES = Table(
     "filing_transactions",

@@ -73,10 +73,10 @@ class Store:
         changes = {**append, **replace}
         with ThreadPoolExecutor() as pool:
             writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
+                table: pool.submit(inheritable_thread_target(self.spark)(self.write), table, rows)
                 for table, rows in changes.items()
             }
-        written = {table: [write.result()] for table, write in writes.items()}
+        written = {table: write.result() for table, write in writes.items()}
         extended = {table: self.folders(table) + written[table] for table in append}
         cleared = {table.removals: [] for table in replace if table.removals}
         self.publish(written | extended | cleared, marks)
@@ -102,11 +102,10 @@ class Store:
         self.version += 1
         self._folders, self.marks = state["folders"], state["marks"]
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = self.new_folder(table)
+    def write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows in their table's layout, and return the folders to publish."""
         typed = [f"cast({column} as {kind}) as {column}" for column, kind in table.types.items()]
-        rows.selectExpr(*typed).write.parquet(folder)
-        return folder
+        return table.write(rows.selectExpr(*typed), self.new_folder(table))
 
 
 def read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Discovery and ingestion as streams. They change the same tables, so run them in turn."""
+"""Discovery and ingestion as streams. They change the same tables, so run them in turn.
+
+A batch looks up only its own filings (see ``plans.lookups``). For that, an adopted backlog and
+ledger are laid out once, before the first stream starts.
+"""
 
 from collections.abc import Mapping
 from copy import copy
@@ -8,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradetrail.extraction.validation import check_documents
+from tradetrail.layouts import KEY
 from tradetrail.operators.joins import prefilter
-from tradetrail.plans.backlog import enqueue
+from tradetrail.plans.backlog import earliest_refs, enqueue
 from tradetrail.plans.committing import commit_decisions
 from tradetrail.plans.ingestion import decide_checked
-from tradetrail.plans.upkeep import compact_when_due
-from tradetrail.schemas import BACKLOG, LEDGER, REF_COLUMNS
+from tradetrail.plans.lookups import looked_up
+from tradetrail.plans.upkeep import compact_when_due, lay_out
+from tradetrail.schemas import REF_COLUMNS
 from tradetrail.scratch import materialize, staged
 from tradetrail.sources.documents import parsed_documents
 from tradetrail.sources.feed import feed_listings, parse_pages
@@ -29,12 +35,14 @@ def queue_from_feed(
     Ledger and backlog are the only state, so no listing is too late and a replay adds nothing.
     """
 
-    def write(store: Store, refs: DataFrame, _marks: Mapping) -> None:
-        enqueue(refs, store.path, now or datetime.now(UTC))
+    def write(store: Store, batch: DataFrame, _marks: Mapping) -> None:
+        with staged(earliest_refs(batch)) as refs:
+            enqueue(refs, store.path, now or datetime.now(UTC))
         compact_when_due(store)
 
-    refs = feed_listings(parse_pages(pages)).select(REF_COLUMNS)
-    return start_stream(refs, store_path, "discovery", write, interval=interval, repeatable=True)
+    lay_out(pages.sparkSession, store_path)
+    listed = feed_listings(parse_pages(pages)).select(REF_COLUMNS)
+    return start_stream(listed, store_path, "discovery", write, interval=interval, repeatable=True)
 
 
 def ingest_downloads(
@@ -44,27 +52,24 @@ def ingest_downloads(
 
     Failed and malformed attempts commit nothing, since a better one may follow. A document that
     lands before its filing is queued is left to the batch job, and is not even parsed here.
-
-    Every commit keeps backlog and ledger apart, so only adopted tables can overlap. That overlap is
-    looked up once, and again if the ledger is rewritten, instead of scanning the ledger per batch.
     """
-    key = "accession_number"
-    looked_at: Store | None = None
-    overlap: DataFrame | None = None
 
     def write(store: Store, batch: DataFrame, marks: Mapping) -> None:
-        nonlocal looked_at, overlap
-        backlog, before = store.read(BACKLOG), copy(store)
-        if not (looked_at and store.extends(looked_at, LEDGER)):
-            candidates = prefilter(backlog, key)(store.read(LEDGER))
-            looked_at, overlap = before, materialize(candidates.join(backlog, key, "left_semi"))
-
-        refs = prefilter(batch, key)(backlog).select(key, "acceptance_datetime")
-        checked = check_documents(parsed_documents(prefilter(refs, key)(batch)))
-        with staged(decide_checked(refs, checked, overlap, how="inner")) as decisions:
-            commit_decisions(store, decisions, now or datetime.now(UTC), marks)
+        before = copy(store)
+        with looked_up(store, batch) as (backlog, ledger):
+            known = backlog.select(KEY, "acceptance_datetime").join(ledger, KEY, "left")
+            with staged(known) as queued, staged(_decide(queued, batch)) as decisions:
+                commit_decisions(store, decisions, now or datetime.now(UTC), marks)
         compact_when_due(before)
 
+    lay_out(downloads.sparkSession, store_path)
     return start_stream(
         downloads, store_path, "ingestion", write, interval=interval, repeatable=True
     )
+
+
+def _decide(queued: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Decisions on the readable documents of queued filings, which come with ``processed_at``."""
+    checked = check_documents(parsed_documents(prefilter(queued, KEY)(downloads)))
+    processed = queued.where("processed_at is not null")
+    return decide_checked(queued.drop("processed_at"), checked, processed, how="inner")
