@@ -64,6 +64,21 @@ def reshaped_documents() -> dict[str, str]:
     }
 
 
+def self_nested_documents() -> dict[str, str]:
+    """Elements that hold another of their own name."""
+    remarks = tag("remarks", "Chief ", tag("remarks", "Widget"), " Officer")
+    inner = tag("transactionShares", "1")
+    return {
+        "value": document(transaction(shares="1<value>2</value>3")),
+        "name": document(transaction(), owners=[owner(f"Doe {tag('rptOwnerName', 'Al')}ex")]),
+        "remarks": document(transaction(), owners=[owner(isOfficer="1")], extra=remarks),
+        "late value": document(transaction(shares=inner + tag("value", "2"), bare=True)),
+        "empty child": document(transaction(shares="4<value/>5<value a='#1>'></value >6")),
+        "transaction": document(transaction("7").replace(">", f">{transaction(None, '2')}", 1)),
+        "owner": document(transaction(), owners=[owner().replace(">", f">{owner(None)}", 1)]),
+    }
+
+
 def odd_documents() -> list[str]:
     whole = document(transaction())
     fields = {"shares": SHARES, "price": PRICES, "day": DATES, "side": SIDES, "code": CODES}
@@ -86,6 +101,7 @@ def odd_documents() -> list[str]:
             for remarks in REMARKS
         ),
         *reshaped_documents().values(),
+        *self_nested_documents().values(),
         document("<nonDerivativeTransaction/>", transaction(shares="<value/>5", bare=True)),
         document(),
         document(transaction("5", "10"), transaction("-5", "21.01")),

@@ -4,8 +4,9 @@
 would parse a document anew for every field. Once ``plain`` has removed comments, instructions and
 CDATA, every ``<`` starts a tag, so a linear search finds an element wherever it lies.
 
-An *element* here is the text from within its start tag to before the next end tag of its name, or
-'' if there is none.
+An *element* here is the text from within its start tag to before its end tag, or '' if there is
+none. That is the next end tag of its name, unless the document ``repeats_a_name`` inside itself.
+Such a document must first go through ``with_depths``; the searches then match depths as well.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +14,8 @@ from collections.abc import Mapping, Sequence
 # The entities that XML predefines.
 _ENTITIES = """map('&amp;', '&', '&lt;', '<', '&gt;', '>', '&quot;', '"', '&apos;', "'")"""
 _QUOTED = r"(?:\x22[^\x22]*+\x22|\x27[^\x27]*+\x27)"
-_REST_OF_TAG = rf"(?:[^>\x22\x27]++|{_QUOTED})*+>"
+_INSIDE_TAG = rf"(?:[^>\x22\x27]++|{_QUOTED})*+"
+_REST_OF_TAG = f"{_INSIDE_TAG}>"
 _NAME_ENDS = r"(?=[\s/>])"
 _NOT_PLAIN = r"(?s)<!\[CDATA\[(.*?)\]\]>|<!--.*?-->|<\?.*?\?>"
 
@@ -28,15 +30,47 @@ def plain(xml: str) -> str:
     return f"if({needs_work}, array_join(transform({parts}, {escaped}), ''), {lines})"
 
 
+def repeats_a_name(xml: str) -> str:
+    """Whether, below the root of a plain document, an element holds another of its own name."""
+    start = rf"<(?<!\A<)([^\s/>]++){_REST_OF_TAG}(?<!/>)"
+    return rf"{xml} rlike r'{start}(?:[^<]++|<(?!/?\1{_NAME_ENDS}))*+<(?!/)'"
+
+
+def with_depths(xml: str) -> str:
+    """A plain document with its depth in every start and end tag, as in ``<a #0>..</a #0>``.
+
+    It is null unless the tags pair up by name under a single root. A tag's depth is the number of
+    start tags before it less the number of end tags, which follows from its place among all tags
+    and its place among those of its kind. So no running sum is needed, and any depth will do.
+    """
+    cut = f"regexp_replace({xml}, r'(<{_INSIDE_TAG})(?<!/)>', '$1' || char(1))"
+    pieces = f"transform(split({cut}, char(1)), (text, place) -> (place as place, text as text))"
+
+    def of_kind(is_end: bool, depth: str) -> str:
+        chosen = f"filter(pieces, p -> p.text != '' and contains(p.text, '</') = {is_end})"
+        return f"transform({chosen}, (p, n) -> (p.place as at, {depth} as depth, p.text as text))"
+
+    starts, ends = of_kind(False, "2 * n - p.place"), of_kind(True, "p.place - 2 * n - 1")
+    name = r"regexp_extract(t.text, r'<([^\s<]++)[^<]*+\z')"
+    levels = f"sort_array(transform(tags, t -> (t.depth as depth, t.at as at, {name} as name)))"
+    pair_up = """size(level) > 1 and level[0].depth = 0 and level[1].at = size(level) - 1
+        and size(split(tags[0].text, '<')) = 2 and size(level) % 2 = 0
+        and size(filter(level, (t, i) -> i % 2 = 1 and t.name != '/' || level[i - 1].name)) = 0"""
+    marked = "array_join(transform(tags, t -> t.text || ' #' || t.depth || '>'), '')"
+    checked = f"if({let('level', levels, pair_up)}, {marked}, null)"
+    return let("pieces", pieces, let("tags", f"sort_array({starts} || {ends})", checked))
+
+
 def first(within: str, name: str) -> str:
     return f"regexp_extract({within}, r'<{name}{_NAME_ENDS}({_through(name)})')"
 
 
 def first_value(within: str, name: str) -> str:
     """The first ``value`` element inside the first element of a name, or else that element."""
-    before_value = rf"{_REST_OF_TAG}(?<!/>)(?:[^<]++|<(?!(?:/{name}|value){_NAME_ENDS}))*+"
+    other_tag = f"<(?!{_end_tag(name, 'outer')}|value{_NAME_ENDS})"
+    before_value = f"{_rest_of_start_tag('outer')}(?<!/>)(?:[^<]++|{other_tag})*+"
     start = f"<{name}{_NAME_ENDS}(?:{before_value}<value)?"
-    return f"regexp_extract({within}, r'{start}({_through(f'(?:{name}|value)')})')"
+    return f"regexp_extract({within}, r'{start}({_through(f'(?:{name}|value)')})', 2)"
 
 
 def every(within: str, name: str) -> str:
@@ -85,7 +119,17 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def _through(name: str) -> str:
-    return rf"{_REST_OF_TAG}(?:(?<=/>)|(?:[^<]++|<(?!/{name}{_NAME_ENDS}))*+)"
+    content = f"(?:[^<]++|<(?!{_end_tag(name, 'depth')}))*+"
+    return f"{_rest_of_start_tag('depth')}(?:(?<=/>)|{content})"
+
+
+def _rest_of_start_tag(group: str) -> str:
+    """The named group takes the tag's depth, or nothing where the document has no depths."""
+    return rf"(?:[^>#\x22\x27]++|{_QUOTED})*+(?<{group}>[#\d]*+)>"
+
+
+def _end_tag(name: str, group: str) -> str:
+    return rf"/{name}\s*+\k<{group}>>"
 
 
 def _resolved(texts: str) -> str:

@@ -68,11 +68,25 @@ def parse_xml(text: Column, layout: Layout) -> Column:
 
 
 def is_xml(text: Column) -> Column:
-    """Whether a text is a well-formed XML element. It is read through, but nothing is kept."""
+    """Whether a text is a well-formed XML element. It is read through, but nothing is kept.
+
+    The parser also refuses elements nested over 1,000 deep; see ``without_nesting``.
+    """
     schema = f"struct<_id: {ATTRIBUTE}, {_FAULT}: string>"
     return F.exists(F.array(F.from_xml(text, schema, _XML_OPTIONS)), is_well_formed)
 
 
+def without_nesting(xml: Column) -> Column:
+    """A document in which every start and end tag has become an empty element of its own.
+
+    The original is well-formed if this is and its own tags pair up, however deep they go.
+    """
+    skipped = rf"(?:[^<]++|{CDATA}|{COMMENT}|<\?.*?\?>)*+"
+    end_tag, start_tag = r"/([^\s<>/]++)\s*+", r"""(?![!?])((?:[^<>/"']++|"[^"]*+"|'[^']*+')++)/?"""
+    emptied = F.regexp_replace(xml, rf"(?s)\G({skipped})<(?:{end_tag}|{start_tag})>", "$1<$2$3/>")
+    return F.concat(F.lit("<root><all>"), emptied, F.lit("</all></root>"))
+
+
 def is_well_formed(parsed: Column) -> Column:
     """Whether ``parse_xml`` had text and read it to the end of its root element."""
     return parsed.isNotNull() & parsed[_FAULT].isNull()

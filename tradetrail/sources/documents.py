@@ -11,8 +11,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradetrail.functions.elements import every, first, first_value, let, plain, texts
-from tradetrail.functions.markup import escape_bare_ampersands, is_xml, once
+from tradetrail.functions.elements import (
+    every,
+    first,
+    first_value,
+    let,
+    plain,
+    repeats_a_name,
+    texts,
+    with_depths,
+)
+from tradetrail.functions.markup import escape_bare_ampersands, is_xml, once, without_nesting
 from tradetrail.schemas import DOWNLOADS
 from tradetrail.sources.tables import read_for_parsing
 
@@ -22,6 +31,9 @@ THROTTLE_NOTICE = "Request Rate Threshold Exceeded"
 ROOT_START, ROOT_END = "<ownershipDocument", "</ownershipDocument>"
 HEADER_TIME = r"<ACCEPTANCE-DATETIME>\s*(\d+)"
 
+# With fewer end tags than this, a document cannot reach the XML parser's limit on depth.
+_MANY_ELEMENTS = 900
+
 # The elements of a Form 4 that are read, by the name of the field that holds their text.
 _HEADER = {
     "form": "documentType",
@@ -154,10 +166,19 @@ def document_inventory(downloads: DataFrame) -> DataFrame:
 
 @cache
 def _checking_steps() -> tuple[list[Column], Column]:
-    """Expressions of ``parse_attempts``, built once because streams need them every batch."""
+    """Expressions of ``parse_attempts``, built once because streams need them every batch.
+
+    In a document that may be too deep for the parser, that checks all but the nesting, which is
+    left to ``with_depths``. Either way of checking gives the same result.
+    """
     escaped = [
         F.expr("body is not null as succeeded"),
         F.regexp_extract("body", HEADER_TIME, 1).alias("header_time"),
         escape_bare_ampersands(F.col("xml")).alias("escaped"),
     ]
-    return escaped, once(F.when(is_xml(F.col("escaped")), F.expr(plain("escaped")))).alias("xml")
+    n_end_tags = "octet_length(escaped) - octet_length(replace(escaped, '</', '/'))"
+    is_large, text = f"{n_end_tags} >= {_MANY_ELEMENTS}", F.col("escaped")
+    shallow = F.when(F.expr(is_large), without_nesting(text)).otherwise(text)
+    searchable = f"if({is_large} or {repeats_a_name('bare')}, {with_depths('bare')}, bare)"
+    xml = F.when(is_xml(shallow), F.expr(let("bare", plain("escaped"), searchable)))
+    return escaped, once(xml).alias("xml")
