@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import chain
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ from tradetrail.filesystem import Folder
 from tradetrail.functions.times import instant
 from tradetrail.operators.numbering import with_ids
 from tradetrail.schemas import DEQUEUED, LEDGER, TRADES, Table
+from tradetrail.session import settings
 from tradetrail.sources.tables import store_paths
-from tradetrail.store import Store
+from tradetrail.store import Store, read_folders
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +42,12 @@ OUTCOMES = Table(
 # Short lanes spread evenly over tasks; much shorter ones would differ enough to waste ids.
 _TRADES_PER_LANE = 2000
 
+# Only Spark's second version of the Parquet source pushes aggregates down.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -82,10 +91,19 @@ def number_trades(rows: DataFrame, n_rows: int, last_id: int, now: datetime) ->
     return numbered.withColumn("created_at", instant(now)).select(TRADES.columns)
 
 
-def last_trade_id(store: Store) -> int:
-    """The highest stored id, or 0. Ids rise from folder to folder, so the newest one has it."""
-    for folder in reversed(store.folders(TRADES)):
-        highest = store.read(TRADES, [folder]).agg(F.max("id")).first()[0]
+def last_trade_id(spark: SparkSession, folders: list[str]) -> int:
+    """The highest stored id, or 0. Ids rise from folder to folder, so the newest one has it.
+
+    It is taken from the Parquet footers. Only files written without statistics have to be read.
+    """
+    for folder in reversed(folders):
+        try:
+            with settings(spark, _FROM_FOOTERS):
+                [(highest,)] = _highest_id(spark, folder).collect()
+        except (Py4JJavaError, PySparkException) as failure:
+            if "No min/max found" not in str(failure):
+                raise
+            [(highest,)] = _highest_id(spark, folder).collect()
         if highest is not None:
             return highest
     return 0
@@ -104,8 +122,8 @@ def commit_decisions(
     committed = decisions.where("committed").select("accession_number")
     append = {OUTCOMES: decisions.withColumn("decided_at", instant(now))}
     if report.n_trades:
-        rows = trade_rows(decisions)
-        append[TRADES] = number_trades(rows, report.n_trades, last_trade_id(store), now)
+        last_id = last_trade_id(store.spark, store.folders(TRADES))
+        append[TRADES] = number_trades(trade_rows(decisions), report.n_trades, last_id, now)
     if report.n_committed:
         append[LEDGER] = committed.withColumn("processed_at", instant(now))
         append[DEQUEUED] = committed
@@ -124,6 +142,10 @@ def outcome_counts(decisions: DataFrame) -> DataFrame:
     )
 
 
+def _highest_id(spark: SparkSession, folder: str) -> DataFrame:
+    return read_folders(spark, TRADES, [folder]).agg(F.max("id"))
+
+
 def _tally(decisions: DataFrame) -> LoadReport:
     reports = (
         LoadReport(Counter({row.outcome: row.n_filings}), row.n_committed, row.n_rows)

@@ -167,7 +167,7 @@ def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The same trades with their ids and load time, for loading into a table kept elsewhere."""
     rows, size = materialize_and_measure(conform_transactions(spark, data_dir), n=F.count("*"))
-    last_id = read_table(spark, data_dir, TRADES).agg(F.max("id")).first()[0] or 0
+    last_id = committing.last_trade_id(spark, table_paths(spark, data_dir, TRADES))
     return committing.number_trades(rows, size["n"], last_id, now)
 
 

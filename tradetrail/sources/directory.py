@@ -1,6 +1,8 @@
 """The company directory: which CIK trades under which ticker."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail.functions.markup import json_content, once, parse_json
@@ -8,7 +10,10 @@ from tradetrail.functions.text import pad_cik, ticker_symbol
 from tradetrail.operators.joins import attach
 from tradetrail.schemas import DIRECTORY_FILES
 from tradetrail.scratch import materialize
-from tradetrail.sources.tables import read_for_parsing
+from tradetrail.sources.tables import read_table
+
+# How many downloads one task is given to try in turn, which bounds its memory.
+FILES_PER_SEARCH = 8
 
 # The fields are variants because their JSON types matter, and a string field would accept any.
 _CONTENT = "map<string, struct<cik_str: variant, ticker: variant>>"
@@ -57,19 +62,32 @@ def directory_entries(directories: DataFrame, *keep: str) -> DataFrame:
 def current_directory(directories: DataFrame) -> DataFrame:
     """The entries of the newest valid download, so never more than one document holds."""
     valid = directories.where("problem is null")
-    return directory_entries(valid.orderBy(F.desc("fetched_at"), F.desc("file_id")).limit(1))
+    return directory_entries(_newest_first(valid).limit(1))
 
 
 def lookup_directory(files: DataFrame) -> DataFrame:
     """The current directory of some downloads, parsed once and written down for use in joins.
 
-    Spark then knows its true size, and broadcasts it only if that is small enough.
+    Downloads are tried from the newest back, and none older than the first valid one is parsed.
+    Spark then knows the directory's true size, and broadcasts it only if that is small enough.
     """
-    return materialize(current_directory(parse_directories(files)))
+    ids = _newest_first(files.select("fetched_at", "file_id")).select("file_id")
+    for n_tried in count(0, FILES_PER_SEARCH):
+        wanted = [row.file_id for row in ids.offset(n_tried).limit(FILES_PER_SEARCH).collect()]
+        in_turn = _newest_first(files.where(F.col("file_id").isin(wanted))).limit(FILES_PER_SEARCH)
+        first_valid, found = parse_directories(in_turn).where("problem is null"), Observation()
+        counted = first_valid.limit(1).observe(found, F.count("*").alias("n"))
+        entries = materialize(directory_entries(counted))
+        if len(wanted) < FILES_PER_SEARCH or found.get["n"]:
+            return entries
 
 
 def read_current_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup_directory(read_for_parsing(spark, data_dir, DIRECTORY_FILES))
+    return lookup_directory(read_table(spark, data_dir, DIRECTORY_FILES))
+
+
+def _newest_first(files: DataFrame) -> DataFrame:
+    return files.orderBy(F.desc("fetched_at"), F.desc("file_id"))
 
 
 def listed_companies(directory: DataFrame) -> DataFrame:
