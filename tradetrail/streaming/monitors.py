@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tradetrail.analytics.codes import HOLDING, PURCHASE, is_type, with_symbol
 from tradetrail.functions.amounts import MONEY_TOTAL, money_total, total
 from tradetrail.functions.times import MICROS_PER_DAY
-from tradetrail.operators.joins import attach, prefilter
-from tradetrail.scratch import staged
 from tradetrail.sources.directory import lookup_directory, with_cik
 from tradetrail.sources.documents import succeeded
-from tradetrail.store import KeyedTable, Store, upsert_together
+from tradetrail.store import KeyedTable, Store
 from tradetrail.streaming.runner import BatchWriter, start_stream
 
 POSITIONS = KeyedTable(
@@ -49,17 +47,6 @@ DOWNLOAD_MATCHES = KeyedTable(
     },
 )
 
-# What matching has to remember: when filings were queued, and attempts that came before that news.
-_QUEUE_TIMES = KeyedTable(
-    "queue_times", key={"accession_number": "string"}, values={"created_at": "timestamp"}
-)
-_EARLY_ATTEMPTS = KeyedTable(
-    "early_attempts",
-    key={"accession_number": "string", "fetch_id": "bigint"},
-    values={"fetched_at": "timestamp", "is_waiting": "boolean"},
-    alive="is_waiting",
-)
-
 
 def track_positions(
     trades: DataFrame, store_path: str, interval: str | None = None
@@ -116,38 +103,24 @@ def match_downloads(
 ) -> StreamingQuery:
     """Keep ``DOWNLOAD_MATCHES``: each filing's first good download within a day of queueing.
 
-    A join of streams without a watermark would hold every attempt for good. Here both streams are
-    read side by side, and each batch is joined with the store: an attempt waits only until its
-    filing's queueing time is known, and from then on just the best one is kept.
+    This is Spark's join of two streams. Either side may come first and any time later, so there is
+    no watermark and the state keeps an id and a time per filing and per good attempt, but no body.
+    Such a join cannot be an outer one. Instead every filing is also stored as unmatched when it
+    arrives, and the table prefers a match.
     """
     key = "accession_number"
     in_time = f"abs(unix_micros(fetched_at) - unix_micros(created_at)) <= {MICROS_PER_DAY}"
-    best = f"min((fetched_at, fetch_id)) filter (where {in_time}) as best"
+    best = "min((fetched_at, fetch_id)) filter (where fetched_at is not null) as best"
 
     def write(store: Store, batch: DataFrame, marks: Mapping) -> None:
-        arrivals = batch.where("created_at is not null").select(key, "created_at")
-        times = arrivals.union(_QUEUE_TIMES.read(store, narrow=prefilter(batch, key))).distinct()
-        waiting = _EARLY_ATTEMPTS.read(store, narrow=prefilter(arrivals, key))
-        events = batch.drop("created_at").unionByName(waiting, allowMissingColumns=True)
-        with staged(attach(events, times, [key], "left")) as timed:
-            matches = (
-                timed.where("created_at is not null")
-                .groupBy(key)
-                .agg(F.expr(best))
-                .selectExpr(key, "best is not null as is_matched", "best.*")
-            )
-            early = (
-                timed.where("created_at is null or is_waiting")
-                .withColumn("is_waiting", F.isnull("created_at"))
-                .distinct()
-            )
-            new_times = timed.where("fetched_at is null").distinct()
-            changes = [(DOWNLOAD_MATCHES, matches), (_EARLY_ATTEMPTS, early)]
-            upsert_together(store, [*changes, (_QUEUE_TIMES, new_times)], marks)
-
-    landed = downloads.where(succeeded()).select(key, "fetch_id", "fetched_at")
-    both = queued.select(key, "created_at").unionByName(landed, allowMissingColumns=True)
-    return start_stream(both, store_path, DOWNLOAD_MATCHES.name, write, interval=interval)
+        found = batch.groupBy(key).agg(F.expr(best))
+        matches = found.selectExpr(key, "best is not null as is_matched", "best.*")
+        DOWNLOAD_MATCHES.upsert(store, matches, marks)
+
+    filings = queued.select(key, "created_at")
+    attempts = downloads.where(succeeded()).select(key, "fetch_id", "fetched_at")
+    news = filings.join(attempts, key).where(in_time).unionByName(filings, allowMissingColumns=True)
+    return start_stream(news, store_path, DOWNLOAD_MATCHES.name, write, interval=interval)
 
 
 def _totals_and_distinct(
