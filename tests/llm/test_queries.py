@@ -35,11 +35,12 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert rows_of(QUERIES[name](spark, empty_dir)) == []
 
 
-def test_nearest_vectors_equal_their_statement(spark, data_dir):
+@pytest.mark.parametrize("name", ["nearest_vectors", "vector_clusters"])
+def test_vector_queries_equal_their_statements(spark, data_dir, name):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW embeddings AS FROM '{data_dir}/embeddings.parquet'")
-        expected = database.sql(definition("nearest_vectors")).df().to_dict("records")
-    assert_same(queries.nearest_vectors(spark, data_dir), expected)
+        expected = database.sql(definition(name)).df().to_dict("records")
+    assert_same(QUERIES[name](spark, data_dir), expected)
 
 
 def test_rules_agree_with_the_labels(spark, data_dir):

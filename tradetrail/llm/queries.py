@@ -1,12 +1,16 @@
 """Named queries that apply each corpus operator to a folder of tables and sum up what it gives."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail.llm import (
     bpe,
+    clustering,
     credentials,
     jaccard,
+    language_id,
     line_dedup,
     packing,
     perplexity,
@@ -14,10 +18,12 @@ from tradetrail.llm import (
     quality_rules,
     token_files,
     top_k,
+    whitening,
 )
 from tradetrail.llm.spans import span_digest
 from tradetrail.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS
 from tradetrail.llm.tokenizer import vocabulary_path
+from tradetrail.llm.vectors import quantize
 from tradetrail.scratch import temporary_folder
 from tradetrail.sources.tables import read_for_parsing, read_table
 
@@ -96,6 +102,49 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(docs, quality_rules.learn_quality_rules(docs, labels))
 
 
+def vector_clusters(
+    spark: SparkSession, data_dir: str, k: int = 16, n_rounds: int = 3
+) -> DataFrame:
+    """Each vector's cluster and distance, with the inertias and a checksum of its centroid."""
+    vectors = quantize(read_table(spark, data_dir, EMBEDDINGS), scale=64)
+    found = clustering.k_means(vectors, width=64, k=k, n_rounds=n_rounds)
+    inertias, cluster = found.inertias(), F.col("cluster")
+    listed = (",".join(map(str, centroid)) for centroid in found.centroids)
+    checksums = [hashlib.sha256(text.encode()).hexdigest() for text in listed]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.lit(inertias).cast("array<bigint>")[cluster],
+            "inertia": F.lit(sum(inertias)).cast("bigint"),
+            "centroid_sha256": F.lit(checksums).cast("array<string>")[cluster],
+        }
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model from which a fifth of them are held out."""
+    docs, held_out = _documents(spark, data_dir), F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    predicted = language_id.predict(docs, language_id.train(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(
+    spark: SparkSession, data_dir: str, n_components: int = 32, offset: int = 1_000_000
+) -> DataFrame:
+    """Each vector's whitened components, with the variance that each explains."""
+    vectors = quantize(read_table(spark, data_dir, EMBEDDINGS), scale=64, offset=offset)
+    result = whitening.whiten(vectors, n_components, padding=offset)
+    explained = F.lit(result.whitener.explained.tolist()).cast("array<double>")
+    return result.rows.selectExpr("*", "posexplode(whitened) as (place, value)").select(
+        "vec_id",
+        F.expr("place + 1 as component"),
+        F.lit(result.whitener.mean.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        explained[F.col("place")].alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, DOCUMENTS)
 
