@@ -198,7 +198,8 @@ def test_claims_stay_exact_among_overlapping_commits_and_removals(spark, tables,
     monkeypatch.setattr(layouts, "ROWS_PER_SLICE", 25)
     pick = random.Random(3).choice
     times = [utc("2024-01-01") + timedelta(hours=12 * n, seconds=-(n % 3)) for n in range(40)]
-    rows = [queued(f"k{n}", pick(["pending"] * 3 + ["in_progress"]), pick(times)) for n in range(150)]
+    statuses = ["pending"] * 3 + ["in_progress"]
+    rows = [queued(f"k{n}", pick(statuses), pick(times)) for n in range(150)]
     store = Store(spark, Rehearsal(spark, tables(to_process=rows[:30])).path)
     for part in (rows[30:90], rows[90:]):
         store.commit(append={BACKLOG: read_table(spark, tables(to_process=part), BACKLOG)})
@@ -268,7 +269,7 @@ def test_a_filing_with_a_third_of_the_refs_is_still_split(spark, compacted):
     assert len(set(map(edition_of, folders))) == 2
     hot = Store(spark, compacted).read(LEDGER).first()[KEY]
     key = f"if(id % 3 = 0, '{hot}', string(id)) as {KEY}"
-    refs = materialize(spark.range(0, 300_000, numPartitions=8).selectExpr(key, "xxhash64(id) as x"))
+    refs = materialize(spark.range(0, 300_000, numPartitions=8).selectExpr(key, "hash(id) as x"))
     with settings(spark, AS_IF_HUGE):
         flagged = flag_members(refs, lookups.ledger_for(refs, folders), KEY, "is_processed")
         assert "skew=true" in plan_as_run(flagged)

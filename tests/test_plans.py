@@ -11,6 +11,7 @@ from tests.support import assert_same, by
 from tradetrail.analytics import flows, names, patterns, prices
 from tradetrail.extraction.transactions import combined_trades
 from tradetrail.extraction.validation import check_payloads
+from tradetrail.filesystem import Folder
 from tradetrail.operators.joins import attach, prefilter
 from tradetrail.operators.running import by_group_size
 from tradetrail.plans import ingestion, publishing
@@ -25,7 +26,7 @@ from tradetrail.schemas import (
     SUBMISSION_FILES,
     TRADES,
 )
-from tradetrail.scratch import materialize, shared_folder, staged
+from tradetrail.scratch import materialize, materialize_alone, shared_folder, staged
 from tradetrail.session import settings
 from tradetrail.sources import directory, documents, feed, submissions
 from tradetrail.sources.tables import read_table
@@ -160,6 +161,19 @@ def test_intermediate_rows_go_to_the_shared_folder_and_are_cleared(spark):
         spark.read.parquet(folder)
 
 
+def test_of_nested_jobs_only_the_last_result_stays(spark):
+    def n_tables() -> int:
+        return Folder(spark, shared_folder(spark)).count("temporary-*/rows")
+
+    def job() -> DataFrame:
+        inner = materialize_alone(lambda: materialize(spark.range(3)))
+        assert n_tables() == n_before + 1
+        return materialize(inner).union(inner)
+
+    n_before = n_tables()
+    assert (materialize_alone(job).count(), n_tables()) == (6, n_before + 1)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

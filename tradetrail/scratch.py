@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,9 @@ from tradetrail.session import settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Holds the tables that are materialized on the way to a result of ``materialize_alone``.
+_on_the_way: ContextVar[ExitStack | None] = ContextVar("on_the_way", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -49,11 +53,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, fixes anything non-deterministic and tells the planner the true size.
-    The files last until the application ends.
+    The files last until the application ends, or an enclosing ``materialize_alone`` does.
     """
+    if tables := _on_the_way.get():
+        return tables.enter_context(staged(rows))
     return save(rows, temporary_folder(rows.sparkSession).uri + "/rows")
 
 
+def materialize_alone(job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize a job's result, and then remove all that the job materialized on the way."""
+    with ExitStack() as tables:
+        outer = _on_the_way.set(tables)
+        try:
+            result = job()
+        finally:
+            _on_the_way.reset(outer)
+        return materialize(result)
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and compute some aggregates during the write, without another job."""
     observation = Observation()
