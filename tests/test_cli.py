@@ -139,6 +139,22 @@ def test_mistyped_paths_and_formats_fail_instead_of_doing_nothing(spark, tmp_pat
     assert not Path(store_path).exists()
 
 
+def test_curating_archiving_and_auditing_requests(spark, small_dir, tmp_path, run, capsys):
+    def report() -> dict:
+        return json.loads(capsys.readouterr().out)
+
+    run(f"adopt --data {small_dir}")
+    amendments = f"{small_dir}/amendment_texts.parquet"
+    run(f"curate --amendments {amendments} --directory {small_dir}/directory_files.parquet")
+    run("table curated_trades --output @curated")
+    assert report()["n_published"] == spark.read.parquet(str(tmp_path / "curated")).count() > 0
+
+    run(f"archive --data {small_dir}")
+    assert report()["whole"] > 0
+    main(f"audit-requests --data {small_dir} --per-second 1 --to {tmp_path}/audit".split(), spark)
+    assert report()["filing_texts"]["n_too_fast"] > 0
+
+
 def test_amending_a_store_and_auditing_holdings(spark, small_dir, tmp_path, run, capsys):
     run(f"adopt --data {small_dir}")
     run(f"amend --amendments {small_dir}/amendment_texts.parquet")

@@ -8,7 +8,9 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetrail.plans.amendments import AMENDED_TRADES, AMENDMENT_OUTCOMES, DISPLACED_TRADES
+from tradetrail.plans.archive import ARCHIVED_FILINGS, EXHIBITS, FORMS
 from tradetrail.plans.committing import OUTCOMES
+from tradetrail.plans.curation import CURATED_TRADES, DROPPED_REPEATS
 from tradetrail.plans.discovery import DISCOVERY_SUMMARY, INVALID_FILES
 from tradetrail.plans.publishing import DAILY_TOTALS, TRADES_BY_YEAR
 from tradetrail.schemas import STORE_TABLES
@@ -19,8 +21,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = ("sources", "extraction", "plans", "analytics", "models", "streaming")
 
-_REPORTS = (OUTCOMES, DISCOVERY_SUMMARY, INVALID_FILES, AMENDMENT_OUTCOMES)
-_PLAIN_TABLES = (*STORE_TABLES, *_REPORTS, TRADES_BY_YEAR, AMENDED_TRADES, DISPLACED_TRADES)
+_REPORTS = (OUTCOMES, DISCOVERY_SUMMARY, INVALID_FILES, AMENDMENT_OUTCOMES, ARCHIVED_FILINGS)
+_DERIVED = (TRADES_BY_YEAR, AMENDED_TRADES, DISPLACED_TRADES, CURATED_TRADES, DROPPED_REPEATS)
+_PLAIN_TABLES = (*STORE_TABLES, *_REPORTS, *_DERIVED, FORMS, EXHIBITS)
 _KEYED_TABLES = (DAILY_TOTALS, POSITIONS, HOURLY_FILINGS, DOWNLOAD_MATCHES)
 
 STORED_TABLES: dict[str, Callable[[Store], DataFrame]] = {

@@ -13,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tradetrail.analytics.ownership import audit_holdings
 from tradetrail.catalog import STORED_TABLES, named_queries
 from tradetrail.extraction.holdings import reported_lines
-from tradetrail.plans import amendments, backlog, fetching, publishing, upkeep
+from tradetrail.plans import amendments, backlog, fetching, publishing, request_limits, upkeep
+from tradetrail.plans.archive import archive_downloads
 from tradetrail.plans.committing import LoadReport, adopt_tables
+from tradetrail.plans.curation import CurationReport, curate
 from tradetrail.plans.discovery import DiscoveryReport, discover
 from tradetrail.plans.ingestion import ingest
 from tradetrail.plans.loading import load_payloads
@@ -33,6 +35,7 @@ from tradetrail.schemas import (
 )
 from tradetrail.session import build_session
 from tradetrail.sources.files import FILE_PATTERNS, read_files, stream_files
+from tradetrail.sources.tables import read_table
 from tradetrail.store import Store
 from tradetrail.streaming import filings, monitors
 from tradetrail.streaming.inputs import stream_parquet
@@ -73,6 +76,8 @@ _OPTIONS = {
     "batch-size": {"type": _positive, "help": "filings per commit (default: all)"},
     "count": {"type": _positive, "required": True, "help": "how many filings"},
     "host": {"required": True, "help": "the archive, such as https://filings.example"},
+    "per-second": {"type": _positive, "default": request_limits.MAX_PER_SECOND, "help": "requests"},
+    "pause": {"type": _positive, "default": request_limits.PAUSE_SECONDS, "help": "in seconds"},
     "years": {"type": int, "nargs": "+", "help": "the years to replace (default: all)"},
     "load-id": {"required": True, "help": "a name by which a replay of this load is recognised"},
     "to": {"required": True, "help": "a new folder to write to"},
@@ -205,6 +210,30 @@ def _amend(call: _Call) -> dict:
     return amendments.apply_amendments(call.read("amendments"), trades, store.path, call.now)
 
 
+@_command("store amendments directory files")
+def _curate(call: _Call) -> CurationReport:
+    """Rebuild the table curated_trades: corrected, identified and without repeated reports."""
+    store = call.store
+    return curate(store.read(TRADES), call.read("amendments"), call.read("directory"), store.path)
+
+
+@_command("store data")
+def _archive(call: _Call) -> dict:
+    """Keep the form and the exhibits of every downloaded filing, with checksums."""
+    tables = (DOWNLOADS, AMENDMENTS, HISTORIES)
+    downloads = {table.name: read_table(call.spark, call.args.data, table) for table in tables}
+    return archive_downloads(downloads, call.args.store)
+
+
+@_command("data per-second pause to")
+def _audit_requests(call: _Call) -> dict:
+    """Check all download logs against the archive's rate limit and its pause after throttling."""
+    args = call.args
+    logs = {table: read_table(call.spark, args.data, table) for table in request_limits.LOGS}
+    _, report = request_limits.audit_requests(logs, args.to, args.per_second, args.pause)
+    return report
+
+
 @_command("histories to")
 def _audit_holdings(call: _Call) -> dict:
     """Check that reported holdings add up, and list the gaps that point to missed filings."""
@@ -214,7 +243,7 @@ def _audit_holdings(call: _Call) -> dict:
 
 @_command("store")
 def _compact(call: _Call) -> None:
-    """Merge the small folders that recent commits added."""
+    """Merge the small folders that recent commits added, and put the ledger into buckets."""
     upkeep.compact(call.spark, call.store.path)
 
 

@@ -74,15 +74,14 @@ def decide_amendments(downloads: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
-def apply_amendments(
-    downloads: DataFrame, trades: DataFrame, store_path: str, now: datetime
-) -> dict[str, int]:
-    """Store the corrected trades, those they displace and the outcomes; count the outcomes.
+def corrected_tables(
+    downloads: DataFrame, trades: DataFrame, now: datetime
+) -> tuple[dict[Table, DataFrame], dict[str, int]]:
+    """The corrected trades, those they displace and the outcomes; and a count of the outcomes.
 
-    The three tables replace their predecessors in one commit, and ``trades`` never changes. Trades
-    of an amendment that was loaded like an ordinary filing are displaced too, not counted twice.
+    Trades of an amendment that was loaded like an ordinary filing are displaced too, not counted
+    twice.
     """
-    store = Store(trades.sparkSession, store_path)
     decided = materialize(decide_amendments(downloads, trades))
     in_force = "winner = accession_number"
     n_trades = F.expr(f"sum(if({in_force}, size(trades), 0))")
@@ -104,14 +103,21 @@ def apply_amendments(
         .withColumn("is_amended", F.lit(True))
     )
     kept = without_filings(trades, displaced).withColumn("is_amended", F.lit(False))
-    store.commit(
-        replace={
-            AMENDED_TRADES: kept.unionByName(added, allowMissingColumns=True),
-            DISPLACED_TRADES: trades.join(displaced, "accession_number"),
-            AMENDMENT_OUTCOMES: decided,
-        }
-    )
-    report = {outcome: n_amendments for outcome, n_amendments, _ in counts}
+    tables = {
+        AMENDED_TRADES: kept.unionByName(added, allowMissingColumns=True),
+        DISPLACED_TRADES: trades.join(displaced, "accession_number"),
+        AMENDMENT_OUTCOMES: decided,
+    }
+    return tables, {outcome: n_amendments for outcome, n_amendments, _ in counts}
+
+
+def apply_amendments(
+    downloads: DataFrame, trades: DataFrame, store_path: str, now: datetime
+) -> dict[str, int]:
+    """Store the ``corrected_tables`` in place of their predecessors. ``trades`` never changes."""
+    store = Store(trades.sparkSession, store_path)
+    tables, report = corrected_tables(downloads, trades, now)
+    store.commit(replace=tables)
     log.info("Applied amendments: %s", report)
     return report
 

@@ -15,13 +15,16 @@ from tradetrail.operators.joins import flag_members
 from tradetrail.operators.totals import sum_with_total
 from tradetrail.plans import (
     amendments,
+    archive,
     backlog,
     committing,
+    curation,
     discovery,
     fetching,
     ingestion,
     loading,
     publishing,
+    request_limits,
     upkeep,
 )
 from tradetrail.plans.lookups import ledger_for
@@ -33,6 +36,7 @@ from tradetrail.schemas import (
     DIRECTORY_FILES,
     DOWNLOADS,
     FEED_PAGES,
+    HISTORIES,
     LEDGER,
     PAYLOADS,
     REFS,
@@ -92,6 +96,13 @@ def download_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.daily_download_health(read_table(spark, data_dir, DOWNLOADS))
 
 
+def download_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request, flagged if it came too fast or in the pause owed after throttling."""
+    logs = {table: read_table(spark, data_dir, table) for table in request_limits.LOGS}
+    judged, _ = request_limits.audit_requests(logs, new_path(spark, "requests"))
+    return judged
+
+
 def dedupe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ref per filing, however many collectors and CIKs list it."""
     return backlog.earliest_refs(read_table(spark, data_dir, REFS))
@@ -252,6 +263,23 @@ def apply_amendments(spark: SparkSession, data_dir: str, now: datetime = RUN_TIM
     return Store(spark, store_path).read(amendments.AMENDED_TRADES)
 
 
+def curate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected trades with company and insider identified, repeats gone and prices flagged."""
+    store_path = new_path(spark, "curated")
+    amended_by, trades = _amendments_and_trades(spark, data_dir)
+    directory_files = read_for_parsing(spark, data_dir, DIRECTORY_FILES)
+    curation.curate(trades, amended_by, directory_files, store_path)
+    return Store(spark, store_path).read(curation.CURATED_TRADES)
+
+
+def archive_filing_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form and the exhibits of every downloaded filing, as archived with their checksums."""
+    store_path, tables = new_path(spark, "archive"), (DOWNLOADS, AMENDMENTS, HISTORIES)
+    downloads = {table.name: read_for_parsing(spark, data_dir, table) for table in tables}
+    archive.archive_downloads(downloads, store_path)
+    return archive.archived_parts(Store(spark, store_path))
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where backlog, ledger and stored trades disagree."""
     tables = (read_table(spark, data_dir, table) for table in (BACKLOG, LEDGER, TRADES))
