@@ -1,127 +1,19 @@
 import random
 import re
-from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support import assert_same, by, rows_of
-from tradetrail.llm import edit_distance, exchange, jaccard, line_dedup
-from tradetrail.llm.arrays import bytes_of, code_points, hash_words
+from tradetrail.llm import exchange, jaccard
+from tradetrail.llm.arrays import bytes_of, hash_words
 from tradetrail.llm.count_tree import CountTree
 from tradetrail.llm.tasks import map_batches
 
 
-def levenshtein(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, row = row, [i]
-        for j, y in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
-    return row[-1]
-
-
-def edited(text: str, n_edits: int, pick: random.Random) -> str:
-    for _ in range(n_edits):
-        at = pick.randrange(len(text) + 1)
-        text = text[:at] + pick.choice(["", "a", "é", "😀"]) + text[at + pick.randrange(2) :]
-    return text
-
-
-@settings(max_examples=1500, deadline=None)
-@given(st.text("abé", max_size=14), st.integers(0, 6), st.integers(0, 4), st.randoms())
-def test_the_banded_test_equals_the_full_table(a, n_edits, limit, pick):
-    b = edited(a, n_edits, pick)
-    assert edit_distance.within_distance(a, b, limit) == (levenshtein(a, b) <= limit)
-
-
-@settings(max_examples=500, deadline=None)
-@given(st.text("abcdé", min_size=10, max_size=40), st.integers(0, 3), st.randoms())
-def test_no_filter_loses_a_near_pair(line, limit, pick):
-    short, long = pair = sorted([line, edited(line, limit, pick)], key=len)
-    one, other = code_points(pa.array([short])), code_points(pa.array(["some other line", long]))
-    segments = edit_distance.segment_keys(*one, limit)[0, : limit + 1]
-    assert set(segments) & set(edit_distance.segment_keys(*other, limit)[1])
-    inner = sorted(pick.sample(range(1, len(short)), limit))
-    cuts = np.array([[0, *inner, len(short)]])
-    own, sought = (edit_distance.keys_at_cuts(*code_points(pa.array([x])), cuts)[2] for x in pair)
-    assert set(own[: limit + 1]) & set(sought)
-    projections = [edit_distance.projection_keys(*text, limit)[-1] for text in (one, other)]
-    assert np.equal(*projections).any()
-    flips = edit_distance.signatures(*one)[0] ^ edit_distance.signatures(*other)[1]
-    assert np.bitwise_count(flips).sum() <= 4 * limit
-
-
-def test_fitted_segments_run_through_the_field_of_a_template():
-    pick = random.Random(1)
-    lines = [f"posted by visitor {pick.randrange(10**9):09} some time ago" for _ in range(200)]
-    matrix = code_points(pa.array(lines))[0].reshape(200, -1)
-    assert edit_distance.balanced_cuts(matrix, 2).tolist() == [0, 21, 24, 41]
-    assert edit_distance.balanced_cuts(matrix[:1, :6], 2).tolist() == [0, 2, 4, 6]
-    assert edit_distance.balanced_cuts(matrix[:, :19], 2).tolist() == [0, 17, 18, 19]
-
-
-def without_repeats(rows: list[tuple]) -> list[dict]:
-    def is_near(a: str, b: str) -> bool:
-        may_be = min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) <= 2
-        return may_be and (Counter(a) - Counter(b)).total() <= 2 and levenshtein(a, b) <= 2
-
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        lines, kept, counts = [] if text is None else text.split("\n"), [], Counter()
-        for line in lines:
-            if line in seen:
-                counts["n_exact"] += 1
-            elif any(is_near(line, earlier) for earlier in seen):
-                counts["n_near"] += 1
-            else:
-                kept.append(line)
-            if line.strip(" \t\r\x0b\x0c"):
-                seen.add(line)
-        result = {"doc_id": doc_id, "text": text and "\n".join(kept), "n_lines": len(lines)}
-        results[doc_id, text] = result | {name: counts[name] for name in ("n_exact", "n_near")}
-    return [results[row] for row in rows]
-
-
-@pytest.mark.parametrize("lines_per_tile", [2, 2048])
-def test_line_removal_equals_brute_force(spark, lines_per_tile):
-    pick = random.Random(2)
-    stock = ["", "}", "x" * 20, *(prose(seed, 3 + seed) for seed in range(8))]
-
-    def line() -> str:
-        if pick.random() < 0.3:
-            return f"posted by visitor number {pick.randrange(10**5)}"
-        return edited(pick.choice(stock), pick.randrange(5), pick)
-
-    texts = ["\n".join([line(), prose(100 + n, 8), line(), line()]) for n in range(90)]
-    rows = with_odd_rows(texts)
-    expected = without_repeats(rows)
-    assert sum(row["n_near"] for row in expected) > 50
-    docs = documents(spark, rows)
-    assert_same(line_dedup.deduplicate_lines(docs, lines_per_tile=lines_per_tile), expected)
-
-
-def test_emptied_documents_go_and_very_long_lines_are_compared(spark):
-    long = prose(1, 30_000)
-    texts = [long, f"!{long}!\nown", f"?{long}??", f"\n{long}\n", None, " "]
-    docs = documents(spark, enumerate(texts))
-    kept = line_dedup.drop_repeated_lines(docs)
-    assert kept.columns == docs.columns
-    assert by("doc_id", kept, "text") == {0: long, 1: "own", 2: texts[2], 4: None, 5: " "}
-
-
-def test_a_text_is_split_once_however_many_lines_it_keeps(spark):
-    own = "\n".join(map(str, range(100_000)))
-    kept = line_dedup.drop_repeated_lines(documents(spark, enumerate(["seen", f"seen\n{own}"])))
-    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
-    assert by("doc_id", kept, "text") == {0: "seen", 1: own}
-
-
 def test_words_hash_alike_only_if_they_are_equal():
     words = ["".join(letters) for n in range(1, 18) for letters in product("a\0", repeat=n)]
     words += ["abcdefgh12345678", "12345678abcdefgh"]

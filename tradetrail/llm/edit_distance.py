@@ -1,99 +1,83 @@
-"""Filters and the exact test for a small edit distance between lines, counted in code points."""
+"""Filters and the exact test for the edit distance between lines, counted in words.
 
+Lines are ragged arrays of word hashes. A line's *limit* is one edit for every ``per_edit`` of its
+words, rounded down.
+"""
+
+from collections.abc import Sequence
+from itertools import zip_longest
 from os.path import commonprefix
 
 import numpy as np
 
-from tradetrail.llm.arrays import mix, row_numbers
+from tradetrail.llm.arrays import mix, ranges, row_numbers, run_bounds
 
-SIGNATURE_WORDS = 4
 _BASE = 0x9E3779B97F4A7C15
+# Wider bands than this are tried only after narrower ones have failed.
+_NARROW_LIMIT = 64
 
 
-def substring_plan(max_distance: int) -> list[tuple[int, int, int]]:
-    """``(shorter_by, segment, shift)`` for each substring by which a line looks for its like.
-
-    If a line is cut into ``max_distance + 1`` segments, a line within that distance contains one
-    of them. There is even such a segment that at most ``segment`` edits precede and the remaining
-    ones follow, which limits its shift from either end (Li, Deng, Wang and Feng, "Pass-Join",
-    2011). The longer line of a pair does the looking. A line's own segments come first.
-    """
-    plan = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(max_distance + 1)
-        for segment in range(max_distance + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_distance - segment
-    ]
-    return sorted(plan, key=lambda entry: (entry[0], abs(entry[2])))
-
-
-def segment_keys(points: np.ndarray, bounds: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each line and planned substring, a hash of it, its segment and the length looked for."""
-    shorter_by, segment, shift = np.array(substring_plan(max_distance)).T
-    n_segments = max_distance + 1
-    lengths = np.diff(bounds)[:, None] - shorter_by
-    origins = bounds[:-1, None] + shift
-    starts, stops = (origins + edge * lengths // n_segments for edge in (segment, segment + 1))
-    labels = (lengths * n_segments + segment).astype(np.uint64)
-    return mix(_span_hashes(points, starts, stops) + mix(labels))
-
-
-def balanced_cuts(lines: np.ndarray, max_distance: int) -> np.ndarray:
-    """Segment bounds that share out evenly the variation among lines, given as rows of a matrix.
-
-    Any bounds make the plan exact. Even ones leave lines from one template with equal segments,
-    whereas these run through the fields that differ.
-    """
-    length, edges = lines.shape[1], np.arange(max_distance + 2)
-    agreement = (lines == np.roll(lines, 1, axis=0)).mean(axis=0)
-    variation = np.append(0, np.cumsum(1e-6 - np.log(np.maximum(agreement, 0.01))))
-    cuts = np.interp(variation[-1] * edges / edges[-1], variation, np.arange(length + 1))
-    room = np.clip(np.rint(cuts).astype(np.int64) - edges, 0, length - edges[-1])
-    return np.maximum.accumulate(room) + edges
-
-
-def keys_at_cuts(
-    points: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
+def segment_keys(
+    words: np.ndarray, bounds: np.ndarray, per_edit: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line numbers, places in the plan and keys, where each line has its own row of ``cuts``.
+    """For each substring by which lines meet: its line, its key and whether it is a segment.
 
-    The last cut is the one length that the line looks for.
+    A line has ``limit + 1`` segments, so any line within its limit holds one of them. There is even
+    such a segment that has moved by no more than its own number (Li, Deng, Wang and Feng,
+    "Pass-Join", 2011). Limits with equally many binary digits form a length class, which fixes the
+    segments' width and is part of the key. A line offers, for each class that may be near it, the
+    substrings at which a segment can have ended up. Its own segments are among those.
     """
-    shorter_by, segment, shift = np.array(substring_plan(cuts.shape[1] - 2)).T
-    lines, planned = np.nonzero((np.diff(bounds) - cuts[:, -1])[:, None] == shorter_by)
-    first, last = cuts[lines, segment[planned]], cuts[lines, segment[planned] + 1]
-    origins = bounds[lines] + shift[planned]
-    labels = (cuts[lines, -1] << 32 | first).astype(np.uint64)
-    return lines, planned, mix(_span_hashes(points, origins + first, origins + last) + mix(labels))
-
-
-def projection_keys(points: np.ndarray, bounds: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each line, hashes of its characters from each of ``2 * max_distance + 1`` alphabets.
-
-    An edit touches two alphabets at most, so lines within the distance agree in one hash. Unlike
-    segments, these tell apart variants of a line that each differ in another word.
-    """
-    n_alphabets = 2 * max_distance + 1
-    alphabets, hashes = points % n_alphabets, []
-    for alphabet in range(n_alphabets):
-        places = np.flatnonzero(alphabets == alphabet)
-        edges = np.searchsorted(places, bounds)
-        hashes.append(mix(_span_hashes(points[places], edges[:-1], edges[1:])) + alphabet)
-    return np.column_stack(hashes)
-
-
-def signatures(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each line, the parity of its counts of hashed bigrams. An edit flips 4 bits at most."""
-    n_bits, n_lines, lines = 64 * SIGNATURE_WORDS, len(bounds) - 1, row_numbers(bounds)
-    bigrams = mix(points[:-1].astype(np.uint64) << 32 | points[1:]) % n_bits
-    cells = (lines[1:] * n_bits + bigrams.astype(np.int64))[lines[1:] == lines[:-1]]
-    bits = np.zeros(n_lines * n_bits, np.uint8)
-    np.add.at(bits, cells, np.uint8(1))
-    return np.packbits(bits & 1).view(np.uint64).reshape(n_lines, SIGNATURE_WORDS)
-
-
-def within_distance(a: str, b: str, limit: int) -> bool:
+    lengths = np.diff(bounds)
+    least, most = (lengths + 1) // (per_edit + 1), lengths // (per_edit - 1)
+    n_classes = _class_of(most) - _class_of(least) + 1
+    lines = np.repeat(np.arange(len(lengths)), n_classes)
+    classes, lengths = ranges(_class_of(least), n_classes), lengths[lines]
+    lowest, highest = (1 << classes) // 2, np.minimum(most[lines], (1 << classes) - 1)
+    widths = np.where(classes, per_edit * lowest // (lowest + 1), lengths)
+    n_segments = np.where(classes == _class_of(lengths // per_edit), lengths // per_edit + 1, 0)
+
+    n_starts = np.minimum(lengths - widths, highest * (widths + 1)) + 1
+    offers, starts = np.repeat(np.arange(len(lines)), n_starts), ranges(0 * n_starts, n_starts)
+    number, shift = np.divmod(starts, widths[offers])
+    is_segment = (shift == 0) & (number < n_segments[offers])
+    in_reach = (shift <= number) | (widths[offers] - shift <= number + 1)
+    offers, starts = offers[in_reach], starts[in_reach] + bounds[lines[offers[in_reach]]]
+    hashes = _span_hashes(words, starts, starts + widths[offers])
+    return lines[offers], mix(hashes + classes[offers].astype(np.uint64)), is_segment[in_reach]
+
+
+def gram_keys(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every run of ``width`` words, and their number per line. A shorter line is one."""
+    lengths = np.diff(bounds)
+    counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
+    starts = ranges(bounds[:-1], counts)
+    stops = starts + np.repeat(np.minimum(lengths, width), counts)
+    return mix(_span_hashes(words, starts, stops)), counts
+
+
+class WordBags:
+    """Some lines' words without their order, which bounds the distance to all of them at once."""
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray):
+        order = np.argsort(words, kind="stable")
+        words, lines = words[order], row_numbers(bounds)[order]
+        runs = run_bounds(words, lines)
+        self._words, self._lines, self._counts = words[runs[:-1]], lines[runs[:-1]], np.diff(runs)
+        self._lengths = np.diff(bounds)
+
+    def least_distances(self, line: np.ndarray) -> np.ndarray:
+        """Every word of the longer line that the other cannot match takes an edit."""
+        words, counts = np.unique(line, return_counts=True)
+        firsts = self._words.searchsorted(words)
+        n_holders = self._words.searchsorted(words, side="right") - firsts
+        found = ranges(firsts, n_holders)
+        matched = np.minimum(self._counts[found], np.repeat(counts, n_holders))
+        n_matched = np.bincount(self._lines[found], matched, len(self._lengths))
+        return np.maximum(self._lengths, len(line)) - n_matched
+
+
+def within_distance(a: Sequence, b: Sequence, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other.
 
     Only the ``2 * limit + 1`` diagonals around the main one matter. They are held as bit vectors
@@ -106,17 +90,23 @@ def within_distance(a: str, b: str, limit: int) -> bool:
     if len(a) < len(b):
         a, b = b, a
     distance = len(a) - len(b)
-    if distance > limit:
-        return False
-
-    band = (1 << 2 * limit + 1) - 1
-    final_diagonal = 1 << limit + distance
+    if distance > limit or len(a) <= limit:
+        return distance <= limit
+    if limit > _NARROW_LIMIT and within_distance(a, b, limit // 8):
+        return True
+
+    # Per symbol, the row at which it last entered the band, and its rows in the band at that time.
+    rows_of, never, newest = {}, (0, 0), 1 << 2 * limit
+    band, final_diagonal = 2 * newest - 1, 1 << limit + distance
     falls = (1 << limit) - 1
     rises = band ^ falls
-    for column, character in enumerate(b):
-        matches = 0
-        for row in range(max(0, column - limit), min(len(a), column + limit + 1)):
-            matches |= (a[row] == character) << row - column + limit
+    for row, (entering, symbol) in enumerate(zip_longest(a, [None] * limit + list(b))):
+        entered, bits = rows_of.get(entering, never)
+        rows_of[entering] = row, bits >> row - entered | newest
+        if row < limit:
+            continue
+        entered, bits = rows_of.get(symbol, never)
+        matches = bits >> row - entered
         free = (((matches & rises) + rises) ^ rises | matches | falls) & band
         distance += not free & final_diagonal
         if distance > limit:
@@ -126,10 +116,14 @@ def within_distance(a: str, b: str, limit: int) -> bool:
     return True
 
 
-def _span_hashes(points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def _class_of(limits: np.ndarray) -> np.ndarray:
+    return np.frexp(limits)[1].astype(np.int64)
+
+
+def _span_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Polynomial hashes of any number of spans, from one running sum."""
-    powers = np.cumprod(np.full(len(points) + 1, _BASE, np.uint64))
-    sums = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum(points * powers[:-1], out=sums[1:])
+    powers = np.cumprod(np.full(len(words) + 1, _BASE, np.uint64))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[:-1], out=sums[1:])
     # Each span is raised to the last power and then divided by it, which cancels its position.
     return (sums[stops] - sums[starts]) * powers[-1 - starts] * pow(int(powers[-1]), -1, 2**64)

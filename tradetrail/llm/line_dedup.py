@@ -1,96 +1,115 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or up to a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for a few words.
 
-This is an edit-distance self-join by segments (see ``edit_distance``), in two steps. First only
-hashed segments and substrings are shuffled, which clears the many lines that share none. The other
-lines are reduced to one of each, grouped by the keys they share, and verified within the groups.
-No pairs are ever emitted: a line is settled by the first earlier partner that is found.
+The search is an edit-distance join by segments (see ``edit_join``). Before it, only hashes and
+places are shuffled: they clear the many lines with too much text of their own, and reduce the rest
+to the first of each. Just those lines are fetched, and documents that lose none are not moved.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetrail.functions.markup import once
-from tradetrail.llm import edit_distance
-from tradetrail.llm.arrays import code_points, mix
+from tradetrail.llm import arrays
+from tradetrail.llm.edit_distance import gram_keys
+from tradetrail.llm.edit_join import WORDS_PER_TILE, near_repeats
 from tradetrail.llm.exchange import Columns, count_private_keys
-from tradetrail.llm.tables import boxed, identity, texts_of
-from tradetrail.llm.tasks import Batches, map_batches, map_groups, text_slices
-from tradetrail.operators.joins import attach
-from tradetrail.scratch import materialize, materialize_and_measure
-
-MAX_DISTANCE = 2
-MIN_NEAR_LENGTH = 20
-LINES_PER_TILE = 2048
-
-# A line weighs one more for every so many characters, which bounds a tile's bytes as well.
-_CHARS_PER_WEIGHT = 4096
-# Splitting a group copies each line about this often, which tiling up to this size does too.
-_MAX_TILES = 4
-_EXAMPLES = 256
+from tradetrail.llm.tables import IDENTITY_TYPE, boxed, identity, texts_of
+from tradetrail.llm.tasks import Batches, map_batches, text_slices
+from tradetrail.operators.joins import attach, prefilter, sort_out
+from tradetrail.scratch import materialize, materialize_alone, materialize_and_measure
+
+WORDS_PER_EDIT = 10
+MIN_KEPT_PERCENT = 20
+
+_GRAM_WORDS = 5
 _HAS_CONTENT = r"[^ \t-\r]"
+_IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)], np.uint8)
 
 
 def deduplicate_lines(
-    docs: DataFrame,
-    max_distance: int = MAX_DISTANCE,
-    min_near_length: int = MIN_NEAR_LENGTH,
-    lines_per_tile: int = LINES_PER_TILE,
+    docs: DataFrame, words_per_edit: int = WORDS_PER_EDIT, words_per_tile: int = WORDS_PER_TILE
 ) -> DataFrame:
     """``(doc_id, text, n_lines, n_exact, n_near)``: every row's text without its repeated lines.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by position. A line goes if an
-    earlier one, removed or not, equals it (``n_exact``), or else is within ``max_distance`` edits
-    while both have ``min_near_length`` characters or more (``n_near``). Blank lines always stay.
-
-    A null text stays null and has no lines. Null ids come last, and different texts under one id
-    are ordered by a hash. Rows equal in id and text are one document, and all get its result.
+    earlier one, removed or not, equals it (``n_exact``), or else differs from it by at most one
+    inserted, deleted or replaced word for every ``words_per_edit`` that the later one has
+    (``n_near``). That one rule holds at every length. Words lie between ASCII white space, and
+    blank lines always stay.
+
+    Texts and lines of any length are compared whole. A null text stays null and has no lines. Null
+    ids come last, and different texts under one id are ordered by a hash. Rows equal in id and text
+    are one document, and all get its result. No rows give none.
     """
-    cleaned = _cleaned(docs.select("doc_id", "text"), max_distance, min_near_length, lines_per_tile)
+    cleaned = _cleaned(docs.select("doc_id", "text"), words_per_edit, words_per_tile)
     return cleaned.select("row.*", "n_lines", "n_exact", "n_near")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_distance: int = MAX_DISTANCE, min_near_length: int = MIN_NEAR_LENGTH
+    docs: DataFrame, words_per_edit: int = WORDS_PER_EDIT, min_kept_percent: int = MIN_KEPT_PERCENT
 ) -> DataFrame:
-    """All columns, with the texts of ``deduplicate_lines``. Rows that lost all content go."""
-    cleaned = _cleaned(docs, max_distance, min_near_length, LINES_PER_TILE)
-    remains = F.expr("n_exact + n_near = 0") | F.col("row.text").rlike(_HAS_CONTENT)
+    """All columns, with the texts of ``deduplicate_lines``.
+
+    A row goes if it has lost all its content, or all but ``min_kept_percent`` of its characters.
+    Such a rest is the edits of a near copy, which no later search would recognise as one.
+    """
+    cleaned = _cleaned(docs, words_per_edit, WORDS_PER_TILE)
+    keeps_enough = F.expr(f"100L * length(row.text) > {min_kept_percent}L * n_chars")
+    remains = F.expr("n_exact + n_near = 0") | keeps_enough & F.col("row.text").rlike(_HAS_CONTENT)
     # Pushed any further down, the filter would split a text anew for each of its lines.
     return cleaned.withColumn("row", once(F.col("row"))).where(remains).select("row.*")
 
 
-def _cleaned(docs: DataFrame, max_distance: int, min_length: int, tile_size: int) -> DataFrame:
-    if not 0 <= 2 * max_distance < min_length:
-        raise ValueError("Lines compared by edits must be longer than twice the distance")
-    is_long = F.length("line") >= min_length
-    suspects = materialize(_suspects(_lines(docs), is_long, max_distance))
-    firsts = suspects.groupBy("line").agg(F.min("place").alias("place"))
-    firsts = materialize(firsts.withColumn("line_id", F.monotonically_increasing_id()))
-    near = _near_repeats(firsts.where(is_long), max_distance, tile_size)
-
-    exact = suspects.select("place").join(firsts.select("place"), "place", "left_anti")
-    near = firsts.join(near, "line_id", "left_semi")
-    removals = (
-        exact.selectExpr("place.identity", "place.number as exact", "null as near")
-        .union(near.selectExpr("place.identity", "null as exact", "place.number as near"))
-        .groupBy("identity")
-        .agg(F.collect_set("exact").alias("exact"), F.collect_set("near").alias("near"))
-    )
+@dataclass(frozen=True)
+class _Lines:
+    """The lines of a batch as ragged bytes, each with its line feed, its row and its number."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    rows: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Lines":
+        ended = pc.binary_join_element_wise(batch["text"].cast(pa.string()), "", "\n")
+        data, text_bounds = arrays.bytes_of(ended)
+        bounds = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
+        firsts = bounds.searchsorted(text_bounds)
+        rows = arrays.row_numbers(firsts)
+        return cls(data, bounds, rows, np.arange(len(rows)) - firsts[rows])
+
+    def owners(self, batch: pa.RecordBatch) -> np.ndarray:
+        """A number for each line that compresses well, and is unique unless ids are odd."""
+        ids = batch["doc_id"].fill_null(0).to_numpy().view(np.uint64)
+        return (ids << 16 | ids >> 48).view(np.int64)[self.rows] + self.numbers
+
+    def word_counts(self) -> np.ndarray:
+        in_word = np.frombuffer(self.data.tobytes().translate(_IN_WORD.tobytes()), bool)
+        return np.diff(np.flatnonzero(in_word[:-1] > in_word[1:]).searchsorted(self.bounds))
+
+
+def _cleaned(docs: DataFrame, per_edit: int, tile_size: int) -> DataFrame:
+    if per_edit < 2:
+        raise ValueError("With fewer than two words per edit, unrelated lines would be near")
+    removals = materialize_alone(lambda: _removals(docs, per_edit, tile_size))
+    rows = boxed(docs).select("row", identity("row.doc_id", "row.text"))
+    doubtful, untouched = sort_out(rows, removals, "identity")
     kept = "transform(array_except(sequence(0, size(lines) - 1), exact || near), i -> lines[i])"
     text = F.when(F.isnull("exact"), F.col("row.text")).otherwise(F.array_join(F.expr(kept), "\n"))
     return (
-        boxed(docs)
-        .select("row", identity("row.doc_id", "row.text"))
-        .join(materialize(removals), "identity", "left")
-        .withColumn("lines", F.split("row.text", "\n"))
+        doubtful.join(removals, "identity", "left")
+        .unionByName(untouched, allowMissingColumns=True)
+        .withColumn("lines", once(F.split("row.text", "\n")))
         .select(
             F.col("row").withField("text", text).alias("row"),
+            F.length("row.text").alias("n_chars"),
             *(
                 F.expr(f"bigint(coalesce(array_size({name}), 0)) as n_{name}")
                 for name in ("lines", "exact", "near")
@@ -99,150 +118,92 @@ def _cleaned(docs: DataFrame, max_distance: int, min_length: int, tile_size: int
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``(place, line)`` for every line that is not blank.
+def _removals(docs: DataFrame, per_edit: int, tile_size: int) -> DataFrame:
+    """Per ``identity`` that loses lines, the numbers of its ``exact`` and ``near`` repeats."""
+    suspects = materialize_alone(lambda: _suspects(docs, per_edit))
+    in_order = suspects.groupBy("digest").agg(F.min("place").alias("place")).orderBy("place")
+    firsts = materialize(in_order.select("place", F.monotonically_increasing_id().alias("line")))
+    near = near_repeats(materialize(_words_at(docs, firsts)), per_edit, tile_size)
 
-    Without ``once``, generated code would hash the whole text inside the loop over its lines.
-    """
+    exact = suspects.join(firsts, "place", "left_anti")
+    near = firsts.join(near, "line", "left_semi")
     return (
-        texts_of(docs, once(identity()).alias("identity"))
-        .select("identity", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.col("line").rlike(_HAS_CONTENT))
-        .select(F.struct("identity", "number").alias("place"), "line")
+        exact.selectExpr("place.identity", "place.number as exact", "null as near")
+        .union(near.selectExpr("place.identity", "null as exact", "place.number as near"))
+        .groupBy("identity")
+        .agg(F.collect_set("exact").alias("exact"), F.collect_set("near").alias("near"))
     )
 
 
-def _suspects(lines: DataFrame, is_long: Column, max_distance: int) -> DataFrame:
-    """The lines that are short or share a key with another, be it only a copy of themselves."""
-    keys_per_line = len(edit_distance.substring_plan(max_distance))
+def _suspects(docs: DataFrame, per_edit: int) -> DataFrame:
+    """``(place, digest)`` of the lines that may equal, or be near to, any other.
 
-    def keys_of(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            keys = [
-                edit_distance.segment_keys(*code_points(part["line"]), max_distance)
-                for part in text_slices([batch], "line")
-            ]
-            yield np.vstack(keys).ravel(), np.repeat(batch["owner"].to_numpy(), keys_per_line)
-
-    hashed = lines.withColumn("owner", F.xxhash64("line"))
-    long_lines = hashed.where(is_long).select("owner", "line")
-    private = count_private_keys(long_lines, keys_of, lines.count() * keys_per_line)
-    cleared = materialize(private.where(F.col("n_private") == keys_per_line).select("owner"))
-    return hashed.join(cleared, "owner", "left_anti").drop("owner")
-
-
-def _near_repeats(lines: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
-    """The ``line_id`` of each of some distinct lines that has an earlier one within the distance.
-
-    A group is cut into tiles of bounded size, and each two tiles meet in one cell. That is
-    quadratic, so crowded groups are first split in two ways that lose no pair: by segments fitted
-    to their lines, and then by projections.
+    An edit changes at most ``_GRAM_WORDS`` of a line's runs of so many words. A line is cleared if
+    more of those occur nowhere else than the edits to any partner could account for.
     """
-    groups, most_tiles = _shared(_by_segments(lines, max_distance), max_distance, tile_size)
-    for split in (_by_fitted_segments, _by_projections):
-        if most_tiles > _MAX_TILES:
-            is_crowded = F.col("n_tiles") > _MAX_TILES
-            crowded = groups.where(is_crowded).join(lines, "line_id")
-            entries = split(crowded, max_distance).distinct()
-            parts, most_tiles = _shared(entries, max_distance, tile_size)
-            groups = groups.where(~is_crowded).union(parts)
-    cells = (
-        groups.join(lines, "line_id")
-        .withColumn("tile", F.pmod(F.xxhash64("line_id"), "n_tiles"))
-        .withColumn("other", F.explode(F.expr("sequence(0, n_tiles - 1)")))
-        .withColumn("cell", F.expr("least(tile, other) * n_tiles + greatest(tile, other)"))
-    )
-    verify = partial(_verify_cell, max_distance)
-    return map_groups(cells, ["key", "cell"], verify, "line_id long", order=["place"])
-
-
-def _by_segments(lines: DataFrame, max_distance: int) -> DataFrame:
-    def keys_of(batch: pa.RecordBatch) -> Columns:
-        keys = edit_distance.segment_keys(*code_points(batch["line"]), max_distance)
-        return *np.indices(keys.shape).reshape(2, -1), keys.ravel()
-
-    return _entries(lines.select("line_id", "line"), keys_of)
-
-
-def _by_fitted_segments(members: DataFrame, max_distance: int) -> DataFrame:
-    """A few lines of each group decide where all are cut. That affects the work, not the result."""
-
-    def fit(batches: Batches) -> Batches:
-        examples = pa.concat_batches(batches)
-        matrix = code_points(examples["line"])[0].reshape(len(examples), -1)
-        cuts = edit_distance.balanced_cuts(matrix, max_distance)
-        yield pa.record_batch({"key": examples["key"][:1], "cuts": [cuts]})
 
-    def keys_of(batch: pa.RecordBatch) -> Columns:
-        cuts = batch["cuts"].flatten().to_numpy().reshape(len(batch), -1)
-        return edit_distance.keys_at_cuts(*code_points(batch["line"]), cuts)
-
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("line_id")))
-    examples = (
-        members.where(F.col("planned") <= max_distance)
-        .withColumn("rank", rank)
-        .where(f"rank <= {_EXAMPLES} and (rank - 1) * weight < {_EXAMPLES}")
+    def keys_of(batches: Batches) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            lines = _Lines.of(batch)
+            words = arrays.hash_words(lines.data, lines.bounds, _IN_WORD)
+            keys, counts = gram_keys(*words, _GRAM_WORDS)
+            yield keys, np.repeat(lines.owners(batch), counts)
+
+    places, measured = materialize_and_measure(_places(docs), n_keys=F.sum("n_words"))
+    private = count_private_keys(texts_of(docs), keys_of, measured["n_keys"] or 0)
+    has_own_text = f"max(n_private) > {_GRAM_WORDS} * (max(n_words) div {per_edit - 1})"
+    doubtful = (
+        private.unionByName(places.select("owner", "n_words"), allowMissingColumns=True)
+        .groupBy("owner")
+        .agg(F.expr(f"count(n_words) = 1 and {has_own_text} as is_cleared"))
+        .where("is_cleared is not true")
     )
-    cuts = map_groups(examples, ["key"], fit, "key long, cuts array<long>", order=["rank"])
-    return _entries(attach(members, cuts, ["key"]).select("line_id", "line", "cuts"), keys_of)
+    suspects = attach(places, doubtful, ["owner"], "left_semi")
+    return suspects.select(F.struct("identity", "number").alias("place"), "digest")
 
 
-def _by_projections(members: DataFrame, max_distance: int) -> DataFrame:
-    def keys_of(batch: pa.RecordBatch) -> Columns:
-        keys = edit_distance.projection_keys(*code_points(batch["line"]), max_distance)
-        rows = np.repeat(np.arange(len(keys)), keys.shape[1])
-        within_group = keys.ravel() + batch["key"].to_numpy().view(np.uint64)[rows]
-        return rows, batch["planned"].to_numpy()[rows], mix(within_group)
+def _places(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank, with a 128-bit ``digest`` in place of its text."""
 
-    return _entries(members.select("line_id", "line", "key", "planned"), keys_of)
+    def describe(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            lines = _Lines.of(batch)
+            n_words, data = lines.word_counts(), memoryview(lines.data)
+            kept = np.flatnonzero(n_words)
+            spans = map(slice, lines.bounds[kept].tolist(), lines.bounds[kept + 1].tolist())
+            digests = [xxhash.xxh3_128_digest(data[span]) for span in spans]
+            yield pa.record_batch(
+                {
+                    "identity": batch["identity"].take(lines.rows[kept]),
+                    "number": lines.numbers[kept].astype(np.int32),
+                    "owner": lines.owners(batch)[kept],
+                    "n_words": n_words[kept],
+                    "digest": pa.array(digests, pa.binary()),
+                }
+            )
 
+    schema = f"identity {IDENTITY_TYPE}, number int, owner long, n_words long, digest binary"
+    return map_batches(texts_of(docs, identity()), describe, schema)
 
-def _entries(lines: DataFrame, keys_of: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
-    """One row per key. ``keys_of`` gives a batch's row numbers, places in the plan, and keys."""
 
-    def hash_lines(batches: Batches) -> Batches:
-        for batch in text_slices(batches, "line"):
-            rows, planned, keys = keys_of(batch)
-            weights = 1 + pc.utf8_length(batch["line"]).to_numpy() // _CHARS_PER_WEIGHT
-            line = {"line_id": batch["line_id"].take(rows), "weight": weights[rows]}
-            yield pa.record_batch(line | {"planned": planned, "key": keys.view(np.int64)}, schema)
+def _words_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(line, words)`` for some places, each with its ``line``.
 
-    schema = pa.schema(dict.fromkeys(["line_id", "weight", "planned", "key"], pa.int64()))
-    return map_batches(lines, hash_lines, ", ".join(f"{name} long" for name in schema.names))
+    Without ``once``, generated code would hash the whole text inside the loop over its lines.
+    """
 
+    def hash_words(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            words, bounds = arrays.hash_words(*arrays.bytes_of(batch["text"]), _IN_WORD)
+            hashed = arrays.list_array(words.view(np.int64), bounds)
+            yield pa.record_batch({"line": batch["line"], "words": hashed})
 
-def _shared(entries: DataFrame, max_distance: int, tile_size: int) -> tuple[DataFrame, int]:
-    """The entries whose key is a line's segment and recurs, with its ``n_tiles``; and the most."""
-    entries = materialize(entries).withColumn("is_segment", F.col("planned") <= max_distance)
-    groups = (
-        entries.groupBy("key")
-        .agg(
-            F.expr("count(*) > 1 and bool_or(is_segment) as is_shared"),
-            F.ceil(F.sum("weight") / tile_size).alias("n_tiles"),
-        )
-        .where("is_shared")
-        .drop("is_shared")
+    lines = (
+        texts_of(docs, once(identity()).alias("identity"))
+        .transform(prefilter(wanted.select("place.identity"), "identity"))
+        .select("identity", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+        .select(F.struct("identity", "number").alias("place"), "text")
+        .transform(prefilter(wanted, "place"))
+        .join(wanted, "place")
     )
-    groups, measured = materialize_and_measure(groups, most=F.max("n_tiles"))
-    return attach(entries, groups, ["key"]), measured["most"] or 0
-
-
-def _verify_cell(max_distance: int, batches: Batches) -> Batches:
-    """The lines of a cell, which come in corpus order, that are near an earlier one."""
-    cell = pa.concat_batches(batches)
-    lines, is_segment = cell["line"].to_pylist(), np.asarray(cell["is_segment"])
-    tiles, other_tiles = cell["tile"].to_numpy(), cell["other"].to_numpy()
-    parts = (code_points(part["line"]) for part in text_slices([cell], "line"))
-    signatures = np.vstack([edit_distance.signatures(*part) for part in parts]).T.copy()
-
-    def has_partner(row: int) -> bool:
-        flips = np.bitwise_count(signatures[:, :row] ^ signatures[:, row, None]).sum(axis=0)
-        close = (flips <= 4 * max_distance) & (tiles[:row] == other_tiles[row])
-        partners = np.flatnonzero(close & (is_segment[:row] | is_segment[row]))
-        return any(
-            edit_distance.within_distance(lines[row], lines[partner], max_distance)
-            for partner in partners[np.argsort(flips[partners])]
-            if lines[partner] != lines[row]
-        )
-
-    yield cell.select(["line_id"]).filter([False, *map(has_partner, range(1, len(lines)))])
+    return map_batches(lines.drop("place"), hash_words, "line long, words array<long>")
