@@ -4,9 +4,11 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from collections.abc import Container
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
@@ -55,6 +57,17 @@ class TextbookModel:
         return (own + spare * lower) / total
 
 
+def cross_fitted(docs: DataFrame, trusted: Container[int]) -> dict[int, float]:
+    """Each document's perplexity under a textbook model of the other half's trusted ones."""
+    rows, perplexities = docs.selectExpr("doc_id", "text", "xxhash64(text) & 1").collect(), {}
+    for half in (0, 1):
+        rest = [text for key, text, own in rows if own != half and key in trusted]
+        textbook = TextbookModel(Counter(gram for text in rest for gram in trigrams(text)))
+        for key, text, _ in (row for row in rows if row[2] == half):
+            perplexities[key] = np.exp(-np.log([*map(textbook.chance, trigrams(text))]).mean())
+    return perplexities
+
+
 def test_perplexity_equals_the_textbook_even_with_split_pairs(spark):
     trusted = [prose(seed, 100, 2000) + ", said they." for seed in range(120)] + ODD_TEXTS
     model = kneser_ney.train(documents(spark, enumerate(trusted)))
@@ -62,7 +75,7 @@ def test_perplexity_equals_the_textbook_even_with_split_pairs(spark):
     unigrams = by("word", model.words.where(F.col("word") != kneser_ney.START), "unigram")
     assert sum(unigrams.values()) + model.fixed.unknown[0] == pytest.approx(1)
 
-    rows = with_odd_rows([trusted[0], *(prose(n, 40) for n in range(200, 220)), "a b " * 9000])
+    rows = with_odd_rows([trusted[0], *(prose(n, 40) for n in range(200, 220)), "a b " * 600_000])
     chances = defaultdict(list)
     for doc_id, text in rows:
         grams = Counter(trigrams(text))
@@ -95,34 +108,32 @@ def test_each_language_gets_its_own_threshold(spark):
     langs = ["easy", "hard"] * 300 + [None] * 6
     rows = [(n, prose(n, 120, vocabularies[lang]), lang) for n, lang in enumerate(langs)]
     rows += [(1000 + n, CORRUPTIONS[n // 2 % 2](text), lang) for n, text, lang in rows[500:540]]
-    trusted = spark.range(500).selectExpr("explode(array(id, id, null)) as doc_id", "1 as role")
-    judged = rows_of(classify_by_perplexity(documents(spark, rows), trusted, 98, min_held_out=20))
+    trusted = spark.range(500).selectExpr("explode(array(id, id, null)) as doc_id", "1 as half")
+    judged = rows_of(classify_by_perplexity(documents(spark, rows), trusted, 98))
 
     for lang in ("easy", "hard"):
         own = [row for row in judged if row["lang"] == lang]
-        held_out = sorted(row["perplexity"] for row in own if row["role"] == "held_out")
+        good = sorted(row["perplexity"] for row in own if row["is_trusted"])
         [threshold] = {row["threshold"] for row in own}
-        assert threshold == pytest.approx(held_out[math.ceil(0.98 * len(held_out)) - 1], rel=1e-5)
+        assert threshold == pytest.approx(good[math.ceil(0.98 * 250) - 1], rel=1e-5)
+        assert sum(row["kept"] for row in own if row["is_trusted"]) == math.ceil(0.98 * 250)
     assert len(judged) == len(rows)
     assert np.mean([row["kept"] for row in judged if 500 <= row["doc_id"] < 1000]) > 0.9
     assert not any(row["kept"] for row in judged if row["doc_id"] >= 1000)
 
 
-def test_a_rare_language_gets_its_own_threshold_from_all_its_trusted_texts(spark):
+def test_no_text_is_scored_in_sample_and_a_rare_language_is_treated_like_any_other(spark):
     rows = [(n, prose(n, 120, 3000), "common") for n in range(200)]
     rows += [(n, prose(n, 120, 100), "rare") for n in range(200, 212)]
-    docs = documents(spark, [*rows, (999, prose(999, 120, 1000), "rare")])
-    trusted = spark.range(len(rows)).toDF("doc_id")
-    judged = by("doc_id", classify_by_perplexity(docs, trusted, held_out_percent=50))
-
-    halves = by("doc_id", docs.selectExpr("doc_id", "pmod(xxhash64(text), 100) div 50 as n"), "n")
-    perplexities = []
-    for half in (0, 1):
-        rest = [text for n, text, _ in rows if halves[n] != half]
-        textbook = TextbookModel(Counter(gram for text in rest for gram in trigrams(text)))
-        for text in (text for n, text, _ in rows[200:] if halves[n] == half):
-            perplexities.append(np.exp(-np.log([*map(textbook.chance, trigrams(text))]).mean()))
-    assert judged[999]["threshold"] == pytest.approx(max(perplexities), rel=1e-4)
+    others = [(998, rows[0][1], "unseen"), (999, prose(999, 120, 1000), "rare")]
+    docs = documents(spark, rows + others)
+    judged = by("doc_id", classify_by_perplexity(docs, spark.range(len(rows)).toDF("doc_id")))
+
+    expected = cross_fitted(docs, range(len(rows)))
+    assert {n: row["perplexity"] for n, row in judged.items()} == pytest.approx(expected, rel=1e-4)
+    for n, group in {0: range(200), 999: range(200, 212), 998: range(212)}.items():
+        quantile = sorted(map(expected.get, group))[math.ceil(0.99 * len(group)) - 1]
+        assert judged[n]["threshold"] == pytest.approx(quantile, rel=1e-4)
     assert judged[999]["perplexity"] < judged[0]["threshold"] and not judged[999]["kept"]
 
 

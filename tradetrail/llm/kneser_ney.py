@@ -16,6 +16,8 @@ the slot's number, and its figures are broadcast. Every other word goes by its w
 figures are joined. Which words have a short id affects the work, not the result.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
@@ -45,7 +47,7 @@ from tradetrail.scratch import materialize, materialize_and_measure, staged
 SLOT_BITS = 18
 N_SLOTS = 2**SLOT_BITS
 START, END = 0, 1
-WAVES = 4
+MAX_WAVES = 3
 USES_PER_SPLIT = RECORDS_PER_SHARD // 4
 
 # These records are exchanged under an empty mask, so that their salt is their shard.
@@ -59,6 +61,7 @@ _USE = np.dtype([*_PAIR, ("before", "<i8"), ("doc_id", "<i8"), _SHARD])
 _WORD = np.dtype([("word", "<i8"), *((name, "<f4") for name in _FIGURES), _SHARD])
 
 _STORED = Exchange(np.dtype(_COUNT.descr[:-1]), 1)
+_SHORT_IDS = Exchange(np.dtype([("id", "<u4")]), 1)
 _SCORE = np.dtype([("key", "<i8"), ("surprise", "<i8"), ("n_tokens", "<i8")])
 _WORDS, _WEIGHTS, _USES = range(3)
 
@@ -124,7 +127,7 @@ def train(docs: DataFrame) -> Model:
 
     def count_locally(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            ids, _ = trigram_ids(batch["text"], owners.value)
+            ids, _ = trigram_ids(*word_ids(batch["text"], owners.value))
             *ids, n = _sum_by_gram(*_take(ids, np.flatnonzero(ids[2] != START)), 1)
             u, v, w, n = _take([*ids, n], _packing_order(*ids))
             yield from counts.pack(u, v, w, n, _hash(u, v) % n_shards)
@@ -155,28 +158,31 @@ def train(docs: DataFrame) -> Model:
 
 
 def score(
-    model: Model, docs: DataFrame, waves: int = WAVES, uses_per_split: int = USES_PER_SPLIT
+    model: Model, docs: DataFrame, waves: int | None = None, uses_per_split: int = USES_PER_SPLIT
 ) -> DataFrame:
     """``(doc_id, n_tokens, perplexity)`` for every distinct id. The end of a text is a token.
 
     A null text is empty. Rows that share an id, or have none, are scored together.
 
-    The pairs are joined in ``waves``, each of which reads the texts again. Four keep the shuffle
-    files of a wave near the size of the compressed corpus. The uses of a hot pair are split over
-    several shards, each of which gets a copy of that pair's weights.
+    The texts are tokenized once, and their pairs are joined in ``waves`` to save shuffle space: by
+    default up to ``MAX_WAVES``, as long as each still fills all cores. The uses of a hot pair are
+    split over several shards, each of which gets a copy of that pair's weights.
     """
-    texts = texts_of(docs)
-    share = texts.sparkSession.sparkContext.broadcast
-    fixed = share(model.fixed)
-    loads = _pair_loads(texts, fixed)
-    n_shards = shards_for(texts, (loads.sum() + model.n_trigrams) / waves)
+    context = docs.sparkSession.sparkContext
+    share, fixed = context.broadcast, context.broadcast(model.fixed)
+    tokens = materialize(_tokenized(texts_of(docs), fixed))
+    loads = _pair_loads(tokens)
+    n_records = loads.sum() + model.n_trigrams
+    n_full_rounds = n_records / RECORDS_PER_SHARD / context.defaultParallelism
+    waves = waves or min(1 + math.floor(n_full_rounds), MAX_WAVES)
+    n_shards = shards_for(tokens, n_records / waves)
     splits = np.ceil(loads / max(uses_per_split, 4 * loads.mean()))
     join = _CountJoin(fixed, share(np.minimum(splits, n_shards).astype(np.int32)), n_shards, waves)
 
     def run(words: DataFrame, wave: int) -> DataFrame:
         words = map_batches(words.where(F.col("wave") == wave), join.send_words, BLOCKS)
         weights = map_batches(model.trigrams, partial(join.send_weights, wave), BLOCKS)
-        uses = map_batches(texts, partial(join.send_uses, wave), BLOCKS)
+        uses = map_batches(tokens, partial(join.send_uses, wave), BLOCKS)
         blocks = (
             join.words.route(words)
             .withColumn("kind", F.lit(_WORDS))
@@ -186,7 +192,7 @@ def score(
         parts = each_shard(blocks, join.score_shard, BLOCKS, "kind")
         return materialize(add_up(parts, join.scores))
 
-    wanted = map_batches(texts.select("text"), join.wanted_words, "word long, place int")
+    wanted = map_batches(tokens, join.wanted_words, "word long, place int")
     wanted = wanted.join(model.words, "word").selectExpr(
         "word", *_FIGURES, f"int(place div {waves}) as salt", f"place % {waves} as wave"
     )
@@ -208,13 +214,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), bounds
 
 
-def trigram_ids(texts: pa.Array, owners: np.ndarray) -> tuple[Columns, np.ndarray]:
-    """Each text's ``u v w``. The first is all START and stands for the opening context."""
+def word_ids(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The short or long id of every token, and each text's number of tokens."""
     hashes, bounds = word_hashes(texts)
-    slots, n_words = _slot(hashes), np.diff(bounds)
+    slots = _slot(hashes)
+    return np.where(owners[slots] == hashes, slots, hashes), np.diff(bounds)
+
+
+def trigram_ids(words: np.ndarray, n_words: np.ndarray) -> tuple[Columns, np.ndarray]:
+    """Each text's ``u v w``. The first is all START and stands for the opening context."""
     bounds = arrays.bounds_of(n_words + 2)
     w = np.full(bounds[-1], START)
-    w[arrays.ranges(bounds[:-1] + 1, n_words)] = np.where(owners[slots] == hashes, slots, hashes)
+    w[arrays.ranges(bounds[:-1] + 1, n_words)] = words
     w[bounds[1:] - 1] = END
     ids = [w]
     for _ in range(2):
@@ -255,8 +266,7 @@ class _CountJoin:
 
     def wanted_words(self, batches: Batches) -> Batches:
         """The long ids in some texts, each with the shards and waves that need its figures."""
-        for batch in text_slices(batches):
-            ids, _ = trigram_ids(batch["text"], self._fixed.value.owners)
+        for ids, _ in _stored_trigrams(batches):
             v, w = _take(ids[1:], np.flatnonzero(_is_long(ids[1] | ids[2])))
             v, w, _ = _sum_by_gram(v, w, 1)
             pairs = _hash(v, w)
@@ -295,9 +305,7 @@ class _CountJoin:
             yield from self.weights.pack(*_take(records, sent[rows]), shards)
 
     def send_uses(self, wave: int, batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            (u, v, w), bounds = trigram_ids(batch["text"], self._fixed.value.owners)
-            doc_ids = np.repeat(batch["doc_id"].fill_null(_NO_ID).to_numpy(), np.diff(bounds))
+        for (u, v, w), doc_ids in _stored_trigrams(batches):
             sent, pairs, copies = self._in_wave(wave, v, w, u)
             shards = self._shard(pairs, _hash(doc_ids[sent]) % copies)
             yield from self.uses.pack(*_take([v, w, u, doc_ids], sent), shards)
@@ -422,18 +430,46 @@ def _word_table(trigrams: DataFrame, n_shards: int) -> tuple[DataFrame, np.ndarr
     return words.toDF("word", *_FIGURES), np.array([unknown, 1, 1], np.float32), bigram_discounts
 
 
-def _pair_loads(texts: DataFrame, fixed: Broadcast) -> np.ndarray:
+def _tokenized(texts: DataFrame, fixed: Broadcast) -> DataFrame:
+    """One row per slice of the texts. Among its short ids, ``N_SLOTS`` stands for the next long."""
+
+    def tokenize(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            words, n_words = word_ids(batch["text"], fixed.value.owners)
+            is_long = _is_long(words)
+            row = {
+                "doc_ids": batch["doc_id"].fill_null(_NO_ID).to_numpy(),
+                "n_words": n_words,
+                "block": _SHORT_IDS.encode(np.where(is_long, N_SLOTS, words)),
+                "long_ids": words[is_long].tobytes(),
+            }
+            yield pa.RecordBatch.from_pylist([row])
+
+    schema = "doc_ids array<long>, n_words array<long>, block binary, long_ids binary"
+    return map_batches(texts, tokenize, schema)
+
+
+def _stored_trigrams(batches: Batches) -> Iterator[tuple[Columns, np.ndarray]]:
+    """For each row from ``_tokenized``, its ``u v w`` and the document of each."""
+    for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
+        [[short_ids]] = _SHORT_IDS.unpack([row])
+        words = short_ids.astype(np.int64)
+        words[short_ids == N_SLOTS] = np.frombuffer(row["long_ids"][0].as_py(), np.int64)
+        ids, bounds = trigram_ids(words, row["n_words"].flatten().to_numpy())
+        yield ids, np.repeat(row["doc_ids"].flatten().to_numpy(), np.diff(bounds))
+
+
+def _pair_loads(tokens: DataFrame) -> np.ndarray:
     """How often the pairs in each of ``N_SLOTS`` hash buckets are used in all the texts."""
-    tallies = Exchange(TALLY, shards_for(texts, N_SLOTS))
+    tallies = Exchange(TALLY, shards_for(tokens, N_SLOTS))
 
     def count(batches: Batches) -> Batches:
         loads = np.zeros(N_SLOTS, np.int64)
-        for batch in text_slices(batches):
-            (_, v, w), _ = trigram_ids(batch["text"], fixed.value.owners)
+        for (_, v, w), _ in _stored_trigrams(batches):
             loads += np.bincount(_bucket(_hash(v, w)), minlength=N_SLOTS)
         yield from tallies.pack(np.flatnonzero(loads), loads[loads > 0])
 
-    return _dense(add_up(map_batches(texts.select("text"), count, BLOCKS), tallies), N_SLOTS)
+    return _dense(add_up(map_batches(tokens, count, BLOCKS), tallies), N_SLOTS)
 
 
 def _fetch(bounded: DataFrame) -> Columns:

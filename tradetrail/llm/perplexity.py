@@ -1,7 +1,6 @@
 """A quality classifier: keep what a model of trusted text finds about as likely as such text."""
 
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,85 +9,55 @@ from tradetrail.llm import kneser_ney
 from tradetrail.llm.tables import texts_of
 from tradetrail.operators.joins import attach, flag_members, prefilter
 from tradetrail.operators.quantiles import percentile_place, values_at_places
-from tradetrail.scratch import materialize, staged
+from tradetrail.scratch import materialize, materialize_alone, materialize_and_measure, staged
 
 PERCENTILE = 99
-HELD_OUT_PERCENT = 20
-MIN_HELD_OUT = 50
 
 _UNITS_PER_NAT = 10**6
 _LEVEL = f"ceil(ln(perplexity) * {_UNITS_PER_NAT}) as level"
 
 
 def classify_by_perplexity(
-    docs: DataFrame,
-    trusted: DataFrame,
-    percentile: int = PERCENTILE,
-    held_out_percent: int = HELD_OUT_PERCENT,
-    min_held_out: int = MIN_HELD_OUT,
+    docs: DataFrame, trusted: DataFrame, percentile: int = PERCENTILE
 ) -> DataFrame:
-    """``(doc_id, lang, role, n_tokens, perplexity, threshold, kept)`` for every row.
+    """``(doc_id, lang, is_trusted, n_tokens, perplexity, threshold, kept)`` for every row.
 
     ``trusted`` lists the ``doc_id`` of good documents. A model rates its own training text far too
-    well, so a share of them, picked by a hash of the text, is ``held_out``; all the others are
-    ``trained`` on, and the rest of the corpus is ``other``. A language's threshold is the exact
-    ``percentile`` of its held-out perplexities. If it has fewer than ``min_held_out``, all its
-    trusted documents count: each further share is held out in turn and scored by a model of the
-    rest, which costs one more training per share. Only a language with no trusted document takes
-    the percentile over all languages.
-
-    A null text is empty and a null language is one of its own. Rows that share an id are scored
-    together, and a null id is never trusted. If nothing can be held out, the threshold is null and
-    every row is kept.
+    well, so the corpus is halved by a hash of the text, and each half is scored by a model of the
+    other's trusted documents. No text is thus counted twice or scored by a model that has seen it.
+    A language's threshold is the exact ``percentile`` of all its trusted documents' perplexities,
+    or of all languages' if it has none. A document right on the threshold is kept.
+
+    Texts of any length are counted and scored whole. A null text is empty and a null language is
+    one of its own. Rows of one half that share an id are scored together, and a null id is never
+    trusted. Unless both halves have trusted text, the threshold is null and every row is kept.
     """
     ids = materialize(trusted.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct())
-    texts = texts_of(docs, F.col("lang")).withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(100)))
-    texts = texts.withColumn("is_spare", F.col("lot") < held_out_percent)
-    good = texts.transform(prefilter(ids, "doc_id")).join(ids, "doc_id", "left_semi")
-    model = _train(good.where("not is_spare"))
-
-    role = "case when not is_trusted then 'other' when is_spare then 'held_out' else 'trained' end"
+    texts = texts_of(docs, F.col("lang")).withColumn("half", F.expr("int(xxhash64(text) & 1)"))
+    first, second = (materialize_alone(partial(_score_half, texts, ids, half)) for half in (0, 1))
     flagged = flag_members(texts.drop("text"), ids, "doc_id", "is_trusted")
-    scored = materialize(
-        attach(flagged, kneser_ney.score(model, docs), ["doc_id"]).selectExpr(
-            "doc_id", "lang", f"{role} as role", "n_tokens", "perplexity", _LEVEL
-        )
-    )
-
-    is_scarce = f"bool_or(role = 'trained') and count_if(role = 'held_out') < {min_held_out}"
-    scarce = scored.groupBy("lang").agg(F.expr(f"{is_scarce} as is_scarce")).where("is_scarce")
-    held_out = reduce(
-        lambda rows, more: rows.union(more),
-        _cross_fitted(good, scarce, held_out_percent),
-        scored.where("role = 'held_out'").select("lang", "level"),
+    scored, measured = materialize_and_measure(
+        attach(flagged, first.union(second), ["doc_id", "half"]).selectExpr("*", _LEVEL),
+        n_halves=F.expr("size(collect_set(if(is_trusted, half, null)))"),
     )
+    good = scored.where(F.col("is_trusted") & F.lit(measured["n_halves"] == 2))
 
     def limits(key: str) -> DataFrame:
         places = {"highest": percentile_place(percentile)}
-        return values_at_places(held_out.withColumn("all", F.lit(0)), [key], F.col("level"), places)
+        return values_at_places(good.withColumn("all", F.lit(0)), [key], F.col("level"), places)
 
     overall = F.lit(limits("all").agg(F.max("highest")).first()[0]).cast("bigint")
     limit = F.coalesce("highest", overall)
-    return attach(scored, limits("lang"), ["lang"], "left").select(
-        *scored.drop("level").columns,
+    return attach(scored, materialize(limits("lang")), ["lang"], "left").select(
+        *scored.drop("half", "level").columns,
         F.exp(limit / _UNITS_PER_NAT).alias("threshold"),
         F.coalesce(F.col("level") <= limit, F.lit(True)).alias("kept"),
     )
 
 
-def _train(texts: DataFrame) -> kneser_ney.Model:
-    with staged(texts.select("doc_id", "text")) as training:
-        return kneser_ney.train(training)
-
-
-def _cross_fitted(good: DataFrame, languages: DataFrame, percent: int) -> Iterator[DataFrame]:
-    """Per share after the first, ``(lang, level)`` of its texts in some languages, held out."""
-    if percent <= 0 or languages.isEmpty():
-        return
-    with staged(attach(good, languages, ["lang"], "left_semi")) as wanted:
-        for first in range(percent, 100, percent):
-            in_share = F.col("lot").between(first, first + percent - 1)
-            share = wanted.where(in_share)
-            if not share.isEmpty():
-                scores = kneser_ney.score(_train(good.where(~in_share)), share, waves=1)
-                yield materialize(share.join(scores, "doc_id").selectExpr("lang", _LEVEL))
+def _score_half(texts: DataFrame, trusted: DataFrame, half: int) -> DataFrame:
+    others = texts.where(F.col("half") != half).transform(prefilter(trusted, "doc_id"))
+    with staged(others.select("doc_id", "text").join(trusted, "doc_id", "left_semi")) as training:
+        model = kneser_ney.train(training)
+    scores = kneser_ney.score(model, texts.where(F.col("half") == half))
+    return scores.withColumn("half", F.lit(half))
