@@ -3,7 +3,9 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
+from tests.llm.embeddings import embeddings, with_clashes
 from tests.support import assert_same
 from tradetrail.llm import top_k
 
@@ -12,7 +14,7 @@ def brute_force(rows: list[tuple], every: int, k: int) -> list[dict]:
     vectors = {}
     for key, values in rows:
         if key is not None and values is not None:
-            if all(x is not None and abs(x) < 1e20 for x in values):
+            if all(x is not None and math.isfinite(x) for x in values):
                 vector = [math.floor(256 * x) for x in values]
                 vectors[key] = min(vector, vectors.get(key, vector))
     found = []
@@ -32,26 +34,48 @@ def skewed_vectors(n: int) -> np.ndarray:
     return stretched * random.lognormal(size=(n, 1))
 
 
-ODD = [None, [], [1.0, None], [math.nan], [-math.inf], [1e30], [0.0] * 16, [-3.0], [1e6, -1e6]]
+ODD = [None, [], [1.0, None], [math.nan], [-math.inf], [2e7], [0.0] * 16, [-3.0], [1e6, -1e6]]
 CASES = {
     "skewed": list(enumerate(skewed_vectors(600).tolist())),
     "ties": list(enumerate(np.random.default_rng(4).integers(-1, 2, (400, 3)).tolist())),
     "odd": [*((5 * n, v) for n, v in enumerate(ODD)), (None, [1.0]), *[(7, [2.0])] * 9, (7, [1.0])],
+    "long": [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [2e7, 0.0]), (3, [3e13 + 0.25, 3e38])],
+    "far below": [(0, [1.0]), (1, [-1e30]), *((n, [float(n)]) for n in (2, 3, 4, 6, 7))],
+    "wide": [*enumerate([[1.0] * 50_000, *skewed_vectors(99).tolist(), [0.0] * 49_999 + [1e4]])],
 }
 
 
+def search(spark, rows: list[tuple]) -> DataFrame:
+    vectors = with_clashes(top_k.quantize(embeddings(spark, rows))).selectExpr("*", "0 as score")
+    values_per_block = max(1000, len(rows[0][1] or []))
+    return top_k.top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, 5, values_per_block)
+
+
 @pytest.mark.parametrize("case", CASES)
-def test_search_equals_brute_force_across_blocks_and_shards(spark, case):
-    ids, values = zip(*CASES[case], strict=True)
-    table = pa.table({"vec_id": ids, "embedding": pa.array(values, pa.list_(pa.float64()))})
-    vectors = top_k.quantize(spark.createDataFrame(table).selectExpr("*", "0 as vector", "0 as x"))
-    vectors = vectors.selectExpr("*", "0 as shard", "0 as score")
-    found = top_k.top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, 5, 1000)
-    assert_same(found, brute_force(CASES[case], every=5, k=5))
+def test_search_equals_brute_force_across_blocks_and_bands(spark, case):
+    assert_same(search(spark, CASES[case]), brute_force(CASES[case], every=5, k=5))
+
+
+@pytest.mark.parametrize("size", [1e30, -1e30])
+def test_a_needed_score_beyond_a_long_fails_loudly(spark, size):
+    with pytest.raises(Exception, match="The score of 1 for 0 does not fit a long"):
+        search(spark, [(0, [1.0]), (1, [size]), (2, [2.0])])
+
+
+def test_bands_that_are_too_short_to_matter_are_not_searched(spark, monkeypatch):
+    rows = [(n, [1.001**n, 0.5]) for n in range(3000) if n % 5 or n < 50]
+    map_batches, n_read = top_k.map_batches, []
+    monkeypatch.setattr(
+        top_k,
+        "map_batches",
+        lambda source, *rest: n_read.append(source.count()) or map_batches(source, *rest),
+    )
+    assert_same(search(spark, rows), brute_force(rows, every=5, k=5))
+    assert n_read[-1] < 0.05 * len(rows)
 
 
 def test_the_bounds_spare_most_exact_products(monkeypatch):
-    matrix = np.floor(256 * skewed_vectors(5000)).astype(np.int64)
+    matrix = np.floor(256 * skewed_vectors(5000))
     rows = pa.record_batch({"vec_id": np.arange(len(matrix)), "vector": list(matrix)})
     vectors = top_k.Vectors.of(rows, np.linalg.svd(matrix, full_matrices=False)[2].T, head=4)
     exact, counts = top_k._exact_products, []
@@ -61,5 +85,5 @@ def test_the_bounds_spare_most_exact_products(monkeypatch):
         return exact(*arguments)
 
     monkeypatch.setattr(top_k, "_exact_products", counted)
-    top_k.search(vectors[:100], vectors[np.argsort(-vectors.norms)], k=5)
+    top_k.Search(vectors[:100], k=5).visit(vectors)
     assert sum(counts) < 0.01 * 100 * 5000

@@ -3,11 +3,12 @@
 Candidates are visited from the longest to the shortest, and a query stops once its norm times
 theirs cannot reach its k-th best score. In the basis of the candidates' singular vectors most of a
 product lies in the leading coordinates; by Cauchy-Schwarz the others add at most the product of
-their norms. Only pairs that this bound leaves open are multiplied out, in whole numbers (Li, Chan,
-Yiu and Mamoulis, "FEXIPRO: fast and exact inner product retrieval", 2017).
+their norms. Only pairs that this bound leaves open are multiplied out, exactly (Li, Chan, Yiu and
+Mamoulis, "FEXIPRO: fast and exact inner product retrieval", 2017).
 
-Queries are cut into blocks and candidates into shards, both of bounded size, and one task step
-searches one shard for one block. Only the rotation, of the dimension squared, is collected.
+The candidates are stored once, in bands of descending norm. The very longest give every query a
+score to beat, and with it the least norm that can matter. Queries that need about the same bands
+form blocks of bounded size; each block is broadcast in turn, and only those bands are scanned.
 """
 
 import math
@@ -15,19 +16,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradetrail.llm.arrays import ranges, run_bounds
-from tradetrail.llm.tasks import Batches, map_batches, map_groups
-from tradetrail.scratch import materialize_and_measure
+from tradetrail.llm.arrays import run_bounds
+from tradetrail.llm.tasks import Batches, map_batches
+from tradetrail.llm.vectors import IS_FINITE, as_matrix, sum_arrays
+from tradetrail.scratch import materialize, materialize_alone, materialize_and_measure, staged
 
-VALUES_PER_SHARD = 2**21
+VALUES_PER_BLOCK = 2**21
 # The share of the candidates' squared length that the partial sums cover.
 HEAD_ENERGY = 0.85
+# At most so many coordinates are rotated. Any others count towards the bound by their norm.
+MAX_ROTATED = 1024
 
 _QUERIES_PER_STEP = _CANDIDATES_PER_STEP = 1024
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE, _TOO_LOW, _TOO_HIGH = -(2**63), 1 - 2**63, 2**63 - 1
 # Far more than rounding can take off a bound, relative to the numbers involved.
 _SLACK = 1e-9
 
@@ -35,163 +41,208 @@ _SLACK = 1e-9
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, vector)``, with each component of ``embedding`` as ``floor(scale * x)``.
 
-    Vectors that are null or hold a null or non-finite component are left out, and so are those
-    whose product with themselves would not fit a long.
+    The whole numbers are held as doubles, which is exact however large they are. Vectors that are
+    null or hold a null or non-finite component are left out.
     """
-    squared = f"aggregate(embedding, 0d, (sum, x) -> sum + pow(abs({scale} * double(x)) + 1, 2))"
-    return embeddings.where(f"{squared} < 9.2e18").selectExpr(
-        "vec_id", f"transform(embedding, x -> floor({scale} * double(x))) as vector"
+    whole = f"if(abs({scale} * double(x)) < {2**53}, floor({scale} * double(x)), {scale}d * x)"
+    return embeddings.where(IS_FINITE).selectExpr(
+        "vec_id", f"transform(embedding, x -> {whole}) as vector"
     )
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, values_per_shard: int = VALUES_PER_SHARD
+    queries: DataFrame, candidates: DataFrame, k: int, values_per_block: int = VALUES_PER_BLOCK
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's k best candidates other than itself.
 
     Both inputs are as from ``quantize``. Ties go to the smaller id. Shorter vectors, empty ones
-    included, are padded with zeros. Rows without an id take no part, and of rows that share an id
-    only the least vector does.
+    included, count as padded with zeros, and one very wide vector costs only its own size. Rows
+    without an id take no part, and of rows that share an id only the least vector does. The job
+    fails if, and only if, a score that belongs in the result is beyond the range of a long.
     """
-    queries, n_queries, query_width = _staged(queries)
-    candidates, n_candidates, candidate_width = _staged(candidates)
-    width = max(1, query_width, candidate_width)
-    basis = candidates.sparkSession.sparkContext.broadcast(_singular_basis(candidates, width))
-
-    n_blocks = max(1, math.ceil(n_queries * width / values_per_shard))
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    n_shards = math.ceil(max(n_candidates * width / values_per_shard, cores / n_blocks))
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return rows.selectExpr(
-            "*",
-            f"pmod(xxhash64(vec_id), {n_own}) as {own}",
-            f"explode(sequence(0L, {n_other - 1})) as {other}",
-            f"{own == 'block'} as is_query",
-        )
-
-    def search_cell(batches: Batches) -> Batches:
-        cell = pa.concat_batches(batches)
-        is_query = np.asarray(cell["is_query"])
-        shard = Vectors.of(cell.filter(~is_query), *basis.value)
-        shard = shard[np.lexsort((shard.ids, -shard.norms))]
-        block = Vectors.of(cell.filter(is_query), *basis.value)
-        for start in range(0, len(block.ids), _QUERIES_PER_STEP):
-            yield search(block[start : start + _QUERIES_PER_STEP], shard, k)
-
-    cells = dealt(queries, "block", n_blocks, "shard", n_shards).unionByName(
-        dealt(candidates, "shard", n_shards, "block", n_blocks)
-    )
-    number = F.col("block") * n_shards + F.col("shard")
-    schema = "query_id long, vec_id long, score long"
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        map_groups(cells, ["block", "shard"], search_cell, schema, number=number)
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+
+    def search_all() -> DataFrame:
+        stored, n_candidates, n_values = _staged(candidates)
+        width = min(max(1, n_values // max(1, n_candidates)), MAX_ROTATED)
+        context = stored.sparkSession.sparkContext
+        n_bands = max(context.defaultParallelism, math.ceil(n_values / values_per_block))
+        by_norm = stored.repartitionByRange(n_bands, F.desc("norm"))
+        bands = materialize(by_norm.sortWithinPartitions(F.desc("norm")))
+        basis = context.broadcast(_singular_basis(bands, width))
+
+        asked, n_queries, n_values = _staged(queries)
+        n_blocks = max(1, math.ceil((n_values + n_queries * (width + k)) / 2 / values_per_block))
+        dealt = _with_floors(asked, bands, basis, k).repartitionByRange(n_blocks, "reach", "vec_id")
+        with staged(dealt.withColumn("block", F.spark_partition_id()), "block") as blocks:
+            found = [
+                materialize(_search_block(blocks.where(F.col("block") == number), bands, basis, k))
+                for number in range(n_blocks)
+            ]
+        files = [path for part in found for path in part.inputFiles()]
+        return stored.sparkSession.read.schema(found[0].schema).parquet(*files)
+
+    return materialize_alone(search_all)
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """A ``summary`` is the leading rotated coordinates and then the norm of the others.
+    """``dense`` has the coordinates that are rotated, and ``whole`` all of them.
 
-    The product of two summaries is therefore an upper bound on that of their vectors.
+    A ``summary`` is the leading rotated coordinates and then the norm of all others. The product of
+    two summaries is therefore an upper bound on that of their vectors.
     """
 
     ids: np.ndarray
-    exact: np.ndarray
+    whole: np.ndarray
+    dense: np.ndarray
+    is_wide: np.ndarray
     norms: np.ndarray
     summaries: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch, rotation: np.ndarray, head: int) -> "Vectors":
-        exact = _matrix(rows["vector"], len(rotation))
-        rotated = exact @ rotation
-        summaries = np.column_stack([rotated[:, :head], np.linalg.norm(rotated[:, head:], axis=1)])
-        return cls(rows["vec_id"].to_numpy(), exact, np.linalg.norm(rotated, axis=1), summaries)
+    def of(cls, rows: pa.RecordBatch | pa.Table, rotation: np.ndarray, head: int) -> "Vectors":
+        vectors, width = pa.chunked_array(rows["vector"]).combine_chunks(), len(rotation)
+        whole, dense = vectors.to_numpy(zero_copy_only=False), _dense(vectors, width)
+        is_wide, rotated = vectors.value_lengths().to_numpy() > width, dense @ rotation
+        rests = np.square(rotated[:, head:]).sum(axis=1)
+        rests[is_wide] += [np.square(vector[width:]).sum() for vector in whole[is_wide]]
+        summaries = np.column_stack([rotated[:, :head], np.sqrt(rests)])
+        norms = np.linalg.norm(summaries, axis=1)
+        return cls(rows["vec_id"].to_numpy(), whole, dense, is_wide, norms, summaries)
 
     def __getitem__(self, rows: slice | np.ndarray) -> "Vectors":
-        return Vectors(self.ids[rows], self.exact[rows], self.norms[rows], self.summaries[rows])
-
-
-def search(queries: Vectors, shard: Vectors, k: int) -> pa.RecordBatch:
-    """Each query's k best in a shard that is sorted by descending norm."""
-    scores = np.full((len(queries.ids), k), _NO_SCORE)
-    ids = np.zeros_like(scores)
-    active, start = np.arange(len(scores)), 0
-    while len(active) and start < len(shard.ids):
-        # Early steps are small, since nothing can be pruned until there are scores to beat.
-        stop = start + min(start + k + 1, _CANDIDATES_PER_STEP)
-        reach, kth = queries.norms[active] * shard.norms[start], scores[active, -1].astype(float)
-        bar = kth - _SLACK * (reach + np.abs(kth))
-        active, bar = active[reach >= bar], bar[reach >= bar]
-
-        bounds = queries.summaries[active] @ shard.summaries[start:stop].T
-        rows, columns = np.nonzero(bounds >= bar[:, None])
-        rows, columns = active[rows], columns + start
-        other = queries.ids[rows] != shard.ids[columns]
-        rows, columns = rows[other], columns[other]
-        products = _exact_products(queries.exact, rows, shard.exact, columns)
-        _keep_best(scores, ids, rows, products, shard.ids[columns])
-        start = stop
-
-    found = scores != _NO_SCORE
-    query_ids = np.repeat(queries.ids, found.sum(axis=1))
-    return pa.record_batch({"query_id": query_ids, "vec_id": ids[found], "score": scores[found]})
+        return Vectors(*(column[rows] for column in vars(self).values()))
+
+
+class Search:
+    """The k best candidates so far for some queries. None below a query's floor is wanted."""
+
+    def __init__(self, queries: Vectors, k: int, floors: np.ndarray | int = _NO_SCORE):
+        self.queries, self._floors = queries, np.broadcast_to(floors, queries.ids.shape)
+        self.scores = np.full((len(queries.ids), k), _NO_SCORE)
+        self.ids = np.zeros_like(self.scores)
+
+    def visit(self, candidates: Vectors) -> None:
+        longest_first = candidates[np.argsort(-candidates.norms)]
+        rows = np.arange(len(self.scores))
+        for start in range(0, len(rows), _QUERIES_PER_STEP):
+            self._visit(rows[start : start + _QUERIES_PER_STEP], longest_first)
+
+    def best(self) -> pa.RecordBatch:
+        found = (self.scores != _NO_SCORE) & (self.scores >= self._floors[:, None])
+        query_ids = np.repeat(self.queries.ids, found.sum(axis=1))
+        columns = {"query_id": query_ids, "vec_id": self.ids[found], "score": self.scores[found]}
+        return pa.record_batch(columns)
+
+    def _visit(self, active: np.ndarray, candidates: Vectors) -> None:
+        queries, start = self.queries, 0
+        while len(active) and start < len(candidates.ids):
+            # Early steps are small, since little can be pruned until there are scores to beat.
+            stop = start + min(start + self.scores.shape[1] + 1, _CANDIDATES_PER_STEP)
+            kth = np.maximum(self.scores[active, -1], self._floors[active])
+            kth = np.where(kth == _NO_SCORE, -np.inf, kth)
+            reach = queries.norms[active] * candidates.norms[start]
+            bar = kth - _SLACK * (reach + np.abs(kth))
+            active, bar = active[reach >= bar], bar[reach >= bar]
+
+            bounds = queries.summaries[active] @ candidates.summaries[start:stop].T
+            rows, columns = np.nonzero(bounds >= bar[:, None])
+            rows, columns = active[rows], columns + start
+            other = queries.ids[rows] != candidates.ids[columns]
+            rows, columns = rows[other], columns[other]
+            products = _exact_products(queries, rows, candidates, columns)
+            self._keep_best(rows, products, candidates.ids[columns])
+            start = stop
+
+    def _keep_best(self, rows: np.ndarray, new: np.ndarray, new_ids: np.ndarray) -> None:
+        """Merge new scores into the sorted rows of ``scores`` and ``ids``."""
+        may_enter = new >= self.scores[rows, -1]
+        k, changed = self.scores.shape[1], np.unique(rows[may_enter])
+        rows = np.append(np.repeat(changed, k), rows[may_enter])
+        new = np.append(self.scores[changed], new[may_enter])
+        new_ids = np.append(self.ids[changed], new_ids[may_enter])
+        order = np.lexsort((new_ids, ~new, rows))
+        best = order[run_bounds(rows[order])[:-1, None] + np.arange(k)]
+        self.scores[changed], self.ids[changed] = new[best], new_ids[best]
+
+
+def _with_floors(queries: DataFrame, bands: DataFrame, basis: Broadcast, k: int) -> DataFrame:
+    """Add the k-th score among the longest candidates, and the norm it takes to ``reach`` that."""
+    longest = bands.orderBy(F.desc("norm")).limit(_CANDIDATES_PER_STEP).toArrow()
+    shared = bands.sparkSession.sparkContext.broadcast(longest)
+
+    def add_floors(batches: Batches) -> Batches:
+        candidates = Vectors.of(shared.value, *basis.value)
+        for batch in batches:
+            search = Search(Vectors.of(batch, *basis.value), k)
+            search.visit(candidates)
+            yield batch.append_column("floor", search.scores[:, -1])
 
+    schema = "vec_id long, vector array<double>, norm double, floor long"
+    reach = F.expr(f"if(floor > 0, floor / norm * {1 - _SLACK}d, 0)")
+    return map_batches(queries, add_floors, schema).withColumn("reach", reach)
 
-def _exact_products(
-    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    n_parts = 1 + len(rows) * left.shape[1] // 2**20
-    parts = zip(np.array_split(rows, n_parts), np.array_split(columns, n_parts), strict=True)
-    return np.concatenate([np.einsum("ij,ij->i", left[i], right[j]) for i, j in parts])
 
+def _search_block(block: DataFrame, bands: DataFrame, basis: Broadcast, k: int) -> DataFrame:
+    queries = block.toArrow()
+    shared = bands.sparkSession.sparkContext.broadcast(queries)
 
-def _keep_best(
-    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new: np.ndarray, new_ids: np.ndarray
-) -> None:
-    """Merge new scores into the sorted rows of ``scores`` and ``ids``, in place."""
-    k, changed = scores.shape[1], np.unique(rows)
-    rows = np.append(np.repeat(changed, k), rows)
-    new, new_ids = np.append(scores[changed], new), np.append(ids[changed], new_ids)
-    order = np.lexsort((new_ids, ~new, rows))
-    best = order[run_bounds(rows[order])[:-1, None] + np.arange(k)]
-    scores[changed], ids[changed] = new[best], new_ids[best]
+    def search_bands(batches: Batches) -> Batches:
+        search = Search(Vectors.of(shared.value, *basis.value), k, shared.value["floor"].to_numpy())
+        for batch in batches:
+            search.visit(Vectors.of(batch, *basis.value))
+        yield search.best()
+
+    in_reach = bands.where(F.col("norm") >= pc.min(queries["reach"]).as_py())
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    refusal = "raise_error(printf('The score of %d for %d does not fit a long', vec_id, query_id))"
+    return (
+        map_batches(in_reach, search_bands, "query_id long, vec_id long, score long")
+        .select("query_id", rank.alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+        .withColumn("score", F.expr(f"if(abs(score) < {_TOO_HIGH}, score, {refusal})"))
+    )
+
+
+def _exact_products(
+    left: Vectors, rows: np.ndarray, right: Vectors, columns: np.ndarray
+) -> np.ndarray:
+    """Doubles are exact while the norms' product is below 2**53. Python's integers do the rest."""
+    products = np.empty(len(rows), np.int64)
+    is_hard = left.norms[rows] * right.norms[columns] > 2**52
+    is_hard |= left.is_wide[rows] & right.is_wide[columns]
+    n_parts = 1 + len(rows) * left.dense.shape[1] // 2**18
+    for part in np.array_split(np.flatnonzero(~is_hard), n_parts):
+        products[part] = np.einsum("ij,ij->i", left.dense[rows[part]], right.dense[columns[part]])
+    for pair in np.flatnonzero(is_hard):
+        terms = zip(left.whole[rows[pair]], right.whole[columns[pair]], strict=False)
+        products[pair] = min(max(sum(int(a) * int(b) for a, b in terms), _TOO_LOW), _TOO_HIGH)
+    return products
 
 
 def _staged(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """One vector per id, with the number of rows and the greatest dimension."""
+    """One vector per id with its ``norm``, and the numbers of rows and of components."""
     single = (
         vectors.where("vec_id is not null")
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min("vector").alias("vector"))
+        .agg(F.min("vector").cast("array<double>").alias("vector"))
+        .withColumn("norm", F.expr("sqrt(aggregate(vector, 0d, (sum, x) -> sum + x * x))"))
     )
-    rows, measured = materialize_and_measure(single, n=F.count("*"), width=F.max(F.size("vector")))
-    return rows, measured["n"], measured["width"] or 0
+    rows, measured = materialize_and_measure(single, n=F.count("*"), size=F.sum(F.size("vector")))
+    return rows, measured["n"], measured["size"] or 0
 
 
 def _singular_basis(candidates: DataFrame, width: int) -> tuple[np.ndarray, int]:
     """The right singular vectors of all candidates, strongest first, and how many form the head."""
 
-    def partial_gram(batches: Batches) -> Batches:
-        total = np.zeros((width, width))
-        for batch in batches:
-            rows = _matrix(batch["vector"], width).astype(float)
-            total += rows.T @ rows
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    parts = map_batches(candidates.select("vector"), partial_gram, "cell long, value double")
-    sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros(width * width)
-    gram[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    rotation, energies, _ = np.linalg.svd(gram.reshape(width, width))
+    def gram(batch: pa.RecordBatch) -> np.ndarray:
+        rows = _dense(batch["vector"], width)
+        return rows.T @ rows
+
+    total = sum_arrays(candidates.select("vector"), gram, (width, width), np.float64)
+    rotation, energies, _ = np.linalg.svd(total)
     return rotation, 1 + int(np.searchsorted(np.cumsum(energies), HEAD_ENERGY * energies.sum()))
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    matrix = np.zeros(len(vectors) * width, np.int64)
-    places = ranges(np.arange(len(vectors)) * width, vectors.value_lengths().to_numpy())
-    matrix[places] = vectors.flatten().to_numpy()
-    return matrix.reshape(-1, width)
+def _dense(vectors: pa.Array, width: int) -> np.ndarray:
+    return as_matrix(pc.list_slice(vectors, 0, width), width)
