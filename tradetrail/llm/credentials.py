@@ -39,10 +39,20 @@ _CANDIDATES = pa.list_(
             "value_start": pa.int32(),
             "fingerprint": pa.string(),
             "looks_random": pa.bool_(),
+            "is_bare": pa.bool_(),
         }
     )
 )
 _STAND_IN = re.compile(r"example|sample|dummy|changeme|placeholder|your[_-]|x{6}|0{8}", re.I)
+# Words that announce a credential, and how far before or after it they may stand.
+_CREDENTIAL_WORD = re.compile(
+    r"(?:(?<![a-z])(?:api)?key|token|secret|passw(?:or)?d|credential|auth(?:orization)?|bearer)s?"
+    r"(?![a-z])|(?-i:Key)",
+    re.I,
+)
+_CONTEXT = 40
+# Line breaks and indentation within a value, whether written out or escaped.
+_BREAK = r"(?:\s|\\{1,2}[nr])"
 
 
 @dataclass(frozen=True)
@@ -50,7 +60,8 @@ class Detector:
     """A pattern that ends in the secret, group ``value``, which needs ``min_length`` characters.
 
     ``hint`` is a pattern without look-around that any text with a candidate matches. Arrow runs it
-    over a whole batch, so that Python sees only those few texts.
+    over a whole batch, so that Python sees only those few texts. With ``needs_word``, a value
+    counts as a credential only next to a word that says so.
     """
 
     kind: str
@@ -58,11 +69,13 @@ class Detector:
     pattern: str
     min_length: int = 0
     is_base: bool = False
+    needs_word: bool = False
 
     def propose(self, text: str) -> Iterator[dict]:
         for match in re.finditer(self.pattern, text, re.ASCII):
-            value = match["value"]
+            value = re.sub(_BREAK, "", match["value"])
             if len(value) >= self.min_length:
+                nearby = max(0, match.start() - _CONTEXT), match.end() + _CONTEXT
                 yield {
                     "kind": self.kind,
                     "start": match.start(),
@@ -71,11 +84,16 @@ class Detector:
                     "value_start": match.start("value"),
                     "fingerprint": hashlib.sha256(value.encode()).hexdigest()[:32],
                     "looks_random": looks_random(value),
+                    "is_bare": self.needs_word and not _CREDENTIAL_WORD.search(text, *nearby),
                 }
 
 
 # The prefixes with which well-known services start their tokens.
 _SERVICE_PREFIX = r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|hf_|npm_)"
+# A key runs up to its end marker, however it is indented or quoted. One that was cut off has none.
+_KEY_LINE = "[A-Za-z0-9+/=]{40}"
+_WHOLE_KEY = rf"(?=(?:(?!-----)[\s\S])*?{_KEY_LINE})(?:[^-]++|-(?!----))*+(?=-----END )"
+_CUT_KEY = rf"(?:{_BREAK}*+{_KEY_LINE}[A-Za-z0-9+/=]*+)++"
 
 DETECTORS = (
     Detector(
@@ -87,7 +105,7 @@ DETECTORS = (
         is_base=True,
     ),
     Detector("access", "AKIA", r"(?P<value>AKIA[A-Z0-9]+)", min_length=18, is_base=True),
-    Detector("hex", r"[0-9a-f]{16}", r"(?P<value>[0-9a-f]{16,})", is_base=True),
+    Detector("hex", r"[0-9a-f]{16}", r"(?P<value>[0-9a-f]{16,})", is_base=True, needs_word=True),
     Detector("service", _SERVICE_PREFIX, rf"\b(?P<value>{_SERVICE_PREFIX}[\w-]{{20,}})"),
     Detector("jwt", r"\.eyJ", r"(?<![\w-])(?P<value>eyJ[\w-]++\.eyJ[\w-]++\.[\w-]{16,})"),
     Detector("bearer", "Bearer ", r"\bBearer (?P<value>[\w+/.=-]{20,})"),
@@ -95,7 +113,7 @@ DETECTORS = (
     Detector(
         kind="private_key",
         hint="PRIVATE KEY-----",
-        pattern=r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+(?P<value>[A-Za-z0-9+/=\r\n]{40,})",
+        pattern=f"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?P<value>{_WHOLE_KEY}|{_CUT_KEY})",
     ),
 )
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.is_base)
@@ -114,12 +132,13 @@ def find_secrets(
 
     - ``example``: held by ``example_owners`` owners or more;
     - ``placeholder``: too regular to be a real credential;
+    - ``bare``: hexadecimal digits with no word for a credential nearby, such as a commit hash;
     - ``live``: looks real and belongs to one owner;
     - ``shared``: looks real and has spread to a few owners.
 
     Base findings are always reported, others only if live or shared. They are ordered by start,
     then as in ``DETECTORS``. A null or empty text has none. Null is one owner, and one repository
-    of each owner. Repeated rows all come back, and raise no count.
+    of each owner. Repeated rows all come back, and raise no count. Long texts are scanned whole.
     """
     scanned = _numbered(_scan(docs, F.struct("doc_id"), owner, repository))
     return _judge(scanned, example_owners).select("row.doc_id", "findings")
@@ -133,8 +152,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with the values of live and shared secrets replaced by a placeholder.
 
-    Examples, placeholders and null texts stay as they are. Only documents with a candidate are
-    staged and shuffled; the rest are read a second time and passed straight on.
+    Examples, placeholders, bare digits and null texts stay as they are. Only documents with a
+    candidate are staged and shuffled; the rest are read a second time and passed straight on.
     """
 
     @F.arrow_udf("string")
@@ -202,13 +221,14 @@ def _judge(scanned: DataFrame, example_owners: int) -> DataFrame:
     verdict = (
         F.when(F.col("n_owners") >= example_owners, "example")
         .when(~F.col("candidate.looks_random"), "placeholder")
+        .when(F.col("candidate.is_bare"), "bare")
         .when(F.col("n_owners") == 1, "live")
         .otherwise("shared")
     )
     finding = F.struct("candidate.*", "n_owners", "n_repositories", verdict.alias("verdict"))
     reported = (
         attach(sightings, ownership, ["fingerprint"])
-        .select("row_id", "place", finding.dropFields("looks_random").alias("finding"))
+        .select("row_id", "place", finding.dropFields("looks_random", "is_bare").alias("finding"))
         .where(F.col("finding.is_base") | _is_real(F.col("finding")))
         .groupBy("row_id")
         .agg(F.expr("sort_array(collect_list((place, finding))).finding as findings"))
