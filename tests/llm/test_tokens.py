@@ -240,6 +240,18 @@ def test_a_task_that_dies_halfway_through_its_file_changes_nothing(spark, tmp_pa
     assert len(list(tmp_path.glob("*.zst"))) == 4
 
 
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "s3n"])
+def test_hadoop_s_names_for_object_storage_are_understood(scheme):
+    assert token_files.arrow_uri(f"{scheme}://bucket/a corpus") == "s3://bucket/a%20corpus"
+
+
+def test_an_unknown_file_system_is_refused_before_any_text_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.delitem(token_files._SCHEMES, "file")
+    unreadable = spark.sql("select 1 as doc_id, string(raise_error('was read')) as text")
+    with pytest.raises(ValueError, match="cannot be kept at file:"):
+        token_files.write_token_files(unreadable, str(tmp_path), "unused", 2)
+
+
 def test_a_corpus_is_never_overwritten(spark, corpus):
     with pytest.raises(FileExistsError):
         token_files.write_token_files(documents(spark, []), str(corpus[0]), "unused", 2)

@@ -2,7 +2,7 @@
 
 Each task attempt writes files under fresh names, and a file counts only once the manifest, which
 is written last, lists it. So retried or lost tasks can leave unlisted files but never change the
-corpus. The folder may be on any file system that both Spark and PyArrow can reach.
+corpus. Tasks write through PyArrow, so the folder must have one of the ``_SCHEMES``.
 """
 
 import uuid
@@ -33,6 +33,10 @@ FILE_TOKENS = 2**27
 
 _FILES = "task int, number int, name string, n_tokens long, min_doc_id long, max_doc_id long"
 _TOKENS_PER_BATCH = 2**20
+# Hadoop's names for the file systems that PyArrow has, and PyArrow's own.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {
+    name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
+}
 
 
 def write_token_files(
@@ -47,15 +51,16 @@ def write_token_files(
 
     A null or empty text is the end id alone. Every row is written: null ids come last, and rows
     that share an id are ordered by a hash of their text. Ids take two bytes if they all fit. A
-    task starts a new file once the current one has ``file_tokens``.
+    task starts a new file once the current one has ``file_tokens``, but never within a long text.
     """
     folder = Folder(docs.sparkSession, path)
+    uri = arrow_uri(folder.uri)
     if folder.count("manifest"):
         raise FileExistsError(f"{folder.uri} holds a corpus already")
-    uri, definition = folder.uri, share_tokenizer(docs.sparkSession, tokenizer_path)
+    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def write_file(batches: Batches) -> dict:
-        encoder, (files, root) = word_encoder(definition.value), _file_system(uri)
+        encoder, (files, root) = word_encoder(definition.value), FileSystem.from_uri(uri)
         name, extremes = f"tokens-{uuid.uuid4().hex}.zst", []
         files.create_dir(root)
         with files.open_output_stream(f"{root}/{name}", compression=None) as stream:
@@ -83,7 +88,7 @@ def write_token_files(
     written = materialize(map_batches(ordered, write_partition, _FILES)).selectExpr("*", "0 as all")
     slices, sums = slices_needed(written, ["all"]), {"start": F.col("n_tokens")}
     manifest = with_preceding(written, ["all"], ["task", "number"], slices, sums).drop("all")
-    manifest.write.parquet(f"{uri}/manifest")
+    manifest.write.parquet(f"{folder.uri}/manifest")
 
 
 def read_token_files(
@@ -95,21 +100,29 @@ def read_token_files(
     numbers. Only files and frames that hold a requested document are read, and unknown ids give no
     row. A damaged frame fails the job.
     """
-    uri = Folder(spark, path).uri
+    uri = arrow_uri(Folder(spark, path).uri)
     wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
 
     def read(batches: Batches) -> Batches:
-        files, root = _file_system(uri)
+        files, root = FileSystem.from_uri(uri)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             if wanted is None or _may_hold(entry, wanted):
                 with files.open_input_file(f"{root}/{entry['name']}") as file:
                     yield from _documents(seekable.Reader(file), entry["start"], wanted)
 
-    manifest = spark.read.schema(f"{_FILES}, start long").parquet(f"{uri}/manifest")
+    manifest = spark.read.schema(f"{_FILES}, start long").parquet(f"{path}/manifest")
     spread = manifest.repartitionByRange(shuffle_partitions(manifest), "start")
     return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop address as PyArrow reads it. Raises ValueError for a scheme that PyArrow lacks."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _SCHEMES:
+        raise ValueError(f"Token files cannot be kept at {uri}; use one of {', '.join(_SCHEMES)}")
+    return f"{_SCHEMES[scheme]}:{quote(rest, safe=':/@')}"
+
+
 def _documents(
     reader: seekable.Reader, start: int, wanted: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
@@ -134,7 +147,3 @@ def _documents(
 def _may_hold(entry: dict, wanted: np.ndarray) -> bool:
     low, high = entry["min_doc_id"], entry["max_doc_id"]
     return low is not None and wanted.searchsorted(low) < wanted.searchsorted(high, side="right")
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
