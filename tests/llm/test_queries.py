@@ -52,14 +52,16 @@ def test_rules_agree_with_the_labels(spark, data_dir):
 
 def test_every_stage_takes_effect(spark, small_dir):
     # The token is made up for the test.
-    secret, text = "token = 3f9a7c1e5b8d2046afce", prose(1, 200)
+    secret, lines = "token = 3f9a7c1e5b8d2046afce", [prose(seed, 40) for seed in range(10, 30)]
+    edited = [f"so {line}" if number % 3 == 0 else line for number, line in enumerate(lines)]
     planted = {
-        1001: text,
-        1002: f"{text} with some more",
-        1003: f"{prose(2, 200)}\n{text}.",
+        1001: "\n".join(lines),
+        1002: " ".join(lines),
+        1003: f"{prose(2, 200)}\n{lines[0]}.",
         1004: f"{prose(3, 200)} {secret}",
         1005: prose(4, 200).replace(" ", "### "),
         1006: None,
+        1007: "\n".join([*edited, prose(5, 60)]),
     }
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     docs = docs.unionByName(documents(spark, planted.items()), allowMissingColumns=True)
@@ -70,7 +72,8 @@ def test_every_stage_takes_effect(spark, small_dir):
         assert docs.where("n_chars != length(text)").isEmpty()
         seen.append(by("doc_id", docs.where("doc_id > 1000"), "text"))
 
-    assert seen[0].keys() == seen[1].keys() == {1001, 1002, 1003, 1004}
+    assert seen[0].keys() == {1001, 1002, 1003, 1004, 1007}
+    assert seen[1].keys() == {1001, 1002, 1003, 1004}
     assert seen[1][1003] == prose(2, 200)
     assert seen[2].keys() == seen[3].keys() == {1001, 1003, 1004}
     assert seen[3][1004].endswith("token = <SECRET>")
