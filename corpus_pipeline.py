@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that its predecessor kept and the folder of tables. All
 but the last return the columns of ``documents``, with ``n_chars`` following any change of text;
-other input columns are dropped. An empty table stays empty through every stage.
+other input columns are dropped. Texts of any length are processed whole, and an empty table stays
+empty through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +12,48 @@ from pyspark.sql import functions as F
 from tradetrail.llm import credentials, jaccard, line_dedup, packing, quality_rules
 from tradetrail.llm.tables import DOCUMENTS, LABELS
 from tradetrail.llm.tokenizer import vocabulary_path
-from tradetrail.scratch import materialize
+from tradetrail.scratch import materialize_alone
 from tradetrail.sources.tables import read_for_parsing, read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the base rules or the rules learnt from ``labels`` reject, null texts included."""
+    """Drop what the base rules or the rules learnt from ``labels`` reject.
+
+    Null and empty texts go. Repeated rows are judged alike, and each stays or goes on its own.
+    """
     rules = quality_rules.learn_quality_rules(docs, read_table(spark, data_dir, LABELS))
     return quality_rules.keep_good_documents(docs.select(DOCUMENTS.columns), rules)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep only the first of lines within two edits, and drop documents that this empties."""
+    """Keep only the first of lines that differ in at most one word of ten.
+
+    A document of which that leaves a fifth or less was a near copy, and goes. Null and empty texts
+    stay as they are. Rows equal in id and text count as one document, and all get its result.
+    """
     return _recounted(line_dedup.drop_repeated_lines(docs.select(DOCUMENTS.columns)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates. Wordless texts are in no group."""
+    """Keep the lowest id of each group of near duplicates.
+
+    Null and wordless texts are in no group. Of rows equal in id and text, one stays.
+    """
     return jaccard.drop_near_duplicates(docs.select(DOCUMENTS.columns))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask the credentials that look real. Every row stays, and so do widely copied examples."""
+    """Mask the credentials that look real, but neither widely copied examples nor bare hashes.
+
+    Every row stays, repeated or not. A null text stays null, and a null source is one owner.
+    """
     return _recounted(credentials.redact_secrets(docs.select(DOCUMENTS.columns)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of a document: its ``ids``, their checksum, and its place in a sequence.
 
-    A null or empty text is one piece that holds only the end id.
+    A null or empty text is one piece that holds only the end id. Repeated rows are each packed.
     """
     pieces = packing.cut_documents(docs, vocabulary_path("word_bpe_49k.json"), end_id=0)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
@@ -55,11 +69,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder on the way."""
-    rows = read_for_parsing(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
-    return rows
+    """Apply all stages to ``documents``, writing each result to the shared folder on the way.
+
+    Once a stage is written, its own working tables and its predecessor's result are removed.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_for_parsing(spark, sf_dir, DOCUMENTS)
+        *earlier, (_, last) = stages
+        return materialize_alone(lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
