@@ -32,7 +32,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, decode: bool = False) ->
 
     With ``decode``, a column ``decoded`` holds the bytes that the ids stand for, as a check that
     costs no second pass. The names of special tokens are ordinary text. A null or empty text has
-    no tokens. Rows are independent, so null and repeated ids pass through.
+    no tokens, and a very long one is encoded whole. Rows are independent, so null and repeated ids
+    pass through.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 

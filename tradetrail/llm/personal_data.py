@@ -235,7 +235,8 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
 
     Base findings are reported whatever their score. Others need ``min_score`` and must not overlap
     an earlier recognizer's finding. Findings are ordered by start, then as in ``RECOGNIZERS``.
-    A null or empty text has none. Rows are independent, so null and repeated ids pass through.
+    A null or empty text has none, and a very long one is scanned whole. Rows are independent, so
+    null and repeated ids pass through.
     """
 
     def scan(batches: Batches) -> Batches:

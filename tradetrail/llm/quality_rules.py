@@ -78,7 +78,7 @@ def judge_documents(
     null and empty ones included, and one with over ``MAX_REPEAT_PERCENT`` of its words in windows
     that occur more than once. Rows are independent, so null and repeated ids pass through.
 
-    ``counts`` may name any count that ``FEATURES`` uses.
+    Very long texts are counted whole. ``counts`` may name any count that ``FEATURES`` uses.
     """
     judged = _judged(docs.select("doc_id", "text"), rules, counts)
     reported = (f"counts.{name}" for name in counts)
