@@ -92,10 +92,11 @@ def curate(
     stored_id = F.expr("if(is_amended, null, id)")
     marked = materialize(mark_repeats(identified).withColumn("stored_id", stored_id))
     remaining = marked.where("repeats is null")
+    outliers = outlying_prices(remaining.drop("symbol"))
 
     tables = {
         DROPPED_REPEATS: marked.where("repeats is not null"),
-        CURATED_TRADES: flag_members(remaining, outlying_prices(remaining), "id", "is_outlier"),
+        CURATED_TRADES: flag_members(remaining, outliers, "id", "is_outlier"),
     }
     written = {table: store.write(table, rows) for table, rows in tables.items()}
     sizes = (store.read(table, folders).count() for table, folders in written.items())
