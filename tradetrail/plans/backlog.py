@@ -85,7 +85,7 @@ def enqueue(refs: DataFrame, store_path: str, now: datetime) -> int:
     """Queue each filing that is neither processed nor queued, and return how many there were.
 
     Only the new rows are written, so existing rows cannot change and a rerun commits nothing.
-    The refs are read more than once; stage them first if they are costly.
+    The refs are read more than once; cache them first if they are costly.
     """
     store, added = Store(refs.sparkSession, store_path), Observation()
     with looked_up(store, refs) as (queued, processed):

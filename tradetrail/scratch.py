@@ -78,6 +78,15 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep deterministic rows on the executors within a ``with`` block. Lost ones are made anew."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within a ``with`` block."""

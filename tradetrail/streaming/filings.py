@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tradetrail.extraction.validation import check_documents
 from tradetrail.layouts import KEY
 from tradetrail.operators.joins import prefilter
-from tradetrail.plans.backlog import earliest_refs, enqueue
+from tradetrail.plans.backlog import enqueue
 from tradetrail.plans.committing import commit_decisions
 from tradetrail.plans.ingestion import decide_checked
 from tradetrail.plans.lookups import looked_up
 from tradetrail.plans.upkeep import compact_when_due, lay_out
 from tradetrail.schemas import REF_COLUMNS
-from tradetrail.scratch import staged
+from tradetrail.scratch import cached, staged
 from tradetrail.sources.documents import parsed_documents
 from tradetrail.sources.feed import feed_listings, parse_pages
 from tradetrail.store import Store
@@ -36,7 +36,7 @@ def queue_from_feed(
     """
 
     def write(store: Store, batch: DataFrame, _marks: Mapping) -> None:
-        with staged(earliest_refs(batch)) as refs:
+        with cached(batch) as refs:
             enqueue(refs, store.path, now or datetime.now(UTC))
         compact_when_due(store)
 
@@ -56,7 +56,7 @@ def ingest_downloads(
 
     def write(store: Store, batch: DataFrame, marks: Mapping) -> None:
         before = copy(store)
-        with looked_up(store, batch) as (backlog, ledger):
+        with cached(batch.select(KEY)) as keys, looked_up(store, keys) as (backlog, ledger):
             known = backlog.select(KEY, "acceptance_datetime").join(ledger, KEY, "left")
             with staged(known) as queued, staged(_decide(queued, batch)) as decisions:
                 commit_decisions(store, decisions, now or datetime.now(UTC), marks)
