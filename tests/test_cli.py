@@ -152,7 +152,8 @@ def test_curating_archiving_and_auditing_requests(spark, small_dir, tmp_path, ru
     run(f"archive --data {small_dir}")
     assert report()["whole"] > 0
     main(f"audit-requests --data {small_dir} --per-second 1 --to {tmp_path}/audit".split(), spark)
-    assert report()["filing_texts"]["n_too_fast"] > 0
+    crowded = [r for r in defined_rows(small_dir, "download_limit_audit") if r["n_in_second"] > 1]
+    assert sum(counts["n_too_fast"] for counts in report().values()) == len(crowded) > 0
 
 
 def test_amending_a_store_and_auditing_holdings(spark, small_dir, tmp_path, run, capsys):
