@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support import assert_same, by
-from tradetrail.llm import edit_distance, edit_join, line_dedup
+from tradetrail.llm import edit_distance, edit_join, line_dedup, segment_index
 from tradetrail.llm.arrays import bounds_of
 
 
@@ -30,7 +30,7 @@ def edited(words: list, n_edits: int, pick: random.Random, others: Sequence = (1
 
 
 def ragged(*lines: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    return np.array(sum(lines, []), np.uint64), bounds_of(list(map(len, lines)))
+    return np.array(sum(lines, []), edit_distance.WORD), bounds_of(list(map(len, lines)))
 
 
 def without_repeats(rows: list[tuple], per_edit: int = 10) -> list[dict]:
@@ -83,7 +83,7 @@ def test_wide_bands_are_exact_too(n_edits):
 def test_no_filter_loses_a_near_pair(per_edit):
     pick = random.Random(per_edit)
     for length in [*range(1, 200), *pick.choices(range(1, 50), k=600)]:
-        line, limit = [pick.getrandbits(60) for _ in range(length)], length // per_edit
+        line, limit = [pick.getrandbits(32) for _ in range(length)], length // per_edit
         _, own, is_segment = edit_distance.segment_keys(*ragged(line), per_edit)
         assert is_segment.sum() == limit + 1
         for other in (edited(line, limit, pick), line[limit:], [1] * limit + line):
@@ -93,6 +93,19 @@ def test_no_filter_loses_a_near_pair(per_edit):
             assert bags.least_distances(ragged(line)[0])[1] <= limit
 
 
+def test_sifting_in_steps_finds_all_that_meet_a_segment_and_keeps_little_of_a_hot_key():
+    numbers = np.random.default_rng(4)
+    keys = numbers.permutation(np.append(numbers.integers(1, 30_000, 20_000), [0] * 10_000))
+    marks = 2 * np.arange(len(keys)) + ((numbers.random(len(keys)) < 0.1) & (keys > 0))
+    found, waiting = [], np.empty((2, 0), np.int64)
+    for step in np.array_split(np.array([keys, marks]), 7, axis=1):
+        (_, some), waiting = segment_index._sift(*map(np.append, waiting, step))
+        found += some.tolist()
+    is_met = np.isin(keys, keys[marks % 2 == 1]) & (np.bincount(keys)[keys] > 1)
+    assert sorted(found) == marks[is_met | (keys == 0)].tolist()
+    assert (waiting[0] == 0).sum() == 1
+
+
 @pytest.mark.parametrize("per_edit, words_per_tile", [(10, 2**15), (4, 30)])
 def test_line_removal_equals_brute_force(spark, per_edit, words_per_tile):
     pick, others = random.Random(2), [f"é{number}" for number in range(300)]

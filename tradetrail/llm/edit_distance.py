@@ -1,7 +1,7 @@
 """Filters and the exact test for the edit distance between lines, counted in words.
 
-Lines are ragged arrays of word hashes. A line's *limit* is one edit for every ``per_edit`` of its
-words, rounded down.
+Lines are ragged arrays of 32-bit word hashes. A line's *limit* is one edit for every ``per_edit``
+of its words, rounded down.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,9 @@ from os.path import commonprefix
 
 import numpy as np
 
-from tradetrail.llm.arrays import mix, ranges, row_numbers, run_bounds
+from tradetrail.llm.arrays import bounds_of, mix, ranges, row_numbers, run_bounds
+
+WORD = np.dtype("<u4")
 
 _BASE = 0x9E3779B97F4A7C15
 # Wider bands than this are tried only after narrower ones have failed.
@@ -28,32 +30,14 @@ def segment_keys(
     segments' width and is part of the key. A line offers, for each class that may be near it, the
     substrings at which a segment can have ended up. Its own segments are among those.
     """
-    lengths = np.diff(bounds)
-    least, most = (lengths + 1) // (per_edit + 1), lengths // (per_edit - 1)
-    n_classes = _class_of(most) - _class_of(least) + 1
-    lines = np.repeat(np.arange(len(lengths)), n_classes)
-    classes, lengths = ranges(_class_of(least), n_classes), lengths[lines]
-    lowest, highest = (1 << classes) // 2, np.minimum(most[lines], (1 << classes) - 1)
-    widths = np.where(classes, per_edit * lowest // (lowest + 1), lengths)
-    n_segments = np.where(classes == _class_of(lengths // per_edit), lengths // per_edit + 1, 0)
-
-    n_starts = np.minimum(lengths - widths, highest * (widths + 1)) + 1
-    offers, starts = np.repeat(np.arange(len(lines)), n_starts), ranges(0 * n_starts, n_starts)
-    number, shift = np.divmod(starts, widths[offers])
-    is_segment = (shift == 0) & (number < n_segments[offers])
-    in_reach = (shift <= number) | (widths[offers] - shift <= number + 1)
-    offers, starts = offers[in_reach], starts[in_reach] + bounds[lines[offers[in_reach]]]
-    hashes = _span_hashes(words, starts, starts + widths[offers])
-    return lines[offers], mix(hashes + classes[offers].astype(np.uint64)), is_segment[in_reach]
-
-
-def gram_keys(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every run of ``width`` words, and their number per line. A shorter line is one."""
-    lengths = np.diff(bounds)
-    counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
-    starts = ranges(bounds[:-1], counts)
-    stops = starts + np.repeat(np.minimum(lengths, width), counts)
-    return mix(_span_hashes(words, starts, stops)), counts
+    lengths, kinds = np.unique(np.diff(bounds), return_inverse=True)
+    planned_for, starts, widths, classes, is_segment = _plan(lengths, per_edit)
+    counts = np.bincount(planned_for, minlength=len(lengths))
+    lines = np.repeat(np.arange(len(kinds)), counts[kinds])
+    planned = ranges(bounds_of(counts)[kinds], counts[kinds])
+    starts = starts[planned] + bounds[lines]
+    hashes = _span_hashes(words, starts, starts + widths[planned])
+    return lines, mix(hashes + classes.view(np.uint64)[planned]), is_segment[planned]
 
 
 class WordBags:
@@ -116,6 +100,25 @@ def within_distance(a: Sequence, b: Sequence, limit: int) -> bool:
     return True
 
 
+def _plan(lengths: np.ndarray, per_edit: int) -> list[np.ndarray]:
+    """For each substring of lines of these lengths: its line, start, width, class, and kind."""
+    least, most = (lengths + 1) // (per_edit + 1), lengths // (per_edit - 1)
+    n_classes = _class_of(most) - _class_of(least) + 1
+    lines = np.repeat(np.arange(len(lengths)), n_classes)
+    classes, lengths = ranges(_class_of(least), n_classes), lengths[lines]
+    lowest, highest = (1 << classes) // 2, np.minimum(most[lines], (1 << classes) - 1)
+    widths = np.where(classes, per_edit * lowest // (lowest + 1), lengths)
+    n_segments = np.where(classes == _class_of(lengths // per_edit), lengths // per_edit + 1, 0)
+
+    n_starts = np.minimum(lengths - widths, highest * (widths + 1)) + 1
+    offers, starts = np.repeat(np.arange(len(lines)), n_starts), ranges(0 * n_starts, n_starts)
+    number, shift = np.divmod(starts, widths[offers])
+    is_segment = (shift == 0) & (number < n_segments[offers])
+    in_reach = (shift <= number) | (widths[offers] - shift <= number + 1)
+    plan = lines[offers], starts, widths[offers], classes[offers], is_segment
+    return [column[in_reach] for column in plan]
+
+
 def _class_of(limits: np.ndarray) -> np.ndarray:
     return np.frexp(limits)[1].astype(np.int64)
 

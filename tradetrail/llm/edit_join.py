@@ -11,6 +11,7 @@ earliest holder of a key is its leader. No pairs are listed, for one partner set
    verified. This is quadratic just for lines that have little of their own and yet no partner.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradetrail.llm.arrays import bounds_of, portions
-from tradetrail.llm.edit_distance import WordBags, segment_keys, within_distance
-from tradetrail.llm.tasks import Batches, map_batches, map_groups
+from tradetrail.llm.arrays import from_binary, row_numbers
+from tradetrail.llm.edit_distance import WORD, WordBags, within_distance
+from tradetrail.llm.tasks import Batches, map_batches, map_groups, text_slices
 from tradetrail.operators.joins import attach, prefilter
 from tradetrail.scratch import materialize, materialize_and_measure
 
@@ -28,15 +29,16 @@ WORDS_PER_TILE = 2**15
 
 # Up to so many cells, a block costs less than splitting it would.
 _MAX_CELLS = 64
-_WORDS_PER_STEP = 2**18
 
 
-def near_repeats(lines: DataFrame, per_edit: int, tile_size: int = WORDS_PER_TILE) -> DataFrame:
-    """The ``line`` of each near repeat, perhaps more than once.
+def near_repeats(
+    lines: DataFrame, entries: DataFrame, per_edit: int, tile_size: int = WORDS_PER_TILE
+) -> DataFrame:
+    """The ``line`` of each near repeat, perhaps more than once. Both inputs are read several times.
 
-    ``lines`` has an ascending number ``line`` and hashed ``words``, and is read several times.
+    ``lines`` has a number ``line`` that ascends through the corpus, and packed ``words``.
+    ``entries`` has ``(key, line, n_words, is_segment)`` for at least the shared segments' keys.
     """
-    entries = materialize(_entries(lines, per_edit))
     leaders = (
         entries.groupBy("key")
         .agg(
@@ -65,27 +67,16 @@ def near_repeats(lines: DataFrame, per_edit: int, tile_size: int = WORDS_PER_TIL
     return tried.where("is_near").select("line").union(found)
 
 
-def _entries(lines: DataFrame, per_edit: int) -> DataFrame:
-    def keys_of(batches: Batches) -> Batches:
-        for batch in _steps(batches):
-            words, bounds = _ragged(batch["words"])
-            rows, keys, is_segment = segment_keys(words, bounds, per_edit)
-            line = {"line": batch["line"].take(rows), "n_words": np.diff(bounds)[rows]}
-            yield pa.record_batch(line | {"key": keys.view(np.int64), "is_segment": is_segment})
-
-    return map_batches(lines, keys_of, "line long, n_words long, key long, is_segment boolean")
-
-
 def _try_leaders(sought: DataFrame, lines: DataFrame, per_edit: int) -> DataFrame:
     """``(line, leader, is_near)`` for every line that seeks something an earlier one holds."""
 
     def verify(batches: Batches) -> Batches:
-        for batch in _steps(batches):
+        for batch in batches:
             own, other = (_as_lists(batch[name]) for name in ("words", "leader_words"))
             is_near = [within_distance(a, b, len(a) // per_edit) for a, b in zip(own, other)]
             yield batch.select(["line", "leader"]).append_column("is_near", pa.array(is_near))
 
-    shares = sought.groupBy("line", "block").count()
+    shares = sought.repartition("line").groupBy("line", "block").count()
     likeliest = shares.groupBy("line").agg(F.expr("min_by(block, (-count, block)) as leader"))
     leaders = lines.selectExpr("line as leader", "words as leader_words")
     pairs = attach(likeliest, leaders, ["leader"]).join(lines, "line")
@@ -124,8 +115,8 @@ def _by_rare_words(
     in its block hold. One that even so would meet a good part of the block stays in the old one.
     """
     words = (
-        members.join(lines, "line")
-        .select("block", "line", "n_words", "seeks", "n_holders", F.explode("words").alias("word"))
+        members.join(_single_words(lines.join(members, "line", "left_semi")), "line")
+        .select("block", "line", "n_words", "seeks", "n_holders", "word")
         .withColumn("part", F.xxhash64("block", "word"))
     )
     held = words.where("not seeks").select("part", "line", "n_words")
@@ -153,7 +144,7 @@ def _verify_cell(per_edit: int, batches: Batches) -> Batches:
     """The seekers of a cell that are near an earlier one of its holders, which come first."""
     cell = pa.concat_batches(batches)
     numbers, n_holders = cell["line"].to_numpy(), cell["seeks"].false_count
-    words, bounds = _ragged(cell["words"])
+    words, bounds = from_binary(cell["words"], WORD)
     bags = WordBags(words[: bounds[n_holders]], bounds[: n_holders + 1])
 
     def has_partner(row: int) -> bool:
@@ -169,16 +160,17 @@ def _verify_cell(per_edit: int, batches: Batches) -> Batches:
         yield pa.record_batch({"line": numbers[found]})
 
 
-def _steps(batches: Batches) -> Batches:
-    for batch in batches:
-        for start, stop in portions(batch["words"].value_lengths().to_numpy(), _WORDS_PER_STEP):
-            yield batch[start:stop]
+def _single_words(lines: DataFrame) -> DataFrame:
+    """``(line, word)`` for every word of some lines."""
 
+    def unpack(batches: Batches) -> Batches:
+        for batch in text_slices(batches, "words"):
+            words, bounds = from_binary(batch["words"], WORD)
+            owners = batch["line"].take(row_numbers(bounds))
+            yield pa.record_batch({"line": owners, "word": words.view(np.int32)})
 
-def _ragged(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return words.flatten().to_numpy().view(np.uint64), bounds_of(words.value_lengths().to_numpy())
+    return map_batches(lines, unpack, "line long, word int")
 
 
-def _as_lists(words: pa.Array) -> list[list[int]]:
-    values, bounds = _ragged(words)
-    return [line.tolist() for line in np.split(values, bounds[1:-1])]
+def _as_lists(lines: pa.Array) -> Iterator[list[int]]:
+    return (np.frombuffer(line, WORD).tolist() for line in lines.to_pylist())

@@ -1,13 +1,10 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or but for a few words.
 
-The search is an edit-distance join by segments (see ``edit_join``). Before it, only hashes and
-places are shuffled: they clear the many lines with too much text of their own, and reduce the rest
-to the first of each. Just those lines are fetched, and documents that lose none are not moved.
+The texts are cut into lines and hashed once. Exact repeats are found by digests and places alone.
+The distinct lines are looked up in a ``segment_index``, and the few that share a segment go on to
+the ``edit_join``. Text is shuffled only at the end, and only that of documents that lose a line.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tradetrail.functions.markup import once
 from tradetrail.llm import arrays
-from tradetrail.llm.edit_distance import gram_keys
+from tradetrail.llm.edit_distance import WORD
 from tradetrail.llm.edit_join import WORDS_PER_TILE, near_repeats
-from tradetrail.llm.exchange import Columns, count_private_keys
+from tradetrail.llm.segment_index import shared_entries
 from tradetrail.llm.tables import IDENTITY_TYPE, boxed, identity, texts_of
 from tradetrail.llm.tasks import Batches, map_batches, text_slices
 from tradetrail.operators.joins import attach, prefilter, sort_out
@@ -28,7 +25,6 @@ from tradetrail.scratch import materialize, materialize_alone, materialize_and_m
 WORDS_PER_EDIT = 10
 MIN_KEPT_PERCENT = 20
 
-_GRAM_WORDS = 5
 _HAS_CONTENT = r"[^ \t-\r]"
 _IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)], np.uint8)
 
@@ -67,143 +63,87 @@ def drop_repeated_lines(
     return cleaned.withColumn("row", once(F.col("row"))).where(remains).select("row.*")
 
 
-@dataclass(frozen=True)
-class _Lines:
-    """The lines of a batch as ragged bytes, each with its line feed, its row and its number."""
-
-    data: np.ndarray
-    bounds: np.ndarray
-    rows: np.ndarray
-    numbers: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "_Lines":
-        ended = pc.binary_join_element_wise(batch["text"].cast(pa.string()), "", "\n")
-        data, text_bounds = arrays.bytes_of(ended)
-        bounds = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
-        firsts = bounds.searchsorted(text_bounds)
-        rows = arrays.row_numbers(firsts)
-        return cls(data, bounds, rows, np.arange(len(rows)) - firsts[rows])
-
-    def owners(self, batch: pa.RecordBatch) -> np.ndarray:
-        """A number for each line that compresses well, and is unique unless ids are odd."""
-        ids = batch["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-        return (ids << 16 | ids >> 48).view(np.int64)[self.rows] + self.numbers
-
-    def word_counts(self) -> np.ndarray:
-        in_word = np.frombuffer(self.data.tobytes().translate(_IN_WORD.tobytes()), bool)
-        return np.diff(np.flatnonzero(in_word[:-1] > in_word[1:]).searchsorted(self.bounds))
-
-
 def _cleaned(docs: DataFrame, per_edit: int, tile_size: int) -> DataFrame:
     if per_edit < 2:
         raise ValueError("With fewer than two words per edit, unrelated lines would be near")
     removals = materialize_alone(lambda: _removals(docs, per_edit, tile_size))
-    rows = boxed(docs).select("row", identity("row.doc_id", "row.text"))
+    rows = boxed(docs).select("row", once(identity("row.doc_id", "row.text")).alias("identity"))
     doubtful, untouched = sort_out(rows, removals, "identity")
     kept = "transform(array_except(sequence(0, size(lines) - 1), exact || near), i -> lines[i])"
     text = F.when(F.isnull("exact"), F.col("row.text")).otherwise(F.array_join(F.expr(kept), "\n"))
+    n_breaks = r"octet_length(row.text) - octet_length(replace(row.text, '\n'))"
     return (
         doubtful.join(removals, "identity", "left")
-        .unionByName(untouched, allowMissingColumns=True)
         .withColumn("lines", once(F.split("row.text", "\n")))
+        .unionByName(untouched, allowMissingColumns=True)
         .select(
             F.col("row").withField("text", text).alias("row"),
             F.length("row.text").alias("n_chars"),
-            *(
-                F.expr(f"bigint(coalesce(array_size({name}), 0)) as n_{name}")
-                for name in ("lines", "exact", "near")
-            ),
+            F.expr(f"coalesce({n_breaks} + 1L, 0) as n_lines"),
+            F.expr("coalesce(array_size(exact), 0L) as n_exact"),
+            F.expr("coalesce(array_size(near), 0L) as n_near"),
         )
     )
 
 
 def _removals(docs: DataFrame, per_edit: int, tile_size: int) -> DataFrame:
     """Per ``identity`` that loses lines, the numbers of its ``exact`` and ``near`` repeats."""
-    suspects = materialize_alone(lambda: _suspects(docs, per_edit))
-    in_order = suspects.groupBy("digest").agg(F.min("place").alias("place")).orderBy("place")
-    firsts = materialize(in_order.select("place", F.monotonically_increasing_id().alias("line")))
-    near = near_repeats(materialize(_words_at(docs, firsts)), per_edit, tile_size)
-
-    exact = suspects.join(firsts, "place", "left_anti")
-    near = firsts.join(near, "line", "left_semi")
+    numbered = _lines(docs).withColumn("row", F.monotonically_increasing_id())
+    lines, measured = materialize_and_measure(numbered, n_words=F.sum("n_words"))
+    copies = materialize(_copies(lines))
+    doubtful, single = sort_out(lines, copies, "row")
+    distinct = single.unionByName(doubtful.join(copies, "row", "left_anti"))
+    shared = materialize(shared_entries(distinct, measured["n_words"] or 0, per_edit))
+
+    in_order = prefilter(shared, "row")(lines).drop("digest").orderBy("identity", "number")
+    suspects = materialize(in_order.withColumn("line", F.monotonically_increasing_id()))
+    entries = materialize(shared.join(suspects.select("row", "line", "n_words"), "row").drop("row"))
+    near = near_repeats(suspects.select("line", "words"), entries, per_edit, tile_size)
     return (
-        exact.selectExpr("place.identity", "place.number as exact", "null as near")
-        .union(near.selectExpr("place.identity", "null as exact", "place.number as near"))
+        copies.where("is_later")
+        .selectExpr("identity", "number as exact", "null as near")
+        .union(suspects.join(near, "line", "left_semi").selectExpr("identity", "null", "number"))
         .groupBy("identity")
         .agg(F.collect_set("exact").alias("exact"), F.collect_set("near").alias("near"))
     )
 
 
-def _suspects(docs: DataFrame, per_edit: int) -> DataFrame:
-    """``(place, digest)`` of the lines that may equal, or be near to, any other.
-
-    An edit changes at most ``_GRAM_WORDS`` of a line's runs of so many words. A line is cleared if
-    more of those occur nowhere else than the edits to any partner could account for.
-    """
-
-    def keys_of(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches):
-            lines = _Lines.of(batch)
-            words = arrays.hash_words(lines.data, lines.bounds, _IN_WORD)
-            keys, counts = gram_keys(*words, _GRAM_WORDS)
-            yield keys, np.repeat(lines.owners(batch), counts)
-
-    places, measured = materialize_and_measure(_places(docs), n_keys=F.sum("n_words"))
-    private = count_private_keys(texts_of(docs), keys_of, measured["n_keys"] or 0)
-    has_own_text = f"max(n_private) > {_GRAM_WORDS} * (max(n_words) div {per_edit - 1})"
-    doubtful = (
-        private.unionByName(places.select("owner", "n_words"), allowMissingColumns=True)
-        .groupBy("owner")
-        .agg(F.expr(f"count(n_words) = 1 and {has_own_text} as is_cleared"))
-        .where("is_cleared is not true")
+def _copies(lines: DataFrame) -> DataFrame:
+    """All rows of a line but one. Each ``is_later`` than that, unless its document is repeated."""
+    firsts = (
+        lines.groupBy("digest")
+        .agg(F.expr("min((identity, number, row)) as first"), F.expr("count(*) as n_rows"))
+        .where("n_rows > 1")
     )
-    suspects = attach(places, doubtful, ["owner"], "left_semi")
-    return suspects.select(F.struct("identity", "number").alias("place"), "digest")
+    is_later = "identity != first.identity or number != first.number as is_later"
+    copies = attach(lines, firsts, ["digest"]).where("row != first.row")
+    return copies.selectExpr("row", "identity", "number", is_later)
 
 
-def _places(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank, with a 128-bit ``digest`` in place of its text."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank, as a 128-bit ``digest`` and its packed ``words``."""
 
     def describe(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            lines = _Lines.of(batch)
-            n_words, data = lines.word_counts(), memoryview(lines.data)
-            kept = np.flatnonzero(n_words)
-            spans = map(slice, lines.bounds[kept].tolist(), lines.bounds[kept + 1].tolist())
-            digests = [xxhash.xxh3_128_digest(data[span]) for span in spans]
+            ended = pc.binary_join_element_wise(batch["text"].cast(pa.string()), "", "\n")
+            data, text_bounds = arrays.bytes_of(ended)
+            bounds = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
+            words, word_bounds = arrays.hash_words(data, bounds, _IN_WORD)
+            firsts, n_words = bounds.searchsorted(text_bounds), np.diff(word_bounds)
+            kept, view = np.flatnonzero(n_words), memoryview(data)
+            owners = arrays.row_numbers(firsts)[kept]
+            spans = map(slice, bounds[kept].tolist(), bounds[kept + 1].tolist())
+            digests = [xxhash.xxh3_128_digest(view[span]) for span in spans]
+            packed = arrays.binary_array(words.astype(WORD), arrays.bounds_of(n_words[kept]))
             yield pa.record_batch(
                 {
-                    "identity": batch["identity"].take(lines.rows[kept]),
-                    "number": lines.numbers[kept].astype(np.int32),
-                    "owner": lines.owners(batch)[kept],
-                    "n_words": n_words[kept],
+                    "identity": batch["identity"].take(owners),
+                    "number": (kept - firsts[owners]).astype(np.int32),
                     "digest": pa.array(digests, pa.binary()),
+                    "n_words": n_words[kept],
+                    "words": packed,
                 }
             )
 
-    schema = f"identity {IDENTITY_TYPE}, number int, owner long, n_words long, digest binary"
+    schema = f"identity {IDENTITY_TYPE}, number int, digest binary, n_words long, words binary"
     return map_batches(texts_of(docs, identity()), describe, schema)
-
-
-def _words_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(line, words)`` for some places, each with its ``line``.
-
-    Without ``once``, generated code would hash the whole text inside the loop over its lines.
-    """
-
-    def hash_words(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            words, bounds = arrays.hash_words(*arrays.bytes_of(batch["text"]), _IN_WORD)
-            hashed = arrays.list_array(words.view(np.int64), bounds)
-            yield pa.record_batch({"line": batch["line"], "words": hashed})
-
-    lines = (
-        texts_of(docs, once(identity()).alias("identity"))
-        .transform(prefilter(wanted.select("place.identity"), "identity"))
-        .select("identity", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        .select(F.struct("identity", "number").alias("place"), "text")
-        .transform(prefilter(wanted, "place"))
-        .join(wanted, "place")
-    )
-    return map_batches(lines.drop("place"), hash_words, "line long, words array<long>")
