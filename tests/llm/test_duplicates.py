@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support import assert_same, by, rows_of
 from tradetrail.llm import exchange, jaccard
-from tradetrail.llm.arrays import bytes_of, hash_words
+from tradetrail.llm.arrays import bytes_of, hash_words, order_of
 from tradetrail.llm.count_tree import CountTree
 from tradetrail.llm.tasks import map_batches
 
@@ -22,6 +22,15 @@ def test_words_hash_alike_only_if_they_are_equal():
     assert (joined == apart).all() and len(np.unique(joined)) == len(words)
 
 
+@pytest.mark.parametrize("kind", [np.int64, np.uint64, np.uint32])
+def test_keys_are_ordered_as_by_a_stable_sort(kind):
+    numbers, (low, high) = np.random.default_rng(6), (np.iinfo(kind).min, np.iinfo(kind).max)
+    spans = [(low, high), (0, 9), (high - 9, high), (low, low + 9)]
+    parts = [numbers.integers(*span, 500, kind, endpoint=True) for span in spans]
+    for keys in (*parts, np.concatenate(parts), parts[0][:0]):
+        assert order_of(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+
+
 def shingles(text: str | None) -> set:
     words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}

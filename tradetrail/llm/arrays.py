@@ -41,9 +41,21 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_bounds(bounds_of(sizes)[:-1] // limit).tolist())
 
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of longs or unsigned numbers, twice as fast by way of a plain sort.
+
+    Each key carries its row in its low bits. If that cost it bits, a last pass mends the order.
+    """
+    n_bits, above_least = len(keys).bit_length(), (keys - keys.min(initial=0)).astype(np.uint64)
+    n_lost = max(0, int(above_least.max(initial=0)).bit_length() + n_bits - 64)
+    tagged = np.sort(above_least >> n_lost << n_bits | np.arange(len(keys), dtype=np.uint64))
+    order = (tagged & 2**n_bits - 1).view(np.int64)
+    return order.take(np.argsort(keys.take(order), kind="stable")) if n_lost else order
+
+
 def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in ascending order, and each column's sums per key."""
-    order = np.argsort(keys)
+    order = order_of(keys)
     keys = keys[order]
     starts = run_bounds(keys)[:-1]
     return [keys[starts], *(np.add.reduceat(column[order], starts) for column in columns)]
@@ -118,6 +130,9 @@ def hash_words(
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradetrail.llm.arrays import mix, run_bounds, sum_by_key
+from tradetrail.llm.arrays import mix, order_of, run_bounds, sum_by_key
 from tradetrail.llm.tasks import Batches, map_batches, map_groups
 
 Columns = Sequence[np.ndarray]
@@ -93,7 +93,7 @@ class Exchange:
         order = np.argsort(shards.astype(np.uint16), kind="stable")
         shards, planes = shards[order], self._planes([column[order] for column in columns])
         compress, bounds = zstandard.ZstdCompressor(level=1).compress, run_bounds(shards)
-        blocks = [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(bounds)]
+        blocks = [compress(planes[:, start:stop].ravel()) for start, stop in pairwise(bounds)]
         if blocks:
             yield pa.record_batch({"shard": shards[bounds[:-1]], "block": blocks})
 
@@ -178,7 +178,7 @@ def count_private_keys(
 
 def _at_most_twice(keys: np.ndarray, owners: np.ndarray) -> Columns:
     """Sort by key and drop every record of a key after its second."""
-    order = np.argsort(keys)
+    order = order_of(keys)
     keys, kept = keys[order], np.ones(len(keys), bool)
     kept[2:] = keys[2:] != keys[:-2]
     return keys[kept], owners[order[kept]]

@@ -107,7 +107,7 @@ class FixedTables:
 
 @dataclass(frozen=True)
 class Model:
-    """``trigrams`` has packed counts of ``u v w``, and no context spans two rows.
+    """``trigrams`` has packed counts of ``u v w``, with each context in one run of one row.
 
     ``words`` has ``(word, unigram, backoff, total)`` for every trained word.
     """
@@ -134,12 +134,12 @@ def train(docs: DataFrame) -> Model:
 
     def count_shard(batches: Batches) -> Batches:
         u, v, w, n = _fold_counts(counts, batches)
-        slots = _slot(u) << SLOT_BITS | _slot(v)
-        order = np.argsort(slots)
-        contexts = arrays.run_bounds(slots[order])
+        by_context = arrays.order_of(_hash(u, v))
+        order = by_context[_packing_order(u[by_context], v[by_context])]
+        contexts = arrays.run_bounds(u[order], v[order])
         for first, stop in arrays.portions(np.diff(contexts), _TRIGRAMS_PER_ROW):
             rows = _take([u, v, w, n], order[contexts[first] : contexts[stop]])
-            block = _STORED.encode(*_take(rows, _packing_order(*rows[:3])))
+            block = _STORED.encode(*rows)
             yield pa.record_batch({"block": [block], "spectrum": [_spectrum(rows[3])]})
 
     blocks = counts.route(map_batches(texts, count_locally, BLOCKS))
@@ -274,7 +274,7 @@ class _CountJoin:
             places = shards * self._waves + self._wave(pairs[rows])
             words, places = np.append(v[rows], w[rows]), np.tile(places, 2)
             words, places, _ = _sum_by_gram(*_take([words, places], _is_long(words)), 1)
-            order = np.argsort(words)
+            order = arrays.order_of(words)
             yield pa.record_batch({"word": words[order], "place": places[order].astype(np.int32)})
 
     def send_words(self, batches: Batches) -> Batches:
@@ -292,12 +292,11 @@ class _CountJoin:
         """No trigram starts with END, so that marks the backoff of a pair as a context."""
         for u, v, w, counts in _STORED.unpack(batches, RECORDS_PER_SHARD // 4):
             taken = _discount(self._fixed.value.trigram_discounts, counts)
-            _, contexts = np.unique(_hash(u, v), return_inverse=True)
-            spare, totals = (np.bincount(contexts, column) for column in (taken, counts))
-            examples = np.empty(len(spare), np.int64)
-            examples[contexts] = np.arange(len(contexts))
-            ratios = [v, w, u, (counts - taken) / spare[contexts]]
-            backoffs = [u[examples], v[examples], np.full(len(spare), END), np.log(spare / totals)]
+            contexts = arrays.run_bounds(u, v)
+            firsts = contexts[:-1]
+            spare, totals = (np.add.reduceat(column, firsts) for column in (taken, counts))
+            ratios = [v, w, u, (counts - taken) / np.repeat(spare, np.diff(contexts))]
+            backoffs = [u[firsts], v[firsts], np.full(len(spare), END), np.log(spare / totals)]
             records = list(map(np.append, ratios, backoffs))
 
             sent, pairs, copies = self._in_wave(wave, *records[:3])
@@ -331,13 +330,9 @@ class _CountJoin:
         n_predecessors = np.unique(pairs[~is_context], return_counts=True)
         for v, w, u, doc_ids, _ in self.uses.unpack(batches, RECORDS_PER_SHARD // 4):
             pairs = _hash(v, w)
-            keys, chance = _hash(pairs, u), np.empty(len(pairs))
-            order = np.argsort(keys)
-            chance[order] = arrays.look_up(*ratios, keys[order], 0)
-            v, w, doc_ids, chance, pairs = _take([v, w, doc_ids, chance, pairs], np.argsort(pairs))
-            counts = arrays.look_up(*n_predecessors, pairs, 0)
-            chance += self._fixed.value.bigram(v, w, counts, words)
-            backoff = arrays.look_up(*backoffs, pairs, 0)
+            [ratio] = _look_up_in_order(_hash(pairs, u), ratios)
+            counts, backoff = _look_up_in_order(pairs, n_predecessors, backoffs)
+            chance = ratio + self._fixed.value.bigram(v, w, counts, words)
             is_token = (w != START).astype(np.int64)
             surprise = np.rint((np.log(chance) * is_token + backoff) * -_UNITS_PER_NAT)
             totals = arrays.sum_by_key(doc_ids, surprise.astype(np.int64), is_token)
@@ -497,12 +492,22 @@ def _sum_by_gram(*columns: np.ndarray | int) -> Columns:
     """The distinct rows of some columns of ids, and the sums of a last column or constant."""
     *ids, counts = columns
     keys = _hash(*ids)
-    order = np.argsort(keys)
+    order = arrays.order_of(keys)
     starts = arrays.run_bounds(keys[order])[:-1]
     totals = np.add.reduceat(np.broadcast_to(counts, keys.shape)[order], starts)
     return [*_take(ids, order[starts]), totals]
 
 
+def _look_up_in_order(keys: np.ndarray, *tables: Columns) -> Iterator[np.ndarray]:
+    """Each table's value for every key, or 0. Ascending keys spare the search most cache misses."""
+    order = arrays.order_of(keys)
+    ascending = keys.take(order)
+    for table in tables:
+        values = np.empty(len(keys), table[1].dtype)
+        values[order] = arrays.look_up(*table, ascending, 0)
+        yield values
+
+
 def _one_per_key(*columns: np.ndarray) -> Columns:
     return _take(columns, np.unique(columns[0], return_index=True)[1])
 
@@ -522,7 +527,7 @@ def _packing_order(*ids: np.ndarray) -> np.ndarray:
         keys = keys << 1 | _is_long(column)
     for column in ids:
         keys = keys << SLOT_BITS | _slot(column)
-    return np.argsort(keys)
+    return arrays.order_of(keys)
 
 
 def _hash(*columns: np.ndarray) -> np.ndarray:
