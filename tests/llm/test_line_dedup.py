@@ -90,7 +90,7 @@ def test_no_filter_loses_a_near_pair(per_edit):
             rows, offered, _ = edit_distance.segment_keys(*ragged([7, 8], other), per_edit)
             assert set(own[is_segment]) & set(offered[rows == 1])
             bags = edit_distance.WordBags(*ragged([7, 8], other))
-            assert bags.least_distances(ragged(line)[0])[1] <= limit
+            assert 1 in bags.close_lines(ragged(line)[0], limit, n_lines=2)
 
 
 def test_sifting_in_steps_finds_all_that_meet_a_segment_and_keeps_little_of_a_hot_key():

@@ -10,13 +10,15 @@ from os.path import commonprefix
 
 import numpy as np
 
-from tradetrail.llm.arrays import bounds_of, mix, ranges, row_numbers, run_bounds
+from tradetrail.llm.arrays import bounds_of, mix, ranges, row_numbers
 
 WORD = np.dtype("<u4")
 
 _BASE = 0x9E3779B97F4A7C15
 # Wider bands than this are tried only after narrower ones have failed.
 _NARROW_LIMIT = 64
+# So many lines are verified sooner than ruled out.
+_FEW_LINES = 2
 
 
 def segment_keys(
@@ -44,21 +46,30 @@ class WordBags:
     """Some lines' words without their order, which bounds the distance to all of them at once."""
 
     def __init__(self, words: np.ndarray, bounds: np.ndarray):
-        order = np.argsort(words, kind="stable")
-        words, lines = words[order], row_numbers(bounds)[order]
-        runs = run_bounds(words, lines)
-        self._words, self._lines, self._counts = words[runs[:-1]], lines[runs[:-1]], np.diff(runs)
+        held = words.astype(np.uint64) << 32 | row_numbers(bounds).view(np.uint64)
+        held, self._counts = np.unique_counts(held)
+        self._words, self._lines = (held >> 32).astype(WORD), (held & 2**32 - 1).view(np.int64)
         self._lengths = np.diff(bounds)
 
-    def least_distances(self, line: np.ndarray) -> np.ndarray:
-        """Every word of the longer line that the other cannot match takes an edit."""
-        words, counts = np.unique(line, return_counts=True)
+    def close_lines(self, line: np.ndarray, limit: int, n_lines: int) -> np.ndarray:
+        """Those of the first ``n_lines`` that may be within the limit, likeliest first.
+
+        Every word of the longer line that the other cannot match takes an edit. Mostly a few of the
+        rarest words show that, so all words are looked up only if many lines remain.
+        """
+        words, counts = np.unique_counts(line)
         firsts = self._words.searchsorted(words)
         n_holders = self._words.searchsorted(words, side="right") - firsts
-        found = ranges(firsts, n_holders)
-        matched = np.minimum(self._counts[found], np.repeat(counts, n_holders))
-        n_matched = np.bincount(self._lines[found], matched, len(self._lengths))
-        return np.maximum(self._lengths, len(line)) - n_matched
+        rarest_first, longer = np.argsort(n_holders), self._lengths[:n_lines].clip(len(line))
+        for some in (rarest_first[: 2 * limit + 1], rarest_first):
+            found = ranges(firsts[some], n_holders[some])
+            matched = np.minimum(self._counts[found], counts[some].repeat(n_holders[some]))
+            n_matched = np.bincount(self._lines[found], matched, n_lines)[:n_lines]
+            least = longer - n_matched - (len(line) - counts[some].sum())
+            close = np.flatnonzero(least <= limit)
+            if len(close) <= _FEW_LINES:
+                break
+        return close[np.argsort(least[close])]
 
 
 def within_distance(a: Sequence, b: Sequence, limit: int) -> bool:

@@ -25,7 +25,7 @@ from tradetrail.llm.tasks import Batches, map_batches, map_groups, text_slices
 from tradetrail.operators.joins import attach, prefilter
 from tradetrail.scratch import materialize, materialize_and_measure
 
-WORDS_PER_TILE = 2**15
+WORDS_PER_TILE = 2**17
 
 # Up to so many cells, a block costs less than splitting it would.
 _MAX_CELLS = 64
@@ -63,7 +63,7 @@ def near_repeats(
 
     cells = _dealt(_dealt(members, "tile", "seeks"), "wave", "not seeks").join(lines, "line")
     verify = partial(_verify_cell, per_edit)
-    found = map_groups(cells, ["block", "tile", "wave"], verify, "line long", ["seeks"])
+    found = map_groups(cells, ["block", "tile", "wave"], verify, "line long", ["seeks", "line"])
     return tried.where("is_near").select("line").union(found)
 
 
@@ -114,11 +114,8 @@ def _by_rare_words(
     Any ``limit + 1`` single words serve as segments too, and a seeker takes those that the fewest
     in its block hold. One that even so would meet a good part of the block stays in the old one.
     """
-    words = (
-        members.join(_single_words(lines.join(members, "line", "left_semi")), "line")
-        .select("block", "line", "n_words", "seeks", "n_holders", "word")
-        .withColumn("part", F.xxhash64("block", "word"))
-    )
+    filled = members.select("block", "line", "n_words", "seeks", "n_holders").join(lines, "line")
+    words = _single_words(filled).withColumn("part", F.xxhash64("block", "word"))
     held = words.where("not seeks").select("part", "line", "n_words")
     of_seeker = Window.partitionBy("block", "line")
     rarest = materialize(
@@ -141,7 +138,7 @@ def _dealt(members: DataFrame, name: str, to_all: str) -> DataFrame:
 
 
 def _verify_cell(per_edit: int, batches: Batches) -> Batches:
-    """The seekers of a cell that are near an earlier one of its holders, which come first."""
+    """A cell's seekers that are near an earlier one of its holders, which come first, in order."""
     cell = pa.concat_batches(batches)
     numbers, n_holders = cell["line"].to_numpy(), cell["seeks"].false_count
     words, bounds = from_binary(cell["words"], WORD)
@@ -149,11 +146,10 @@ def _verify_cell(per_edit: int, batches: Batches) -> Batches:
 
     def has_partner(row: int) -> bool:
         own = words[bounds[row] : bounds[row + 1]]
-        least, limit = bags.least_distances(own), len(own) // per_edit
-        close = np.flatnonzero((least <= limit) & (numbers[:n_holders] < numbers[row]))
+        limit, n_earlier = len(own) // per_edit, numbers[:n_holders].searchsorted(numbers[row])
         return any(
             within_distance(own.tolist(), words[bounds[other] : bounds[other + 1]].tolist(), limit)
-            for other in close[np.argsort(least[close])]
+            for other in bags.close_lines(own, limit, n_earlier)
         )
 
     if found := list(filter(has_partner, range(n_holders, len(cell)))):
@@ -161,15 +157,15 @@ def _verify_cell(per_edit: int, batches: Batches) -> Batches:
 
 
 def _single_words(lines: DataFrame) -> DataFrame:
-    """``(line, word)`` for every word of some lines."""
+    """Each row once for every ``word`` among its ``words``."""
 
     def unpack(batches: Batches) -> Batches:
         for batch in text_slices(batches, "words"):
             words, bounds = from_binary(batch["words"], WORD)
-            owners = batch["line"].take(row_numbers(bounds))
-            yield pa.record_batch({"line": owners, "word": words.view(np.int32)})
+            repeated = batch.drop_columns("words").take(row_numbers(bounds))
+            yield repeated.append_column("word", words.view(np.int32))
 
-    return map_batches(lines, unpack, "line long, word int")
+    return map_batches(lines, unpack, f"{lines.drop('words').schema.toDDL()}, word int")
 
 
 def _as_lists(lines: pa.Array) -> Iterator[list[int]]:

@@ -17,8 +17,8 @@ from tradetrail.llm.tasks import Batches, map_batches, text_slices
 # A mark is twice the line's row, plus one for a segment. A salt shows an entry as found already.
 _ENTRY = np.dtype([("key", "<i8"), ("mark", "<i8"), ("salt", "<u2")])
 _STAND_IN = -1
-# A key that more lines than this hold counts as found even before it meets a segment.
-_MAX_WAITING = 256
+# A key with more than one in so many of the entries at hand is found before it meets a segment.
+_HOT_SHARE = 500
 
 
 def shared_entries(lines: DataFrame, n_words: int, per_edit: int) -> DataFrame:
@@ -53,9 +53,10 @@ def shared_entries(lines: DataFrame, n_words: int, per_edit: int) -> DataFrame:
 
 def _sift(keys: np.ndarray, marks: np.ndarray) -> tuple[Columns, Columns]:
     """The entries that are found, and those that wait. Low bits rule most out without sorting."""
-    is_segment = (marks & 1).astype(bool)
-    maybe = np.flatnonzero(_is_found(keys & 2 ** len(keys).bit_length() - 1, is_segment))
-    found = maybe[_is_found(np.unique(keys[maybe], return_inverse=True)[1], is_segment[maybe])]
+    is_segment, n_hot = (marks & 1).astype(bool), 16 + len(keys) // _HOT_SHARE
+    maybe = np.flatnonzero(_is_found(keys & 2 ** len(keys).bit_length() - 1, is_segment, n_hot))
+    _, exact = np.unique_inverse(keys[maybe])
+    found = maybe[_is_found(exact, is_segment[maybe], n_hot)]
     stand_ins, real = np.unique_counts(keys[found]).values, found[marks[found] != _STAND_IN]
     return (keys[real], marks[real]), (
         np.append(np.delete(keys, found), stand_ins),
@@ -63,8 +64,8 @@ def _sift(keys: np.ndarray, marks: np.ndarray) -> tuple[Columns, Columns]:
     )
 
 
-def _is_found(groups: np.ndarray, is_segment: np.ndarray) -> np.ndarray:
+def _is_found(groups: np.ndarray, is_segment: np.ndarray, n_hot: int) -> np.ndarray:
     sizes = np.bincount(groups)
-    is_found, sought = sizes > _MAX_WAITING, groups[is_segment]
+    is_found, sought = sizes > n_hot, groups[is_segment]
     is_found[sought] = sizes[sought] > 1
     return is_found[groups]
