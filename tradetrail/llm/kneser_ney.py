@@ -16,7 +16,6 @@ the slot's number, and its figures are broadcast. Every other word goes by its w
 figures are joined. Which words have a short id affects the work, not the result.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -48,6 +47,8 @@ SLOT_BITS = 18
 N_SLOTS = 2**SLOT_BITS
 START, END = 0, 1
 MAX_WAVES = 3
+# About 100 MB of shuffle files, which is too little to be worth dividing.
+RECORDS_PER_WAVE = 10_000_000
 USES_PER_SPLIT = RECORDS_PER_SHARD // 4
 
 # These records are exchanged under an empty mask, so that their salt is their shard.
@@ -165,16 +166,15 @@ def score(
     A null text is empty. Rows that share an id, or have none, are scored together.
 
     The texts are tokenized once, and their pairs are joined in ``waves`` to save shuffle space: by
-    default up to ``MAX_WAVES``, as long as each still fills all cores. The uses of a hot pair are
-    split over several shards, each of which gets a copy of that pair's weights.
+    default up to ``MAX_WAVES``, which never affects a score. The uses of a hot pair are split over
+    several shards, each of which gets a copy of that pair's weights.
     """
-    context = docs.sparkSession.sparkContext
-    share, fixed = context.broadcast, context.broadcast(model.fixed)
+    share = docs.sparkSession.sparkContext.broadcast
+    fixed = share(model.fixed)
     tokens = materialize(_tokenized(texts_of(docs), fixed))
     loads = _pair_loads(tokens)
-    n_records = loads.sum() + model.n_trigrams
-    n_full_rounds = n_records / RECORDS_PER_SHARD / context.defaultParallelism
-    waves = waves or min(1 + math.floor(n_full_rounds), MAX_WAVES)
+    n_records = int(loads.sum()) + model.n_trigrams
+    waves = waves or min(1 + n_records // RECORDS_PER_WAVE, MAX_WAVES)
     n_shards = shards_for(tokens, n_records / waves)
     splits = np.ceil(loads / max(uses_per_split, 4 * loads.mean()))
     join = _CountJoin(fixed, share(np.minimum(splits, n_shards).astype(np.int32)), n_shards, waves)
