@@ -70,7 +70,8 @@ def parse_xml(text: Column, layout: Layout) -> Column:
 def is_xml(text: Column) -> Column:
     """Whether a text is a well-formed XML element. It is read through, but nothing is kept.
 
-    The parser also refuses elements nested over 1,000 deep; see ``without_nesting``.
+    The parser also refuses an element with over 1,000 attributes, and elements nested over 1,000
+    deep. For the latter, see ``without_nesting``.
     """
     schema = f"struct<_id: {ATTRIBUTE}, {_FAULT}: string>"
     return F.exists(F.array(F.from_xml(text, schema, _XML_OPTIONS)), is_well_formed)
