@@ -46,7 +46,7 @@ from tradetrail.scratch import materialize, materialize_and_measure, staged
 SLOT_BITS = 18
 N_SLOTS = 2**SLOT_BITS
 START, END = 0, 1
-MAX_WAVES = 3
+MAX_WAVES = 4
 # About 100 MB of shuffle files, which is too little to be worth dividing.
 RECORDS_PER_WAVE = 10_000_000
 USES_PER_SPLIT = RECORDS_PER_SHARD // 4
