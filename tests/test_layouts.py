@@ -102,7 +102,11 @@ def test_one_filer_is_found_in_a_small_share_of_its_year(spark, store_path, tabl
     assert n_bytes < 0.05 * size_of(store, LEDGER)
 
 
-def test_a_few_documents_read_a_small_share_of_a_large_backlog(spark, tmp_path, store_path):
+def test_a_few_documents_read_a_small_share_of_a_large_backlog(
+    spark, tmp_path, store_path, monkeypatch
+):
+    # Slices are cut by sampling, which would make the bytes vary from run to run.
+    monkeypatch.setattr(layouts, "ROWS_PER_SLICE", 1_000_000)
     store, committed = Store(spark, store_path), many_filings(spark, 90_000)
     waiting = many_filings(spark, 1_000_000, per_day=500_000)
     store.commit(append={BACKLOG: waiting, DEQUEUED: committed, LEDGER: committed})
