@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.samples import NOW, document, download, entry, page, processed, queued, ref, transaction
 from tests.support import (
@@ -23,7 +24,7 @@ from tests.support import (
 from tests.test_plans import AS_IF_HUGE, plan_as_run, plan_of
 from tradetrail import layouts
 from tradetrail.filesystem import Folder
-from tradetrail.layouts import BUCKETS, FIRST_DAY, KEY, YEAR, edition_of, labels_of
+from tradetrail.layouts import BUCKETS, FIRST_DAY, KEY, SLICE, YEAR, edition_of, labels_of
 from tradetrail.operators.joins import flag_members
 from tradetrail.plans import backlog, lookups, queries, upkeep
 from tradetrail.plans.committing import adopt_tables
@@ -193,8 +194,32 @@ def test_a_claim_rewrites_only_the_partition_that_holds_it(spark, store_path, mo
     claimed = by(KEY, after.read(BACKLOG).where("status = 'in_progress'"))
     assert sorted(claimed) == sorted(map(accession, range(per_day)))[:20]
     assert after.read(BACKLOG).count() == 300_000
-    if per_day < 300_000:
-        assert n_bytes < 5 * Folder(spark, rewritten).size()
+    # On a sliced day, one more pass finds where the first slice ends.
+    assert n_bytes < (5 if per_day < 300_000 else 6) * Folder(spark, rewritten).size()
+
+
+def test_a_claim_on_a_busy_day_opens_no_later_slice(spark, store_path, monkeypatch):
+    monkeypatch.setattr(layouts, "ROWS_PER_SLICE", 500)
+    store = Store(spark, store_path)
+    store.commit(append={BACKLOG: many_filings(spark, 6_000)})
+    for folder in store.folders(BACKLOG):
+        if labels_of(folder)[SLICE] != "0":
+            # This damage is made up for the test: reading the slice would now fail.
+            Folder(spark, folder).create_text("damaged.parquet", "not Parquet at all")
+    claimed = by(KEY, backlog.claim(spark, store_path, 20))
+    assert sorted(claimed) == sorted(map(accession, range(6_000)))[:20]
+
+
+def test_a_claim_looks_past_a_used_up_slice_before_it_takes_later_rows(
+    spark, store_path, monkeypatch
+):
+    monkeypatch.setattr(layouts, "ROWS_PER_SLICE", 50)
+    store, keys = Store(spark, store_path), sorted(map(accession, range(700)))
+    status = F.expr(f"if({KEY} < '{keys[120]}', 'in_progress', status)")
+    rows = many_filings(spark, 700).withColumn("status", status)
+    for part in (rows[KEY] < keys[600], rows[KEY] >= keys[600]):
+        store.commit(append={BACKLOG: rows.where(part)})
+    assert sorted(by(KEY, backlog.claim(spark, store_path, 20))) == keys[120:140]
 
 
 def test_claims_stay_exact_among_overlapping_commits_and_removals(spark, tables, monkeypatch):

@@ -5,13 +5,14 @@ The first half of this module is pure transformations; the jobs in the second ha
 """
 
 import logging
+from collections import defaultdict
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail.functions.times import instant, utc_date
-from tradetrail.layouts import CLAIM_ORDER, FIRST_DAY, KEY, labels_of
+from tradetrail.layouts import CLAIM_ORDER, FIRST_DAY, KEY, SLICE, edition_of, labels_of
 from tradetrail.operators.running import ROWS_PER_TASK, slices_needed, with_preceding
 from tradetrail.plans.lookups import ledger_for, looked_up
 from tradetrail.schemas import BACKLOG, DEQUEUED, LEDGER, REF_COLUMNS
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 
 PENDING, IN_PROGRESS = "pending", "in_progress"
 
+_PLACE = "(unix_micros(created_at) as micros, accession_number)"
+
 
 def earliest_refs(refs: DataFrame) -> DataFrame:
     """One ref per filing: of its listings the earliest accepted, then the lowest CIK."""
@@ -71,11 +74,9 @@ def mark_claimed(backlog: DataFrame, n: int) -> DataFrame:
     Only the last row of the claim is looked up; comparing with it marks the rest without a join.
     """
     claimed = F.col("status") == PENDING
-    place = F.expr("(unix_micros(created_at) as micros, accession_number)")
-    last = oldest_pending(backlog, n).agg(F.max(place)).first()[0]
+    last = oldest_pending(backlog, n).agg(F.max(F.expr(_PLACE))).first()[0]
     if last is not None:
-        fields = (F.lit(value).alias(name) for name, value in last.asDict().items())
-        claimed &= place <= F.struct(*fields)
+        claimed &= _up_to(last)
     return backlog.withColumn("claimed", claimed).withColumn(
         "status", F.expr(f"if(claimed, '{IN_PROGRESS}', status)")
     )
@@ -100,8 +101,8 @@ def enqueue(refs: DataFrame, store_path: str, now: datetime) -> int:
 def claim(spark: SparkSession, store_path: str, n: int) -> DataFrame:
     """Mark the n oldest pending filings as in progress and return their refs.
 
-    Only the oldest days are read, and only the partitions that hold those filings are rewritten.
-    An adopted backlog has no partitions yet, so the first claim lays it out.
+    Only the first slices of the oldest days are read, and only the partitions that hold those
+    filings are rewritten. An adopted backlog has no partitions yet, so the first claim lays it out.
     """
     store = Store(spark, store_path)
     holders = _front_of_queue(store, n)
@@ -123,22 +124,46 @@ def recover(spark: SparkSession, store_path: str) -> None:
 def _front_of_queue(store: Store, n: int) -> list[str]:
     """The partitions that hold the n oldest pending filings, and any folders without a layout.
 
-    The search starts with the oldest day and takes four times as many until it has enough rows
-    that are older than everything it has not read.
+    The search starts with the oldest day and the first slice that each commit has in it. It takes
+    four times as many of both until it has enough rows that are older than all it has not read.
     """
     first_days = {f: labels_of(f).get(FIRST_DAY, "") for f in store.folders(BACKLOG)}
-    days, n_days = sorted(set(first_days.values())), 1
+    days, reach = sorted(set(first_days.values())), 1
     if not any(days):
         return list(first_days)
     # The last three levels of a partition's address are unique, and never need escaping.
     ending = F.regexp_extract("_metadata.file_path", r"((?:/[^/]+){3})/[^/]+\z", 1).alias("ending")
     while True:
-        front = [folder for folder, day in first_days.items() if day <= days[:n_days][-1]]
+        runs = _runs([folder for folder, day in first_days.items() if day <= days[:reach][-1]])
+        front = [folder for run in runs for folder in run[:reach]]
         rows = read_folders(store.spark, BACKLOG, front).select("*", ending)
-        if n_days < len(days):
-            rows = rows.where(utc_date("created_at") < date.fromisoformat(days[n_days]))
+        if reach < len(days):
+            rows = rows.where(utc_date("created_at") < date.fromisoformat(days[reach]))
+        if edges := [run[reach - 1] for run in runs if len(run) > reach]:
+            ends = read_folders(store.spark, BACKLOG, edges).groupBy(ending)
+            ends = ends.agg(F.max(F.expr(_PLACE)).alias("place"))
+            rows = rows.where(_up_to(ends.agg(F.min("place")).first()[0]))
         oldest = oldest_pending(without_filings(rows, store.read(DEQUEUED)), n)
         found = dict(oldest.groupBy("ending").count().collect())
-        if sum(found.values()) == n or n_days >= len(days):
+        if sum(found.values()) == n or len(front) == len(first_days):
             return [f for f in front if f.endswith(tuple(found)) or not first_days[f]]
-        n_days *= 4
+        reach *= 4
+
+
+def _runs(partitions: list[str]) -> list[list[str]]:
+    """The partitions of each commit, such that every row of one is claimed before the next's."""
+
+    def place(partition: str) -> tuple[str, int]:
+        labels = labels_of(partition)
+        return labels.get(FIRST_DAY, ""), int(labels.get(SLICE, 0))
+
+    runs = defaultdict(list)
+    for partition in sorted(partitions, key=place):
+        runs[edition_of(partition)].append(partition)
+    return list(runs.values())
+
+
+def _up_to(last: Row) -> Column:
+    """Whether a row is claimed no later than the one at a given place."""
+    fields = (F.lit(value).alias(name) for name, value in last.asDict().items())
+    return F.expr(_PLACE) <= F.struct(*fields)
