@@ -227,8 +227,8 @@ def test_token_files_give_back_every_document_in_order(spark, corpus):
 
 
 def test_a_task_that_dies_halfway_through_its_file_changes_nothing(spark, tmp_path, monkeypatch):
-    def dying_once(batches):
-        yield from text_slices(batches)
+    def dying_once(batches, column="text"):
+        yield from text_slices(batches, column)
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("executor lost")
 

@@ -14,17 +14,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetrail.filesystem import Folder
 from tradetrail.llm import seekable
-from tradetrail.llm.arrays import binary_array, bounds_of, portions, run_bounds
+from tradetrail.llm.arrays import binary_array, bounds_of, from_binary, portions, run_bounds
+from tradetrail.llm.id_ranges import id_ranges
 from tradetrail.llm.piece_cache import TOKEN_ID
-from tradetrail.llm.tables import identity, texts_of
+from tradetrail.llm.tables import IDENTITY_TYPE, identity, texts_of
 from tradetrail.llm.tasks import Batches, map_batches, shuffle_partitions, text_slices
-from tradetrail.llm.tokenizer import share_tokenizer, word_encoder
+from tradetrail.llm.tokenizer import share_tokenizer, vocabulary_size, word_encoder
 from tradetrail.operators.running import slices_needed, with_preceding
 from tradetrail.scratch import materialize
 
@@ -52,39 +53,36 @@ def write_token_files(
     A null or empty text is the end id alone. Every row is written: null ids come last, and rows
     that share an id are ordered by a hash of their text. Ids take two bytes if they all fit. A
     task starts a new file once the current one has ``file_tokens``, but never within a long text.
+
+    Texts are read once and tokenized where they are read. Only their packed ids are shuffled.
     """
     folder = Folder(docs.sparkSession, path)
     uri = arrow_uri(folder.uri)
     if folder.count("manifest"):
         raise FileExistsError(f"{folder.uri} holds a corpus already")
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    id_type = np.dtype("<u2" if max(vocabulary_size(tokenizer_path) - 1, end_id) < 2**16 else "<u4")
 
     def write_file(batches: Batches) -> dict:
-        encoder, (files, root) = word_encoder(definition.value), FileSystem.from_uri(uri)
+        files, root = FileSystem.from_uri(uri)
         name, extremes = f"tokens-{uuid.uuid4().hex}.zst", []
         files.create_dir(root)
         with files.open_output_stream(f"{root}/{name}", compression=None) as stream:
-            id_bytes = 2 if max(encoder.n_ids - 1, end_id) < 2**16 else 4
-            writer = seekable.Writer(stream, id_bytes, frame_tokens)
+            writer = seekable.Writer(stream, id_type.itemsize, frame_tokens)
             while writer.n_tokens < file_tokens and (batch := next(batches, None)):
-                writer.append(batch["doc_id"], *encoder.encode(batch["text"], end_id))
+                writer.append(batch["doc_id"], *from_binary(batch["ids"], id_type))
                 extremes += pc.min_max(batch["doc_id"]).as_py().values()
             writer.finish()
         low, high = pc.min_max(pa.array(extremes, pa.int64())).values()
         return {"name": name, "n_tokens": writer.n_tokens, "min_doc_id": low, "max_doc_id": high}
 
     def write_partition(batches: Batches) -> Batches:
-        task, slices = np.int32(TaskContext.get().partitionId()), text_slices(batches)
+        task, slices = np.int32(TaskContext.get().partitionId()), text_slices(batches, "ids")
         for number, first in zip(count(), slices):
             file = {"task": task, "number": np.int32(number)} | write_file(chain([first], slices))
             yield pa.RecordBatch.from_pylist([file])
 
-    ordered = (
-        texts_of(docs, identity())
-        .repartitionByRange(shuffle_partitions(docs), "identity")
-        .sortWithinPartitions("identity")
-        .drop("identity")
-    )
+    ordered = _ids_in_order(docs, definition, end_id, id_type)
     written = materialize(map_batches(ordered, write_partition, _FILES)).selectExpr("*", "0 as all")
     slices, sums = slices_needed(written, ["all"]), {"start": F.col("n_tokens")}
     manifest = with_preceding(written, ["all"], ["task", "number"], slices, sums).drop("all")
@@ -123,6 +121,33 @@ def arrow_uri(uri: str) -> str:
     return f"{_SCHEMES[scheme]}:{quote(rest, safe=':/@')}"
 
 
+def _ids_in_order(
+    docs: DataFrame, definition: Broadcast, end_id: int, id_type: np.dtype
+) -> DataFrame:
+    """``doc_id`` and packed ``ids``, ascending within each partition and from one to the next."""
+    texts = texts_of(docs, identity())
+    ranges = id_ranges(texts, shuffle_partitions(docs))
+
+    def encode(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            ids, bounds = word_encoder(definition.value).encode(batch["text"], end_id)
+            yield pa.record_batch(
+                {
+                    "identity": batch["identity"],
+                    "range": ranges.numbers(batch["identity"]),
+                    "ids": binary_array(ids.astype(id_type), bounds),
+                }
+            )
+
+    schema = f"identity {IDENTITY_TYPE}, range int, ids binary"
+    return (
+        map_batches(texts.drop("doc_id"), encode, schema)
+        .repartitionById(len(ranges), "range")
+        .sortWithinPartitions("identity.lacks_id", "identity.doc_id", "identity.text_hash")
+        .select("identity.doc_id", "ids")
+    )
+
+
 def _documents(
     reader: seekable.Reader, start: int, wanted: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:

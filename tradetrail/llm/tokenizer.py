@@ -36,6 +36,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def vocabulary_size(path: str) -> int:
+    return Tokenizer.from_file(str(path)).get_vocab_size()
+
+
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer's JSON file, a few megabytes whatever the corpus, to the executors."""
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
@@ -57,7 +61,6 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.n_ids = self._tokenizer.get_vocab_size()
         self._cache = PieceCache(self._encode_pieces, _CACHED_WORDS)
 
         short_words = (f" {a}{b}".encode() for a, b in product(ascii_lowercase, repeat=2))
