@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support import assert_same, by, rows_of
 from tradetrail.llm import exchange, jaccard
-from tradetrail.llm.arrays import bytes_of, hash_words, order_of
+from tradetrail.llm.arrays import bytes_of, hash_words, mix, order_of
 from tradetrail.llm.count_tree import CountTree
 from tradetrail.llm.tasks import map_batches
 
@@ -110,6 +110,23 @@ def test_the_tree_leaves_few_pairs_to_verify(monkeypatch):
     assert len(verified) == 300
 
 
+def test_a_block_with_a_third_of_the_rows_is_tiled_for_the_tasks(spark):
+    members = spark.range(3000).selectExpr("if(id < 1000, 0, id) block", "id node", "1 n_shingles")
+    tiled = jaccard._with_tiles(members, jaccard.SHINGLES_PER_TILE).where("n_tiles > 1")
+    assert_same(tiled.select("block", "n_tiles").distinct(), [{"block": 0, "n_tiles": 3}])
+
+
+def test_keys_are_counted_exactly_even_if_everyone_holds_them(spark):
+    def keys_of(batches):
+        for batch in batches:
+            owners = batch["id"].to_numpy()
+            keys = np.stack([owners * 0 + 1000, owners // 2 + 2000, owners], axis=1)
+            yield mix(keys.ravel().view(np.uint64)), np.repeat(owners, 3)
+
+    expected = [{"owner": owner, "n_keys": 3, "n_private": 1} for owner in range(-100, 100)]
+    assert_same(exchange.count_keys(spark.range(-100, 100), keys_of, 600), expected)
+
+
 def test_records_reach_their_shard_over_several_hops(spark):
     tallies = exchange.Exchange(exchange.TALLY, n_shards=50, fan_out=4)
 

@@ -26,6 +26,9 @@ BLOCKS = "shard long, block binary"
 TALLY = np.dtype([("key", "<i8"), ("total", "<i8")])
 
 _OWNED_KEY = np.dtype([("key", "<u8"), ("owner", "<i8")])
+_KEY_COUNTS = np.dtype([("owner", "<i8"), ("n_keys", "<i8"), ("n_private", "<i8")])
+# A key from here on is a receipt, whose low 32 bits tell how many real keys its owner sent.
+_RECEIPT = 2**63
 
 
 @dataclass(frozen=True)
@@ -146,39 +149,54 @@ def add_up(blocks: DataFrame, tallies: Exchange) -> DataFrame:
     return each_shard(tallies.route(blocks), totals, ", ".join(f"{name} long" for name in names))
 
 
-def count_private_keys(
+def count_keys(
     rows: DataFrame, keys_of: Callable[[Batches], Iterator[Columns]], n_keys: float
 ) -> DataFrame:
-    """``(owner, n_private)``: how many of an owner's keys occur only once in all the rows.
+    """``(owner, n_keys, n_private)``: an owner's keys, and those found only once in all the rows.
 
     ``keys_of`` turns rows into portions of hashed keys and their owners, about ``n_keys`` in all.
-    Owners with no private key have no row. A portion sends a repeated key just twice, which proves
-    it shared, so even a key that most rows hold swells no shard.
+    Owners with no key have no row. A portion sends a repeated key just twice, which proves it
+    shared, so even a key that most rows hold swells no shard.
 
     Keys are shortened until one in 4,096 at most meets another by chance. A private key may thus
-    be taken for a shared one, but never the reverse.
+    be taken for a shared one, but never the reverse. An owner's number of keys is exact.
     """
     n_shards = shards_for(rows, n_keys)
-    entries, tallies = Exchange(_OWNED_KEY, n_shards), Exchange(TALLY, n_shards)
-    spare_bits = max(0, 64 - 12 - max(28, int(n_keys).bit_length()))
+    entries, tallies = Exchange(_OWNED_KEY, n_shards), Exchange(_KEY_COUNTS, n_shards)
+    spare_bits = max(1, 64 - 12 - max(28, int(n_keys).bit_length()))
 
     def send(batches: Batches) -> Batches:
         for keys, owners in keys_of(batches):
-            yield from entries.pack(*_at_most_twice(keys >> spare_bits, owners))
+            sent = _at_most_twice(keys >> spare_bits, owners)
+            yield from entries.pack(*map(np.append, sent, _receipts(owners)))
 
     def tally(batches: Batches) -> Batches:
         keys, owners = entries.fold(batches, _at_most_twice)
-        bounds = run_bounds(keys)
-        private = bounds[:-1][np.diff(bounds) == 1]
-        yield from tallies.pack(*np.unique(owners[private], return_counts=True))
+        n_real = np.count_nonzero(keys < _RECEIPT)
+        bounds = run_bounds(keys[:n_real])
+        private, n_private = np.unique_counts(owners[bounds[:-1][np.diff(bounds) == 1]])
+        sizes = keys[n_real:].astype(np.uint32).astype(np.int64)
+        counts = np.pad(sizes, (0, len(private))), np.pad(n_private, (len(sizes), 0))
+        yield from tallies.pack(np.append(owners[n_real:], private), *counts)
 
     partial_counts = each_shard(entries.route(map_batches(rows, send, BLOCKS)), tally, BLOCKS)
-    return add_up(partial_counts, tallies).toDF("owner", "n_private")
+    return add_up(partial_counts, tallies)
+
+
+def _receipts(owners: np.ndarray) -> Columns:
+    """One record for each run of an owner. Bits of its hash spread them over the shards."""
+    bounds = run_bounds(owners)
+    owners = owners[bounds[:-1]]
+    spread = mix(owners.view(np.uint64)) >> 32 << 32
+    return spread | np.uint64(_RECEIPT) | np.diff(bounds).astype(np.uint64), owners
 
 
 def _at_most_twice(keys: np.ndarray, owners: np.ndarray) -> Columns:
-    """Sort by key and drop every record of a key after its second."""
-    order = order_of(keys)
-    keys, kept = keys[order], np.ones(len(keys), bool)
-    kept[2:] = keys[2:] != keys[:-2]
-    return keys[kept], owners[order[kept]]
+    """Sort by key and drop every record of a key after its second. All receipts follow."""
+    is_receipt = keys >= _RECEIPT
+    real = np.flatnonzero(~is_receipt)
+    order = real[order_of(keys[real])]
+    ascending, kept = keys[order], np.ones(len(order), bool)
+    kept[2:] = ascending[2:] != ascending[:-2]
+    rows = np.append(order[kept], np.flatnonzero(is_receipt))
+    return keys[rows], owners[rows]

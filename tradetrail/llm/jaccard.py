@@ -20,14 +20,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetrail.llm import arrays
 from tradetrail.llm.count_tree import CountTree
-from tradetrail.llm.exchange import count_private_keys, text_bytes
+from tradetrail.llm.exchange import count_keys, text_bytes
 from tradetrail.llm.tables import IDENTITY_TYPE, boxed, identity, texts_of
-from tradetrail.llm.tasks import Batches, map_batches, map_groups, text_slices
+from tradetrail.llm.tasks import Batches, map_batches, map_groups, shuffle_partitions, text_slices
 from tradetrail.operators.components import with_components
 from tradetrail.operators.joins import attach, prefilter, sort_out
 from tradetrail.scratch import materialize, materialize_and_measure
@@ -39,6 +39,8 @@ SHINGLES_PER_TILE = 2**19
 _BYTES_PER_WORD = 5
 # What a node costs in a tile beyond its shingles.
 _NODE_WEIGHT = 64
+# A tile with so few nodes is not worth dividing among idle tasks.
+_FEW_NODES = 64
 _CELL = ["block", "tile", "wave"]
 _IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)], np.uint8)
 
@@ -98,8 +100,7 @@ def similar_pairs(
     copies = attach(sets, nodes.select("fingerprint", "first"), ["fingerprint"])
     membership = alone.union(copies.select(alone.columns))
 
-    members = _blocks(nodes, percent)
-    members = attach(members, _count_tiles(members, "n_tiles", shingles_per_tile), ["block"])
+    members = _with_tiles(_blocks(nodes, percent), shingles_per_tile)
     both = members.selectExpr("*", "n_tiles as n_waves", "explode(array(true, false)) as probes")
     cells = _in_cells(both).join(nodes.select("node", "first", "shingles"), "node")
     schema = "a long, b long, left_id long, right_id long, n_shared long, n_union long"
@@ -147,38 +148,33 @@ def _nodes(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFr
     sizes = materialize(_screened(texts, percent, width))
     suspects = sizes.where("may_link").select("identity")
     narrowed = prefilter(suspects, "identity")(texts).join(suspects, "identity", "left_semi")
-    sets = materialize(_sets(narrowed, width))
-    nodes = materialize(
-        sets.groupBy("fingerprint", "n_shingles")
-        .agg(F.min("identity").alias("first"), F.first("shingles").alias("shingles"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    alone = sizes.where("not may_link").selectExpr("identity", "n_shingles", "identity as first")
+    sets = materialize(_sets(narrowed, width).withColumn("node", F.monotonically_increasing_id()))
+    empty, sets = sets.where("n_shingles = 0"), sets.where("n_shingles > 0")
+    chosen = sets.groupBy("fingerprint").agg(F.expr("min((identity, node)) as least"))
+    chosen = materialize(chosen.selectExpr("least.node", "least.identity as first"))
+    nodes = materialize(prefilter(chosen, "node")(sets).drop("identity").join(chosen, "node"))
+    unlinked = ["identity", "n_shingles", "identity as first"]
+    alone = sizes.where("not may_link").selectExpr(*unlinked).union(empty.selectExpr(*unlinked))
     return alone, sets, nodes
 
 
 def _screened(texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """Every row's ``identity`` and ``n_shingles``, and whether it shares enough to link."""
+    """Every row's ``identity``, whether it ``may_link``, and if not, its ``n_shingles``."""
 
     def keys_of(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in text_slices(batches):
             hashes, bounds = shingle_sets(batch["text"], width)
             yield hashes.view(np.uint64), np.repeat(batch["owner"].to_numpy(), np.diff(bounds))
 
-    def measure(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            _, bounds = shingle_sets(batch["text"], width)
-            yield batch.drop_columns("text").append_column("n_shingles", np.diff(bounds))
-
     texts = texts.select("identity", F.coalesce("doc_id", F.lit(-(2**63))).alias("owner"), "text")
     n_keys = text_bytes(texts) / _BYTES_PER_WORD
-    private = count_private_keys(texts.drop("identity"), keys_of, n_keys)
-    # The count under an id that several rows share says nothing about any one of them.
-    private = private.join(texts.groupBy("owner").count().where("count > 1"), "owner", "left_anti")
-    sizes = map_batches(texts, measure, f"identity {IDENTITY_TYPE}, owner long, n_shingles long")
-    shares_enough = f"100 * (n_shingles - coalesce(n_private, 0)) >= {percent} * n_shingles"
-    return attach(sizes, private, ["owner"], "left").selectExpr(
-        "identity", "n_shingles", f"n_shingles > 0 and {shares_enough} as may_link"
+    counts = count_keys(texts.drop("identity"), keys_of, n_keys)
+    repeated = texts.groupBy("owner").count().where("count > 1")
+    # The counts under an id that several rows share say nothing about any one of them.
+    may_link = f"count is not null or 100 * (n_keys - n_private) >= {percent} * n_keys as may_link"
+    counts = counts.join(repeated, "owner", "left").selectExpr("owner", "n_keys", may_link)
+    return attach(texts.drop("text"), counts, ["owner"], "left").selectExpr(
+        "identity", "coalesce(n_keys, 0) as n_shingles", "coalesce(may_link, false) as may_link"
     )
 
 
@@ -226,7 +222,7 @@ def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
     # documents that fill in one form and all just miss each other.
     may_link = f"100 * (n_shingles - n_private) >= {percent} * (n_shingles + leader.n_private)"
     members = attach(prefixes, leaders, ["shingle"]).where(f"{may_link} or node = leader.node")
-    return materialize(members.selectExpr("leader.node as block", "node", "n_shingles").distinct())
+    return members.selectExpr("leader.node as block", "node", "n_shingles").distinct()
 
 
 def _spanning_edges(
@@ -240,7 +236,7 @@ def _spanning_edges(
         leader_first = [F.expr("node != block"), "node"]
         return map_groups(filled, keys, partial(_connect_cell, percent), schema, leader_first)
 
-    members = attach(members, _count_tiles(members, "n_tiles", tile_size), ["block"])
+    members = _with_tiles(members, tile_size)
     tiles = _dealt(members, "tile", "n_tiles", "node = block").withColumn("probes", F.lit(True))
     is_stray = F.expr("n_tiles > 1 and root != block")
     roots = connect(tiles, ["block", "tile"])
@@ -249,14 +245,22 @@ def _spanning_edges(
     if measured["n_strays"]:
         strays = roots.where(is_stray).withColumn("probes", F.lit(True))
         indexed = roots.where("node != block").withColumn("probes", F.lit(False))
-        both = attach(strays.union(indexed), _count_tiles(strays, "n_waves", tile_size), ["block"])
+        waves = strays.groupBy("block").agg(_parts_to_fit(tile_size).alias("n_waves"))
+        both = attach(strays.union(indexed), waves, ["block"])
         roots = roots.union(connect(_in_cells(both), _CELL))
     return roots.selectExpr("node as a", "root as b")
 
 
-def _count_tiles(members: DataFrame, name: str, tile_size: int) -> DataFrame:
-    weight = F.sum(F.col("n_shingles") + _NODE_WEIGHT)
-    return members.groupBy("block").agg(F.ceil(weight / tile_size).alias(name))
+def _with_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Add the block's ``n_tiles``, so that none outgrows memory or one task's share of the rows."""
+    members, measured = materialize_and_measure(members, n_rows=F.count("*"))
+    share = max(_FEW_NODES, measured["n_rows"] / shuffle_partitions(members))
+    n_tiles = F.greatest(_parts_to_fit(tile_size), F.ceil(F.count("*") / share))
+    return attach(members, members.groupBy("block").agg(n_tiles.alias("n_tiles")), ["block"])
+
+
+def _parts_to_fit(tile_size: int) -> Column:
+    return F.ceil(F.sum(F.col("n_shingles") + _NODE_WEIGHT) / tile_size)
 
 
 def _dealt(members: DataFrame, name: str, n: str, to_all: str) -> DataFrame:
