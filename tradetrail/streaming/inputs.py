@@ -42,10 +42,10 @@ def backfill(
     it takes that to make ``min_batches``.
 
     Adaptive execution cannot merge the partitions of a stream's state. All input is known here, so
-    small tables get fewer partitions than the session's setting.
+    their number follows from its size (see ``_width``), up to the session's setting.
     """
     folders = {table: _as_files(spark, data_dir, table, min_batches) for table in tables}
-    width = max(2, math.ceil(sum(map(Folder.size, folders.values())) / _MIN_BYTES_PER_TASK))
+    width = _width(sum(map(Folder.size, folders.values())), spark.sparkContext.defaultParallelism)
     streams = []
     for table, folder in folders.items():
         share = math.ceil(folder.count("*.parquet") / min_batches)
@@ -55,6 +55,17 @@ def backfill(
     query.awaitTermination()
 
 
+def _width(n_bytes: int, n_cores: int) -> int:
+    """Partitions for a stream: one per core if the input can fill them, and slowly more after that.
+
+    Each task of a stateful stream sends the driver a metric for the stores of every partition, not
+    just its own. That traffic goes with the square of the number of partitions, so their number may
+    only grow with the root of the input.
+    """
+    most = math.ceil(n_bytes / _MIN_BYTES_PER_TASK)
+    return max(2, min(most, n_cores), math.isqrt(most))
+
+
 def _as_files(spark: SparkSession, data_dir: str, table: Table, min_files: int) -> Folder:
     """A stream cannot divide a file, so a table is copied unless it is one folder of several."""
     folder = Folder(spark, f"{data_dir}/{table.name}.parquet")
