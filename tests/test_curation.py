@@ -19,7 +19,8 @@ from tests.samples import (
     transaction,
 )
 from tests.support import assert_same, by, defined_rows, load, stop_at_commit, utc
-from tradetrail.plans import queries
+from tradetrail import scratch
+from tradetrail.plans import curation, queries
 from tradetrail.plans.curation import CURATED_TRADES, DROPPED_REPEATS, CurationReport, curate
 from tradetrail.schemas import AMENDMENTS, DIRECTORY_FILES, TRADES
 from tradetrail.sources.tables import read_table
@@ -89,6 +90,32 @@ def test_the_report_adds_up_and_a_stop_leaves_the_old_tables(spark, tables, stor
     assert store.marks == {CURATED_TRADES.name: asdict(report)}
 
 
+def test_all_trades_are_staged_only_once(spark, tables, store_path, monkeypatch):
+    trades = [trade(qty=qty) for qty in (*range(1, 50), 7)]
+    save, sizes = scratch.save, []
+
+    def watched(rows, *arguments):
+        saved = save(rows, *arguments)
+        if "accession_number" in saved.columns:
+            sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(scratch, "save", watched)
+    assert run(spark, tables(filing_transactions=trades), store_path).n_repeats == 1
+    assert [size for size in sizes if size] == [50, 2]
+
+
+def test_trades_that_only_share_a_hash_are_no_repeats(spark):
+    # Nulls leave a hash as it is, so the same value in another column gives the same hash.
+    rows = spark.sql(
+        """select *, 'ACME' as symbol, 'Doe Alex' as main_name, date'2024-01-03' as trade_date,
+                  5 as qty, 1.5 as price, timestamp_seconds(id) as acceptance_datetime
+           from values (1, 'a', 'A', null), (2, 'b', null, 'A'), (3, 'c', 'A', null)
+             as trades(id, accession_number, x, trade_type)"""
+    )
+    assert by("id", curation.mark_repeats(rows), "repeats") == {1: None, 2: None, 3: "a"}
+
+
 def test_nothing_is_published_if_rows_multiply_on_the_way(spark, tables, store_path):
     with pytest.raises(ValueError, match="lost or repeated"):
         run(spark, tables(filing_transactions=[trade(id=1), trade(id=1)]), store_path)

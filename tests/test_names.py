@@ -139,3 +139,16 @@ def test_identities_agree_with_owner_ids_that_are_held_out(spark, data_dir, tabl
     agreed = len(pairs(truth) & pairs(guess))
     assert agreed >= 0.98 * len(pairs(guess))
     assert agreed >= 0.85 * len(pairs(truth)) > 0
+
+
+def test_one_edit_at_any_place_joins_the_shortest_distinctive_names(spark, tables):
+    name = "ABCDEFGH"
+    edits = [name[:at] + "X" + name[at + replaced :] for at in range(9) for replaced in (0, 1)]
+    trades = [
+        trade(ticker=f"T{number}", insider_name=spelling)
+        for number, edited in enumerate(edits)
+        for spelling in (name, edited, "STUVWXYZ")
+    ]
+    groups = queries.insider_name_groups(spark, tables(filing_transactions=trades))
+    assert_same(groups, brute_force.name_groups(trades))
+    assert groups.where("n_names = 2").count() == 2 * len(edits)

@@ -58,6 +58,7 @@ def one_edit_links(keyed: DataFrame) -> DataFrame:
     return (
         keyed.where(F.length("name_key") >= DISTINCTIVE_LENGTH)
         .select("node", "symbol", "name_key")
+        .transform(_sharing_an_end)
         .repartition("node")
         .distinct()
         .selectExpr("node", "name_key", "xxhash64(symbol) as seed", "length(name_key) as length")
@@ -73,3 +74,15 @@ def one_edit_links(keyed: DataFrame) -> DataFrame:
         .selectExpr("node", "head", f"explode({tails}) as tail")
         .select(lowest.alias("a"), F.col("node").alias("b"))
     )
+
+
+def _sharing_an_end(keys: DataFrame) -> DataFrame:
+    """The distinctive keys that start or end like another of their symbol; some come twice.
+
+    One edit cannot touch both ends of such a key, so all others are sure to have no link.
+    """
+    half = DISTINCTIVE_LENGTH // 2
+    ends = (f"xxhash64(symbol, {side}(name_key, {half}))" for side in ("left", "right"))
+    ended = keys.selectExpr("*", f"explode(array({', '.join(ends)})) as key_end")
+    shared = ended.groupBy("key_end").count().where("count > 1")
+    return attach(ended, shared, ["key_end"], "left_semi").drop("key_end")

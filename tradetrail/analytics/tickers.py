@@ -3,6 +3,8 @@
 Both functions take parsed downloads (see ``sources.directory``) and read them more than once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +31,13 @@ def listing_periods(directories: DataFrame) -> DataFrame:
     )
 
 
-def ciks_when_accepted(trades: DataFrame, directories: DataFrame) -> DataFrame:
-    """Each trade's CIK by the directory that was current when its filing was accepted."""
+def ciks_when_accepted(
+    trades: DataFrame, directories: DataFrame, keep: Sequence[str] = ("id",)
+) -> DataFrame:
+    """Each trade's CIK by the directory that was current when its filing was accepted.
+
+    ``keep`` names the trades' own columns to carry.
+    """
     editions = _editions(directories)
     spans = editions.selectExpr(
         "file_id",
@@ -40,13 +47,13 @@ def ciks_when_accepted(trades: DataFrame, directories: DataFrame) -> DataFrame:
     # The newest edition never ends, so later trades are looked up at the moment it began.
     newest = directories.where("problem is null").select(F.max("fetched_at")).scalar()
     moment = F.unix_micros(F.least("acceptance_datetime", newest))
-    keyed = trades.select("id", "acceptance_datetime", ticker_symbol())
+    keyed = trades.select(*dict.fromkeys([*keep, "acceptance_datetime"]), ticker_symbol())
     with_edition = join_intervals(keyed, moment, spans, 7 * MICROS_PER_DAY)
 
     entries = directory_entries(directories.where("problem is null"), "file_id")
     lookups = cik_by_symbol(entries, "file_id")
     with_cik = attach(with_edition, lookups, ["file_id", "symbol"], "left")
-    return with_cik.select("id", "file_id", "cik")
+    return with_cik.select(*keep, "file_id", "cik")
 
 
 def _editions(directories: DataFrame) -> DataFrame:

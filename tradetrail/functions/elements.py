@@ -7,6 +7,9 @@ CDATA, every ``<`` starts a tag, so a linear search finds an element wherever it
 An *element* here is the text from within its start tag to before its end tag, or '' if there is
 none. That is the next end tag of its name, unless the document ``repeats_a_name`` inside itself.
 Such a document must first go through ``with_depths``; the searches then match depths as well.
+
+A run of characters that ends a branch of a possessive group is never given back, so it is written
+with a plain ``+``. Java scans that in a tight loop, which it does not do for ``++``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +17,7 @@ from collections.abc import Mapping, Sequence
 # The entities that XML predefines.
 _ENTITIES = """map('&amp;', '&', '&lt;', '<', '&gt;', '>', '&quot;', '"', '&apos;', "'")"""
 _QUOTED = r"(?:\x22[^\x22]*+\x22|\x27[^\x27]*+\x27)"
-_INSIDE_TAG = rf"(?:[^>\x22\x27]++|{_QUOTED})*+"
+_INSIDE_TAG = rf"(?:[^>\x22\x27]+|{_QUOTED})*+"
 _REST_OF_TAG = f"{_INSIDE_TAG}>"
 _NAME_ENDS = r"(?=[\s/>])"
 _NOT_PLAIN = r"(?s)<!\[CDATA\[(.*?)\]\]>|<!--.*?-->|<\?.*?\?>"
@@ -32,8 +35,8 @@ def plain(xml: str) -> str:
 
 def repeats_a_name(xml: str) -> str:
     """Whether, below the root of a plain document, an element holds another of its own name."""
-    start = rf"<(?<!\A<)([^\s/>]++){_REST_OF_TAG}(?<!/>)"
-    return rf"{xml} rlike r'{start}(?:[^<]++|<(?!/?\1{_NAME_ENDS}))*+<(?!/)'"
+    start = rf"<(?<!\A<)(?>([^\s/>]+)){_REST_OF_TAG}(?<!/>)"
+    return rf"{xml} rlike r'{start}(?:[^<]+|<(?!/?\1{_NAME_ENDS}))*+<(?!/)'"
 
 
 def with_depths(xml: str) -> str:
@@ -68,7 +71,7 @@ def first(within: str, name: str) -> str:
 def first_value(within: str, name: str) -> str:
     """The first ``value`` element inside the first element of a name, or else that element."""
     other_tag = f"<(?!{_end_tag(name, 'outer')}|value{_NAME_ENDS})"
-    before_value = f"{_rest_of_start_tag('outer')}(?<!/>)(?:[^<]++|{other_tag})*+"
+    before_value = f"{_rest_of_start_tag('outer')}(?<!/>)(?:[^<]+|{other_tag})*+"
     start = f"<{name}{_NAME_ENDS}(?:{before_value}<value)?"
     return f"regexp_extract({within}, r'{start}({_through(f'(?:{name}|value)')})', 2)"
 
@@ -119,13 +122,13 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def _through(name: str) -> str:
-    content = f"(?:[^<]++|<(?!{_end_tag(name, 'depth')}))*+"
+    content = f"(?:[^<]+|<(?!{_end_tag(name, 'depth')}))*+"
     return f"{_rest_of_start_tag('depth')}(?:(?<=/>)|{content})"
 
 
 def _rest_of_start_tag(group: str) -> str:
     """The named group takes the tag's depth, or nothing where the document has no depths."""
-    return rf"(?:[^>#\x22\x27]++|{_QUOTED})*+(?<{group}>[#\d]*+)>"
+    return rf"(?:[^>#\x22\x27]+|{_QUOTED})*+(?<{group}>[#\d]*+)>"
 
 
 def _end_tag(name: str, group: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradetrail.extraction.validation import check_documents
 from tradetrail.functions.text import name_key, ticker_symbol
 from tradetrail.functions.times import filing_date, parse_trade_date
-from tradetrail.operators.joins import attach
+from tradetrail.operators.joins import attach, sort_out
 from tradetrail.plans.backlog import without_filings
 from tradetrail.plans.committing import number_trades, trade_rows
 from tradetrail.schemas import TRADES, Table
@@ -102,10 +102,12 @@ def corrected_tables(
         .join(decided.select("accession_number", "original_accession"), "accession_number")
         .withColumn("is_amended", F.lit(True))
     )
-    kept = without_filings(trades, displaced).withColumn("is_amended", F.lit(False))
+    doubtful, untouched = sort_out(trades, displaced, "accession_number")
+    kept = without_filings(doubtful, displaced).unionByName(untouched)
+    kept = kept.withColumn("is_amended", F.lit(False))
     tables = {
         AMENDED_TRADES: kept.unionByName(added, allowMissingColumns=True),
-        DISPLACED_TRADES: trades.join(displaced, "accession_number"),
+        DISPLACED_TRADES: doubtful.join(displaced, "accession_number"),
         AMENDMENT_OUTCOMES: decided,
     }
     return tables, {outcome: n_amendments for outcome, n_amendments, _ in counts}

@@ -15,7 +15,7 @@ from tradetrail.analytics.codes import with_symbol
 from tradetrail.analytics.names import name_groups
 from tradetrail.analytics.prices import outlying_prices
 from tradetrail.analytics.tickers import ciks_when_accepted
-from tradetrail.operators.joins import attach, flag_members
+from tradetrail.operators.joins import attach, flag_members, prefilter
 from tradetrail.plans.amendments import AMENDED_TRADES, DISPLACED_TRADES, corrected_tables
 from tradetrail.schemas import ROLE_FLAGS, Table
 from tradetrail.scratch import materialize, materialize_and_measure
@@ -59,22 +59,30 @@ class CurationReport:
 def identify(trades: DataFrame, directories: DataFrame) -> DataFrame:
     """Add each trade's ``symbol``, the ``cik`` it then meant, and the insider's ``main_name``."""
     names = name_groups(trades).select("symbol", "insider_name", "main_name")
-    named = attach(with_symbol(trades), names, ["symbol", "insider_name"])
-    return named.join(ciks_when_accepted(trades, directories).select("id", "cik"), "id")
+    variants = materialize(names.where("main_name != insider_name"))
+    with_cik = ciks_when_accepted(trades, directories, trades.columns).drop("file_id")
+    named = attach(with_symbol(with_cik), variants, ["symbol", "insider_name"], "left")
+    return named.withColumn("main_name", F.coalesce("main_name", "insider_name"))
 
 
 def mark_repeats(identified: DataFrame) -> DataFrame:
     """Add the filing that a trade ``repeats``: the first to report its like, if that is another.
 
-    Trades without a date or a quantity are too vague to be recognised, and repeat nothing.
+    Trades without a date or a quantity are too vague to be recognised, and repeat nothing. Of the
+    others only a hash is shuffled, and just those that may share theirs are compared in full.
     """
-    firsts = (
-        identified.where("trade_date is not null and qty != 0")
-        .groupBy(_ALIKE)
-        .agg(F.expr("min((acceptance_datetime, accession_number)).accession_number as repeats"))
+    definite = identified.where("trade_date is not null and qty != 0").select(
+        "id", "acceptance_datetime", "accession_number", *_ALIKE, F.xxhash64(*_ALIKE).alias("hash")
     )
-    marked = attach(identified, firsts, _ALIKE, "left")
-    return marked.withColumn("repeats", F.nullif("repeats", "accession_number"))
+    shared = definite.groupBy("hash").count().where("count > 1")
+    suspects = materialize(prefilter(shared, "hash")(definite).drop("hash"))
+    first = F.expr("min((acceptance_datetime, accession_number)).accession_number as repeats")
+    repeats = (
+        attach(suspects, suspects.groupBy(_ALIKE).agg(first), _ALIKE)
+        .select("id", F.nullif("repeats", "accession_number").alias("repeats"))
+        .where("repeats is not null")
+    )
+    return identified.join(materialize(repeats), "id", "left")
 
 
 def curate(
@@ -84,15 +92,24 @@ def curate(
 
     Each figure of the report is counted on its own, the last two in the written files. Nothing is
     published unless they add up, and the report is committed with the tables, among the marks.
+
+    Few trades are respelled, repeated or outlying. Each such list is written down before it is
+    joined, so that Spark knows its true size and need not shuffle all trades for it.
     """
     store = Store(trades.sparkSession, store_path)
     corrected, _ = corrected_tables(amendments, trades, datetime.now(UTC))
-    amended, added = materialize_and_measure(corrected[AMENDED_TRADES], n=F.count_if("is_amended"))
-    identified = materialize(identify(amended, materialize(parse_directories(directory_files))))
-    stored_id = F.expr("if(is_amended, null, id)")
-    marked = materialize(mark_repeats(identified).withColumn("stored_id", stored_id))
+    directories = materialize(parse_directories(directory_files))
+    needed = [column for column in _IDENTIFIED if column != "stored_id"]
+    identified, counted = materialize_and_measure(
+        identify(corrected[AMENDED_TRADES], directories).select("id", "ticker", *needed),
+        n_rows=F.count("*"),
+        n_added=F.count_if("is_amended"),
+    )
+    if identified.agg(F.count_distinct("id")).first()[0] != counted["n_rows"]:
+        raise ValueError("Trades would be lost or repeated, as their ids repeat or are missing")
+    marked = mark_repeats(identified).withColumn("stored_id", F.expr("if(is_amended, null, id)"))
     remaining = marked.where("repeats is null")
-    outliers = outlying_prices(remaining.drop("symbol"))
+    outliers = materialize(outlying_prices(remaining.drop("symbol")).select("id"))
 
     tables = {
         DROPPED_REPEATS: marked.where("repeats is not null"),
@@ -100,9 +117,10 @@ def curate(
     }
     written = {table: store.write(table, rows) for table, rows in tables.items()}
     sizes = (store.read(table, folders).count() for table, folders in written.items())
-    report = CurationReport(trades.count(), corrected[DISPLACED_TRADES].count(), added["n"], *sizes)
+    n_displaced = corrected[DISPLACED_TRADES].count()
+    report = CurationReport(trades.count(), n_displaced, counted["n_added"], *sizes)
     if not report.adds_up():
-        raise ValueError(f"Trades were lost or repeated, as happens if their ids repeat: {report}")
+        raise ValueError(f"Trades were lost or repeated: {report}")
     store.publish(written, {CURATED_TRADES.name: asdict(report)})
     log.info("Curated the trades: %s", report)
     return report

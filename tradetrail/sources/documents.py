@@ -177,7 +177,8 @@ def _checking_steps() -> tuple[list[Column], Column]:
         escape_bare_ampersands(F.col("xml")).alias("escaped"),
     ]
     n_end_tags = "octet_length(escaped) - octet_length(replace(escaped, '</', '/'))"
-    is_large, text = f"{n_end_tags} >= {_MANY_ELEMENTS}", F.col("escaped")
+    has_room = f"octet_length(escaped) >= {_MANY_ELEMENTS * len('<a></a>')}"
+    is_large, text = f"({has_room} and {n_end_tags} >= {_MANY_ELEMENTS})", F.col("escaped")
     shallow = F.when(F.expr(is_large), without_nesting(text)).otherwise(text)
     searchable = f"if({is_large} or {repeats_a_name('bare')}, {with_depths('bare')}, bare)"
     xml = F.when(is_xml(shallow), F.expr(let("bare", plain("escaped"), searchable)))
