@@ -18,7 +18,7 @@ from tests.support import (
     utc,
 )
 from tradetrail.layouts import edition_of
-from tradetrail.plans import queries
+from tradetrail.plans import ingestion, queries
 from tradetrail.plans.committing import OUTCOMES
 from tradetrail.plans.ingestion import ingest
 from tradetrail.plans.refresh import refresh
@@ -149,6 +149,21 @@ def test_a_run_that_ends_early_has_taken_the_oldest_filings(spark, small_dir):
     assert statuses == dict.fromkeys(left, "in_progress")
 
 
+def test_a_run_that_ends_early_and_the_next_parse_each_document_once(spark, tables, monkeypatch):
+    bodies = dict.fromkeys("abcde", document(transaction()))
+    folder = tables(filing_texts=downloads(**bodies), to_process=list(map(queued, bodies)))
+    parse, parsed = ingestion.parse_attempts, []
+
+    def watched(rows):
+        parsed.append(set(by("accession_number", rows)))
+        return parse(rows)
+
+    monkeypatch.setattr(ingestion, "parse_attempts", watched)
+    stored = by("accession_number", queries.resume_ingest(spark, folder), "n_rows")
+    assert stored == dict.fromkeys(bodies, 1)
+    assert parsed == [set("abc"), set("de")]
+
+
 def test_batches_share_one_scan_and_one_backlog_and_compaction_changes_no_row(spark, small_dir):
     run = Rehearsal(spark, small_dir)
     texts, n_read = read_table(spark, small_dir, DOWNLOADS), spark.sparkContext.accumulator(0)

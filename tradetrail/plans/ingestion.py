@@ -1,6 +1,8 @@
 """Ingestion: from the documents of queued filings to stored trades, each filing at most once."""
 
 import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,9 +14,13 @@ from tradetrail.plans.backlog import IN_PROGRESS, with_places
 from tradetrail.plans.committing import LoadReport, commit_decisions
 from tradetrail.schemas import BACKLOG, LEDGER
 from tradetrail.scratch import staged
+from tradetrail.session import settings
 from tradetrail.sources.documents import choose_documents, parse_attempts
 from tradetrail.store import Store
 
+# Wanted documents lie close together, so with one split per core a few cores would parse them all.
+_SPLITS_PER_CORE = 8
+
 
 def decide_filings(refs: DataFrame, downloads: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add a decision (see ``plans.committing``) to each ref. No filing may have two refs."""
@@ -70,22 +76,38 @@ def ingest(
     The downloads are scanned and parsed once. By default all filings are committed together; with
     a ``batch_size`` they become visible batch by batch, and a stop undoes only the current one. A
     run that ends early, by a crash or by ``max_batches``, leaves the rest claimed for the next.
+    The documents of filings beyond ``max_batches`` are not parsed.
     """
     if batch_size is not None and batch_size < 1:
         raise ValueError(f"Cannot commit {batch_size} filings at a time; the least is 1")
     store = Store(downloads.sparkSession, store_path)
     store.commit(replace={BACKLOG: store.read(BACKLOG).withColumn("status", F.lit(IN_PROGRESS))})
-    claimed = store.read(BACKLOG)
-    refs = claimed.select("accession_number", "acceptance_datetime")
-    decisions = decide_filings(refs, downloads, store.read(LEDGER))
+    claimed, ref = store.read(BACKLOG), ["accession_number", "acceptance_datetime"]
     if batch_size is None:
-        with staged(decisions) as decided:
+        with _staged_decisions(store, claimed.select(ref), downloads) as decided:
             return commit_decisions(store, decided, now)
 
-    places = with_places(claimed).selectExpr("accession_number", f"ahead div {batch_size} as batch")
-    numbered = decisions.join(places, "accession_number").hint("rebalance", "batch")
+    batches = range(math.ceil(claimed.count() / batch_size))[:max_batches]
+    numbered = with_places(claimed).selectExpr(*ref, f"ahead div {batch_size} as batch")
     report = LoadReport()
-    with staged(numbered, "batch") as decided:
-        for number in range(math.ceil(claimed.count() / batch_size))[:max_batches]:
+    with (
+        staged(numbered.where(F.col("batch") < len(batches))) as refs,
+        _staged_decisions(store, refs, downloads, "batch") as decided,
+    ):
+        for number in batches:
             report += commit_decisions(store, decided.where(F.col("batch") == number), now)
     return report
+
+
+@contextmanager
+def _staged_decisions(
+    store: Store, refs: DataFrame, downloads: DataFrame, *partition_by: str
+) -> Iterator[DataFrame]:
+    decisions = decide_filings(refs, downloads, store.read(LEDGER))
+    if partition_by:
+        decisions = decisions.hint("rebalance", *partition_by)
+    n_splits = _SPLITS_PER_CORE * store.spark.sparkContext.defaultParallelism
+    with ExitStack() as tables:
+        with settings(store.spark, {"spark.sql.files.minPartitionNum": str(n_splits)}):
+            decided = tables.enter_context(staged(decisions, *partition_by))
+        yield decided
