@@ -1,12 +1,14 @@
 """The archive of forms and exhibits. The filings here, and any damage to them, are made up."""
 
+import random
 import re
 from hashlib import sha256
 
 from tests.brute_force.filings import Filing
 from tests.brute_force.values import grouped
 from tests.samples import ACCEPTED, document, download, downloads
-from tests.support import assert_same, by, load, rows_of, stop_at_commit, utc
+from tests.support import assert_same, by, bytes_read, load, rows_of, stop_at_commit, utc
+from tradetrail.filesystem import Folder
 from tradetrail.plans import archive, queries
 from tradetrail.schemas import AMENDMENTS, DOWNLOADS, HISTORIES
 from tradetrail.sources.tables import read_table
@@ -92,3 +94,43 @@ def test_later_runs_add_only_new_filings_and_better_attempts(spark, tables, stor
     exhibits = store.read(archive.EXHIBITS)
     assert [row["part_type"] for row in rows_of(exhibits)] == ["EX-24"] * 3
     assert not any(archive.FORMS.name in path for path in exhibits.inputFiles())
+
+
+def test_each_text_is_read_back_once(spark, tables, store_path):
+    # Random content does not compress, so every pass over the texts reads as much as the first.
+    numbers = random.Random(1)
+    bodies = (part(kind, numbers.randbytes(20_000).hex()) for kind in ["4", "EX-24"] * 50)
+    folder = tables(filing_texts=[download(str(key), body) for key, body in enumerate(bodies)])
+    texts = {DOWNLOADS.name: read_table(spark, folder, DOWNLOADS)}
+    n_read = bytes_read(spark, lambda: archive.archive_downloads(texts, store_path))
+    assert n_read < 2.5 * Folder(spark, folder).size()
+
+
+def test_every_filing_is_listed_once_whatever_its_parts(spark, tables, store_path):
+    texts = downloads(
+        whole=WHOLE * 2,
+        exhibit_first=part("EX-24", "a") + part("4/A", "b"),
+        untyped=part("", "c") + part("", "d"),
+        plain="no envelope",
+        failed=None,
+    )
+    texts = [*texts, download(None, part("4", "e"))] * 2
+    rows = read_table(spark, tables(filing_texts=texts), DOWNLOADS)
+    report = archive.archive_downloads({DOWNLOADS.name: rows}, store_path)
+    assert report == {"whole": 4, "no_part": 1, "failed": 1}
+
+    store = Store(spark, store_path)
+    sizes = by("accession_number", store.read(archive.ARCHIVED_FILINGS), "n_parts")
+    assert sizes == {"whole": 4, "exhibit_first": 2, "untyped": 2, "plain": 0, "failed": 0, None: 1}
+    forms, exhibits = (
+        {(row["accession_number"], row["pos"]) for row in rows_of(store.read(table))}
+        for table in (archive.FORMS, archive.EXHIBITS)
+    )
+    assert forms == {("whole", 0), ("whole", 2), ("exhibit_first", 1), ("untyped", 0), (None, 0)}
+    assert exhibits == {("whole", 1), ("whole", 3), ("exhibit_first", 0), ("untyped", 1)}
+
+
+def test_a_run_without_downloads_commits_nothing(spark, tables, store_path):
+    rows = read_table(spark, tables(), DOWNLOADS)
+    assert archive.archive_downloads({DOWNLOADS.name: rows}, store_path) == {}
+    assert Store(spark, store_path).version == 0
