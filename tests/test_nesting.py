@@ -1,14 +1,16 @@
 """Elements nested in their like, or very deep. The documents and any damage are made up."""
 
 import random
+from xml.etree import ElementTree
 
 import pytest
 
 from tests.brute_force.filings import Filing, filings_of
 from tests.odd_filings import odd_documents, self_nested_documents
-from tests.samples import document, download, downloads, queued, tag, transaction
+from tests.samples import document, download, downloads, owner, queued, tag, transaction
 from tests.support import assert_same, by
 from tradetrail.extraction import queries
+from tradetrail.functions.elements import is_simple, repeats_a_name
 from tradetrail.plans.queries import ingest_backlog
 from tradetrail.sources.queries import filing_documents
 
@@ -48,6 +50,35 @@ def assert_read_like_a_tree(spark, tables, bodies: list[str], query) -> None:
     assert_same(query(spark, tables(filing_texts=rows)), expected)
 
 
+def evaluated(spark, expression: str, texts: list[str | None]) -> dict:
+    rows = spark.createDataFrame([(text,) for text in set(texts)], "xml string")
+    return by("xml", rows.selectExpr("xml", f"{expression} as found"), "found")
+
+
+def test_one_pass_clears_ordinary_documents_and_no_others(spark):
+    form = tag("ownershipDocument", owner(), tag("table", transaction(), transaction()))
+    simple = [form, "<a/>", "<a>\r\n<ab c='/>'>é😀</ab ><b/><b></b></a>"]
+    other = ["", "<a>", "<a></b>", "<a/><a/>", "<a><b><c><b/></c></b></a>", "<a><!-- b --></a>"]
+    other += ["".join(f"<a{level}>" + "<b>text</b>" * 500 for level in range(20))]
+    expected = dict.fromkeys(simple, True) | dict.fromkeys(other, False) | {None: None}
+    assert evaluated(spark, is_simple("xml"), list(expected)) == expected
+
+
+def test_a_repeated_name_is_found_at_any_depth(spark):
+    def repeats(text: str) -> bool:
+        below_root = list(ElementTree.fromstring(text).iter())[1:]
+        return any(len(list(element.iter(element.tag))) > 1 for element in below_root)
+
+    texts = [
+        "".join([*(f"<n{i}>" for i in range(depth)), f"<{inner}/>"])
+        + "".join(f"</n{i}>" for i in reversed(range(depth)))
+        for depth in range(1, 13)
+        for inner in ["n", "n1-x", *(f"n{i}" for i in range(depth + 1))]
+    ]
+    texts += ["<r><é><é></é></é></r>", "<r><a.b><a/></a.b></r>", "<r><a><b/></a><b><a/></b></r>"]
+    assert evaluated(spark, repeats_a_name("xml"), texts) == {text: repeats(text) for text in texts}
+
+
 def test_an_element_s_text_runs_to_its_own_end_tag(spark, tables):
     bodies = {key: self_nested_documents()[key] for key in ("value", "name", "remarks")}
     folder = tables(filing_texts=downloads(**bodies), to_process=list(map(queued, bodies)))

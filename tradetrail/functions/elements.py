Check nesting in one pass for extraction_loss_audit

Symptom: extraction_loss_audit used 1,552 CPU seconds a GB, nearly all in the stage that parses documents.
Evidence: In a profile of that parsing, 27% of samples were pattern tests, mostly the search for an element inside another of its name. It rescanned a document once per level of nesting.
Fix: Follow the open elements in a single pass first. Only documents that this cannot clear, such as very deep ones, get the old search, so the answer is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 676 -> 456 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 51 -> 30 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 2971 -> 1772 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 116 -> 61 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 1 GB of input CPU 673 -> 458 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -22,6 +22,9 @@ _REST_OF_TAG = f"{_INSIDE_TAG}>"
 _NAME_ENDS = r"(?=[\s/>])"
 _NOT_PLAIN = r"(?s)<!\[CDATA\[(.*?)\]\]>|<!--.*?-->|<\?.*?\?>"
 
+# The levels that one pass over a document follows. A Form 4 has six, counting its root.
+_USUAL_DEPTH = 8
+
 
 def plain(xml: str) -> str:
     """The same document as only tags and escaped text, with line feeds for all line ends."""
@@ -33,10 +36,23 @@ def plain(xml: str) -> str:
     return f"if({needs_work}, array_join(transform({parts}, {escaped}), ''), {lines})"
 
 
+def is_simple(xml: str) -> str:
+    """Whether a document is only text and paired tags, of usual depth, with no name inside itself.
+
+    This takes a single pass, whatever the text. Names must be ASCII letters, digits or ``_``.
+    """
+    return rf"{xml} rlike r'\A{_simple_element()}\z'"
+
+
 def repeats_a_name(xml: str) -> str:
-    """Whether, below the root of a plain document, an element holds another of its own name."""
+    """Whether, below the root of a plain document, an element holds another of its own name.
+
+    Searching the content of every element reads a document once per level, so simple documents are
+    ruled out first.
+    """
     start = rf"<(?<!\A<)(?>([^\s/>]+)){_REST_OF_TAG}(?<!/>)"
-    return rf"{xml} rlike r'{start}(?:[^<]+|<(?!/?\1{_NAME_ENDS}))*+<(?!/)'"
+    repeats = rf"{xml} rlike r'{start}(?:[^<]+|<(?!/?\1{_NAME_ENDS}))*+<(?!/)'"
+    return f"if({is_simple(xml)}, false, {repeats})"
 
 
 def with_depths(xml: str) -> str:
@@ -121,6 +137,15 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _simple_element(level: int = 1) -> str:
+    """An element and all within it. Group n holds the name of the one that is open at level n."""
+    enclosing = "|".join(rf"\{outer}" for outer in range(1, level))
+    is_new = f"(?!(?:{enclosing}){_NAME_ENDS})" if enclosing else ""
+    start = rf"<{is_new}(?>(\w+))(?:>|(?=[\s/]){_REST_OF_TAG})"
+    children = f"(?:{_simple_element(level + 1)}[^<]*)*+" if level < _USUAL_DEPTH else ""
+    return rf"{start}(?:(?<=/>)|(?<!/>)[^<]*{children}</\{level}\s*>)"
+
+
 def _through(name: str) -> str:
     content = f"(?:[^<]+|<(?!{_end_tag(name, 'depth')}))*+"
     return f"{_rest_of_start_tag('depth')}(?:(?<=/>)|{content})"
