@@ -4,6 +4,7 @@ import random
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force.filings import Filing, filings_of
 from tests.odd_filings import odd_documents, self_nested_documents
@@ -12,6 +13,7 @@ from tests.support import assert_same, by
 from tradetrail.extraction import queries
 from tradetrail.functions.elements import is_simple, repeats_a_name
 from tradetrail.plans.queries import ingest_backlog
+from tradetrail.sources import documents
 from tradetrail.sources.queries import filing_documents
 
 STEPS = {
@@ -59,7 +61,7 @@ def test_one_pass_clears_ordinary_documents_and_no_others(spark):
     form = tag("ownershipDocument", owner(), tag("table", transaction(), transaction()))
     simple = [form, "<a/>", "<a>\r\n<ab c='/>'>é😀</ab ><b/><b></b></a>"]
     other = ["", "<a>", "<a></b>", "<a/><a/>", "<a><b><c><b/></c></b></a>", "<a><!-- b --></a>"]
-    other += ["".join(f"<a{level}>" + "<b>text</b>" * 500 for level in range(20))]
+    other += ["<a></a\f>", "".join(f"<a{level}>" + "<b>text</b>" * 500 for level in range(20))]
     expected = dict.fromkeys(simple, True) | dict.fromkeys(other, False) | {None: None}
     assert evaluated(spark, is_simple("xml"), list(expected)) == expected
 
@@ -99,10 +101,23 @@ def test_random_trees_match_brute_force(spark, tables, query):
 def test_large_documents_are_judged_and_read_like_small_ones(spark, tables, query):
     small = [*odd_documents(), *(document(transaction(), extra=damage) for damage in BROKEN)]
     large = [body.replace("<issuer>", f"{PADDING}<issuer>") for body in small]
+    large += [body.replace("<issuer>", f"{PADDING}<!-- not simple --><issuer>") for body in small]
     two_roots = document(extra=f"{PADDING}</ownershipDocument ><ownershipDocument>")
     assert_read_like_a_tree(spark, tables, [*small, *large, two_roots], query)
 
 
+def test_a_long_but_simple_document_is_not_rewritten(spark, tables, monkeypatch):
+    refusal = "string(raise_error('rewritten'))"
+    monkeypatch.setattr(documents, "_checking_steps", documents._checking_steps.__wrapped__)
+    monkeypatch.setattr(documents, "with_depths", lambda xml: refusal)
+    monkeypatch.setattr(documents, "without_nesting", lambda xml: F.expr(refusal))
+    body = document(*[transaction("2")] * 200, owners=[owner("Doe\r\nAlex")])
+    texts = [*downloads(long=body, absent=None), download(None, body)] * 2
+    trades = by("accession_number", queries.combine_transactions(spark, tables(filing_texts=texts)))
+    found = {key: (row["insider_name"], row["n_merged"], row["qty"]) for key, row in trades.items()}
+    assert found == dict.fromkeys(["long", None], ("Doe\nAlex", 200, -400))
+
+
 def test_depth_alone_makes_no_document_malformed(spark, tables):
     def buried(depth: int, end: str = "</x>") -> str:
         return document(extra="<x>" * depth + transaction(str(depth)) + end + "</x>" * (depth - 1))

@@ -26,9 +26,14 @@ _NOT_PLAIN = r"(?s)<!\[CDATA\[(.*?)\]\]>|<!--.*?-->|<\?.*?\?>"
 _USUAL_DEPTH = 8
 
 
+def with_line_feeds(xml: str) -> str:
+    """The same document with line feeds for all line ends, which makes a simple one plain."""
+    return rf"if(contains({xml}, '\r'), regexp_replace({xml}, '\r\n?', '\n'), {xml})"
+
+
 def plain(xml: str) -> str:
     """The same document as only tags and escaped text, with line feeds for all line ends."""
-    lines = rf"if(contains({xml}, '\r'), regexp_replace({xml}, '\r\n?', '\n'), {xml})"
+    lines = with_line_feeds(xml)
     # XML cannot hold the character 1, so it is free to mark where CDATA starts and ends.
     parts = f"split(regexp_replace({lines}, r'{_NOT_PLAIN}', char(1) || '$1' || char(1)), char(1))"
     escaped = "(part, i) -> if(i % 2 = 0, part, replace(replace(part, '&', '&amp;'), '<', '&lt;'))"
@@ -143,7 +148,7 @@ def _simple_element(level: int = 1) -> str:
     is_new = f"(?!(?:{enclosing}){_NAME_ENDS})" if enclosing else ""
     start = rf"<{is_new}(?>(\w+))(?:>|(?=[\s/]){_REST_OF_TAG})"
     children = f"(?:{_simple_element(level + 1)}[^<]*)*+" if level < _USUAL_DEPTH else ""
-    return rf"{start}(?:(?<=/>)|(?<!/>)[^<]*{children}</\{level}\s*>)"
+    return rf"{start}(?:(?<=/>)|(?<!/>)[^<]*{children}</\{level}[ \t\r\n]*>)"
 
 
 def _through(name: str) -> str:

@@ -15,11 +15,13 @@ from tradetrail.functions.elements import (
     every,
     first,
     first_value,
+    is_simple,
     let,
     plain,
     repeats_a_name,
     texts,
     with_depths,
+    with_line_feeds,
 )
 from tradetrail.functions.markup import escape_bare_ampersands, is_xml, once, without_nesting
 from tradetrail.schemas import DOWNLOADS
@@ -106,6 +108,7 @@ def parse_attempts(downloads: DataFrame, parts: Mapping[str, str] = TRADE_PARTS)
         .withColumn("pieces", F.expr(pieces))
         .withColumn("xml", F.expr(xml))
         .select(*kept, *escaped)
+        .withColumn("is_simple", F.expr(is_simple("escaped")))
         .select(*kept, "succeeded", "header_time", checked)
         .selectExpr(
             *kept,
@@ -169,7 +172,8 @@ def _checking_steps() -> tuple[list[Column], Column]:
     """Expressions of ``parse_attempts``, built once because streams need them every batch.
 
     In a document that may be too deep for the parser, that checks all but the nesting, which is
-    left to ``with_depths``. Either way of checking gives the same result.
+    left to ``with_depths``. Either way of checking gives the same result. A simple document is
+    shallow however long it is, so it is checked and searched as it stands.
     """
     escaped = [
         F.expr("body is not null as succeeded"),
@@ -179,7 +183,8 @@ def _checking_steps() -> tuple[list[Column], Column]:
     n_end_tags = "octet_length(escaped) - octet_length(replace(escaped, '</', '/'))"
     has_room = f"octet_length(escaped) >= {_MANY_ELEMENTS * len('<a></a>')}"
     is_large, text = f"({has_room} and {n_end_tags} >= {_MANY_ELEMENTS})", F.col("escaped")
-    shallow = F.when(F.expr(is_large), without_nesting(text)).otherwise(text)
+    shallow = F.when(F.expr(f"not is_simple and {is_large}"), without_nesting(text)).otherwise(text)
     searchable = f"if({is_large} or {repeats_a_name('bare')}, {with_depths('bare')}, bare)"
-    xml = F.when(is_xml(shallow), F.expr(let("bare", plain("escaped"), searchable)))
-    return escaped, once(xml).alias("xml")
+    rewritten = let("bare", plain("escaped"), searchable)
+    xml = F.expr(f"if(is_simple, {with_line_feeds('escaped')}, {rewritten})")
+    return escaped, once(F.when(is_xml(shallow), xml)).alias("xml")
